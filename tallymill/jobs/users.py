@@ -9,7 +9,6 @@ from tallymill.operators.users import AGE_LIMIT, current_users, older_than
 from tallymill.sources.catalog import Database, Table
 from tallymill.sources.result_tables import SnapshotTable
 
-DATABASE = "demo_db"
 USER_COLUMNS = "id bigint, name string, age int"
 LOAD_COLUMNS = f"{USER_COLUMNS}, load_no int"
 PREVIEW_ROWS = 20

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.jobs import users as jobs
 from tallymill.operators.users import repeated_users
 from tallymill.session import new_work_folder
-from tallymill.sources.catalog import empty_database
+from tallymill.sources.catalog import DEFAULT_DATABASE, empty_database
 from tallymill.sources.tables import read_table
 
 
@@ -19,7 +19,7 @@ def warehouse_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert all delivered rows into ``demo_db.users``, and return its users older than 26."""
     callers_database = spark.catalog.currentDatabase()
     try:
-        return jobs.append_and_report(_loads(spark, data_dir), empty_database(spark, jobs.DATABASE))
+        return jobs.append_and_report(_loads(spark, data_dir), empty_database(spark, DEFAULT_DATABASE))
     finally:
         spark.catalog.setCurrentDatabase(callers_database)
 

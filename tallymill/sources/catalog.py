@@ -13,6 +13,8 @@ from tallymill.session import new_work_folder, scoped_settings
 from tallymill.sources import filesystem
 from tallymill.sources.literals import literal_rows
 
+DEFAULT_DATABASE = "demo_db"
+
 # Older Hive and Impala readers understand only Parquet's earlier layout of decimals and lists.
 LEGACY_PARQUET = {"spark.sql.parquet.writeLegacyFormat": "true"}
 

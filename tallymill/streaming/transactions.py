@@ -18,6 +18,8 @@ from tallymill.streaming import sinks
 from tallymill.streaming.runner import StreamRun
 from tallymill.streaming.sinks import Sink
 
+SLIDE = timedelta(minutes=1)
+
 # Long enough for a purchase that arrives 40 hours late and is sent again a day after that.
 RESEND_HORIZON = timedelta(days=3)
 
@@ -77,7 +79,7 @@ def start_sliding_totals(
     sink: Sink,
     run: StreamRun,
     windowing: Windowing = Windowing(),
-    slide: timedelta = timedelta(minutes=1),
+    slide: timedelta = SLIDE,
 ) -> StreamingQuery:
     """Total each product's purchases over overlapping windows, emitting the changed ones."""
     bought = _purchases(spark, topic, run, windowing.epoch_unit)
