@@ -16,8 +16,10 @@ from tallymill.cli import (
     messages,
     queries,
     readings,
+    results,
     sales,
     storage,
+    topics,
     transactions,
     users,
     words,
@@ -25,7 +27,19 @@ from tallymill.cli import (
 from tallymill.errors import JobError
 from tallymill.session import build_session, catalog_settings
 
-_AREAS = (words, sales, transactions, messages, readings, users, storage, classifier, queries)
+_AREAS = (
+    words,
+    sales,
+    transactions,
+    messages,
+    readings,
+    topics,
+    users,
+    storage,
+    classifier,
+    results,
+    queries,
+)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -42,7 +42,9 @@ def message_word_counts(spark: SparkSession, args: Namespace) -> None:
     streams.start_word_counts(spark, topic_of(args), sink, run_of(args)).awaitTermination()
 
 
-@commands.taking(option("model", "folder of a saved classifier"), *stream_options(), OUTPUT_OR_CONSOLE)
+@commands.taking(
+    option("model", "folder of a saved classifier"), *stream_options(), OUTPUT_OR_CONSOLE
+)
 def classify_messages(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and classify each message."""
     streams.start_classification(

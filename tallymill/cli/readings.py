@@ -26,6 +26,7 @@ from tallymill.streaming.runner import StreamRun
 commands = Commands()
 
 _THRESHOLD = option("--threshold", "count the values above this", type=float, default=THRESHOLD)
+_CONFIG = option("config", "INI file with a [daily] section")
 _LANDING = option("landing", "folder for the raw lines")
 _COUNTS = option("output", "Parquet folder for the counts")
 
@@ -34,12 +35,18 @@ def _to_current_end(args: Namespace) -> StreamRun:
     return StreamRun(args.checkpoint, batch_limit=args.batch_limit)
 
 
-@commands.taking(option("config", "INI file with a [daily] section"))
+@commands.taking(_CONFIG)
 def daily_run(spark: SparkSession, args: Namespace) -> None:
     """Check the topic, land it, count the high values per category and check the counts."""
     jobs.run_daily(spark, jobs.DailyConfig.from_file(args.config)).show()
 
 
+@commands.taking(_CONFIG, option("stage", "the stage to run", choices=jobs.STAGES))
+def daily_stage(spark: SparkSession, args: Namespace) -> None:
+    """Run one stage of the daily run, for a scheduler that orders and retries them itself."""
+    jobs.STAGES[args.stage](spark, jobs.DailyConfig.from_file(args.config))
+
+
 @commands.taking(_LANDING, *TOPIC, *POSITION)
 def land_readings(spark: SparkSession, args: Namespace) -> None:
     """Copy the topic's new values to text files, and end at its current end."""

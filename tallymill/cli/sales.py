@@ -6,9 +6,21 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tallymill.cli.options import CATALOG, FOLLOWING, POSITION, Commands, database_of, option, run_of
+from tallymill.cli.options import (
+    CATALOG,
+    FOLLOWING,
+    OUTPUT_OR_CONSOLE,
+    POSITION,
+    Commands,
+    database_of,
+    option,
+    run_of,
+    store_or_show,
+)
 from tallymill.jobs import sales as jobs
+from tallymill.operators.csv_lines import infer_field_types
 from tallymill.sources.order_files import export_orders
+from tallymill.sources.text_files import read_numbered_lines
 from tallymill.streaming import sales as streams
 from tallymill.streaming import sinks
 
@@ -38,16 +50,20 @@ def sales_merge(spark: SparkSession, args: Namespace) -> None:
     totals.read().show()
 
 
-@commands.taking(
-    option("lines", "Parquet table of file_id, line_no and line"),
-    option("output", "folder for the typed orders and the quarantine"),
-)
+@commands.taking(_EXPORTS, option("output", "folder for the typed orders and the quarantine"))
 def sales_load(spark: SparkSession, args: Namespace) -> None:
-    """Load CSV lines into typed orders, and set the malformed ones aside."""
-    loaded = jobs.load_order_lines(spark.read.parquet(args.lines), args.output)
+    """Load the exports into typed orders, and set the malformed lines aside."""
+    loaded = jobs.load_order_lines(read_numbered_lines(spark, args.exports), args.output)
     loaded.rejected.groupBy("status").count().show()
 
 
+@commands.taking(_EXPORTS, OUTPUT_OR_CONSOLE)
+def sales_infer_types(spark: SparkSession, args: Namespace) -> None:
+    """Infer the column types of each export, to find the files that drift from the schema."""
+    types = infer_field_types(read_numbered_lines(spark, args.exports))
+    store_or_show(types.orderBy("file_id", "field_no"), args)
+
+
 @commands.taking(_ORDERS, option("output", "folder for the CSV files"))
 def sales_export(spark: SparkSession, args: Namespace) -> None:
     """Export orders as CSV files that restore them."""
@@ -60,7 +76,9 @@ def sales_store(spark: SparkSession, args: Namespace) -> None:
     jobs.store_orders(spark.read.parquet(args.orders), database_of(spark, args))
 
 
-@commands.taking(_EXPORTS, option("report", "folder of the published report"), *POSITION, *FOLLOWING)
+@commands.taking(
+    _EXPORTS, option("report", "folder of the published report"), *POSITION, *FOLLOWING
+)
 def sales_watch(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder for new exports and keep the profit per category current."""
     sink = sinks.replace_in(streams.category_profit_table(spark, args.report))

@@ -17,20 +17,23 @@ from tallymill.cli.options import (
     option,
     records_of,
     run_of,
+    store_or_show,
     stream_options,
     table_or_console,
     topic_of,
 )
 from tallymill.functions.time import MILLIS_PER_UNIT
 from tallymill.jobs import transactions as jobs
+from tallymill.operators import lateness
 from tallymill.operators.purchase_totals import Windowing
+from tallymill.operators.purchases import timed_purchases
 from tallymill.streaming import sinks
 from tallymill.streaming import transactions as streams
 
 commands = Commands()
 
 _EPOCH_UNIT = option("--epoch-unit", "unit of timestamps", choices=MILLIS_PER_UNIT, default="ms")
-_LATENESS = duration("--lateness", "how far the watermark trails the newest time", Windowing.lateness)
+_LATENESS = duration("--lateness", "how late a purchase may arrive", Windowing.lateness)
 _WINDOWING = (_EPOCH_UNIT, _LATENESS, duration("--window", "length of a window", Windowing.length))
 _STREAM = stream_options()
 _OUTPUT = option("--output", "folder for the result", required=True)
@@ -93,6 +96,13 @@ def window_repair(spark: SparkSession, args: Namespace) -> None:
     print(f"Corrected {corrections.count()} groups.")
 
 
+@commands.taking(*TOPIC, *_WINDOWING, OUTPUT_OR_CONSOLE)
+def late_purchases(spark: SparkSession, args: Namespace) -> None:
+    """List the purchases that a stream of daily batches drops for being late."""
+    bought = timed_purchases(records_of(spark, args), args.epoch_unit)
+    store_or_show(lateness.late_purchases(bought, _windowing_of(args)), args)
+
+
 @commands.taking(*TOPIC, *_WINDOWING, *CATALOG)
 def daily_user_totals(spark: SparkSession, args: Namespace) -> None:
     """Roll the purchases up to one warehouse row per user and day."""
@@ -114,7 +124,9 @@ def sliding_totals(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
-@commands.taking(option("users", "Parquet table of delivered users"), *_STREAM, *_WINDOWING, _OUTPUT)
+@commands.taking(
+    option("users", "Parquet table of delivered users"), *_STREAM, *_WINDOWING, _OUTPUT
+)
 def age_totals(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and total the purchases per window and age class of the buyer."""
     users = spark.read.parquet(args.users)
@@ -148,8 +160,12 @@ def leaderboard(spark: SparkSession, args: Namespace) -> None:
 )
 def resend_filter(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and pass each purchase on once."""
+    if args.output:
+        sink = sinks.append_to(streams.distinct_purchases_log(spark, args.output))
+    else:
+        sink = sinks.console()
     streams.start_resend_filter(
-        spark, topic_of(args), folder_or_console(args), run_of(args), args.horizon, args.epoch_unit
+        spark, topic_of(args), sink, run_of(args), args.horizon, args.epoch_unit
     ).awaitTermination()
 
 

@@ -14,6 +14,8 @@ DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Beyond this number of fields a line fails the job. A broker's record of 1 MiB stays below it.
+    "maxColumns": "1100000",
 }
 
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
@@ -22,16 +24,16 @@ _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_CONTENT})?+[^,]*+)'
 _QUOTED_FIELD = rf'\A"({_QUOTED_CONTENT})"?\z'
 
 
-def _unquoted(field: Column) -> Column:
-    content = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.rlike(_QUOTED_FIELD), content).otherwise(field)
+def written_fields(line: Column) -> Column:
+    """All fields of a line as a list of texts, each still in its quotes.
 
+    ``from_csv`` pads or cuts a line to a schema; this is for lines whose fields are not known.
+    """
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
 
-def csv_fields(line: Column) -> Column:
-    """All fields of a line as a list of texts.
 
-    ``from_csv`` pads or cuts a line to its schema; this is for jobs that must know how many
-    fields the line really has.
-    """
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(line, ","))
+def unquoted(field: Column) -> Column:
+    """The text for which one of :func:`written_fields` stands."""
+    content = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(_QUOTED_FIELD), content).otherwise(field)

@@ -15,7 +15,9 @@ def json_fields(text: Column, schema: str) -> Column:
 
 def ends_at_first_brace(text: Column) -> Column:
     """Whether the first ``}`` is the last character, so that nothing can follow the object."""
-    return text.endswith("}") & (F.instr(text, "}") == F.length(text))
+    # Cut as bytes: positions in a text are found by walking over all of its characters.
+    but_last = F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    return text.endswith("}") & ~but_last.contains("}")
 
 
 def is_one_json_object(text: Column) -> Column:

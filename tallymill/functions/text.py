@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Every character whose lower case holds one of the letters a to z, and that letter.
+_CAPITALS = ascii_uppercase + "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
+_SMALL_LETTERS = ascii_lowercase + "ik"
+
 
 def utf8_text(raw: Column) -> Column:
     """Bytes read as UTF-8, each invalid sequence becoming U+FFFD."""
@@ -32,5 +38,7 @@ def words(text: Column) -> Column:
     Only ASCII white space separates words. Any other character is deleted where it stands, so
     ``Don't`` is the one word ``dont``.
     """
-    letters_and_spaces = F.regexp_replace(F.lower(text), r"[^a-z\s]+", "")
+    # The same letters as lower() gives, without the seconds in which each JVM builds its tables.
+    small = F.translate(text, _CAPITALS, _SMALL_LETTERS)
+    letters_and_spaces = F.regexp_replace(small, r"[^a-z\s]+", "")
     return F.regexp_extract_all(letters_and_spaces, F.lit("[a-z]+"), 0)

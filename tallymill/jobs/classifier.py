@@ -15,13 +15,18 @@ def subset(texts: DataFrame, name: str) -> DataFrame:
     return texts.where(F.col("subset") == name)
 
 
+def train_and_save(texts: DataFrame, model_path: str, recipe: Recipe = Recipe()) -> None:
+    """Train on the training rows and save the model, in place of an earlier one."""
+    save_model(texts.sparkSession, classifier.train(subset(texts, "train"), recipe), model_path)
+
+
 def train_and_test(texts: DataFrame, model_path: str, recipe: Recipe = Recipe()) -> DataFrame:
-    """Train on the training rows, save the model, print its accuracy and return its predictions.
+    """Train and save the model, print its accuracy and return its test predictions.
 
     The test texts are predicted by the copy loaded from ``model_path``, so the accuracy is that of
     the model which later jobs will get.
     """
-    save_model(classifier.train(subset(texts, "train"), recipe), model_path)
+    train_and_save(texts, model_path, recipe)
     test_texts = subset(texts, "test").where(F.col("text").isNotNull()).drop("subset")
     predictions = classifier.predict(load_model(texts.sparkSession, model_path), test_texts)
     print(f"Test accuracy: {classifier.evaluate(predictions).first().accuracy}")
@@ -31,7 +36,7 @@ def train_and_test(texts: DataFrame, model_path: str, recipe: Recipe = Recipe())
 def tune_and_save(texts: DataFrame, model_path: str) -> DataFrame:
     """Cross-validate the candidates on the training rows, save the best and return the report."""
     tuning = classifier.tune(subset(texts, "train"))
-    save_model(tuning.best_model, model_path)
+    save_model(texts.sparkSession, tuning.best_model, model_path)
     return tuning.report
 
 

@@ -100,9 +100,17 @@ def check_output(spark: SparkSession, config: DailyConfig) -> None:
         raise JobError(f"The output counts {stored} lines, but {passing} landed lines pass.")
 
 
-def run_with_one_retry(
-    stage: Callable[[SparkSession, DailyConfig], None], spark: SparkSession, config: DailyConfig
-) -> None:
+Stage = Callable[[SparkSession, DailyConfig], None]
+
+STAGES: dict[str, Stage] = {
+    "check-input": check_input,
+    "land": land,
+    "process": process,
+    "check-output": check_output,
+}
+
+
+def run_with_one_retry(stage: Stage, spark: SparkSession, config: DailyConfig) -> None:
     """Run a stage, and after a failure once more. Every stage is safe to repeat."""
     try:
         stage(spark, config)
@@ -114,7 +122,7 @@ def run_with_one_retry(
 
 def run_daily(spark: SparkSession, config: DailyConfig) -> DataFrame:
     """Check the topic, land it, count the landed lines and check the counts, then return these."""
-    for stage in (check_input, land, process, check_output):
+    for stage in STAGES.values():
         run_with_one_retry(stage, spark, config)
     return read_counts(spark, config.output)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.users import AGE_LIMIT, current_users, older_than
 from tallymill.sources.catalog import Database, Table
-from tallymill.sources.result_tables import SnapshotTable
+from tallymill.sources.result_tables import SnapshotTable, replacing_partitions
 
 USER_COLUMNS = "id bigint, name string, age int"
 LOAD_COLUMNS = f"{USER_COLUMNS}, load_no int"
@@ -59,13 +59,16 @@ class CurrentUsers:
         self.table = database.table("current_users", LOAD_COLUMNS)
         self.quarantine = f"{path}/quarantine"
         self._versions = SnapshotTable(database.spark, f"{path}/versions", LOAD_COLUMNS)
+        # The catalog is behind if it is new, or if a merge stopped just short of its last step.
+        for latest in self._versions.current_folders():
+            self.table.point_at(latest)
 
     def merge(self, delivery: DataFrame) -> None:
         """Update known ids, insert new ones, and quarantine the rows without one.
 
         Merging a delivery again, even an old one, changes nothing.
         """
-        unidentified = delivery.where(F.col("id").isNull()).write.partitionBy("load_no")
-        unidentified.option("partitionOverwriteMode", "dynamic").parquet(self.quarantine, "overwrite")
+        unidentified = delivery.where(F.col("id").isNull())
+        replacing_partitions(unidentified, "load_no").parquet(self.quarantine)
         merged = current_users(self.table.read().unionByName(delivery))
         self.table.point_at(self._versions.replace(merged))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -20,13 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.errors import JobError
+from tallymill.operators.ranking import top_per_group
 from tallymill.operators.text_features import (
     BUCKETS,
     apply_where_text,
+    bucket_collisions,
     hashing_stage,
     token_stages,
     usable,
 )
+from tallymill.scaling import cached
 from tallymill.sources.literals import literal_rows
 
 INTERCEPT_BUCKET = -1
@@ -59,17 +62,23 @@ def _regression(recipe: Recipe) -> LogisticRegression:
     )
 
 
-def _examples(texts: DataFrame) -> DataFrame:
-    examples = usable(texts)
-    if examples.isEmpty():
+def _counted(examples: DataFrame) -> int:
+    rows = examples.count()
+    if rows == 0:
         raise JobError("There are no usable training rows: none has a text and a label of 0 or 1.")
-    return examples
+    return rows
 
 
 def train(texts: DataFrame, recipe: Recipe = Recipe()) -> PipelineModel:
-    """Fit text preparation and regression, as one model, on the usable rows."""
-    stages = [*token_stages(), hashing_stage(recipe.buckets), _regression(recipe)]
-    return Pipeline(stages=stages).fit(_examples(texts).select("text", "label"))
+    """Fit the regression on the usable rows, and return it as one model with text preparation.
+
+    Fitting reads its input twice, so the features are cached and each text is tokenized once.
+    """
+    preparation = PipelineModel([*token_stages(), hashing_stage(recipe.buckets)])
+    features = preparation.transform(usable(texts).select("text", "label"))
+    with cached(features.select("features", "label")) as examples:
+        _counted(examples)
+        return PipelineModel([*preparation.stages, _regression(recipe).fit(examples)])
 
 
 def predict(model: PipelineModel, rows: DataFrame, text: str = "text") -> DataFrame:
@@ -99,7 +108,9 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     )
 
 
-def threshold_sweep(predictions: DataFrame, percents: Sequence[int] = range(5, 100, 5)) -> DataFrame:
+def threshold_sweep(
+    predictions: DataFrame, percents: Sequence[int] = range(5, 100, 5)
+) -> DataFrame:
     """Hits, false alarms and accuracy at each probability cut-off, all counted in one pass."""
     positive = F.col("label") == 1
     tallies = [
@@ -129,37 +140,69 @@ def weight_table(model: PipelineModel, texts: DataFrame) -> DataFrame:
     weights = regression.coefficients.toArray().tolist()
     rows = [(INTERCEPT_BUCKET, None, regression.intercept)]
     rows += zip(range(len(weights)), spreads, weights)
-    return literal_rows(texts.sparkSession, rows, "bucket int, feature_stddev double, weight double")
+    schema = "bucket int, feature_stddev double, weight double"
+    return literal_rows(texts.sparkSession, rows, schema)
 
 
-def tune(texts: DataFrame, candidates: Sequence[Recipe] = CANDIDATES, folds: int = 3) -> Tuning:
-    """Compare recipes by cross-validated accuracy; ties go to the earlier one.
+def strongest_terms(model: PipelineModel, texts: DataFrame, count: int = 20) -> DataFrame:
+    """The buckets that pull hardest towards each label, and the token that dominates each.
 
-    A row's fold is a hash of its ``id``, so folds survive a change of partitioning and a
-    recomputed task. The texts are tokenized before the search and not once per candidate.
+    Hashing hides what a model has learnt. ``influence`` is how far one standard deviation of the
+    bucket's count moves the log odds, and ``token_share`` how much of the bucket its token is.
     """
-    tokenizer = PipelineModel(token_stages())
+    contents = bucket_collisions(usable(texts), model.stages[-1].numFeatures)
+    weighed = contents.join(weight_table(model, texts).where(F.col("weight") != 0), "bucket")
+    terms = weighed.select(
+        (F.col("weight") > 0).cast("int").alias("label"),
+        "bucket",
+        F.col("top_token").alias("token"),
+        (F.col("top_token_count") / F.col("occurrences")).alias("token_share"),
+        F.abs(F.col("weight") * F.col("feature_stddev")).alias("influence"),
+    )
+    return top_per_group(terms, "label", [F.desc("influence"), F.asc("bucket")], count)
+
+
+def _folded_features(texts: DataFrame, bucket_counts: set[int], folds: int) -> DataFrame:
+    """The usable rows' label, fold and one column ``features_<n>`` for each number of buckets."""
+    hashing = [hashing_stage(count).setOutputCol(f"features_{count}") for count in bucket_counts]
+    prepared = PipelineModel([*token_stages(), *hashing]).transform(usable(texts))
     fold = F.pmod(F.xxhash64("id"), F.lit(folds)).cast("int").alias("fold")
-    examples = tokenizer.transform(_examples(texts)).select("filtered_words", "label", fold)
-    hashing, regression = hashing_stage(), _regression(Recipe())
-    search = CrossValidator(
-        estimator=Pipeline(stages=[hashing, regression]),
-        estimatorParamMaps=[
-            {
-                hashing.numFeatures: recipe.buckets,
-                regression.regParam: recipe.l2,
-                regression.maxIter: recipe.iterations,
-                regression.tol: recipe.tolerance,
-            }
-            for recipe in candidates
-        ],
+    return prepared.select("label", fold, *(stage.getOutputCol() for stage in hashing))
+
+
+def _search(candidates: Sequence[Recipe], folds: int) -> CrossValidator:
+    regression = _regression(Recipe())
+    grid = [
+        {
+            regression.featuresCol: f"features_{recipe.buckets}",
+            regression.regParam: recipe.l2,
+            regression.maxIter: recipe.iterations,
+            regression.tol: recipe.tolerance,
+        }
+        for recipe in candidates
+    ]
+    return CrossValidator(
+        estimator=regression,
+        estimatorParamMaps=grid,
         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
         numFolds=folds,
         foldCol="fold",
         parallelism=len(candidates),
-    ).fit(examples)
+    )
+
+
+def tune(texts: DataFrame, candidates: Sequence[Recipe] = CANDIDATES, folds: int = 3) -> Tuning:
+    """Compare recipes by cross-validated accuracy; ties go to the earlier one.
+
+    A row's fold is a hash of its ``id``, so folds survive a change of partitioning and a
+    recomputed task. Texts are tokenized and hashed before the search, and not once per fit.
+    """
+    bucket_counts = {recipe.buckets for recipe in candidates}
+    with cached(_folded_features(texts, bucket_counts, folds)) as examples:
+        train_rows = _counted(examples)
+        search = _search(candidates, folds).fit(examples)
     accuracies = [float(accuracy) for accuracy in search.avgMetrics]
-    best, train_rows = accuracies.index(max(accuracies)), examples.count()
+    best = accuracies.index(max(accuracies))
     report = literal_rows(
         texts.sparkSession,
         [
@@ -169,4 +212,6 @@ def tune(texts: DataFrame, candidates: Sequence[Recipe] = CANDIDATES, folds: int
         "candidate_no int, bucket_count int, l2 double, train_rows bigint, "
         "mean_accuracy double, is_best boolean",
     )
-    return Tuning(report, PipelineModel([*tokenizer.stages, *search.bestModel.stages]))
+    hashing = hashing_stage(candidates[best].buckets)
+    regression = search.bestModel.setFeaturesCol(hashing.getOutputCol())
+    return Tuning(report, PipelineModel([*token_stages(), hashing, regression]))

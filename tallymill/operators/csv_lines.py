@@ -8,8 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.csv import csv_fields
-from tallymill.functions.parsing import is_decimal, plain_integer
+from tallymill.functions.csv import DIALECT, unquoted, written_fields
+from tallymill.functions.parsing import is_decimal
 from tallymill.functions.text import is_blank
 from tallymill.sources.order_files import ORDER_COLUMNS, ORDER_FIELDS
 
@@ -23,8 +23,8 @@ INFERRED_TYPES = ("int", "bigint", "double", "string")
 def _has_unreadable(data_type: str) -> Column:
     """Whether a field of this type is filled and yet gave no value."""
     failures = [
-        F.col(field.column).isNull() & (F.get("fields", position) != "")
-        for position, field in enumerate(ORDER_FIELDS)
+        F.col(field.column).isNull() & F.col("texts")[field.column].isNotNull()
+        for field in ORDER_FIELDS
         if field.data_type == data_type
     ]
     return reduce(or_, failures)
@@ -36,15 +36,15 @@ def validate_order_lines(lines: DataFrame) -> DataFrame:
     A line fails on the first of: ``bad_shape`` (not 18 fields), ``bad_date``, ``bad_number``.
     Empty fields are valid and null. Headers and blank lines are left out.
     """
+    # Any field fits a text, so only a wrong number of fields can make the parser fill "misshapen".
+    schema = ", ".join(f"{name} string" for name in (*ORDER_COLUMNS, "misshapen"))
+    texts = F.from_csv("line", schema, {**DIALECT, "columnNameOfCorruptRecord": "misshapen"})
     orders = lines.where((F.col("line_no") != HEADER_LINE) & ~is_blank(F.col("line")))
-    parsed = orders.withColumn("fields", csv_fields(F.col("line"))).withColumns(
-        {
-            field.column: field.parse(F.get("fields", position))
-            for position, field in enumerate(ORDER_FIELDS)
-        }
+    parsed = orders.withColumn("texts", texts).withColumns(
+        {field.column: field.parse(F.col("texts")[field.column]) for field in ORDER_FIELDS}
     )
     status = (
-        F.when(F.size("fields") != len(ORDER_FIELDS), "bad_shape")
+        F.when(F.col("texts.misshapen").isNotNull(), "bad_shape")
         .when(_has_unreadable("date"), "bad_date")
         .when(_has_unreadable("int"), "bad_number")
         .otherwise(ACCEPTED)
@@ -55,37 +55,42 @@ def validate_order_lines(lines: DataFrame) -> DataFrame:
 
 
 def _narrowest_type(text: Column) -> Column:
-    """The position in :data:`INFERRED_TYPES` of the first type that holds a non-empty text."""
+    """The position in :data:`INFERRED_TYPES` of the first type that holds a text; null if empty."""
     return (
-        F.when(~is_decimal(text), INFERRED_TYPES.index("string"))
-        .when(plain_integer(text, "int").isNotNull(), INFERRED_TYPES.index("int"))
-        .when(plain_integer(text, "bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
+        F.when(text == "", None)
+        .when(~is_decimal(text), INFERRED_TYPES.index("string"))
+        .when(text.try_cast("int").isNotNull(), INFERRED_TYPES.index("int"))
+        .when(text.try_cast("bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
         .otherwise(INFERRED_TYPES.index("double"))
     )
 
 
+def _cells(lines: DataFrame) -> DataFrame:
+    each_field = F.posexplode(written_fields(F.col("line"))).alias("position", "field")
+    return lines.select("file_id", each_field).select(
+        "file_id", (F.col("position") + 1).alias("field_no"), unquoted(F.col("field")).alias("text")
+    )
+
+
 def infer_field_types(lines: DataFrame) -> DataFrame:
     """For each header field of each file, the narrowest type that holds all its values.
 
-    The header is aggregated along with the values, which spares a join: one pass infers all
-    files, and each task sends one row per field that it saw.
+    One pass infers all files. Each task sends one row per field that it saw, so a file may be of
+    any size, and only these rows are joined to the headers.
     """
     is_header = F.col("line_no") == HEADER_LINE
-    cells = lines.where(is_header | ~is_blank(F.col("line"))).select(
-        "file_id", "line_no", F.posexplode(csv_fields(F.col("line"))).alias("position", "text")
-    )
-    text = F.col("text")
-    is_value = ~is_header & (text != "")
-    fields = cells.groupBy("file_id", (F.col("position") + 1).alias("field_no")).agg(
-        F.collect_set(F.when(is_header, text)).alias("heading"),
-        F.max(F.when(is_value, _narrowest_type(text))).alias("widest"),
-        F.count_if(is_value).alias("value_count"),
+    values = _cells(lines.where(~is_header & ~is_blank(F.col("line"))))
+    fields = (
+        values.withColumn("type", _narrowest_type(F.col("text")))
+        .groupBy("file_id", "field_no")
+        .agg(F.max("type").alias("widest"), F.count("type").alias("value_count"))
     )
     widest_type = F.get(F.lit(list(INFERRED_TYPES)), F.col("widest"))
-    return fields.where(F.size("heading") > 0).select(
+    headings = _cells(lines.where(is_header))
+    return headings.join(fields, ["file_id", "field_no"], "left").select(
         "file_id",
         "field_no",
-        F.col("heading")[0].alias("field_name"),
+        F.col("text").alias("field_name"),
         F.coalesce(widest_type, F.lit("string")).alias("inferred_type"),
-        "value_count",
+        F.coalesce("value_count", F.lit(0)).alias("value_count"),
     )

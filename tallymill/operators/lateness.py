@@ -6,57 +6,116 @@ that were, for a stream that takes one batch per UTC day of arrival.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.time import millis, utc_date
-from tallymill.operators.purchase_totals import Windowing, purchase_measures, with_window_bounds
+from tallymill.operators.purchase_totals import (
+    Windowing,
+    purchase_measures,
+    summed_measures,
+    with_window_bounds,
+)
 from tallymill.operators.quantiles import with_quantiles
+from tallymill.scaling import broadcast_if_small
+from tallymill.session import cut_lineage
 from tallymill.sources.topics import RECORD_ID
 
+LATENESS_CHOICES = (
+    timedelta(minutes=1),
+    timedelta(minutes=10),
+    timedelta(hours=1),
+    timedelta(hours=6),
+    timedelta(days=1),
+    timedelta(days=2),
+)
+
 
 def _with_arrival_date(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn("arrival_date", utc_date(F.col("appended_at")))
 
 
-def daily_watermarks(purchases: DataFrame, lateness: timedelta) -> DataFrame:
-    """Each arrival day's watermark: the newest event time of the earlier days, less ``lateness``.
+def _with_newest_before(arrivals: DataFrame) -> DataFrame:
+    """Rows with ``newest_before``, the newest event time of earlier days; null on the first.
 
-    It is null on the first day. The table has one row per calendar day, whatever the traffic,
-    which is why one task can order it and every task can hold it.
+    The days are ordered in one task, as there is one row for each whatever the traffic.
     """
-    days = _with_arrival_date(purchases).groupBy("arrival_date")
-    newest = days.agg(F.max(F.unix_millis("event_time")).alias("newest_ms"))
+    days = arrivals.groupBy("arrival_date").agg(F.max("event_time").alias("newest"))
     earlier_days = Window.orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, -1)
-    watermark = F.timestamp_millis(F.max("newest_ms").over(earlier_days) - millis(lateness))
-    return newest.select("arrival_date", watermark.alias("watermark_time"))
+    marks = days.select("arrival_date", F.max("newest").over(earlier_days).alias("newest_before"))
+    return arrivals.join(broadcast_if_small(marks), "arrival_date")
 
 
-def with_lateness(purchases: DataFrame, windowing: Windowing) -> DataFrame:
-    """Purchases with their ``window``, their day's ``watermark_time`` and ``is_late``.
+def _watermark(lateness: timedelta) -> Column:
+    return F.timestamp_millis(F.unix_millis("newest_before") - millis(lateness))
 
-    A purchase is late if its window ended at or before the watermark. One that is older than the
-    watermark but falls in a window still open is not.
-    """
-    watermarks = F.broadcast(daily_watermarks(purchases, windowing.lateness))
-    marked = _with_arrival_date(purchases).join(watermarks, "arrival_date")
-    is_late = F.coalesce(F.col("window.end") <= F.col("watermark_time"), F.lit(False))
-    return marked.withColumn("window", windowing.window()).withColumn("is_late", is_late)
+
+def _is_late(lateness: timedelta) -> Column:
+    """Whether a row's window ended at or before the watermark of the day on which it arrived."""
+    return F.coalesce(F.col("window_end") <= _watermark(lateness), F.lit(False))
 
 
 def late_purchases(purchases: DataFrame, windowing: Windowing) -> DataFrame:
-    """The purchases that the stream drops, with their place in the topic for a replay."""
-    late = with_lateness(purchases, windowing).where("is_late")
-    return late.select(*RECORD_ID, "user_id", "amount", "event_time", "watermark_time")
+    """The purchases that the stream drops, with their place in the topic for a replay.
+
+    One that is older than the watermark but falls in a window still open is not late. The
+    purchases are read twice and never shuffled.
+    """
+    marked = _with_newest_before(_with_arrival_date(purchases))
+    windowed = with_window_bounds(marked.withColumn("window", windowing.window()))
+    watermark = _watermark(windowing.lateness).alias("watermark_time")
+    late = windowed.where(_is_late(windowing.lateness))
+    return late.select(*RECORD_ID, "user_id", "amount", "event_time", watermark)
+
+
+def _daily_shares(purchases: DataFrame, windowing: Windowing, *groups: str) -> DataFrame:
+    """What each day of arrival adds to each window. A share is late as a whole or not at all, and
+    the watermarks follow from the shares too, so the purchases are decoded once."""
+    arrivals = _with_arrival_date(purchases).groupBy(windowing.window(), "arrival_date", *groups)
+    shares = arrivals.agg(*purchase_measures(), F.max("event_time").alias("event_time"))
+    return _with_newest_before(cut_lineage(with_window_bounds(shares)))
+
+
+def on_time_totals(purchases: DataFrame, windowing: Windowing) -> DataFrame:
+    """The window totals that the stream stores, which lack the late purchases."""
+    shares = _daily_shares(purchases, windowing, "user_id").where(~_is_late(windowing.lateness))
+    return shares.groupBy("window_start", "window_end", "user_id").agg(*summed_measures())
 
 
 def corrected_totals(purchases: DataFrame, windowing: Windowing) -> DataFrame:
     """The full totals of each window and user with a late purchase, and how many were streamed."""
-    groups = with_lateness(purchases, windowing).groupBy("window", "user_id")
-    totals = groups.agg(F.count_if(~F.col("is_late")).alias("streamed_count"), *purchase_measures())
-    return with_window_bounds(totals).where(F.col("streamed_count") < F.col("transaction_count"))
+    streamed = F.when(_is_late(windowing.lateness), 0).otherwise(F.col("transaction_count"))
+    totals = (
+        _daily_shares(purchases, windowing, "user_id")
+        .groupBy("window_start", "window_end", "user_id")
+        .agg(F.sum(streamed).alias("streamed_count"), *summed_measures())
+    )
+    return totals.where(F.col("streamed_count") < F.col("transaction_count"))
+
+
+def watermark_losses(
+    purchases: DataFrame, windowing: Windowing, choices: Sequence[timedelta] = LATENESS_CHOICES
+) -> DataFrame:
+    """For each choice of lateness, how many purchases and what amount the stream would drop."""
+    count, amount = F.col("transaction_count"), F.col("total_amount")
+
+    def total(measure: Column, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, measure)), F.lit(0))
+
+    tallies = [
+        F.struct(
+            F.lit(int(lateness.total_seconds())).alias("lateness_seconds"),
+            total(count, ~_is_late(lateness)).alias("kept_count"),
+            total(count, _is_late(lateness)).alias("late_count"),
+            total(amount, _is_late(lateness)).alias("late_amount"),
+        )
+        for lateness in choices
+    ]
+    shares = _daily_shares(purchases, windowing)
+    return shares.agg(F.array(*tallies).alias("choices")).select(F.inline("choices"))
 
 
 def delay_quantiles(purchases: DataFrame, rank_error: float = 0.0002) -> DataFrame:

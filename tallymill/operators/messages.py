@@ -14,8 +14,9 @@ from tallymill.sources.topics import RECORD_ID
 
 def messages(records: DataFrame) -> DataFrame:
     """The ``message`` text of every record that has a value. Empty and resent ones stay."""
-    filled = records.where(F.col("record_value").isNotNull())
-    return filled.select(*RECORD_ID, "appended_at", utf8_text(F.col("record_value")).alias("message"))
+    value = F.col("record_value")
+    filled = records.where(value.isNotNull())
+    return filled.select(*RECORD_ID, "appended_at", utf8_text(value).alias("message"))
 
 
 def enrich(texts: DataFrame) -> DataFrame:

@@ -54,13 +54,14 @@ def purchase_measures() -> list[Column]:
     return [F.count("*").alias("transaction_count"), F.sum("amount").alias("total_amount")]
 
 
-def add_up(totals: DataFrame, *groups: str | Column) -> DataFrame:
-    """Counts and amounts at a coarser grain."""
-    return totals.groupBy(*groups).agg(*_summed_measures())
+def summed_measures() -> list[Column]:
+    """The same two measures, from rows that are totals already."""
+    return [F.sum(name).alias(name) for name in ("transaction_count", "total_amount")]
 
 
-def _summed_measures() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("transaction_count", "total_amount")]
+def add_up(totals: DataFrame, *groups: str | Column) -> DataFrame:
+    """Counts and amounts at a coarser grain."""
+    return totals.groupBy(*groups).agg(*summed_measures())
 
 
 def _most_bought_first() -> list[Column]:
@@ -79,7 +80,9 @@ def user_window_totals(purchases: DataFrame, windowing: Windowing, *extra: Colum
     return with_window_bounds(groups.agg(*purchase_measures(), *extra))
 
 
-def product_sliding_totals(purchases: DataFrame, windowing: Windowing, slide: timedelta) -> DataFrame:
+def product_sliding_totals(
+    purchases: DataFrame, windowing: Windowing, slide: timedelta
+) -> DataFrame:
     """Each product's count and amount per window, a new window starting every ``slide``."""
     groups = windowing.watermarked(purchases).groupBy(windowing.window(slide), "product_id")
     return with_window_bounds(groups.agg(*purchase_measures()))
@@ -87,8 +90,9 @@ def product_sliding_totals(purchases: DataFrame, windowing: Windowing, slide: ti
 
 def daily_user_totals(window_totals: DataFrame) -> DataFrame:
     """Window totals rolled up per user and UTC day. The window length must divide a day."""
-    return window_totals.groupBy(utc_date(F.col("window_start")).alias("event_date"), "user_id").agg(
-        *_summed_measures(),
+    event_date = utc_date(F.col("window_start")).alias("event_date")
+    return window_totals.groupBy(event_date, "user_id").agg(
+        *summed_measures(),
         F.count("*").alias("active_windows"),
         F.max("transaction_count").alias("peak_window_count"),
     )
@@ -124,7 +128,9 @@ def hourly_active_users(purchases: DataFrame, windowing: Windowing) -> DataFrame
     ).select(F.col("window.start").alias("hour_start"), "transaction_count", "user_estimate")
 
 
-def age_class_totals(window_totals: DataFrame, ages: DataFrame, limit: int = AGE_LIMIT) -> DataFrame:
+def age_class_totals(
+    window_totals: DataFrame, ages: DataFrame, limit: int = AGE_LIMIT
+) -> DataFrame:
     """Per-user window totals regrouped by whether the buyer is older than ``limit``.
 
     ``ages`` has one row of ``id`` and ``age`` per user. Joining totals, not purchases, leaves even

@@ -57,7 +57,8 @@ def decode(records: DataFrame, epoch_unit: str = "ms") -> DataFrame:
         is_one_json_object(text)
     )
     parsed = records.withColumn("message", json_fields(text, MESSAGE_SCHEMA))
-    return parsed.withColumn("readable", computed_once(is_readable)).select(
+    checked = parsed.withColumn("is_readable", is_readable)
+    return checked.withColumn("readable", computed_once(F.col("is_readable"))).select(
         *records.columns,
         "readable",
         F.when(readable, message["user_id"]).alias("user_id"),
@@ -88,18 +89,18 @@ def with_rejection_reason(decoded: DataFrame) -> DataFrame:
 def without_resends(purchases: DataFrame, horizon: timedelta) -> DataFrame:
     """Each distinct purchase once, whatever the layout, key or offset of its records.
 
-    A stream remembers purchases until they are ``horizon`` older than the newest one, and drops
-    any that arrive older than that.
+    A stream must run in update mode. It remembers purchases until they are ``horizon`` older than
+    the newest one, and drops any that arrive older than that.
+
+    A streaming ``dropDuplicates`` would send every copy from a producer stuck in a retry loop to
+    one task. An aggregate thins the copies out before the shuffle. It emits a purchase in each
+    batch that holds it, and the purchase is new if all its sightings bear the same batch time.
     """
-    # Stream state compares keys by their bytes, so -0.0 is turned into 0.0. The watermark starts
-    # at the epoch and rejects times equal to it, so it is kept on a time one tick later.
-    comparable = purchases.select(*PURCHASE_COLUMNS).withColumns(
-        {
-            "amount": F.col("amount") + 0.0,
-            "tick_later": F.timestamp_millis(F.unix_millis("event_time") + 1),
-        }
-    )
-    distinct = comparable.withWatermark("tick_later", interval(horizon)).dropDuplicates(
-        ["user_id", "product_id", "amount", "tick_later"]
+    # The watermark starts at the epoch and rejects times equal to it, so it follows a later time.
+    tick_later = F.timestamp_millis(F.unix_millis("event_time") + 1).alias("tick_later")
+    timed = purchases.select(*PURCHASE_COLUMNS, tick_later, F.current_timestamp().alias("seen_at"))
+    remembered = timed.withWatermark("tick_later", interval(horizon))
+    sightings = remembered.groupBy(*PURCHASE_COLUMNS, "tick_later").agg(
+        (F.min("seen_at") == F.max("seen_at")).alias("is_new")
     )
-    return distinct.drop("tick_later")
+    return sightings.where("is_new").select(*PURCHASE_COLUMNS)

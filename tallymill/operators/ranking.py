@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 def top(frame: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows. Each task keeps its own best rows; only the winners are numbered."""
+    """The first ``count`` rows. Each task keeps its own best; only the winners are numbered."""
     winners = frame.orderBy(*order).limit(count)
     return winners.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 

@@ -5,7 +5,7 @@ each step replaces the pointer by the pointer's pointer. A tree of depth d takes
 joins, each with at most one row per directory; files, the bulk of a snapshot, are touched once.
 
 An entry is *reachable* if a chain of directories leads from it to the root. Entries under a
-missing parent, under a file or in a cycle are not, and are left out.
+missing parent, under a file or in a cycle are not, and are reported on their own.
 """
 
 from __future__ import annotations
@@ -82,6 +82,27 @@ def recursive_listing(entries: DataFrame) -> DataFrame:
     )
 
 
+def unreachable_entries(entries: DataFrame) -> DataFrame:
+    """The entries that no listing shows although they take up space, each with a ``reason``.
+
+    That is ``missing_parent``, ``parent_is_file``, or ``cut_off`` for an entry whose directory is
+    itself unreachable, as in a cycle.
+    """
+    reachable = _at_root(_climb(entries)).select(F.col("entry_id").alias("parent_id"))
+    lost = entries.where(F.col("parent_id").isNotNull()).join(reachable, "parent_id", "left_anti")
+    parents = entries.select("entry_id", "is_dir").toDF("parent_id", "parent_is_dir")
+    reason = (
+        F.when(F.col("parent_is_dir").isNull(), "missing_parent")
+        .when(F.col("parent_is_dir"), "cut_off")
+        .otherwise("parent_is_file")
+    )
+    # Spark would not split a crowded directory in a join whose partitioning the next join reuses.
+    explained = cut_lineage(lost.select("entry_id", "parent_id", "name", "is_dir", "size_bytes"))
+    return explained.join(parents, "parent_id", "left").select(
+        *explained.columns, reason.alias("reason")
+    )
+
+
 def directory_usage(entries: DataFrame) -> DataFrame:
     """Directories, files, bytes and replicated bytes below every reachable directory.
 

@@ -23,16 +23,27 @@ def _each_word(text: str) -> Column:
 
 
 def word_counts(texts: DataFrame, text: str = "line") -> DataFrame:
-    """The number of occurrences of each word, for a table or a stream."""
-    return texts.select(_each_word(text)).groupBy("word").agg(F.count("*").alias("word_count"))
+    """The number of occurrences of each word, for a table or a stream.
+
+    Cleaning text costs more than counting it. So the pieces between spaces are counted as they
+    are written, and each distinct piece is cleaned once. A stream can keep only one running
+    aggregate and cleans every message.
+    """
+    if texts.isStreaming:
+        pieces = texts.select(F.col(text).alias("piece"), F.lit(1).alias("count"))
+    else:
+        pieces = texts.select(F.explode(F.split(text, " ")).alias("piece")).groupBy("piece").count()
+    occurrences = pieces.select(_each_word("piece"), "count")
+    return occurrences.groupBy("word").agg(F.sum("count").alias("word_count"))
 
 
 def merge_word_counts(old: DataFrame, added: DataFrame) -> DataFrame:
     """Two word counts side by side, and their sum."""
     absent = F.lit(0).cast("bigint")
-    both = old.select("word", "word_count", absent).union(added.select("word", absent, "word_count"))
     merged = (
-        both.toDF("word", "old_count", "added_count")
+        old.select("word", "word_count", absent)
+        .union(added.select("word", absent, "word_count"))
+        .toDF("word", "old_count", "added_count")
         .groupBy("word")
         .agg(F.sum("old_count").alias("old_count"), F.sum("added_count").alias("added_count"))
     )
@@ -65,7 +76,8 @@ def control_totals(lines: DataFrame) -> DataFrame:
         F.sum(F.when(opens_line, F.col("line_bytes"))).alias("line_bytes"),
         F.count("word").alias("word_count"),
     )
-    output_line_bytes = F.length("word") + F.length(F.col("word_count").cast("string")) + len("\t\n")
+    digits = F.length(F.col("word_count").cast("string"))
+    output_line_bytes = F.length("word") + digits + len("\t\n")
     return per_word.agg(
         F.sum("lines").alias("input_lines"),
         F.sum("line_bytes").alias("input_bytes"),

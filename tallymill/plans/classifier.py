@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.jobs import classifier as jobs
 from tallymill.operators import classifier, text_features
 from tallymill.plans import sql_parts as sql
+from tallymill.scaling import use_all_cores
 from tallymill.session import new_work_folder
-from tallymill.sources.models import save_model
 from tallymill.sources.tables import read_table
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "labeled_texts")
+    return use_all_cores(read_table(spark, data_dir, "labeled_texts"))
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_classifier(spark: SparkSession, data_dir: str) -> str:
     """Train the classifier, save it in a new work folder and return its path."""
     path = new_work_folder(spark, "classifier")
-    save_model(classifier.train(jobs.subset(_texts(spark, data_dir), "train")), path)
+    jobs.train_and_save(_texts(spark, data_dir), path)
     return path
 
 
@@ -102,6 +102,12 @@ def text_model_converged_weights(spark: SparkSession, data_dir: str) -> DataFram
     return classifier.weight_table(classifier.train(training, classifier.CONVERGED), training)
 
 
+def text_model_strongest_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty features that pull the classifier hardest towards each class, named by token."""
+    training = jobs.subset(_texts(spark, data_dir), "train")
+    return classifier.strongest_terms(classifier.train(training), training)
+
+
 def text_model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every text, labelled or not, by the saved classifier into a table."""
     unlabelled = _texts(spark, data_dir).drop("label")

@@ -1,9 +1,10 @@
-"""Streams over ``message_topic``, each run until it has caught up with the backlog."""
+"""Queries on ``message_topic``. Each stream runs until it has caught up with the backlog."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators import messages
 from tallymill.plans import sql_parts as sql
 from tallymill.plans.classifier import saved_classifier
 from tallymill.sources.tables import archived_topic
@@ -25,7 +26,8 @@ SELECT *, length(regexp_replace(message, '[\x{{10000}}-\x{{10FFFF}}]', '..', 'g'
 FROM (
     SELECT *, coalesce(list_aggregate(list_transform(
         regexp_extract_all(hex(record_value), '{_UTF8_PIECE}'),
-        lambda piece: coalesce(try(decode(unhex(piece))), chr(65533))), 'string_agg', ''), '') AS message
+        lambda piece: coalesce(try(decode(unhex(piece))), chr(65533))
+    ), 'string_agg', ''), '') AS message
     FROM message_topic WHERE record_value IS NOT NULL
 )
 """
@@ -35,6 +37,18 @@ def _topic(data_dir: str) -> Topic:
     return archived_topic(data_dir, "message_topic")
 
 
+def message_enrich_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrichment stream's line for every message, from the topic's log in one batch."""
+    return messages.enrich(messages.messages(_topic(data_dir).read(spark)))
+
+
+ENRICHED_MESSAGES_SQL = f"""
+SELECT partition_no, record_offset,
+       'Processed: ' || message || ' (length: ' || units || ')' AS processed
+FROM ({MESSAGE_TEXTS_SQL})
+"""
+
+
 def message_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and length of messages per partition and 5-minute window."""
     output, run = first_run(spark, "message-traffic")

@@ -16,7 +16,8 @@ from tallymill.streaming import sinks
 from tallymill.streaming.runner import first_run
 
 PARSED_READINGS_SQL = rf"""
-SELECT *, CASE WHEN regexp_full_match(written, '{sql.DECIMAL}') AND isfinite(try_cast(written AS DOUBLE))
+SELECT *, CASE
+    WHEN regexp_full_match(written, '{sql.DECIMAL}') AND isfinite(try_cast(written AS DOUBLE))
     THEN try_cast(written AS DOUBLE) END AS number
 FROM (
     SELECT appended_at, {sql.utc_date('appended_at')} AS run_date, {sql.csv_fields('line')} AS f,
@@ -76,7 +77,8 @@ FROM records LEFT JOIN ({PARSED_READINGS_SQL}) USING (run_date) GROUP BY ALL
 def etl_hourly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the number of values above 100 per category and hour into a table."""
     output, run = first_run(spark, "hourly-counts")
-    topic, table = archived_topic(data_dir, "reading_topic"), streams.hourly_counts_table(spark, output)
+    topic = archived_topic(data_dir, "reading_topic")
+    table = streams.hourly_counts_table(spark, output)
     streams.start_hourly_counts(spark, topic, sinks.upsert_into(table), run).awaitTermination()
     return table.read()
 

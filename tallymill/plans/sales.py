@@ -8,6 +8,7 @@ from tallymill.jobs.sales import load_order_lines, store_orders
 from tallymill.operators import sales
 from tallymill.operators.csv_lines import infer_field_types
 from tallymill.plans import sql_parts as sql
+from tallymill.scaling import use_all_cores
 from tallymill.session import new_work_folder
 from tallymill.sources.catalog import empty_database
 from tallymill.sources.order_files import ORDER_FIELDS, export_orders, read_exported_orders
@@ -23,7 +24,7 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "retail_csv_lines")
+    return use_all_cores(read_table(spark, data_dir, "retail_csv_lines"))
 
 
 def profit_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_PRODUCTS_SQL = """
-SELECT row_number() OVER (ORDER BY total_quantity DESC NULLS LAST, product NULLS LAST)::INT AS place, *
+SELECT row_number() OVER (ORDER BY total_quantity DESC NULLS LAST, product NULLS LAST)::INT
+    AS place, *
 FROM (SELECT product, sum(order_quantity)::BIGINT AS total_quantity FROM retail_orders GROUP BY 1)
 QUALIFY place <= 5
 """
@@ -100,7 +102,8 @@ def retail_order_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RETAIL_ORDER_CHECKS_SQL = """
 WITH verdicts AS (
-    SELECT 'cost' AS rule_name, cost = order_quantity::BIGINT * unit_cost AS holds FROM retail_orders
+    SELECT 'cost' AS rule_name, cost = order_quantity::BIGINT * unit_cost AS holds
+    FROM retail_orders
     UNION ALL SELECT 'profit', profit = revenue::BIGINT - cost FROM retail_orders
     UNION ALL SELECT 'calendar', order_day || '/' || order_month || '/' || order_year
         = day(order_date) || '/' || monthname(order_date) || '/' || year(order_date)
@@ -117,7 +120,7 @@ LEFT JOIN verdicts ON rules.rule_name = verdicts.rule_name GROUP BY rules.rule_n
 
 def retail_warehouse_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders in a warehouse table, and report each category's monthly profit from it."""
-    table = store_orders(_orders(spark, data_dir), empty_database(spark, "retail"))
+    table = store_orders(use_all_cores(_orders(spark, data_dir)), empty_database(spark, "retail"))
     return sales.monthly_profit(sales.line_totals(table.select_all()))
 
 
@@ -131,7 +134,7 @@ FROM retail_orders GROUP BY ALL
 def retail_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all orders as CSV files, and return what the files restore."""
     folder = new_work_folder(spark, "order-export")
-    export_orders(_orders(spark, data_dir), folder)
+    export_orders(use_all_cores(_orders(spark, data_dir)), folder)
     return read_exported_orders(spark, folder)
 
 

@@ -39,7 +39,8 @@ def csv_fields(line: str) -> str:
 
 def plain_integer(text: str, data_type: str = "INTEGER") -> str:
     """A text of an optional sign and digits as an integer, any other as null."""
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {data_type}) END"
+    is_plain = f"regexp_full_match({text}, '[+-]?[0-9]+')"
+    return f"CASE WHEN {is_plain} THEN try_cast({text} AS {data_type}) END"
 
 
 def utc_date(instant: str) -> str:

@@ -93,3 +93,17 @@ FROM walk dir
 LEFT JOIN (SELECT *, unnest(ancestors) AS above FROM walk) below ON below.above = dir.entry_id
 WHERE dir.is_dir GROUP BY ALL
 """
+
+
+def storage_unreachable_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that the walk from the root never finds, and why."""
+    return tree.unreachable_entries(_entries(spark, data_dir))
+
+
+STORAGE_UNREACHABLE_ENTRIES_SQL = f"""{_WALK_SQL}
+SELECT lost.entry_id, lost.parent_id, lost.name, lost.is_dir, lost.size_bytes,
+       CASE parent.is_dir WHEN true THEN 'cut_off' WHEN false THEN 'parent_is_file'
+           ELSE 'missing_parent' END AS reason
+FROM fs_entries lost LEFT JOIN fs_entries parent ON lost.parent_id = parent.entry_id
+WHERE lost.entry_id NOT IN (SELECT entry_id FROM walk)
+"""

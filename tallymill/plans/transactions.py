@@ -86,8 +86,8 @@ def transaction_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the pending purchases, and return each record beside the fields that it carries."""
     records = _published_outbox(spark, data_dir).read(spark)
     value = F.col("record_value").cast("string")
-    parsed = records.select("record_key", value, json_fields(value, purchases.MESSAGE_SCHEMA).alias("sent"))
-    fields = parsed.select("record_key", "record_value", "sent.*")
+    sent = json_fields(value, purchases.MESSAGE_SCHEMA).alias("sent")
+    fields = records.select("record_key", value, sent).select("record_key", value, "sent.*")
     return fields.withColumnRenamed("timestamp", "timestamp_ms")
 
 
@@ -97,7 +97,8 @@ def transaction_publish_consume(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 TRANSACTION_PUBLISH_CONSUME_SQL = f"""
-SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, user_id, {PURCHASE_MEASURES_SQL}
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, user_id,
+       {PURCHASE_MEASURES_SQL}
 FROM (
     SELECT {sql.instant('epoch_us(created_at) // 300000000 * 300000')} AS window_start, user_id,
            round(try_cast(amount::VARCHAR AS DECIMAL(38, 20)), 2)::DOUBLE AS amount
@@ -167,6 +168,23 @@ FROM ({PURCHASE_LATENESS_SQL}) WHERE is_late
 """
 
 
+def transaction_watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a stream of daily batches would drop with a watermark of one minute up to two days."""
+    return lateness.watermark_losses(_purchases(spark, data_dir), Windowing())
+
+
+WATERMARK_LOSSES_SQL = f"""
+WITH choices AS (SELECT unnest([60, 600, 3600, 21600, 86400, 172800]) AS lateness_seconds),
+judged AS (
+    SELECT amount, epoch_ms(watermark_time) + 60000 - epoch_ms(window_end) AS behind_ms
+    FROM ({PURCHASE_LATENESS_SQL})
+)
+SELECT lateness_seconds, (SELECT count(*) FROM judged) - count(behind_ms) AS kept_count,
+       count(behind_ms) AS late_count, coalesce(sum(amount), 0) AS late_amount
+FROM choices LEFT JOIN judged ON behind_ms >= lateness_seconds * 1000 GROUP BY lateness_seconds
+"""
+
+
 def transaction_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how late each day's purchases reached the topic."""
     return lateness.delay_quantiles(_purchases(spark, data_dir))
@@ -220,9 +238,10 @@ FROM ({TIMED_PURCHASES_SQL}) WHERE product_id IS NOT NULL GROUP BY product_id QU
 def transaction_resend_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the purchases without their resends."""
     output, run = first_run(spark, "distinct-purchases")
-    sink = sinks.parquet_folder(output)
+    log = streams.distinct_purchases_log(spark, output)
+    sink = sinks.append_to(log)
     streams.start_resend_filter(spark, _topic(data_dir), sink, run).awaitTermination()
-    return spark.read.schema(purchases.PURCHASE_SCHEMA).parquet(output)
+    return log.read()
 
 
 DISTINCT_PURCHASES_SQL = f"""
@@ -252,7 +271,7 @@ def transaction_age_totals_stream(spark: SparkSession, data_dir: str) -> DataFra
     output, run = first_run(spark, "age-totals")
     user_loads = read_table(spark, data_dir, "user_loads")
     streams.start_age_totals(spark, _topic(data_dir), user_loads, output, run).awaitTermination()
-    return streams.read_age_totals(spark, output)
+    return streams.age_totals_table(spark, output).read()
 
 
 AGE_CLASS_TOTALS_SQL = f"""

@@ -18,8 +18,9 @@ def _loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert all delivered rows into ``demo_db.users``, and return its users older than 26."""
     callers_database = spark.catalog.currentDatabase()
+    database = empty_database(spark, DEFAULT_DATABASE)
     try:
-        return jobs.append_and_report(_loads(spark, data_dir), empty_database(spark, DEFAULT_DATABASE))
+        return jobs.append_and_report(_loads(spark, data_dir), database)
     finally:
         spark.catalog.setCurrentDatabase(callers_database)
 

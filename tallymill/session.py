@@ -13,6 +13,9 @@ from tallymill.errors import JobError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark gives no task less than 4 MiB of a file, which, compressed, can be seconds of parsing.
+FINE_SPLITS = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for a job. Master and resources come from spark-submit or ``settings``.
@@ -20,7 +23,7 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     No result depends on the session's time zone; UTC only makes printed times match the UTC days
     and hours that the jobs group by.
     """
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **FINE_SPLITS}
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return builder.getOrCreate()
 

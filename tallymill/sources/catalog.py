@@ -48,11 +48,24 @@ class Database:
         self.spark.sql(f"USE {_identifier(self.name)}")
 
     def table(self, name: str, columns: str, partitioned_by: str | None = None) -> Table:
-        """Open a Parquet table, first creating the database and the table where absent."""
+        """Open a Parquet table, first creating the database and the table where absent.
+
+        Without a metastore the catalog ends with its session. A new table therefore names its
+        folder and adopts the files that an earlier run left there.
+        """
         self.create_if_absent()
         full_name = f"{_identifier(self.name)}.{_identifier(name)}"
-        layout = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full_name} ({columns}) USING PARQUET {layout}")
+        if not self.spark.catalog.tableExists(full_name):
+            folder = f"{self.spark.catalog.getDatabase(self.name).locationUri}/{name}"
+            has_history = filesystem.exists(self.spark, folder)
+            filesystem.make_folder(self.spark, folder)
+            layout = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {full_name} ({columns}) "
+                f"USING PARQUET {layout} {_location(self.spark, folder)}"
+            )
+            if partitioned_by and has_history:
+                self.spark.catalog.recoverPartitions(full_name)
         return Table(self.spark, full_name)
 
 

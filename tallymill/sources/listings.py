@@ -10,6 +10,8 @@ from tallymill.session import scoped_settings
 from tallymill.sources import filesystem
 from tallymill.sources.literals import literal_rows
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def list_directory(spark: SparkSession, address: str) -> DataFrame:
     """The files and directories directly in one directory, such as ``hdfs://host:9000/``.
@@ -29,9 +31,8 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     Spark lists a wide tree in parallel tasks. It takes neither empty files nor names that start
     with ``_`` or a dot for data.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     # By default every folder gets a task of its own, which costs more than listing it.
-    tasks = str(2 * spark.sparkContext.defaultParallelism)
-    with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        files = reader.load(root)
-    return files.select("path", "length", "modificationTime").toDF("path", "size_bytes", "modified_at")
+    with scoped_settings(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}):
+        files = reader.format("binaryFile").load(root).select("path", "length", "modificationTime")
+    return files.toDF("path", "size_bytes", "modified_at")

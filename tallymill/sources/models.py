@@ -8,14 +8,20 @@ from pyspark.sql import SparkSession
 from tallymill.errors import JobError
 from tallymill.sources import filesystem
 
+_SAVED_PARTS = {"metadata", "stages"}
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save a model, replacing an earlier save at the same path."""
+
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a model in place of an earlier save. A path that holds anything else is refused."""
+    if filesystem.exists(spark, path):
+        found = {entry.path.rpartition("/")[2] for entry in filesystem.list_folder(spark, path)}
+        if not found <= _SAVED_PARTS:
+            raise JobError(f"{path} holds something other than a saved model.")
     model.write().overwrite().save(path)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """Load a saved model."""
-    if not filesystem.exists(spark, f"{path}/metadata"):
+    if not all(filesystem.exists(spark, f"{path}/{part}") for part in _SAVED_PARTS):
         raise JobError(f"There is no saved model at {path}. Train one first.")
     return PipelineModel.load(path)

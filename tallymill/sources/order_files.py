@@ -20,12 +20,12 @@ class OrderField(NamedTuple):
     data_type: str
 
     def parse(self, text: Column) -> Column:
-        """The typed value of the field's text; null if that is empty or does not fit."""
+        """The typed value of the field's text; null if that does not fit."""
         if self.data_type == "date":
             return iso_date(text)
         if self.data_type == "int":
             return plain_integer(text)
-        return F.when(text != "", text)
+        return text
 
 
 # The fields of an export in file order: heading, column name in tables, and type.

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,12 @@ from tallymill.sources.literals import literal_rows
 OUTDATED_KEPT = 16
 
 
+def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer to a plain partitioned folder that replaces only the partitions it has rows for."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy(*columns)
+
+
 class _Span(NamedTuple):
     """The first and the last change that a subfolder holds."""
 
@@ -95,6 +101,21 @@ class BatchLog(_ResultTable):
             self._commit(span, rows)
 
 
+class SummedLog(BatchLog):
+    """Totals per key, kept as each batch's share of them. All other columns are measures."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str]
+    ) -> None:
+        super().__init__(spark, root, schema)
+        self.keys = tuple(keys)
+
+    def read(self) -> DataFrame:
+        """The sum of all shares so far."""
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        return super().read().groupBy(*self.keys).agg(*sums)
+
+
 class SnapshotTable(_ResultTable):
     """Rows that are replaced as a whole; the earlier ones stay readable until that succeeds."""
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.errors import JobError
 from tallymill.functions.text import utf8_text
+from tallymill.scaling import broadcast_if_small
+from tallymill.session import cut_lineage
 from tallymill.sources import filesystem
 
 
@@ -15,6 +17,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(utf8_text(F.col("value")).alias("line"))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, with the file's address as ``file_id`` and ``line_no`` from 1.
+
+    A large file is read in blocks by many tasks. Lines are numbered within their block, whose size
+    is bounded, and shifted by the number of lines in the blocks before it.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        utf8_text(F.col("value")).alias("line"),
+    )
+    # Stored once, because a second scan might be cut into other blocks.
+    stored = cut_lineage(lines)
+    blocks = stored.groupBy("file_id", "block").agg(
+        F.count("*").alias("lines"), F.max("serial").alias("last_serial")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
+    shifts = blocks.select("file_id", "block", (last_line_no - F.col("last_serial")).alias("shift"))
+    numbered = stored.join(broadcast_if_small(shifts), ["file_id", "block"])
+    return numbered.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+
+
 def write_word_counts(counts: DataFrame, folder: str) -> None:
     """Write lines of word, tab and count into a new folder.
 

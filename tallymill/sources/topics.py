@@ -24,6 +24,9 @@ RECORD_SCHEMA = (
 RECORD_ID = ("partition_no", "record_offset")
 START_POLICIES = ("earliest", "latest")
 
+# A row group is read by one task, and records cost much more to decode than to read.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "20000"}
+
 # Spark spells one file as file:/a and as file:///a, so names are compared without this part.
 _SCHEME = "^[^:/]+:/+"
 
@@ -123,8 +126,7 @@ class FolderTopic:
 
     def publish(self, records: DataFrame) -> None:
         """Append without a shuffle; offsets rise but leave gaps. One publisher at a time."""
-        last_offset = self.read(records.sparkSession).agg(F.max("record_offset")).first()[0]
-        first_offset = 0 if last_offset is None else last_offset + 1
+        first_offset = self._end_offset(records.sparkSession)
         self.append_log(
             records.select(
                 F.pmod(F.xxhash64("record_key"), F.lit(self.partitions)).alias("partition_no"),
@@ -137,7 +139,12 @@ class FolderTopic:
 
     def append_log(self, records: DataFrame) -> None:
         """Append records that already have their partition, offset and time."""
-        records.write.mode("append").parquet(self.path)
+        records.write.options(**SMALL_ROW_GROUPS).mode("append").parquet(self.path)
+
+    def _end_offset(self, spark: SparkSession) -> int:
+        if not filesystem.exists(spark, self.path):
+            return 0
+        return self.read(spark).agg(F.max("record_offset") + 1).first()[0] or 0
 
     def _watched_path(self, spark: SparkSession) -> str:
         """Spark follows folders and patterns only, so a single file is named by a pattern."""

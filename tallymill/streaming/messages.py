@@ -23,7 +23,9 @@ def _messages(spark: SparkSession, topic: Topic, run: StreamRun) -> DataFrame:
     return messages.messages(run.records(spark, topic))
 
 
-def start_enrichment(spark: SparkSession, topic: Topic, sink: Sink, run: StreamRun) -> StreamingQuery:
+def start_enrichment(
+    spark: SparkSession, topic: Topic, sink: Sink, run: StreamRun
+) -> StreamingQuery:
     """Turn each message into a line that tells its text and length. No state, no shuffle."""
     return run.launch(messages.enrich(_messages(spark, topic, run)), sink)
 
@@ -47,7 +49,9 @@ def word_count_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, "word string, word_count bigint", ("word",))
 
 
-def start_word_counts(spark: SparkSession, topic: Topic, sink: Sink, run: StreamRun) -> StreamingQuery:
+def start_word_counts(
+    spark: SparkSession, topic: Topic, sink: Sink, run: StreamRun
+) -> StreamingQuery:
     """Keep running word counts, emitting those that a batch changed."""
     return run.launch(words.word_counts(_messages(spark, topic, run), "message"), sink, "update")
 

@@ -11,7 +11,7 @@ from tallymill.functions.time import utc_date
 from tallymill.operators import readings
 from tallymill.operators.readings import READING_SCHEMA, THRESHOLD
 from tallymill.sources import filesystem
-from tallymill.sources.result_tables import KeyedTable
+from tallymill.sources.result_tables import KeyedTable, replacing_partitions
 from tallymill.sources.topics import Topic
 from tallymill.streaming import sinks
 from tallymill.streaming.runner import StreamRun
@@ -24,7 +24,9 @@ def _raw_values(records: DataFrame, *beside: Column) -> DataFrame:
     return filled.select(F.col("record_value").cast("string").alias("value"), *beside)
 
 
-def start_landing(spark: SparkSession, topic: Topic, landing: str, run: StreamRun) -> StreamingQuery:
+def start_landing(
+    spark: SparkSession, topic: Topic, landing: str, run: StreamRun
+) -> StreamingQuery:
     """Copy each value, unchanged and exactly once, to a line of the text files in ``landing``."""
     return run.launch(_raw_values(run.records(spark, topic)), sinks.text_folder(landing))
 
@@ -59,20 +61,16 @@ def start_daily_increments(
     repeated, skipped for a day or made twice in one neither loses nor doubles a line.
     """
 
-    def replace_partitions(rows: DataFrame, *columns: str):
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        return writer.partitionBy(*columns)
-
     def land_and_count(lines: DataFrame, run_no: int) -> None:
         numbered = lines.withColumn("run_no", F.lit(run_no))
-        replace_partitions(numbered, "run_date", "run_no").text(landing)
+        replacing_partitions(numbered, "run_date", "run_no").text(landing)
         new_folders = filesystem.matching_paths(spark, f"{landing}/run_date=*/run_no={run_no}")
         days = [folder.rpartition("/")[0] for folder in new_folders]
         if days:
             reader = spark.read.options(**DIALECT, basePath=landing)
             landed = reader.schema(f"{READING_SCHEMA}, run_date date, run_no bigint").csv(days)
             counts = readings.category_counts(readings.above(landed, threshold), "run_date")
-            replace_partitions(counts, "run_date").parquet(output)
+            replacing_partitions(counts, "run_date").parquet(output)
 
     filesystem.make_folder(spark, output)
     run_date = utc_date(F.col("appended_at")).alias("run_date")

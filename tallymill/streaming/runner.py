@@ -9,13 +9,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.time import interval
-from tallymill.session import is_single_machine, new_work_folder, scoped_settings
+from tallymill.session import FINE_SPLITS, is_single_machine, new_work_folder, scoped_settings
 from tallymill.sources import filesystem
 from tallymill.sources.topics import START_POLICIES, Topic
 from tallymill.streaming.sinks import Sink
 
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
+# On a mounted folder the default manager forks several processes for each rename, and Hadoop
+# writes a checksum beside every file already.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+# State grows with users and windows, and must not have to fit the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _single_machine(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    return {**FINE_SPLITS, "spark.sql.shuffle.partitions": str(cores)}
+
+
+def _cluster(spark: SparkSession) -> dict[str, str]:
+    """The first run fixes the number of state partitions for good, so it leaves room to grow."""
+    partitions = max(200, 2 * spark.sparkContext.defaultParallelism)
+    return {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -53,21 +81,9 @@ class StreamRun:
             return sink(writer).start()
 
     def _engine_settings(self, spark: SparkSession, mode: str) -> dict[str, str]:
-        preferred = {}
-        if is_single_machine(spark):
-            preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        else:
-            # State grows with users and windows, and must not have to fit the executors' heaps.
-            store = "spark.sql.streaming.stateStore"
-            preferred[f"{store}.providerClass"] = (
-                f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
-            )
-            preferred[f"{store}.rocksdb.changelogCheckpointing.enabled"] = "true"
+        preferred = _single_machine(spark) if is_single_machine(spark) else _cluster(spark)
         if filesystem.qualified(spark, self.checkpoint).startswith("file:"):
-            # On a mounted folder the default manager forks several processes for each rename.
-            preferred["spark.sql.streaming.checkpointFileManagerClass"] = (
-                f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
-            )
+            preferred |= _MOUNTED_CHECKPOINT
         unset = {key: value for key, value in preferred.items() if not spark.conf.get(key, None)}
         return {
             **unset,

@@ -12,7 +12,7 @@ from tallymill.functions.time import utc_date
 from tallymill.operators import purchase_totals, purchases
 from tallymill.operators.purchase_totals import WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA, Windowing
 from tallymill.operators.users import current_users
-from tallymill.sources.result_tables import BatchLog, KeyedTable, SnapshotTable
+from tallymill.sources.result_tables import BatchLog, KeyedTable, SnapshotTable, SummedLog
 from tallymill.sources.topics import RECORD_ID, RECORD_SCHEMA, Topic
 from tallymill.streaming import sinks
 from tallymill.streaming.runner import StreamRun
@@ -94,7 +94,11 @@ def active_users_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_active_users(
-    spark: SparkSession, topic: Topic, sink: Sink, run: StreamRun, windowing: Windowing = Windowing()
+    spark: SparkSession,
+    topic: Topic,
+    sink: Sink,
+    run: StreamRun,
+    windowing: Windowing = Windowing(),
 ) -> StreamingQuery:
     """Estimate the distinct buyers of each hour, emitting the hours that changed."""
     bought = _purchases(spark, topic, run, windowing.epoch_unit)
@@ -116,6 +120,11 @@ def start_leaderboard(
     return run.launch(totals, publish, "complete")
 
 
+def distinct_purchases_log(spark: SparkSession, path: str) -> BatchLog:
+    """A log for the output of :func:`start_resend_filter`."""
+    return BatchLog(spark, path, purchases.PURCHASE_SCHEMA)
+
+
 def start_resend_filter(
     spark: SparkSession,
     topic: Topic,
@@ -126,11 +135,13 @@ def start_resend_filter(
 ) -> StreamingQuery:
     """Pass each purchase on once, remembering those within ``horizon`` of the newest."""
     bought = _purchases(spark, topic, run, epoch_unit)
-    return run.launch(purchases.without_resends(bought, horizon), sink)
+    return run.launch(purchases.without_resends(bought, horizon), sink, "update")
 
 
-def _age_totals_log(spark: SparkSession, path: str) -> BatchLog:
-    return BatchLog(spark, path, f"window_start timestamp, age_class string, {_MEASURES}")
+def age_totals_table(spark: SparkSession, path: str) -> SummedLog:
+    """The output of :func:`start_age_totals`."""
+    schema = f"window_start timestamp, age_class string, {_MEASURES}"
+    return SummedLog(spark, path, schema, ("window_start", "age_class"))
 
 
 def start_age_totals(
@@ -147,7 +158,7 @@ def start_age_totals(
     batch is first reduced to one row per window and user, and only then meets the users. The
     shares simply add up, which leaves the stream without state and no purchase too late.
     """
-    log, ages = _age_totals_log(spark, path), current_users(user_loads)
+    log, ages = age_totals_table(spark, path), current_users(user_loads)
 
     def add_share(batch: DataFrame, batch_id: int) -> None:
         per_user = purchase_totals.user_window_totals(batch, windowing)
@@ -157,11 +168,6 @@ def start_age_totals(
     return run.launch(bought.select("user_id", "amount", "event_time"), sinks.each_batch(add_share))
 
 
-def read_age_totals(spark: SparkSession, path: str) -> DataFrame:
-    """The totals so far of :func:`start_age_totals`."""
-    return purchase_totals.add_up(_age_totals_log(spark, path).read(), "window_start", "age_class")
-
-
 def start_validation(
     spark: SparkSession, topic: Topic, path: str, run: StreamRun, epoch_unit: str = "ms"
 ) -> StreamingQuery:
