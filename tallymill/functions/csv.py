@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 DIALECT = {
     "quote": '"',
     "escape": '"',
+    # By default NUL has this role, and so vanishes from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     # Beyond this number of fields a line fails the job. A broker's record of 1 MiB stays below it.
@@ -27,7 +29,8 @@ _QUOTED_FIELD = rf'\A"({_QUOTED_CONTENT})"?\z'
 def written_fields(line: Column) -> Column:
     """All fields of a line as a list of texts, each still in its quotes.
 
-    ``from_csv`` pads or cuts a line to a schema; this is for lines whose fields are not known.
+    ``from_csv`` will not do: it pads or cuts a line to a schema, and it takes U+FFFF for a line
+    end, so that the rest of such a line turns up in the next row.
     """
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
     return F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
@@ -37,3 +40,9 @@ def unquoted(field: Column) -> Column:
     """The text for which one of :func:`written_fields` stands."""
     content = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.rlike(_QUOTED_FIELD), content).otherwise(field)
+
+
+def field_text(fields: Column, position: int) -> Column:
+    """The text at a position, from 0, of :func:`written_fields`; null if empty or missing."""
+    field = F.get(fields, position)
+    return F.when(~field.isin("", '"', '""'), unquoted(field))

@@ -127,6 +127,12 @@ def run_daily(spark: SparkSession, config: DailyConfig) -> DataFrame:
     return read_counts(spark, config.output)
 
 
+def _read_with_header(spark: SparkSession, path: str) -> DataFrame:
+    """Files that lack even a header are taken as a day without readings."""
+    lines = read_csv(spark, path)
+    return lines if lines.columns else read_csv(spark, path, READING_SCHEMA)
+
+
 def process_files(
     spark: SparkSession,
     input_path: str,
@@ -140,7 +146,7 @@ def process_files(
     ``mode`` is Spark's write mode; the default refuses an existing output. Returns the stored
     counts.
     """
-    passing = readings.above(read_csv(spark, input_path), threshold, truncating)
+    passing = readings.above(_read_with_header(spark, input_path), threshold, truncating)
     readings.category_counts(passing).write.mode(mode).parquet(output_path)
     return read_counts(spark, output_path)
 

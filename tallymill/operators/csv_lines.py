@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.csv import DIALECT, unquoted, written_fields
+from tallymill.functions.csv import field_text, unquoted, written_fields
 from tallymill.functions.parsing import is_decimal
 from tallymill.functions.text import is_blank
 from tallymill.sources.order_files import ORDER_COLUMNS, ORDER_FIELDS
@@ -20,10 +20,15 @@ ACCEPTED = "ok"
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
+def _text(column: str) -> str:
+    """The name under which a column's text is kept beside its typed value."""
+    return f"{column}_text"
+
+
 def _has_unreadable(data_type: str) -> Column:
     """Whether a field of this type is filled and yet gave no value."""
     failures = [
-        F.col(field.column).isNull() & F.col("texts")[field.column].isNotNull()
+        F.col(field.column).isNull() & F.col(_text(field.column)).isNotNull()
         for field in ORDER_FIELDS
         if field.data_type == data_type
     ]
@@ -36,15 +41,13 @@ def validate_order_lines(lines: DataFrame) -> DataFrame:
     A line fails on the first of: ``bad_shape`` (not 18 fields), ``bad_date``, ``bad_number``.
     Empty fields are valid and null. Headers and blank lines are left out.
     """
-    # Any field fits a text, so only a wrong number of fields can make the parser fill "misshapen".
-    schema = ", ".join(f"{name} string" for name in (*ORDER_COLUMNS, "misshapen"))
-    texts = F.from_csv("line", schema, {**DIALECT, "columnNameOfCorruptRecord": "misshapen"})
     orders = lines.where((F.col("line_no") != HEADER_LINE) & ~is_blank(F.col("line")))
-    parsed = orders.withColumn("texts", texts).withColumns(
-        {field.column: field.parse(F.col("texts")[field.column]) for field in ORDER_FIELDS}
-    )
+    texts = {_text(name): field_text(F.col("fields"), at) for at, name in enumerate(ORDER_COLUMNS)}
+    typed = {field.column: field.parse(F.col(_text(field.column))) for field in ORDER_FIELDS}
+    split = orders.withColumn("fields", written_fields(F.col("line")))
+    parsed = split.withColumns(texts).withColumns(typed)
     status = (
-        F.when(F.col("texts.misshapen").isNotNull(), "bad_shape")
+        F.when(F.size("fields") != len(ORDER_FIELDS), "bad_shape")
         .when(_has_unreadable("date"), "bad_date")
         .when(_has_unreadable("int"), "bad_number")
         .otherwise(ACCEPTED)

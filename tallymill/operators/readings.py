@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.csv import DIALECT
+from tallymill.functions.csv import field_text, written_fields
 from tallymill.functions.evaluation import computed_once
 from tallymill.functions.parsing import decimal_number, whole_part
 from tallymill.functions.text import filled_lines, utf8_text
@@ -52,9 +52,15 @@ def topic_readings(records: DataFrame) -> DataFrame:
     lines = records.withColumn("has_value", F.col("record_value").isNotNull()).select(
         *RECORD_ID, "appended_at", "has_value", each_line.alias("position", "line")
     )
-    parsed = lines.withColumn("fields", computed_once(F.from_csv("line", READING_SCHEMA, DIALECT)))
-    opens_record = (F.coalesce("position", F.lit(0)) == 0).alias("opens_record")
-    return parsed.select(*RECORD_ID, "appended_at", "has_value", opens_record, "line", "fields.*")
+    return lines.withColumn("fields", computed_once(written_fields(F.col("line")))).select(
+        *RECORD_ID,
+        "appended_at",
+        "has_value",
+        (F.coalesce("position", F.lit(0)) == 0).alias("opens_record"),
+        "line",
+        field_text(F.col("fields"), 0).alias("category"),
+        field_text(F.col("fields"), 1).alias("value"),
+    )
 
 
 def hourly_counts(

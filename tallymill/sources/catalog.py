@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,7 +57,7 @@ class Database:
         self.create_if_absent()
         full_name = f"{_identifier(self.name)}.{_identifier(name)}"
         if not self.spark.catalog.tableExists(full_name):
-            folder = f"{self.spark.catalog.getDatabase(self.name).locationUri}/{name}"
+            folder = f"{unquote(self.spark.catalog.getDatabase(self.name).locationUri)}/{name}"
             has_history = filesystem.exists(self.spark, folder)
             filesystem.make_folder(self.spark, folder)
             layout = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""

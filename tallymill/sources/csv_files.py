@@ -23,10 +23,10 @@ def read_csv(
 ) -> DataFrame:
     """Files with one record per line, which Spark can split among tasks.
 
-    Without a schema the names come from the header and every column is text, unless
-    ``infer_types`` spends an extra pass over the files on finding their types.
+    Without a schema the names come from the header, on which all files must then agree. Every
+    column is text, unless ``infer_types`` spends an extra pass over the files on their types.
     """
-    reader = spark.read.options(**DIALECT)
+    reader = spark.read.options(**DIALECT, enforceSchema=schema is not None)
     return reader.csv(path, schema=schema, header=header, inferSchema=infer_types)
 
 

@@ -69,9 +69,9 @@ def list_folder(spark: SparkSession, path: str) -> list[FileEntry]:
     ]
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that fit a glob pattern."""
-    files, location = resolve(spark, pattern)
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that fit a glob pattern."""
+    files, location = resolve(spark, f"{literal_path(folder)}/{pattern}")
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 

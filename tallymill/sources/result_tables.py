@@ -56,7 +56,7 @@ class _ResultTable:
         return f"{self.root}/{span.first:010d}-{span.last:010d}"
 
     def _current(self) -> list[_Span]:
-        markers = filesystem.matching_paths(self.spark, f"{self.root}/[0-9]*-[0-9]*/_SUCCESS")
+        markers = filesystem.matching_paths(self.spark, self.root, "[0-9]*-[0-9]*/_SUCCESS")
         complete = [_Span(*map(int, marker.split("/")[-2].split("-"))) for marker in markers]
         current: list[_Span] = []
         for span in sorted(complete, key=lambda span: (span.first, -span.last)):
@@ -67,7 +67,8 @@ class _ResultTable:
     def _scan(self, spans: Sequence[_Span]) -> DataFrame:
         if not spans:
             return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, spans))
+        folders = [filesystem.literal_path(self._folder(span)) for span in spans]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _commit(self, span: _Span, rows: DataFrame) -> str:
         writer = rows.select(*self.schema.names).write.mode("overwrite")

@@ -23,6 +23,7 @@ RECORD_SCHEMA = (
 )
 RECORD_ID = ("partition_no", "record_offset")
 START_POLICIES = ("earliest", "latest")
+KAFKA_FORMAT = "kafka"
 
 # A row group is read by one task, and records cost much more to decode than to read.
 SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "20000"}
@@ -73,18 +74,18 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         options = self.source_options(spark.sparkContext.defaultParallelism)
-        return _as_records(spark.read.format("kafka").options(**options).load())
+        return _as_records(spark.read.format(KAFKA_FORMAT).options(**options).load())
 
     def stream(
         self, spark: SparkSession, checkpoint: str, start: str, batch_limit: int | None
     ) -> DataFrame:
         options = self.source_options(spark.sparkContext.defaultParallelism, start, batch_limit)
-        return _as_records(spark.readStream.format("kafka").options(**options).load())
+        return _as_records(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
     def publish(self, records: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.broker, "topic": self.name}
         messages = records.select("record_key", "record_value").toDF("key", "value")
-        messages.write.format("kafka").options(**options).mode("append").save()
+        messages.write.format(KAFKA_FORMAT).options(**options).mode("append").save()
 
 
 def _as_records(messages: DataFrame) -> DataFrame:

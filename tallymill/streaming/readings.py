@@ -64,7 +64,7 @@ def start_daily_increments(
     def land_and_count(lines: DataFrame, run_no: int) -> None:
         numbered = lines.withColumn("run_no", F.lit(run_no))
         replacing_partitions(numbered, "run_date", "run_no").text(landing)
-        new_folders = filesystem.matching_paths(spark, f"{landing}/run_date=*/run_no={run_no}")
+        new_folders = filesystem.matching_paths(spark, landing, f"run_date=*/run_no={run_no}")
         days = [folder.rpartition("/")[0] for folder in new_folders]
         if days:
             reader = spark.read.options(**DIALECT, basePath=landing)
