@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -69,3 +70,18 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     actual, expected = _plain(frame.toArrow()), _run_sql(statement, data_dir)
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
     assert_rows(_tuples(actual), _tuples(expected))
+
+
+def assert_quantile(estimate: float, values: Sequence[float], share: float, error: float) -> None:
+    """The estimate is one of the values, at a rank within ``error`` of the quantile's."""
+    ranks = [rank for rank, value in enumerate(sorted(values), 1) if value == estimate]
+    assert ranks, f"{estimate} is not among the values"
+    assert min(abs(rank - share * len(values)) for rank in ranks) <= error * len(values) + 1
+
+
+def grouped(pairs: Iterable[Sequence]) -> dict[object, list]:
+    """The values of each key."""
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return dict(groups)

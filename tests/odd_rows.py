@@ -98,6 +98,7 @@ _READINGS = _days(
     [b"a,NaN", b"a,140f", b"a,Infinity", b"a,1e999", b"a,0x70", b"a,", b"a", b"", b"  ", b"a,-200"],
     [b'"b, c",200', b'"b ""c""","200"', b'"open,200', b",200", b'"",200', b"#a,200"],
     [None],
+    ["a\uffffb,200".encode(), b"next,200"],
     [b"a,200\r", b"a,200\r\nb,.5e3\n\nb,300.", b"category,value", b"a,200" + b",x" * 30_000],
 )
 
@@ -130,7 +131,7 @@ ODD_TABLES = {
         order(sub_category=None, product="two\r\nlines\r", state="\n", order_date=date(1969, 1, 1)),
         order(product="Éclair", profit=INT_MAX, order_quantity=INT_MAX, unit_cost=INT_MAX),
         order(product="😀", profit=INT_MAX, revenue=INT_MIN, cost=INT_MAX),
-        order(product="￮", order_day=None, order_year=1999),
+        order(product="\uffee", order_day=None, order_year=1999),
         order(product=None, state="x" * 10_000),
     ],
     "retail_csv_lines": [
@@ -208,7 +209,7 @@ ODD_TABLES = {
         (1, "Ann", 5, 3, "plain", [1, 2, 3], ["two", "words"]),
         (2, "", INT_MAX, 1, "", [], []),
         (3, None, None, 1, None, None, None),
-        (4, " 100%s ", INT_MIN, INT_MIN, "😀é ", [INT_MAX, None], ["a", "", None, "b"]),
+        (4, " 100%s ", INT_MIN, INT_MIN, "😀e\u0301 ", [INT_MAX, None], ["a", "", None, "b"]),
         (5, "Ян", -3, None, "\n", [None], [None]),
     ],
 }
