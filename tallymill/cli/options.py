@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import timedelta
 from typing import Any, NamedTuple
@@ -37,22 +37,27 @@ class Commands:
     """The sub-commands of one area. A function's name and docstring become the command's."""
 
     def __init__(self) -> None:
-        self._jobs: dict[Job, tuple[Option, ...]] = {}
+        self._declared: list[tuple[Job, tuple[Option, ...], str | None]] = []
 
-    def taking(self, *options: Option) -> Callable[[Job], Job]:
-        """Declare the decorated function as a command with these options."""
+    def taking(self, *options: Option, details: str | None = None) -> Callable[[Job], Job]:
+        """Declare the decorated function as a command. ``details`` end its help, as written."""
 
         def declare(job: Job) -> Job:
-            self._jobs[job] = options
+            self._declared.append((job, options, details))
             return job
 
         return declare
 
     def add_to(self, subparsers: Any) -> None:
         """Add a parser for each declared command."""
-        for job, options in self._jobs.items():
-            name = job.__name__.replace("_", "-")
-            parser = subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
+        for job, options, details in self._declared:
+            parser = subparsers.add_parser(
+                job.__name__.replace("_", "-"),
+                help=job.__doc__,
+                description=job.__doc__,
+                epilog=details,
+                formatter_class=RawDescriptionHelpFormatter,
+            )
             parser.set_defaults(job=job)
             for each in options:
                 parser.add_argument(each.name, **each.settings)
@@ -65,7 +70,8 @@ def seconds(text: str) -> timedelta:
 
 def duration(name: str, description: str, default: timedelta) -> Option:
     """A flag that takes a number of seconds."""
-    return option(name, description, type=seconds, default=default, metavar="SECONDS")
+    written = f"{default.total_seconds():g}"
+    return option(name, description, type=seconds, default=written, metavar="SECONDS")
 
 
 TOPIC = (
@@ -80,6 +86,7 @@ POSITION = (
 FOLLOWING = (
     option("--until-caught-up", "end when the backlog is done", action="store_true"),
     duration("--pace", "least time from one batch to the next", timedelta(0)),
+    option("--state-partitions", "tasks that share the state; fixed by the first run", type=int),
 )
 OUTPUT_OR_CONSOLE = option("--output", "folder for the result; without one it is printed")
 CATALOG = (
@@ -107,8 +114,14 @@ def records_of(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_of(args: Namespace) -> StreamRun:
     """The run that the :data:`POSITION` and :data:`FOLLOWING` options describe."""
-    start, follow = getattr(args, "start", "earliest"), not args.until_caught_up
-    return StreamRun(args.checkpoint, start, follow, args.pace, args.batch_limit)
+    return StreamRun(
+        args.checkpoint,
+        start=getattr(args, "start", "earliest"),
+        follow=not args.until_caught_up,
+        pace=args.pace,
+        batch_limit=args.batch_limit,
+        state_partitions=args.state_partitions,
+    )
 
 
 def database_of(spark: SparkSession, args: Namespace) -> Database:

@@ -2,33 +2,45 @@
 
 from __future__ import annotations
 
+import importlib
 import inspect
 import pkgutil
-from argparse import ArgumentTypeError, Namespace
+from argparse import Namespace
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill import plans
 from tallymill.cli.options import OUTPUT_OR_CONSOLE, Commands, option, store_or_show
 
 commands = Commands()
 
 
-def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    try:
-        found = pkgutil.resolve_name(f"tallymill.plans.{name}")
-    except (AttributeError, ValueError):
-        found = None
-    if not inspect.isfunction(found):
-        raise ArgumentTypeError(f"tallymill.plans has no query {name}")
-    return found
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of :mod:`tallymill.plans` that return a DataFrame, by name."""
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(importlib.import_module(module.name)).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.name
+        and function.__annotations__.get("return") == "DataFrame"
+        and not name.startswith("_")
+    }
+
+
+_QUERIES = ready_made_queries()
 
 
 @commands.taking(
-    option("name", "a query of tallymill.plans, such as sales.top_products", type=_ready_made),
+    option("name", "one of the queries below", choices=_QUERIES, metavar="name"),
     option("data_dir", "folder of the Parquet tables"),
     OUTPUT_OR_CONSOLE,
+    details="\n".join(
+        f"{name}\n    {inspect.getdoc(query).splitlines()[0]}" for name, query in _QUERIES.items()
+    ),
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    store_or_show(args.name(spark, args.data_dir), args)
+    store_or_show(_QUERIES[args.name](spark, args.data_dir), args)

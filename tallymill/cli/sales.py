@@ -30,10 +30,14 @@ _EXPORTS = option("exports", "folder of CSV order exports")
 _ORDERS = option("orders", "Parquet table of typed orders")
 
 
-@commands.taking(_EXPORTS, option("results", "folder for the three report folders"))
+@commands.taking(
+    _EXPORTS,
+    option("results", "folder for the three report folders"),
+    option("--infer-types", "take columns and types from the files", action="store_true"),
+)
 def sales_report(spark: SparkSession, args: Namespace) -> None:
     """Write profit by category, mean profit by country and the five best-selling products."""
-    jobs.write_reports(spark, args.exports, args.results)
+    jobs.write_reports(spark, args.exports, args.results, args.infer_types)
 
 
 @commands.taking(

@@ -17,6 +17,7 @@ from tallymill.operators import readings
 from tallymill.operators.readings import READING_SCHEMA, THRESHOLD
 from tallymill.sources import filesystem
 from tallymill.sources.csv_files import read_csv
+from tallymill.sources.partitioned import replacing_partitions
 from tallymill.sources.topics import Topic, open_topic
 from tallymill.streaming.readings import start_landing
 from tallymill.streaming.runner import StreamRun
@@ -152,7 +153,11 @@ def process_files(
 
 
 def audit(records: DataFrame, quarantine: str, threshold: float = THRESHOLD) -> DataFrame:
-    """Store the topic's bad lines in a quarantine and return the account of every day."""
+    """Store the topic's bad lines in a quarantine and return the account of every day.
+
+    The quarantine is partitioned by day, and keeps the days that the topic no longer holds.
+    """
     lines = readings.topic_readings(records)
-    readings.bad_lines(lines).write.mode("overwrite").parquet(quarantine)
+    bad_lines = readings.bad_lines(lines).hint("rebalance", "run_date")
+    replacing_partitions(bad_lines, "run_date").parquet(quarantine)
     return readings.run_audit(lines, threshold)

@@ -9,24 +9,27 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import sales
 from tallymill.operators.csv_lines import ACCEPTED, validate_order_lines
-from tallymill.session import cut_lineage
+from tallymill.session import UNSORTED_WRITES, cut_lineage, default_settings
 from tallymill.sources.catalog import Database, Table
 from tallymill.sources.csv_files import read_written_csv, write_csv
 from tallymill.sources.filesystem import literal_path
 from tallymill.sources.listings import list_files
-from tallymill.sources.order_files import ORDER_SCHEMA, read_order_files
+from tallymill.sources.order_files import ORDER_SCHEMA, read_inferred_orders, read_order_files
 from tallymill.sources.result_tables import SnapshotTable
 
 PREVIEW_ROWS = 20
 
 
-def write_reports(spark: SparkSession, input_path: str, results: str) -> dict[str, DataFrame]:
+def write_reports(
+    spark: SparkSession, input_path: str, results: str, infer_types: bool = False
+) -> dict[str, DataFrame]:
     """Turn CSV exports into three CSV reports under ``results``, and print the top of each.
 
     The exports are read once, into totals per category, country and product, from which all three
     reports follow. Returns each report as read back from its folder, under the folder's name.
     """
-    orders = sales.line_totals(read_order_files(spark, input_path))
+    read = read_inferred_orders if infer_types else read_order_files
+    orders = sales.line_totals(read(spark, input_path))
     totals = cut_lineage(sales.roll_up(orders, "category", "country", "product"))
     by_country = sales.avg_profit_by_country(totals)
     best_selling = sales.top_products(totals).drop("place")
@@ -109,9 +112,9 @@ def load_order_lines(lines: DataFrame, path: str) -> LoadedOrders:
             "outcome": F.when(accepted, "accepted").otherwise("rejected"),
         }
     )
-    routed.write.mode("overwrite").partitionBy("outcome").save(
-        path, format="parquet", partitionOverwriteMode="static"
-    )
+    writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    with default_settings(lines.sparkSession, UNSORTED_WRITES):
+        writer.partitionBy("outcome").parquet(path)
     stored = lines.sparkSession.read.schema(routed.schema).parquet(path)
     return LoadedOrders(
         stored.where(F.col("outcome") == "accepted").drop("line", "outcome"),

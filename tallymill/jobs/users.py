@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.users import AGE_LIMIT, current_users, older_than
 from tallymill.sources.catalog import Database, Table
-from tallymill.sources.result_tables import SnapshotTable, replacing_partitions
+from tallymill.sources.partitioned import replacing_partitions
+from tallymill.sources.result_tables import SnapshotTable
 
 USER_COLUMNS = "id bigint, name string, age int"
 LOAD_COLUMNS = f"{USER_COLUMNS}, load_no int"

@@ -10,7 +10,7 @@ from datetime import timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.evaluation import computed_once
@@ -86,6 +86,10 @@ def with_rejection_reason(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", reason)
 
 
+def _shifted(time: str, millis: int) -> Column:
+    return F.timestamp_millis(F.unix_millis(time) + millis).alias(time)
+
+
 def without_resends(purchases: DataFrame, horizon: timedelta) -> DataFrame:
     """Each distinct purchase once, whatever the layout, key or offset of its records.
 
@@ -96,11 +100,9 @@ def without_resends(purchases: DataFrame, horizon: timedelta) -> DataFrame:
     one task. An aggregate thins the copies out before the shuffle. It emits a purchase in each
     batch that holds it, and the purchase is new if all its sightings bear the same batch time.
     """
+    *content, time = PURCHASE_COLUMNS
     # The watermark starts at the epoch and rejects times equal to it, so it follows a later time.
-    tick_later = F.timestamp_millis(F.unix_millis("event_time") + 1).alias("tick_later")
-    timed = purchases.select(*PURCHASE_COLUMNS, tick_later, F.current_timestamp().alias("seen_at"))
-    remembered = timed.withWatermark("tick_later", interval(horizon))
-    sightings = remembered.groupBy(*PURCHASE_COLUMNS, "tick_later").agg(
-        (F.min("seen_at") == F.max("seen_at")).alias("is_new")
-    )
-    return sightings.where("is_new").select(*PURCHASE_COLUMNS)
+    timed = purchases.select(*content, _shifted(time, 1), F.current_timestamp().alias("seen_at"))
+    copies = timed.withWatermark(time, interval(horizon)).groupBy(*PURCHASE_COLUMNS)
+    sightings = copies.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+    return sightings.where("is_new").select(*content, _shifted(time, -1))

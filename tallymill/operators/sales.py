@@ -24,12 +24,12 @@ MONTH_NAMES = (
 
 
 def line_totals(orders: DataFrame) -> DataFrame:
-    """Order lines as totals of one order each."""
+    """Order lines as totals of one order each. Sums of integers are exact in 64 bits."""
     return orders.withColumns(
         {
             "order_count": F.lit(1).cast("bigint"),
-            "total_quantity": F.col("order_quantity").cast("bigint"),
-            "total_profit": F.col("profit").cast("bigint"),
+            "total_quantity": F.col("order_quantity"),
+            "total_profit": F.col("profit"),
             "profit_count": F.col("profit").isNotNull().cast("bigint"),
         }
     )

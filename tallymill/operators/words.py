@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import words
 from tallymill.operators.ranking import top
+from tallymill.scaling import broadcast_if_small
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -51,13 +52,16 @@ def merge_word_counts(old: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def top_words(lines: DataFrame, stop_words: Sequence[str], count: int = 100) -> DataFrame:
-    """The most frequent words outside ``stop_words``, with the number of files that hold each."""
-    kept = lines.select("file_id", _each_word("line")).where(~F.col("word").isin(*stop_words))
-    per_file = kept.groupBy("word", "file_id").count()
-    counts = per_file.groupBy("word").agg(
-        F.sum("count").alias("word_count"), F.count("*").alias("file_count")
-    )
-    return top(counts, [F.desc("word_count"), F.asc("word")], count)
+    """The most frequent words outside ``stop_words``, with the number of files that hold each.
+
+    Counting the files of every word would shuffle about as much as the text itself. So the
+    winners are found first, and a second pass counts the files of these alone.
+    """
+    counts = word_counts(lines).where(~F.col("word").isin(*stop_words))
+    winners = broadcast_if_small(top(counts, [F.desc("word_count"), F.asc("word")], count))
+    sightings = lines.select("file_id", _each_word("line")).join(winners, "word")
+    file_count = F.count_distinct("file_id").alias("file_count")
+    return sightings.groupBy(*winners.columns).agg(file_count).orderBy("place").limit(count)
 
 
 def control_totals(lines: DataFrame) -> DataFrame:
@@ -91,7 +95,7 @@ def heavy_hitters(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     """The words that make up at least one in ``one_in`` of all occurrences.
 
     The counts are exact. Splitting the text costs far more than shuffling each task's partial
-    counts, so a sketch, which needs a second pass to name its words, would be slower.
+    counts, which is all that a sketch could save. The total reuses that shuffle.
     """
     counts = word_counts(lines)
     total_words = counts.agg(F.sum("word_count")).scalar()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark gives no task less than 4 MiB of a file, which, compressed, can be seconds of parsing.
 FINE_SPLITS = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
 
+# Spark's default encoding of timestamps has no statistics by which a filter could skip row groups.
+COMPARABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# A task that fills only a few partitions keeps a file open for each, instead of sorting its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for a job. Master and resources come from spark-submit or ``settings``.
@@ -55,6 +61,14 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def default_settings(
+    spark: SparkSession, settings: Mapping[str, str]
+) -> AbstractContextManager[None]:
+    """Like :func:`scoped_settings`, but whatever the session sets itself prevails."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return scoped_settings(spark, unset)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether every task runs on this machine."""
     return spark.sparkContext.master.startswith("local")

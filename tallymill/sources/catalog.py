@@ -10,7 +10,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.session import new_work_folder, scoped_settings
+from tallymill.session import UNSORTED_WRITES, default_settings, new_work_folder, scoped_settings
 from tallymill.sources import filesystem
 from tallymill.sources.literals import literal_rows
 
@@ -114,5 +114,6 @@ class Table:
 
     def _insert(self, rows: DataFrame, overwrite: bool, partitions: str = "static") -> None:
         in_table_order = rows.select(*self.read().columns)
-        with scoped_settings(rows.sparkSession, {**LEGACY_PARQUET, _OVERWRITE_MODE: partitions}):
+        spark, required = rows.sparkSession, {**LEGACY_PARQUET, _OVERWRITE_MODE: partitions}
+        with default_settings(spark, UNSORTED_WRITES), scoped_settings(spark, required):
             in_table_order.write.insertInto(self.name, overwrite=overwrite)

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from tallymill.functions.csv import DIALECT
 
+HEADER_CHECK = {"enforceSchema": "false"}
+
 _WITH_HEADER = {**DIALECT, "header": "true", "dateFormat": "yyyy-MM-dd", "lineSep": "\n"}
 
 # A file whose fields may hold line breaks cannot be split, so one task reads all of it.
@@ -23,10 +25,11 @@ def read_csv(
 ) -> DataFrame:
     """Files with one record per line, which Spark can split among tasks.
 
-    Without a schema the names come from the header, on which all files must then agree. Every
-    column is text, unless ``infer_types`` spends an extra pass over the files on their types.
+    Without a schema the names come from the header and every column is text, unless
+    ``infer_types`` spends an extra pass over the files on their types. A file whose header has
+    other names, or has them in another order, fails the job rather than being misread.
     """
-    reader = spark.read.options(**DIALECT, enforceSchema=schema is not None)
+    reader = spark.read.options(**DIALECT, **HEADER_CHECK)
     return reader.csv(path, schema=schema, header=header, inferSchema=infer_types)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.csv import DIALECT
 from tallymill.functions.parsing import iso_date, plain_integer
-from tallymill.sources.csv_files import read_csv, read_written_csv, write_csv
+from tallymill.sources.csv_files import HEADER_CHECK, read_csv, read_written_csv, write_csv
 
 
 class OrderField(NamedTuple):
@@ -72,11 +72,21 @@ def read_order_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return _typed(read_csv(spark, path, _TEXT_SCHEMA))
 
 
+def read_inferred_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Orders from exports of another layout: any of the fields, in any order, of any type.
+
+    Fields are known by their headings, in any case. Finding the types costs an extra pass.
+    """
+    columns = {field.heading.lower(): field.column for field in ORDER_FIELDS}
+    orders = read_csv(spark, path, infer_types=True)
+    return orders.toDF(*(columns.get(heading.lower(), heading) for heading in orders.columns))
+
+
 def stream_order_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like :func:`read_order_files`, for the files that arrive in a folder."""
-    reader = spark.readStream.options(**DIALECT, header=True).schema(_TEXT_SCHEMA)
+    reader = spark.readStream.options(**DIALECT, **HEADER_CHECK, header=True).schema(_TEXT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _typed(reader.csv(folder))

@@ -1,4 +1,4 @@
-"""Parquet results that can be appended to, replaced and upserted without readers seeing a gap.
+"""Parquet results that can be replaced and upserted without readers seeing a gap.
 
 Each change is written to a new subfolder named for the range of changes that it holds, such as
 ``0000000000-0000000007``. A subfolder counts once Spark has put ``_SUCCESS`` in it, and stops
@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.session import COMPARABLE_TIMESTAMPS, default_settings
 from tallymill.sources import filesystem
 from tallymill.sources.literals import literal_rows
 
@@ -23,12 +24,6 @@ from tallymill.sources.literals import literal_rows
 OUTDATED_KEPT = 16
 
 
-def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer to a plain partitioned folder that replaces only the partitions it has rows for."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return writer.partitionBy(*columns)
-
-
 class _Span(NamedTuple):
     """The first and the last change that a subfolder holds."""
 
@@ -36,17 +31,29 @@ class _Span(NamedTuple):
     last: int
 
 
-class _ResultTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str) -> None:
+def _next_change(current: Sequence[_Span]) -> int:
+    return current[-1].last + 1 if current else 0
+
+
+class SnapshotTable:
+    """Rows that are replaced as a whole; the earlier ones stay readable until that succeeds."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
         self._written: list[_Span] = []
         self._outdated: list[_Span] = []
 
     def read(self) -> DataFrame:
         """The table's rows as of now."""
-        return self._scan(self._current())
+        return self._scan(*self._current())
+
+    def replace(self, rows: DataFrame) -> str:
+        """Publish new content, which may be computed from the old, and return its folder."""
+        span = _Span(0, _next_change(self._current()))
+        self._commit(span, rows)
+        return self._folder(span)
 
     def current_folders(self) -> list[str]:
         """The subfolders that make up the table. Any other subfolder may be cleared away."""
@@ -64,17 +71,18 @@ class _ResultTable:
                 current.append(span)
         return current
 
-    def _scan(self, spans: Sequence[_Span]) -> DataFrame:
+    def _scan(self, *spans: _Span) -> DataFrame:
         if not spans:
             return literal_rows(self.spark, [], self.schema)
         folders = [filesystem.literal_path(self._folder(span)) for span in spans]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _commit(self, span: _Span, rows: DataFrame) -> str:
+    def _commit(self, span: _Span, rows: DataFrame) -> None:
         writer = rows.select(*self.schema.names).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(span))
-        return self._folder(span)
+        with default_settings(rows.sparkSession, COMPARABLE_TIMESTAMPS):
+            writer.parquet(self._folder(span))
+        self._retire(span)
 
     def _retire(self, newest: _Span) -> None:
         """Bound the disk use of a long run. Only subfolders that this object wrote are removed."""
@@ -85,49 +93,6 @@ class _ResultTable:
             files.delete(location, True)
 
 
-def _next_change(current: Sequence[_Span]) -> int:
-    return current[-1].last + 1 if current else 0
-
-
-class BatchLog(_ResultTable):
-    """Rows appended by a stream, once per batch however often the batch is replayed."""
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless it is there already."""
-        span = _Span(batch_id, batch_id)
-        if filesystem.exists(self.spark, f"{self._folder(span)}/_SUCCESS"):
-            # A stream saves its state only as a batch is consumed, so a replay must still run.
-            rows.write.format("noop").mode("overwrite").save()
-        else:
-            self._commit(span, rows)
-
-
-class SummedLog(BatchLog):
-    """Totals per key, kept as each batch's share of them. All other columns are measures."""
-
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str]
-    ) -> None:
-        super().__init__(spark, root, schema)
-        self.keys = tuple(keys)
-
-    def read(self) -> DataFrame:
-        """The sum of all shares so far."""
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        return super().read().groupBy(*self.keys).agg(*sums)
-
-
-class SnapshotTable(_ResultTable):
-    """Rows that are replaced as a whole; the earlier ones stay readable until that succeeds."""
-
-    def replace(self, rows: DataFrame) -> str:
-        """Publish new content, which may be computed from the old, and return its folder."""
-        span = _Span(0, _next_change(self._current()))
-        folder = self._commit(span, rows)
-        self._retire(span)
-        return folder
-
-
 class KeyedTable(SnapshotTable):
     """One row per key, kept current by upserts. Null is a key value like any other.
 
@@ -139,15 +104,14 @@ class KeyedTable(SnapshotTable):
 
     MERGE_FACTOR = 8
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str]
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]) -> None:
         super().__init__(spark, root, schema)
         self.keys = tuple(keys)
 
     def read(self) -> DataFrame:
         """The newest row of every key. Filters on key columns reach the Parquet scans."""
-        return self._newest([self._scan([span]) for span in self._current()] or [self._scan([])])
+        newest_first = [self._scan(span) for span in reversed(self._current())]
+        return self._newest(*newest_first) if newest_first else self._scan()
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows, at most one per key. Doing so twice changes nothing more."""
@@ -156,19 +120,18 @@ class KeyedTable(SnapshotTable):
         width = 1
         while (number + 1) % (width * self.MERGE_FACTOR) == 0:
             width *= self.MERGE_FACTOR
-        absorbed = [span for span in current if span.first > number - width]
-        span = _Span(absorbed[0].first if absorbed else number, number)
-        self._commit(span, self._newest([self._scan([old]) for old in absorbed] + [changes]))
-        self._retire(span)
-
-    def _newest(self, oldest_first: Sequence[DataFrame]) -> DataFrame:
-        if len(oldest_first) == 1:
-            return oldest_first[0]
-        numbered = [
-            rows.select(*self.schema.names, F.lit(number).alias("_change"))
-            for number, rows in enumerate(oldest_first)
+        absorbed = [span for span in reversed(current) if span.first > number - width]
+        merged = self._newest(changes, *map(self._scan, absorbed))
+        self._commit(_Span(absorbed[-1].first if absorbed else number, number), merged)
+
+    def _newest(self, *newest_first: DataFrame) -> DataFrame:
+        if len(newest_first) == 1:
+            return newest_first[0]
+        aged = [
+            rows.select(*self.schema.names, F.lit(age).alias("_age"))
+            for age, rows in enumerate(newest_first)
         ]
         # A key has one row per subfolder at most, so no group here can be large.
-        recency = Window.partitionBy(*self.keys).orderBy(F.desc("_change"))
-        ranked = reduce(DataFrame.union, numbered).withColumn("_age", F.row_number().over(recency))
-        return ranked.where(F.col("_age") == 1).select(*self.schema.names)
+        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
+        ranked = reduce(DataFrame.union, aged).withColumn("_place", place)
+        return ranked.where(F.col("_place") == 1).select(*self.schema.names)

@@ -11,7 +11,8 @@ from tallymill.functions.time import utc_date
 from tallymill.operators import readings
 from tallymill.operators.readings import READING_SCHEMA, THRESHOLD
 from tallymill.sources import filesystem
-from tallymill.sources.result_tables import KeyedTable, replacing_partitions
+from tallymill.sources.partitioned import replacing_partitions
+from tallymill.sources.result_tables import KeyedTable
 from tallymill.sources.topics import Topic
 from tallymill.streaming import sinks
 from tallymill.streaming.runner import StreamRun

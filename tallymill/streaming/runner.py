@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.time import interval
-from tallymill.session import FINE_SPLITS, is_single_machine, new_work_folder, scoped_settings
+from tallymill.session import (
+    COMPARABLE_TIMESTAMPS,
+    UNSORTED_WRITES,
+    default_settings,
+    is_single_machine,
+    new_work_folder,
+    scoped_settings,
+)
 from tallymill.sources import filesystem
 from tallymill.sources.topics import START_POLICIES, Topic
 from tallymill.streaming.sinks import Sink
@@ -26,23 +33,19 @@ _MOUNTED_CHECKPOINT = {
 }
 
 # State grows with users and windows, and must not have to fit the executors' heaps.
-STATE_ON_DISK = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Judge lateness by all earlier batches. Spark's default lags one more batch behind, for the sake
+# of chained stateful operators, which no job here has.
+_PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-def _single_machine(spark: SparkSession) -> dict[str, str]:
-    cores = spark.sparkContext.defaultParallelism
-    return {**FINE_SPLITS, "spark.sql.shuffle.partitions": str(cores)}
-
-
-def _cluster(spark: SparkSession) -> dict[str, str]:
-    """The first run fixes the number of state partitions for good, so it leaves room to grow."""
-    partitions = max(200, 2 * spark.sparkContext.defaultParallelism)
-    return {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,7 @@ class StreamRun:
     ``start`` is ``earliest`` or ``latest`` and matters on the first run only. With ``follow`` the
     job runs until it is stopped, taking a batch at most once per ``pace``; without, it ends when
     it has caught up. ``batch_limit`` cuts a backlog into batches of that many offsets or files.
+    ``state_partitions`` is the number of tasks that share the state; the first run fixes it.
     """
 
     checkpoint: str
@@ -60,6 +64,7 @@ class StreamRun:
     follow: bool = False
     pace: timedelta = timedelta(0)
     batch_limit: int | None = None
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         if self.start not in START_POLICIES:
@@ -76,24 +81,29 @@ class StreamRun:
             writer = writer.trigger(processingTime=interval(self.pace))
         else:
             writer = writer.trigger(availableNow=True)
+        spark = result.sparkSession
+        required = {**_PROMPT_WATERMARK, _SHUFFLE_PARTITIONS: str(self._partitions(spark))}
         # A stream copies the session's settings as it starts, so they can be restored at once.
-        with scoped_settings(result.sparkSession, self._engine_settings(result.sparkSession, mode)):
+        with default_settings(spark, self._defaults(spark, mode)), scoped_settings(spark, required):
             return sink(writer).start()
 
-    def _engine_settings(self, spark: SparkSession, mode: str) -> dict[str, str]:
-        preferred = _single_machine(spark) if is_single_machine(spark) else _cluster(spark)
+    def _partitions(self, spark: SparkSession) -> int:
+        """Spark never merges state partitions, and each costs a file in every batch. So one
+        machine takes no more than it has cores, while a cluster leaves room to grow."""
+        cores = spark.sparkContext.defaultParallelism
+        if is_single_machine(spark):
+            return self.state_partitions or cores
+        return self.state_partitions or max(2 * cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+    def _defaults(self, spark: SparkSession, mode: str) -> dict[str, str]:
+        settings = {**COMPARABLE_TIMESTAMPS, **UNSORTED_WRITES}
+        if not is_single_machine(spark):
+            settings |= _STATE_ON_DISK
         if filesystem.qualified(spark, self.checkpoint).startswith("file:"):
-            preferred |= _MOUNTED_CHECKPOINT
-        unset = {key: value for key, value in preferred.items() if not spark.conf.get(key, None)}
-        return {
-            **unset,
-            # Judge lateness by all earlier batches. Spark's default lags one more batch behind,
-            # for the sake of chained stateful operators, which no job here has.
-            "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-            # A batch without data emits closed windows in append mode. Otherwise it only frees
-            # state, which a run that is about to end can leave to its successor.
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.follow or mode == "append"),
-        }
+            settings |= _MOUNTED_CHECKPOINT
+        # A batch without data emits closed windows in append mode. In the other modes it would
+        # only free state, which the next batch with data does as well.
+        return {**settings, BATCHES_WITHOUT_DATA: str(mode == "append")}
 
 
 def first_run(spark: SparkSession, purpose: str) -> tuple[str, StreamRun]:

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymill.sources.result_tables import BatchLog, KeyedTable, SnapshotTable
+from tallymill.sources.partitioned import BatchLog
+from tallymill.sources.result_tables import KeyedTable, SnapshotTable
 
 Sink = Callable[[DataStreamWriter], DataStreamWriter]
 

@@ -12,7 +12,9 @@ from tallymill.functions.time import utc_date
 from tallymill.operators import purchase_totals, purchases
 from tallymill.operators.purchase_totals import WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA, Windowing
 from tallymill.operators.users import current_users
-from tallymill.sources.result_tables import BatchLog, KeyedTable, SnapshotTable, SummedLog
+from tallymill.session import cut_lineage
+from tallymill.sources.partitioned import BatchLog, SummedLog
+from tallymill.sources.result_tables import KeyedTable, SnapshotTable
 from tallymill.sources.topics import RECORD_ID, RECORD_SCHEMA, Topic
 from tallymill.streaming import sinks
 from tallymill.streaming.runner import StreamRun
@@ -156,9 +158,11 @@ def start_age_totals(
 
     A join inside the stream would send all purchases of the busiest buyer to one task. So each
     batch is first reduced to one row per window and user, and only then meets the users. The
-    shares simply add up, which leaves the stream without state and no purchase too late.
+    shares simply add up, which leaves the stream without state and no purchase too late. The
+    ages are worked out once, as the stream starts.
     """
-    log, ages = age_totals_table(spark, path), current_users(user_loads)
+    log = age_totals_table(spark, path)
+    ages = cut_lineage(current_users(user_loads).select("id", "age"))
 
     def add_share(batch: DataFrame, batch_id: int) -> None:
         per_user = purchase_totals.user_window_totals(batch, windowing)

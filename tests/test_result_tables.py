@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallymill.sources import result_tables
 from tallymill.sources.literals import literal_rows
-from tallymill.sources.result_tables import BatchLog, KeyedTable, SnapshotTable, SummedLog
+from tallymill.sources.partitioned import BatchLog, SummedLog
+from tallymill.sources.result_tables import KeyedTable, SnapshotTable
 from tests.comparing import assert_rows
 
 SCHEMA = "name string, total bigint"
@@ -69,10 +70,12 @@ def test_writer_clears_away_only_its_own_outdated_versions(spark, rows, output,
 
 
 def test_replayed_batch_is_logged_once(spark, rows, output):
+    assert BatchLog(spark, output, SCHEMA).read().isEmpty()
     for batch_id in (0, 1, 1):
         BatchLog(spark, output, SCHEMA).append(rows(("a", 1)), batch_id)
     assert_rows(BatchLog(spark, output, SCHEMA).read(), [("a", 1), ("a", 1)])
-    assert_rows(SummedLog(spark, output, SCHEMA, ["name"]).read(), [("a", 2)])
+    assert_rows(spark.read.parquet(output), [("a", 1, 0), ("a", 1, 1)])
+    assert_rows(SummedLog(spark, output, SCHEMA, ("name",)).read(), [("a", 2)])
 
 
 def test_table_may_lie_in_a_folder_whose_name_looks_like_a_pattern(spark, rows, output):

@@ -12,10 +12,8 @@ from tallymill.jobs.transactions import backfill_window_totals, repair_window_to
 from tallymill.operators import lateness
 from tallymill.operators.purchase_totals import Windowing
 from tallymill.operators.purchases import timed_purchases
-from tallymill.session import scoped_settings
-from tallymill.streaming import sinks
+from tallymill.streaming import runner, sinks
 from tallymill.streaming import transactions as streams
-from tallymill.streaming.runner import STATE_ON_DISK
 from tests.building import at, deliver, purchase
 from tests.comparing import assert_rows
 
@@ -49,13 +47,17 @@ def table(spark, output):
     return streams.window_totals_table(spark, output)
 
 
-@pytest.mark.parametrize("settings", [{}, STATE_ON_DISK], ids=["heap", "disk"])
-def test_restarts_keep_the_watermark_and_free_closed_windows(spark, topic, run, table, settings):
-    sink = sinks.upsert_into(table)
-    with scoped_settings(spark, settings):
-        last = run_daily(topic, lambda: streams.start_window_totals(spark, topic, sink, run))
+@pytest.mark.parametrize("as_on_cluster", [False, True])
+def test_restarts_keep_the_watermark_and_free_closed_windows(
+    spark, topic, run, table, monkeypatch, as_on_cluster
+):
+    monkeypatch.setattr(runner, "is_single_machine", lambda _: not as_on_cluster)
+    sink, run = sinks.upsert_into(table), replace(run, state_partitions=3)
+    last = run_daily(topic, lambda: streams.start_window_totals(spark, topic, sink, run))
     assert_rows(table.read(), ON_TIME)
-    assert last.lastProgress.stateOperators[0].numRowsTotal == 2
+    (state,) = last.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numShufflePartitions) == (2, 3)
+    assert ("rocksdbSstFileSize" in state.customMetrics) == as_on_cluster
 
 
 def test_one_long_run_gives_the_same_as_restarts(spark, topic, run, table):
