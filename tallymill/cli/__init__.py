@@ -57,7 +57,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     settings = catalog_settings(args.catalog_uri, args.warehouse_dir)
     try:
-        args.job(build_session(f"tallymill {args.command}", settings), args)
+        with build_session(f"tallymill {args.command}", settings) as spark:
+            args.job(spark, args)
     except (JobError, PySparkException) as error:
         print(f"tallymill {args.command}: {error}", file=sys.stderr)
         return 1

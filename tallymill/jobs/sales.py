@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import sales
 from tallymill.operators.csv_lines import ACCEPTED, validate_order_lines
-from tallymill.session import UNSORTED_WRITES, cut_lineage, default_settings
+from tallymill.session import COMPILABLE_STAGES, UNSORTED_WRITES, cut_lineage, default_settings
 from tallymill.sources.catalog import Database, Table
 from tallymill.sources.csv_files import read_written_csv, write_csv
 from tallymill.sources.filesystem import literal_path
@@ -113,7 +113,7 @@ def load_order_lines(lines: DataFrame, path: str) -> LoadedOrders:
         }
     )
     writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    with default_settings(lines.sparkSession, UNSORTED_WRITES):
+    with default_settings(lines.sparkSession, {**COMPILABLE_STAGES, **UNSORTED_WRITES}):
         writer.partitionBy("outcome").parquet(path)
     stored = lines.sparkSession.read.schema(routed.schema).parquet(path)
     return LoadedOrders(

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
+from tallymill.errors import JobError
 from tallymill.operators import lateness, purchase_totals, purchases
 from tallymill.operators.purchase_totals import Windowing
 from tallymill.session import cut_lineage
@@ -52,6 +55,8 @@ def store_daily_user_totals(
     records: DataFrame, database: Database, windowing: Windowing = Windowing()
 ) -> Table:
     """Write one warehouse row per user and day, replacing the days in ``records`` and no others."""
+    if timedelta(days=1) % windowing.length:
+        raise JobError(f"Windows of {windowing.length} do not add up to whole days.")
     table = database.table("daily_user_totals", _DAILY_COLUMNS, partitioned_by="event_date")
     days = purchase_totals.daily_user_totals(_window_totals(records, windowing))
     # Gathers a small day into one file and splits a large one among many tasks.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallymill.errors import JobError
 from tallymill.operators.ranking import top_per_group
+from tallymill.operators.tallies import tally_rows
 from tallymill.operators.text_features import (
     BUCKETS,
     apply_where_text,
@@ -114,16 +115,16 @@ def threshold_sweep(
     """Hits, false alarms and accuracy at each probability cut-off, all counted in one pass."""
     positive = F.col("label") == 1
     tallies = [
-        F.struct(
-            F.lit(percent).alias("threshold_percent"),
-            F.count_if(positive).alias("positive_rows"),
-            F.count_if(~positive).alias("negative_rows"),
-            F.count_if(positive & (F.col("probability") > percent / 100)).alias("true_positives"),
-            F.count_if(~positive & (F.col("probability") > percent / 100)).alias("false_positives"),
-        )
+        {
+            "threshold_percent": F.lit(percent),
+            "positive_rows": F.count_if(positive),
+            "negative_rows": F.count_if(~positive),
+            "true_positives": F.count_if(positive & (F.col("probability") > percent / 100)),
+            "false_positives": F.count_if(~positive & (F.col("probability") > percent / 100)),
+        }
         for percent in percents
     ]
-    sweep = usable(predictions).agg(F.array(*tallies).alias("cuts")).select(F.inline("cuts"))
+    sweep = tally_rows(usable(predictions), tallies)
     correct = F.col("true_positives") + F.col("negative_rows") - F.col("false_positives")
     rows = F.col("positive_rows") + F.col("negative_rows")
     return sweep.withColumn("accuracy", F.try_divide(correct, rows))

@@ -20,6 +20,7 @@ from tallymill.operators.purchase_totals import (
     with_window_bounds,
 )
 from tallymill.operators.quantiles import with_quantiles
+from tallymill.operators.tallies import tally_rows
 from tallymill.scaling import broadcast_if_small
 from tallymill.session import cut_lineage
 from tallymill.sources.topics import RECORD_ID
@@ -106,16 +107,15 @@ def watermark_losses(
         return F.coalesce(F.sum(F.when(where, measure)), F.lit(0))
 
     tallies = [
-        F.struct(
-            F.lit(int(lateness.total_seconds())).alias("lateness_seconds"),
-            total(count, ~_is_late(lateness)).alias("kept_count"),
-            total(count, _is_late(lateness)).alias("late_count"),
-            total(amount, _is_late(lateness)).alias("late_amount"),
-        )
+        {
+            "lateness_seconds": F.lit(int(lateness.total_seconds())),
+            "kept_count": total(count, ~_is_late(lateness)),
+            "late_count": total(count, _is_late(lateness)),
+            "late_amount": total(amount, _is_late(lateness)),
+        }
         for lateness in choices
     ]
-    shares = _daily_shares(purchases, windowing)
-    return shares.agg(F.array(*tallies).alias("choices")).select(F.inline("choices"))
+    return tally_rows(_daily_shares(purchases, windowing), tallies)
 
 
 def delay_quantiles(purchases: DataFrame, rank_error: float = 0.0002) -> DataFrame:

@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.sketches import distinct_sketch
 from tallymill.functions.time import interval, utc_date
 from tallymill.operators.ranking import top, top_per_group
 from tallymill.operators.users import AGE_LIMIT
@@ -24,9 +25,6 @@ WINDOW_TOTALS_KEY = ("window_start", "user_id")
 TOP_PRODUCTS = 5
 USER_KEY_PREFIX = "user"
 
-# 2^14 HyperLogLog registers give a standard error of about 0.8%.
-SKETCH_BITS = 14
-
 
 @dataclass(frozen=True)
 class Windowing:
@@ -119,12 +117,10 @@ def top_products_hourly(purchases: DataFrame, count: int = TOP_PRODUCTS) -> Data
 
 def hourly_active_users(purchases: DataFrame, windowing: Windowing) -> DataFrame:
     """Purchases and estimated distinct buyers per UTC hour, from one fixed-size sketch an hour."""
-    # The sketch ignores an empty text, but counts its hash.
-    buyer = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
     hours = windowing.watermarked(purchases).groupBy(F.window("event_time", "1 hour"))
     return hours.agg(
         F.count("*").alias("transaction_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(buyer, SKETCH_BITS)).alias("user_estimate"),
+        F.hll_sketch_estimate(distinct_sketch(F.col("user_id"))).alias("user_estimate"),
     ).select(F.col("window.start").alias("hour_start"), "transaction_count", "user_estimate")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.quantiles import with_quantiles
 from tallymill.operators.ranking import top, top_per_group
+from tallymill.operators.tallies import tally_rows
 
 MEASURES = ("order_count", "total_quantity", "total_profit", "profit_count")
 TOP_PRODUCTS = 5
@@ -126,12 +127,12 @@ def _order_rules() -> dict[str, Column]:
 def order_checks(orders: DataFrame) -> DataFrame:
     """How many orders keep, break or cannot be held to each rule on their derived columns."""
     tallies = [
-        F.struct(
-            F.lit(name).alias("rule_name"),
-            F.count_if(holds).alias("passed_rows"),
-            F.count_if(~holds).alias("failed_rows"),
-            F.count_if(holds.isNull()).alias("unchecked_rows"),
-        )
+        {
+            "rule_name": F.lit(name),
+            "passed_rows": F.count_if(holds),
+            "failed_rows": F.count_if(~holds),
+            "unchecked_rows": F.count_if(holds.isNull()),
+        }
         for name, holds in _order_rules().items()
     ]
-    return orders.agg(F.array(*tallies).alias("rules")).select(F.inline("rules"))
+    return tally_rows(orders, tallies)

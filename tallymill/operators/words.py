@@ -11,13 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.sketches import distinct_sketch
 from tallymill.functions.text import words
 from tallymill.operators.ranking import top
 from tallymill.scaling import broadcast_if_small
 
-# 2^14 HyperLogLog registers give a standard error of about 0.8%.
-SKETCH_BITS = 14
-
 
 def _each_word(text: str) -> Column:
     return F.explode(words(F.col(text))).alias("word")
@@ -112,7 +110,7 @@ def vocabulary_estimate(lines: DataFrame) -> DataFrame:
     """
     occurrences = lines.select("file_id", F.explode_outer(words(F.col("line"))).alias("word"))
     per_file = occurrences.groupBy("file_id").agg(
-        F.count("word").alias("total_words"), F.hll_sketch_agg("word", SKETCH_BITS).alias("sketch")
+        F.count("word").alias("total_words"), distinct_sketch(F.col("word")).alias("sketch")
     )
     overall = per_file.agg(
         F.coalesce(F.sum("total_words"), F.lit(0)).alias("total_words"),

@@ -11,7 +11,7 @@ from tallymill.sources.tables import archived_topic
 from tallymill.sources.topics import Topic
 from tallymill.streaming import messages as streams
 from tallymill.streaming import sinks
-from tallymill.streaming.runner import first_run
+from tallymill.streaming.backlog import caught_up_table, first_run
 
 # UTF-8 in hexadecimal: a run of ASCII, the longest start of a longer character, or any one byte.
 _TAIL = "(?:[89AB].)"
@@ -51,10 +51,7 @@ FROM ({MESSAGE_TEXTS_SQL})
 
 def message_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and length of messages per partition and 5-minute window."""
-    output, run = first_run(spark, "message-traffic")
-    table = streams.traffic_table(spark, output)
-    streams.start_traffic(spark, _topic(data_dir), sinks.upsert_into(table), run).awaitTermination()
-    return table.read()
+    return caught_up_table(spark, _topic(data_dir), streams.start_traffic, streams.traffic_table)
 
 
 MESSAGE_TRAFFIC_SQL = f"""
@@ -66,11 +63,8 @@ FROM ({MESSAGE_TEXTS_SQL}) GROUP BY ALL
 
 def message_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts over all messages."""
-    output, run = first_run(spark, "message-words")
-    table = streams.word_count_table(spark, output)
-    sink = sinks.upsert_into(table)
-    streams.start_word_counts(spark, _topic(data_dir), sink, run).awaitTermination()
-    return table.read()
+    topic = _topic(data_dir)
+    return caught_up_table(spark, topic, streams.start_word_counts, streams.word_count_table)
 
 
 MESSAGE_WORD_COUNT_SQL = f"""

@@ -12,8 +12,7 @@ from tallymill.plans import sql_parts as sql
 from tallymill.session import new_work_folder
 from tallymill.sources.tables import archived_topic, read_table
 from tallymill.streaming import readings as streams
-from tallymill.streaming import sinks
-from tallymill.streaming.runner import first_run
+from tallymill.streaming.backlog import caught_up_table
 
 PARSED_READINGS_SQL = rf"""
 SELECT *, CASE
@@ -76,11 +75,8 @@ FROM records LEFT JOIN ({PARSED_READINGS_SQL}) USING (run_date) GROUP BY ALL
 
 def etl_hourly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the number of values above 100 per category and hour into a table."""
-    output, run = first_run(spark, "hourly-counts")
     topic = archived_topic(data_dir, "reading_topic")
-    table = streams.hourly_counts_table(spark, output)
-    streams.start_hourly_counts(spark, topic, sinks.upsert_into(table), run).awaitTermination()
-    return table.read()
+    return caught_up_table(spark, topic, streams.start_hourly_counts, streams.hourly_counts_table)
 
 
 HOURLY_CATEGORY_COUNTS_SQL = f"""

@@ -20,7 +20,7 @@ from tallymill.sources.tables import archived_topic, read_table
 from tallymill.sources.topics import RECORD_ID, FolderTopic, Topic
 from tallymill.streaming import sinks
 from tallymill.streaming import transactions as streams
-from tallymill.streaming.runner import first_run
+from tallymill.streaming.backlog import caught_up_table, first_run
 
 _DECODED_SQL = """
 SELECT *, doc ->> '$.user_id' AS user_id, doc ->> '$.product_id' AS product_id,
@@ -76,10 +76,7 @@ def _published_outbox(spark: SparkSession, data_dir: str) -> Topic:
 
 
 def _streamed_window_totals(spark: SparkSession, topic: Topic) -> DataFrame:
-    output, run = first_run(spark, "window-totals")
-    table = streams.window_totals_table(spark, output)
-    streams.start_window_totals(spark, topic, sinks.upsert_into(table), run).awaitTermination()
-    return table.read()
+    return caught_up_table(spark, topic, streams.start_window_totals, streams.window_totals_table)
 
 
 def transaction_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,11 +248,8 @@ SELECT DISTINCT user_id, product_id, amount, event_time FROM ({TIMED_PURCHASES_S
 
 def transaction_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each product's purchases over five minutes, for a window starting every minute."""
-    output, run = first_run(spark, "sliding-totals")
-    table = streams.sliding_totals_table(spark, output)
-    sink = sinks.upsert_into(table)
-    streams.start_sliding_totals(spark, _topic(data_dir), sink, run).awaitTermination()
-    return table.read()
+    topic = _topic(data_dir)
+    return caught_up_table(spark, topic, streams.start_sliding_totals, streams.sliding_totals_table)
 
 
 PRODUCT_SLIDING_TOTALS_SQL = f"""
@@ -290,8 +284,5 @@ FROM ({TIMED_PURCHASES_SQL}) LEFT JOIN ages USING (user_id) GROUP BY ALL
 
 def transaction_active_users_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream an estimate of the number of different buyers in each hour."""
-    output, run = first_run(spark, "active-users")
-    table = streams.active_users_table(spark, output)
-    sink = sinks.upsert_into(table)
-    streams.start_active_users(spark, _topic(data_dir), sink, run).awaitTermination()
-    return table.read()
+    topic = _topic(data_dir)
+    return caught_up_table(spark, topic, streams.start_active_users, streams.active_users_table)

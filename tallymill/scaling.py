@@ -12,6 +12,9 @@ from tallymill.session import cut_lineage
 
 BROADCAST_ROWS = 100_000
 
+# Keeps a large cluster from cutting a small table into crumbs.
+TASKS_PER_SPLIT = 8
+
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that would leave half of the cores or more without work.
@@ -24,7 +27,7 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     if cores / 2 < busy <= cores:
         # A split in which no row group is centred is empty. Finding out reads no column.
         busy = scan.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(cores) if busy <= cores / 2 else scan
+    return scan.repartition(min(cores, busy * TASKS_PER_SPLIT)) if 0 < busy <= cores / 2 else scan
 
 
 def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -22,6 +22,9 @@ COMPARABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MIC
 # A task that fills only a few partitions keeps a file open for each, instead of sorting its rows.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
 
+# The JVM only interprets a method of more than 8000 bytes, so a stage that large runs unfused.
+COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for a job. Master and resources come from spark-submit or ``settings``.

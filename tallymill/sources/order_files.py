@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.csv import DIALECT
 from tallymill.functions.parsing import iso_date, plain_integer
+from tallymill.sources.arriving_files import arriving_files
 from tallymill.sources.csv_files import HEADER_CHECK, read_csv, read_written_csv, write_csv
 
 
@@ -86,10 +87,8 @@ def stream_order_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like :func:`read_order_files`, for the files that arrive in a folder."""
-    reader = spark.readStream.options(**DIALECT, **HEADER_CHECK, header=True).schema(_TEXT_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _typed(reader.csv(folder))
+    reader = arriving_files(spark, _TEXT_SCHEMA, files_per_batch)
+    return _typed(reader.options(**DIALECT, **HEADER_CHECK).csv(folder, header=True))
 
 
 def export_orders(orders: DataFrame, folder: str) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.sources import filesystem
+from tallymill.sources.arriving_files import arriving_files
 from tallymill.sources.literals import literal_rows
 
 RECORD_SCHEMA = (
@@ -116,10 +117,8 @@ class FolderTopic:
     def stream(
         self, spark: SparkSession, checkpoint: str, start: str, batch_limit: int | None
     ) -> DataFrame:
-        reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
-        if batch_limit:
-            reader = reader.option("maxFilesPerTrigger", batch_limit)
-        records = reader.parquet(self._watched_path(spark))
+        reader = arriving_files(spark, RECORD_SCHEMA, batch_limit)
+        records = reader.parquet(self._watched_path(spark), recursiveFileLookup=True)
         skipped = self._skipped_files(spark, checkpoint, start)
         if not skipped:
             return records

@@ -66,7 +66,7 @@ def start_daily_increments(
         numbered = lines.withColumn("run_no", F.lit(run_no))
         replacing_partitions(numbered, "run_date", "run_no").text(landing)
         new_folders = filesystem.matching_paths(spark, landing, f"run_date=*/run_no={run_no}")
-        days = [folder.rpartition("/")[0] for folder in new_folders]
+        days = [filesystem.literal_path(folder.rpartition("/")[0]) for folder in new_folders]
         if days:
             reader = spark.read.options(**DIALECT, basePath=landing)
             landed = reader.schema(f"{READING_SCHEMA}, run_date date, run_no bigint").csv(days)

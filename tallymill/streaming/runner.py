@@ -14,7 +14,6 @@ from tallymill.session import (
     UNSORTED_WRITES,
     default_settings,
     is_single_machine,
-    new_work_folder,
     scoped_settings,
 )
 from tallymill.sources import filesystem
@@ -104,9 +103,3 @@ class StreamRun:
         # A batch without data emits closed windows in append mode. In the other modes it would
         # only free state, which the next batch with data does as well.
         return {**settings, BATCHES_WITHOUT_DATA: str(mode == "append")}
-
-
-def first_run(spark: SparkSession, purpose: str) -> tuple[str, StreamRun]:
-    """An unused output path and a run without history, for working through a backlog once."""
-    work = new_work_folder(spark, purpose)
-    return f"{work}/output", StreamRun(f"{work}/checkpoint")

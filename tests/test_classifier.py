@@ -209,6 +209,28 @@ def test_tuning_saves_the_best_candidate(spark, larger_dir, converged_accuracy,
     assert held_out.first().accuracy >= converged_accuracy - 0.03
 
 
+def test_folds_do_not_depend_on_order_or_partitioning(spark, sample_dir):
+    texts = jobs.subset(read_table(spark, sample_dir, "labeled_texts"), "train")
+    arrangements = (texts, texts.orderBy("text").repartition(3))
+    recipes = [classifier.Recipe(iterations=2)]
+    first, second = (classifier.tune(rows, recipes).report for rows in arrangements)
+    assert_rows(first, rows_of(second))
+
+
+def test_strongest_terms_rank_buckets_by_weight_times_spread(spark, sample_dir):
+    counts, _ = _examples(sample_dir, "train")
+    regression = load_model(spark, plans.saved_classifier(spark, sample_dir)).stages[-1]
+    pull = regression.coefficients.toArray() * counts.std(axis=0, ddof=1)[:-1]
+    expected = [
+        (label, place, float(strength))
+        for label, strengths in ((0, -pull), (1, pull))
+        for place, strength in enumerate(sorted(strengths, reverse=True)[:20], 1)
+    ]
+    terms = plans.text_model_strongest_terms(spark, sample_dir)
+    assert_rows(terms.select("label", "place", "influence"), expected)
+    assert all(by_hand.bucket(term.token) == term.bucket for term in terms.collect())
+
+
 def test_strongest_terms_are_those_that_tell_the_classes_apart(labeled, tiny_model):
     terms = classifier.strongest_terms(tiny_model, jobs.subset(labeled(TINY), "train"), count=2)
     expected = [(1, "soup", 1.0), (1, "bread", 1.0), (0, "engine", 1.0), (0, "brakes", 1.0)]

@@ -10,8 +10,10 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from tallymill.errors import JobError
 from tallymill.jobs.transactions import store_daily_user_totals
 from tallymill.operators import purchases
+from tallymill.operators.purchase_totals import Windowing
 from tallymill.plans import transactions as plans
 from tallymill.sources.catalog import empty_database
 from tallymill.sources.literals import literal_rows
@@ -148,6 +150,12 @@ def test_daily_totals_replace_only_the_days_computed(spark):
     assert_rows(stored, [(date(2025, 3, 7), 1, 1), (date(2025, 3, 8), 3, 2)])
 
 
+def test_daily_totals_refuse_windows_that_straddle_midnight(spark, topic):
+    windowing = Windowing(length=timedelta(minutes=7))
+    with pytest.raises(JobError, match="whole days"):
+        store_daily_user_totals(topic.read(spark), empty_database(spark, "purchases"), windowing)
+
+
 @pytest.mark.parametrize("data_dir", ["larger_dir", "odd_dir", "empty_dir"], indirect=True)
 def test_active_users_are_near_the_exact_counts(spark, data_dir):
     hourly = f"SELECT date_trunc('hour', event_time), user_id FROM ({plans.TIMED_PURCHASES_SQL})"

@@ -14,7 +14,7 @@ from tallymill.operators.purchase_totals import Windowing
 from tallymill.operators.users import current_users
 from tallymill.operators.words import word_counts
 from tallymill.plans import classifier, readings, sales, storage, transactions, users, words
-from tallymill.scaling import broadcast_if_small, cached, use_all_cores
+from tallymill.scaling import TASKS_PER_SPLIT, broadcast_if_small, cached, use_all_cores
 from tallymill.session import scoped_settings
 from tallymill.sources.tables import read_table
 from tallymill.streaming import sinks
@@ -153,7 +153,8 @@ def test_only_a_scan_that_leaves_cores_idle_is_dealt_out(spark):
         assert use_all_cores(wide) is wide
     one_filled_task = spark.range(ROWS, numPartitions=cores).where(f"id < {ROWS // cores}")
     for narrow in (spark.range(ROWS, numPartitions=1), one_filled_task):
-        assert use_all_cores(narrow).select(F.spark_partition_id()).distinct().count() == cores
+        tasks = use_all_cores(narrow).select(F.spark_partition_id()).distinct().count()
+        assert tasks == min(cores, TASKS_PER_SPLIT)
 
 
 def test_cache_is_released(spark):
