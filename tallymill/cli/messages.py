@@ -17,6 +17,7 @@ from tallymill.cli.options import (
     topic_of,
 )
 from tallymill.streaming import messages as streams
+from tallymill.streaming import sinks
 
 commands = Commands()
 
@@ -24,7 +25,7 @@ commands = Commands()
 @commands.taking(*stream_options(start="latest"), OUTPUT_OR_CONSOLE)
 def enrich_messages(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and tell each message's text and length."""
-    sink = folder_or_console(args)
+    sink = sinks.parquet_folder(args.output) if args.output else sinks.console_lines("processed")
     streams.start_enrichment(spark, topic_of(args), sink, run_of(args)).awaitTermination()
 
 

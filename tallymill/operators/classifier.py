@@ -35,6 +35,9 @@ from tallymill.sources.literals import literal_rows
 
 INTERCEPT_BUCKET = -1
 
+# Every iteration is a job of its own, and a task with fewer rows takes longer to start than to run.
+_LEAST_ROWS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -70,6 +73,10 @@ def _counted(examples: DataFrame) -> int:
     return rows
 
 
+def _in_worthwhile_tasks(examples: DataFrame, rows: int) -> DataFrame:
+    return examples.coalesce(1 + rows // _LEAST_ROWS_PER_TASK)
+
+
 def train(texts: DataFrame, recipe: Recipe = Recipe()) -> PipelineModel:
     """Fit the regression on the usable rows, and return it as one model with text preparation.
 
@@ -78,8 +85,8 @@ def train(texts: DataFrame, recipe: Recipe = Recipe()) -> PipelineModel:
     preparation = PipelineModel([*token_stages(), hashing_stage(recipe.buckets)])
     features = preparation.transform(usable(texts).select("text", "label"))
     with cached(features.select("features", "label")) as examples:
-        _counted(examples)
-        return PipelineModel([*preparation.stages, _regression(recipe).fit(examples)])
+        regression = _regression(recipe).fit(_in_worthwhile_tasks(examples, _counted(examples)))
+    return PipelineModel([*preparation.stages, regression])
 
 
 def predict(model: PipelineModel, rows: DataFrame, text: str = "text") -> DataFrame:
@@ -201,7 +208,7 @@ def tune(texts: DataFrame, candidates: Sequence[Recipe] = CANDIDATES, folds: int
     bucket_counts = {recipe.buckets for recipe in candidates}
     with cached(_folded_features(texts, bucket_counts, folds)) as examples:
         train_rows = _counted(examples)
-        search = _search(candidates, folds).fit(examples)
+        search = _search(candidates, folds).fit(_in_worthwhile_tasks(examples, train_rows))
     accuracies = [float(accuracy) for accuracy in search.avgMetrics]
     best = accuracies.index(max(accuracies))
     report = literal_rows(

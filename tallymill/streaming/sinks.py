@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallymill.scaling import cached
 from tallymill.sources.partitioned import BatchLog
 from tallymill.sources.result_tables import KeyedTable, SnapshotTable
 
@@ -14,8 +16,30 @@ Sink = Callable[[DataStreamWriter], DataStreamWriter]
 
 
 def console(rows: int = 20) -> Sink:
-    """Print up to ``rows`` rows of each batch, with no value cut short."""
-    return lambda writer: writer.format("console").options(truncate=False, numRows=rows)
+    """Print each batch's size and up to ``rows`` of its rows, with no value cut short.
+
+    Spark's own console sink gathers the whole batch in one process, which a backlog overwhelms.
+    """
+
+    def show(batch: DataFrame, batch_no: int) -> None:
+        # A stream saves its state only as a batch is consumed, so all of it must be computed.
+        with cached(batch):
+            print(f"Batch {batch_no}: {batch.count()} rows")
+            batch.show(rows, truncate=False)
+        sys.stdout.flush()
+
+    return each_batch(show)
+
+
+def console_lines(column: str) -> Sink:
+    """Print one text column of every row, fetching one task's rows at a time."""
+
+    def print_lines(batch: DataFrame, _: int) -> None:
+        for (line,) in batch.select(column).toLocalIterator():
+            print(line)
+        sys.stdout.flush()
+
+    return each_batch(print_lines)
 
 
 def parquet_folder(path: str, *partitioned_by: str) -> Sink:

@@ -127,6 +127,23 @@ def test_leaderboard_keeps_its_totals_across_a_restart(spark, topic, run, output
     assert_rows(streams.leaderboard_table(spark, output).read(), [(1, "f", 2, 2.0), *followers])
 
 
+def test_buyers_are_recognised_across_a_restart(spark, topic, run, output):
+    table = streams.active_users_table(spark, output)
+    for users in (["ann", "bo"], ["bo", "cy", None]):
+        deliver(topic, *(purchase(at(1), user) for user in users))
+        streams.start_active_users(spark, topic, sinks.upsert_into(table), run).awaitTermination()
+    assert_rows(table.read(), [(at(0), 5, 3)])
+
+
+def test_late_purchase_reaches_only_the_sliding_windows_still_open(spark, topic, run, output):
+    table = streams.sliding_totals_table(spark, output)
+    for minute in (10, 6):
+        deliver(topic, purchase(at(minute)))
+        streams.start_sliding_totals(spark, topic, sinks.upsert_into(table), run).awaitTermination()
+    expected = [(at(start), 2 if start == 6 else 1) for start in range(5, 11)]
+    assert_rows(table.read().select("window_start", "transaction_count"), expected)
+
+
 def test_age_totals_add_up_over_batches(spark, topic, run, output):
     loads = [(1, "Ann", 20, 1), (1, "Ann", 30, 2), (1, "Ann", 30, 2)]
     users = literal_rows(spark, loads, SCHEMAS["user_loads"])
