@@ -1,15 +1,32 @@
-"""Distinct counts from sketches that have a fixed size and can be merged."""
+"""Distinct and frequent values, from sketches that have a fixed size and can be merged."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 _REGISTER_BITS = 14
 
+# A Misra-Gries sketch of m counters overstates a count by at most this over m, times all values.
+_FREQUENCY_ERROR_FACTOR = 3.5
+
 
 def distinct_sketch(value: Column) -> Column:
     """An aggregate: the sketch of a group's non-null values, for ``hll_sketch_estimate``."""
     # The sketch ignores an empty text, but counts its hash.
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+
+
+def frequency_sketch(value: Column, error: float) -> Column:
+    """An aggregate: counts that are never too low, nor too high by ``error`` times all values."""
+    counters = F.lit(math.ceil(_FREQUENCY_ERROR_FACTOR / error))
+    return F.call_function("approx_top_k_accumulate", value, counters)
+
+
+def most_frequent(sketch: Column, count: int) -> Column:
+    """An aggregate over frequency sketches: the top values, as a list of ``item`` and ``count``."""
+    merged = F.call_function("approx_top_k_combine", sketch)
+    return F.call_function("approx_top_k_estimate", merged, F.lit(count))

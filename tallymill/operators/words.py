@@ -11,11 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.sketches import distinct_sketch
+from tallymill.functions.sketches import distinct_sketch, frequency_sketch, most_frequent
 from tallymill.functions.text import words
 from tallymill.operators.ranking import top
 from tallymill.scaling import broadcast_if_small
 
+_SKETCH_MERGERS = 1000
+
 
 def _each_word(text: str) -> Column:
     return F.explode(words(F.col(text))).alias("word")
@@ -90,16 +92,22 @@ def control_totals(lines: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(lines: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The words that make up at least one in ``one_in`` of all occurrences.
+    """The words that make up at least one in ``one_in`` of all occurrences, with estimated counts.
 
-    The counts are exact. Splitting the text costs far more than shuffling each task's partial
-    counts, which is all that a sketch could save. The total reuses that shuffle.
+    None is missed. A count may be too high by a quarter of that share, so a word just below it
+    may appear too. Each task sends one sketch instead of its vocabulary, and the sketches are
+    merged in two steps, so that no task receives them all.
     """
-    counts = word_counts(lines)
-    total_words = counts.agg(F.sum("word_count")).scalar()
-    shares = counts.select(
-        "word", F.col("word_count").alias("count_estimate"), total_words.alias("total_words")
+    merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)).alias("merger")
+    sketch = frequency_sketch(F.col("word"), error=1 / (4 * one_in))
+    groups = lines.select(merger, _each_word("line")).groupBy("merger")
+    partial = groups.agg(sketch.alias("sketch"), F.count("*").alias("words"))
+    # Without a key, a task that has no sketch would still merge, which Spark fails to do.
+    merged = partial.groupBy(F.lit("all")).agg(
+        most_frequent(F.col("sketch"), 2 * one_in).alias("candidates"),
+        F.sum("words").alias("total_words"),
     )
+    shares = merged.select(F.inline("candidates").alias("word", "count_estimate"), "total_words")
     return shares.where(F.col("count_estimate") * one_in >= F.col("total_words"))
 
 

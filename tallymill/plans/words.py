@@ -76,16 +76,10 @@ FROM ({WORD_COUNT_SQL}) earlier FULL JOIN added USING (word)
 
 
 def word_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that make up a thousandth of the text or more."""
+    """The words that make up a thousandth of the text or more, with estimated counts."""
     return words.heavy_hitters(_lines(spark, data_dir))
 
 
-WORD_HEAVY_HITTERS_SQL = f"""
-SELECT word, word_count AS count_estimate, (sum(word_count) OVER ())::BIGINT AS total_words
-FROM ({WORD_COUNT_SQL}) QUALIFY word_count * 1000 >= total_words
-"""
-
-
 def word_vocabulary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated vocabulary of each text file and of all together."""
     return words.vocabulary_estimate(_lines(spark, data_dir))

@@ -22,9 +22,9 @@ from tallymill.streaming.sinks import Sink
 
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
-# On a mounted folder the default manager forks several processes for each rename, and Hadoop
+# On a local disk the default manager forks several processes for each rename, and Hadoop
 # writes a checksum beside every file already.
-_MOUNTED_CHECKPOINT = {
+_CHECKPOINT_ON_OWN_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -98,8 +98,8 @@ class StreamRun:
         settings = {**COMPARABLE_TIMESTAMPS, **UNSORTED_WRITES}
         if not is_single_machine(spark):
             settings |= _STATE_ON_DISK
-        if filesystem.qualified(spark, self.checkpoint).startswith("file:"):
-            settings |= _MOUNTED_CHECKPOINT
+        elif filesystem.qualified(spark, self.checkpoint).startswith("file:"):
+            settings |= _CHECKPOINT_ON_OWN_DISK
         # A batch without data emits closed windows in append mode. In the other modes it would
         # only free state, which the next batch with data does as well.
         return {**settings, BATCHES_WITHOUT_DATA: str(mode == "append")}

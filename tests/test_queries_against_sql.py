@@ -29,7 +29,6 @@ STATEMENTS = {
     words.word_count_top: words.WORD_COUNT_TOP_SQL,
     words.word_count_counters: words.WORD_COUNT_COUNTERS_SQL,
     words.word_count_merge: words.WORD_COUNT_MERGE_SQL,
-    words.word_heavy_hitters: words.WORD_HEAVY_HITTERS_SQL,
     sales.profit_by_category: sales.PROFIT_BY_CATEGORY_SQL,
     sales.avg_profit_by_country: sales.AVG_PROFIT_BY_COUNTRY_SQL,
     sales.top_products: sales.TOP_PRODUCTS_SQL,

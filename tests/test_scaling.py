@@ -60,7 +60,6 @@ def shuffled_rows(frame) -> int:
         (sales.retail_top_products_by_country, "row_number(), 5, Partial"),
         (sales.retail_csv_infer_types, "EqualTo(line_no,1)"),
         (words.word_count, "ReadSchema: struct<line:string>"),
-        (words.word_heavy_hitters, "ReusedExchange"),
         (words.word_vocabulary_estimate, "ReusedExchange"),
         (users.warehouse_users_job, "GreaterThan(age,26)"),
         (storage.storage_root_listing, "PushedFilters: [IsNull(parent_id)]"),

@@ -9,7 +9,8 @@ import pytest
 
 from tallymill.errors import JobError
 from tallymill.jobs.words import add_to_counts, count_words
-from tallymill.plans.words import word_vocabulary_estimate
+from tallymill.operators.words import heavy_hitters
+from tallymill.plans.words import word_heavy_hitters, word_vocabulary_estimate
 from tallymill.session import scoped_settings
 from tallymill.sources.literals import literal_rows
 from tests import by_hand
@@ -59,3 +60,28 @@ def test_vocabulary_estimates_are_near_the_exact_counts(spark, data_dir):
     for file_id, total_words, estimate in estimates:
         assert total_words == len(words[file_id])
         assert estimate == pytest.approx(len(set(words[file_id])), rel=0.05, abs=2)
+
+
+def assert_heavy_hitters(result, lines, one_in=1000):
+    counts = Counter(by_hand.words(" ".join(lines)))
+    share = counts.total() / one_in
+    for word, estimate, total_words in rows_of(result):
+        assert total_words / one_in == share <= estimate
+        assert 0 <= estimate - counts.pop(word) <= share / 4
+    assert all(count < share for count in counts.values())
+
+
+@pytest.mark.parametrize("data_dir", ["larger_dir", "odd_dir", "empty_dir"], indirect=True)
+def test_heavy_hitters_are_complete_and_near_their_exact_counts(spark, data_dir):
+    lines = [line for (line,) in sql_rows("SELECT line FROM text_lines", data_dir)]
+    assert_heavy_hitters(word_heavy_hitters(spark, data_dir), lines)
+
+
+def test_heavy_hitters_keep_their_bounds_when_the_sketches_overflow(spark):
+    lines = by_hand.random_texts("abcdefgh  ", 3000, 200)
+    rows = literal_rows(spark, zip(lines), "line string").repartition(20)
+    hitters = heavy_hitters(rows, one_in=100)
+    with_idle_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "50"}
+    with scoped_settings(spark, with_idle_tasks):
+        assert hitters.count() == len("abcdefgh")
+    assert_heavy_hitters(hitters, lines, one_in=100)
