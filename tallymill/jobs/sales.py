@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import sales
 from tallymill.operators.csv_lines import ACCEPTED, validate_order_lines
-from tallymill.session import COMPILABLE_STAGES, UNSORTED_WRITES, cut_lineage, default_settings
+from tallymill.session import cut_lineage
+from tallymill.settings import COMPILABLE_STAGES, UNSORTED_WRITES, default_settings
 from tallymill.sources.catalog import Database, Table
 from tallymill.sources.csv_files import read_written_csv, write_csv
 from tallymill.sources.filesystem import literal_path

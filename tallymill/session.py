@@ -1,30 +1,18 @@
-"""Sessions, scoped settings and the shared folder for intermediate results."""
+"""Sessions, and the shared folder for intermediate results."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.errors import JobError
+from tallymill.settings import FINE_SPLITS
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Spark gives no task less than 4 MiB of a file, which, compressed, can be seconds of parsing.
-FINE_SPLITS = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
-
-# Spark's default encoding of timestamps has no statistics by which a filter could skip row groups.
-COMPARABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
-# A task that fills only a few partitions keeps a file open for each, instead of sorting its rows.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
-
-# The JVM only interprets a method of more than 8000 bytes, so a stage that large runs unfused.
-COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for a job. Master and resources come from spark-submit or ``settings``.
@@ -48,30 +36,6 @@ def catalog_settings(catalog_uri: str | None, warehouse_dir: str | None) -> dict
     return settings
 
 
-@contextmanager
-def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and leave the caller's session as it was."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def default_settings(
-    spark: SparkSession, settings: Mapping[str, str]
-) -> AbstractContextManager[None]:
-    """Like :func:`scoped_settings`, but whatever the session sets itself prevails."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    return scoped_settings(spark, unset)
-
-
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether every task runs on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -10,7 +10,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.session import UNSORTED_WRITES, default_settings, new_work_folder, scoped_settings
+from tallymill.session import new_work_folder
+from tallymill.settings import UNSORTED_WRITES, default_settings, scoped_settings
 from tallymill.sources import filesystem
 from tallymill.sources.literals import literal_rows
 

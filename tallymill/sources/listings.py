@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.errors import JobError
-from tallymill.session import scoped_settings
+from tallymill.settings import scoped_settings
 from tallymill.sources import filesystem
 from tallymill.sources.literals import literal_rows
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.session import COMPARABLE_TIMESTAMPS, default_settings
+from tallymill.settings import COMPARABLE_TIMESTAMPS, default_settings
 from tallymill.sources import filesystem
 from tallymill.sources.literals import literal_rows
 

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.session import FINE_SPLITS, default_settings, new_work_folder
+from tallymill.session import new_work_folder
+from tallymill.settings import FINE_SPLITS, default_settings
 from tallymill.sources.result_tables import KeyedTable
 from tallymill.sources.topics import Topic
 from tallymill.streaming.runner import StreamRun

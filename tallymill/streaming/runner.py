@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.time import interval
-from tallymill.session import (
+from tallymill.session import is_single_machine
+from tallymill.settings import (
     COMPARABLE_TIMESTAMPS,
     UNSORTED_WRITES,
     default_settings,
-    is_single_machine,
     scoped_settings,
 )
 from tallymill.sources import filesystem
@@ -83,7 +83,7 @@ class StreamRun:
         spark = result.sparkSession
         required = {**_PROMPT_WATERMARK, _SHUFFLE_PARTITIONS: str(self._partitions(spark))}
         # A stream copies the session's settings as it starts, so they can be restored at once.
-        with default_settings(spark, self._defaults(spark, mode)), scoped_settings(spark, required):
+        with scoped_settings(spark, required), default_settings(spark, self._defaults(spark, mode)):
             return sink(writer).start()
 
     def _partitions(self, spark: SparkSession) -> int:

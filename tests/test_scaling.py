@@ -15,7 +15,7 @@ from tallymill.operators.users import current_users
 from tallymill.operators.words import word_counts
 from tallymill.plans import classifier, readings, sales, storage, transactions, users, words
 from tallymill.scaling import TASKS_PER_SPLIT, broadcast_if_small, cached, use_all_cores
-from tallymill.session import scoped_settings
+from tallymill.settings import scoped_settings
 from tallymill.sources.tables import read_table
 from tallymill.streaming import sinks
 from tallymill.streaming import transactions as streams

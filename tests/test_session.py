@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -9,6 +11,7 @@ import pytest
 
 from tallymill import session
 from tallymill.errors import JobError
+from tallymill.settings import default_settings, scoped_settings
 
 
 def _without_shared_folder(master: str) -> MagicMock:
@@ -44,12 +47,31 @@ def test_single_machine_makes_its_own_folder(monkeypatch, tmp_path):
 def test_scoped_settings_are_undone_after_a_failure(spark):
     before = spark.conf.getAll
     settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "3"}
-    with pytest.raises(JobError), session.scoped_settings(spark, settings):
+    with pytest.raises(JobError), scoped_settings(spark, settings):
         assert all(spark.conf.get(key) == "3" for key in settings)
         raise JobError("stopped")
     assert spark.conf.getAll == before
 
 
+def test_threads_do_not_undo_each_others_settings(spark):
+    key = "spark.sql.shuffle.partitions"
+
+    def seen_inside(value):
+        with scoped_settings(spark, {key: value}):
+            time.sleep(0.05)
+            return spark.conf.get(key)
+
+    with ThreadPoolExecutor(3) as threads:
+        assert list(threads.map(seen_inside, "123")) == ["1", "2", "3"]
+    assert spark.conf.get(key) == "8"
+
+
+def test_default_settings_yield_to_the_session(spark):
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "3"}
+    with default_settings(spark, settings):
+        assert [spark.conf.get(key) for key in settings] == ["8", "3"]
+
+
 def test_metastore_is_used_only_if_it_has_an_address():
     assert session.catalog_settings(None, None) == {}
     assert session.catalog_settings("thrift://catalog:9083", "hdfs:///warehouse") == {

@@ -12,7 +12,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tallymill.session import scoped_settings
+from tallymill.settings import scoped_settings
 from tallymill.sources.csv_files import read_csv
 from tallymill.sources.literals import literal_rows
 from tallymill.sources.text_files import read_numbered_lines

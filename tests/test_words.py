@@ -11,7 +11,7 @@ from tallymill.errors import JobError
 from tallymill.jobs.words import add_to_counts, count_words
 from tallymill.operators.words import heavy_hitters
 from tallymill.plans.words import word_heavy_hitters, word_vocabulary_estimate
-from tallymill.session import scoped_settings
+from tallymill.settings import scoped_settings
 from tallymill.sources.literals import literal_rows
 from tests import by_hand
 from tests.building import write_text, written_bytes
