@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -96,18 +97,28 @@ def window_repair(spark: SparkSession, args: Namespace) -> None:
     print(f"Corrected {corrections.count()} groups.")
 
 
-@commands.taking(*TOPIC, *_WINDOWING, OUTPUT_OR_CONSOLE)
+@commands.taking(
+    *TOPIC,
+    *_WINDOWING,
+    OUTPUT_OR_CONSOLE,
+    duration("--pace", "time from one batch of the stream to the next", lateness.DAILY),
+)
 def late_purchases(spark: SparkSession, args: Namespace) -> None:
-    """List the purchases that a stream of daily batches drops for being late."""
+    """List the purchases that the windowed stream drops for being late."""
     bought = timed_purchases(records_of(spark, args), args.epoch_unit)
-    store_or_show(lateness.late_purchases(bought, _windowing_of(args)), args)
+    store_or_show(lateness.late_purchases(bought, _windowing_of(args), args.pace), args)
 
 
-@commands.taking(*TOPIC, *_WINDOWING, *CATALOG)
+@commands.taking(
+    *TOPIC,
+    *_WINDOWING,
+    *CATALOG,
+    option("--first-day", "leave the days before this yyyy-mm-dd alone", type=date.fromisoformat),
+)
 def daily_user_totals(spark: SparkSession, args: Namespace) -> None:
     """Roll the purchases up to one warehouse row per user and day."""
     records, database = records_of(spark, args), database_of(spark, args)
-    jobs.store_daily_user_totals(records, database, _windowing_of(args))
+    jobs.store_daily_user_totals(records, database, _windowing_of(args), args.first_day)
 
 
 @commands.taking(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.errors import JobError
-from tallymill.operators import lateness, purchase_totals, purchases
+from tallymill.operators import purchase_totals, purchases
 from tallymill.operators.purchase_totals import Windowing
 from tallymill.session import cut_lineage
 from tallymill.sources.catalog import Database, Table
@@ -40,25 +41,34 @@ def backfill_window_totals(
 def repair_window_totals(
     records: DataFrame, table: KeyedTable, windowing: Windowing = Windowing()
 ) -> DataFrame:
-    """Upsert the full totals of the groups that lost late purchases, and return these.
+    """Upsert the full totals of the groups that lack purchases, and return these.
 
-    The totals are recomputed from the topic and not added to the stored ones, so a second repair
-    changes nothing. The stream has closed these windows and will not write them again.
+    The topic is compared with what the table holds, so it does not matter where the stream cut
+    its batches, and a second repair finds nothing. A group whose records have meanwhile expired
+    from the topic is left as it is.
     """
     bought = purchases.timed_purchases(records, windowing.epoch_unit)
-    corrections = cut_lineage(lateness.corrected_totals(bought, windowing))
+    corrections = cut_lineage(purchase_totals.corrected_totals(bought, table.read(), windowing))
     table.upsert(corrections)
     return corrections
 
 
 def store_daily_user_totals(
-    records: DataFrame, database: Database, windowing: Windowing = Windowing()
+    records: DataFrame,
+    database: Database,
+    windowing: Windowing = Windowing(),
+    first_day: date | None = None,
 ) -> Table:
-    """Write one warehouse row per user and day, replacing the days in ``records`` and no others."""
+    """Write one warehouse row per user and day, replacing the days in ``records`` and no others.
+
+    ``first_day`` protects the days before it, of which a topic may hold only the last records.
+    """
     if timedelta(days=1) % windowing.length:
         raise JobError(f"Windows of {windowing.length} do not add up to whole days.")
     table = database.table("daily_user_totals", _DAILY_COLUMNS, partitioned_by="event_date")
     days = purchase_totals.daily_user_totals(_window_totals(records, windowing))
+    if first_day:
+        days = days.where(F.col("event_date") >= first_day)
     # Gathers a small day into one file and splits a large one among many tasks.
     table.replace_partitions(days.hint("rebalance", "event_date"))
     return table

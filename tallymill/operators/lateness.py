@@ -1,7 +1,9 @@
-"""What the watermark costs: late purchases, the totals that lack them, and arrival delays.
+"""What the watermark costs: the purchases that it drops, and the delays behind them.
 
 A stream drops late records silently. These operators work out from the topic's log which ones
-that were, for a stream that takes one batch per UTC day of arrival.
+that were, for a stream that takes what has arrived once per ``pace``, by default each UTC day. A
+batch's watermark is the newest event time of the earlier batches less the allowed lateness, and a
+purchase is late if its window ended at or before that.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.time import millis, utc_date
 from tallymill.operators.purchase_totals import (
+    WINDOW_TOTALS_GROUP,
     Windowing,
+    add_up,
     purchase_measures,
-    summed_measures,
     with_window_bounds,
 )
 from tallymill.operators.quantiles import with_quantiles
@@ -25,6 +28,7 @@ from tallymill.scaling import broadcast_if_small
 from tallymill.session import cut_lineage
 from tallymill.sources.topics import RECORD_ID
 
+DAILY = timedelta(days=1)
 LATENESS_CHOICES = (
     timedelta(minutes=1),
     timedelta(minutes=10),
@@ -35,19 +39,19 @@ LATENESS_CHOICES = (
 )
 
 
-def _with_arrival_date(purchases: DataFrame) -> DataFrame:
-    return purchases.withColumn("arrival_date", utc_date(F.col("appended_at")))
+def _with_batch(purchases: DataFrame, pace: timedelta) -> DataFrame:
+    return purchases.withColumn("batch", F.floor(F.unix_millis("appended_at") / millis(pace)))
 
 
-def _with_newest_before(arrivals: DataFrame) -> DataFrame:
-    """Rows with ``newest_before``, the newest event time of earlier days; null on the first.
+def _with_newest_before(batched: DataFrame) -> DataFrame:
+    """Rows with ``newest_before``, the newest event time of earlier batches; null in the first.
 
-    The days are ordered in one task, as there is one row for each whatever the traffic.
+    The batches are ordered in one task, as their number depends on the clock and not on traffic.
     """
-    days = arrivals.groupBy("arrival_date").agg(F.max("event_time").alias("newest"))
-    earlier_days = Window.orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, -1)
-    marks = days.select("arrival_date", F.max("newest").over(earlier_days).alias("newest_before"))
-    return arrivals.join(broadcast_if_small(marks), "arrival_date")
+    batches = batched.groupBy("batch").agg(F.max("event_time").alias("newest"))
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = batches.select("batch", F.max("newest").over(earlier).alias("newest_before"))
+    return batched.join(broadcast_if_small(marks), "batch")
 
 
 def _watermark(lateness: timedelta) -> Column:
@@ -55,74 +59,71 @@ def _watermark(lateness: timedelta) -> Column:
 
 
 def _is_late(lateness: timedelta) -> Column:
-    """Whether a row's window ended at or before the watermark of the day on which it arrived."""
     return F.coalesce(F.col("window_end") <= _watermark(lateness), F.lit(False))
 
 
-def late_purchases(purchases: DataFrame, windowing: Windowing) -> DataFrame:
+def late_purchases(
+    purchases: DataFrame, windowing: Windowing, pace: timedelta = DAILY
+) -> DataFrame:
     """The purchases that the stream drops, with their place in the topic for a replay.
 
     One that is older than the watermark but falls in a window still open is not late. The
-    purchases are read twice and never shuffled.
+    purchases are read twice, which spares shuffling them.
     """
-    marked = _with_newest_before(_with_arrival_date(purchases))
+    marked = _with_newest_before(_with_batch(purchases, pace))
     windowed = with_window_bounds(marked.withColumn("window", windowing.window()))
     watermark = _watermark(windowing.lateness).alias("watermark_time")
     late = windowed.where(_is_late(windowing.lateness))
     return late.select(*RECORD_ID, "user_id", "amount", "event_time", watermark)
 
 
-def _daily_shares(purchases: DataFrame, windowing: Windowing, *groups: str) -> DataFrame:
-    """What each day of arrival adds to each window. A share is late as a whole or not at all, and
-    the watermarks follow from the shares too, so the purchases are decoded once."""
-    arrivals = _with_arrival_date(purchases).groupBy(windowing.window(), "arrival_date", *groups)
-    shares = arrivals.agg(*purchase_measures(), F.max("event_time").alias("event_time"))
+def _batch_shares(
+    purchases: DataFrame, windowing: Windowing, pace: timedelta, *groups: str
+) -> DataFrame:
+    """What each batch adds to each window. A share is late as a whole or not at all, and the
+    watermarks follow from the shares too, so the purchases are decoded once."""
+    batches = _with_batch(purchases, pace).groupBy(windowing.window(), "batch", *groups)
+    shares = batches.agg(*purchase_measures(), F.max("event_time").alias("event_time"))
     return _with_newest_before(cut_lineage(with_window_bounds(shares)))
 
 
-def on_time_totals(purchases: DataFrame, windowing: Windowing) -> DataFrame:
-    """The window totals that the stream stores, which lack the late purchases."""
-    shares = _daily_shares(purchases, windowing, "user_id").where(~_is_late(windowing.lateness))
-    return shares.groupBy("window_start", "window_end", "user_id").agg(*summed_measures())
-
-
-def corrected_totals(purchases: DataFrame, windowing: Windowing) -> DataFrame:
-    """The full totals of each window and user with a late purchase, and how many were streamed."""
-    streamed = F.when(_is_late(windowing.lateness), 0).otherwise(F.col("transaction_count"))
-    totals = (
-        _daily_shares(purchases, windowing, "user_id")
-        .groupBy("window_start", "window_end", "user_id")
-        .agg(F.sum(streamed).alias("streamed_count"), *summed_measures())
-    )
-    return totals.where(F.col("streamed_count") < F.col("transaction_count"))
+def on_time_totals(
+    purchases: DataFrame, windowing: Windowing, pace: timedelta = DAILY
+) -> DataFrame:
+    """The window totals that the stream should have stored, which lack the late purchases."""
+    shares = _batch_shares(purchases, windowing, pace, "user_id")
+    return add_up(shares.where(~_is_late(windowing.lateness)), *WINDOW_TOTALS_GROUP)
 
 
 def watermark_losses(
-    purchases: DataFrame, windowing: Windowing, choices: Sequence[timedelta] = LATENESS_CHOICES
+    purchases: DataFrame,
+    windowing: Windowing,
+    pace: timedelta = DAILY,
+    choices: Sequence[timedelta] = LATENESS_CHOICES,
 ) -> DataFrame:
     """For each choice of lateness, how many purchases and what amount the stream would drop."""
-    count, amount = F.col("transaction_count"), F.col("total_amount")
 
-    def total(measure: Column, where: Column) -> Column:
-        return F.coalesce(F.sum(F.when(where, measure)), F.lit(0))
+    def total(measure: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(measure))), F.lit(0))
 
     tallies = [
         {
             "lateness_seconds": F.lit(int(lateness.total_seconds())),
-            "kept_count": total(count, ~_is_late(lateness)),
-            "late_count": total(count, _is_late(lateness)),
-            "late_amount": total(amount, _is_late(lateness)),
+            "kept_count": total("transaction_count", ~_is_late(lateness)),
+            "late_count": total("transaction_count", _is_late(lateness)),
+            "late_amount": total("total_amount", _is_late(lateness)),
         }
         for lateness in choices
     ]
-    return tally_rows(_daily_shares(purchases, windowing), tallies)
+    return tally_rows(_batch_shares(purchases, windowing, pace), tallies)
 
 
 def delay_quantiles(purchases: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """How long purchases took to reach the topic, per day of arrival."""
+    arrival_date = utc_date(F.col("appended_at")).alias("arrival_date")
     delay = F.unix_millis("appended_at") - F.unix_millis("event_time")
     return with_quantiles(
-        _with_arrival_date(purchases).withColumn("delay_ms", delay).groupBy("arrival_date"),
+        purchases.withColumn("delay_ms", delay).groupBy(arrival_date),
         "delay_ms",
         {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99},
         rank_error,

@@ -22,6 +22,7 @@ WINDOW_TOTALS_SCHEMA = (
     "transaction_count bigint, total_amount double"
 )
 WINDOW_TOTALS_KEY = ("window_start", "user_id")
+WINDOW_TOTALS_GROUP = ("window_start", "window_end", "user_id")
 TOP_PRODUCTS = 5
 USER_KEY_PREFIX = "user"
 
@@ -78,6 +79,23 @@ def user_window_totals(purchases: DataFrame, windowing: Windowing, *extra: Colum
     return with_window_bounds(groups.agg(*purchase_measures(), *extra))
 
 
+def corrected_totals(purchases: DataFrame, stored: DataFrame, windowing: Windowing) -> DataFrame:
+    """The full totals of the groups with more purchases than ``stored`` has counted for them.
+
+    That number is their ``streamed_count``. The two sides meet in one aggregate, so comparing
+    them takes no shuffle beyond that of the totals.
+    """
+    windowed = with_window_bounds(purchases.select(windowing.window(), "user_id", "amount"))
+    streamed = stored.select(*WINDOW_TOTALS_GROUP, F.col("transaction_count").alias("streamed"))
+    both = windowed.unionByName(streamed, allowMissingColumns=True)
+    totals = both.groupBy(*WINDOW_TOTALS_GROUP).agg(
+        F.coalesce(F.sum("streamed"), F.lit(0)).alias("streamed_count"),
+        F.count_if(F.col("streamed").isNull()).alias("transaction_count"),
+        F.sum("amount").alias("total_amount"),
+    )
+    return totals.where(F.col("streamed_count") < F.col("transaction_count"))
+
+
 def product_sliding_totals(
     purchases: DataFrame, windowing: Windowing, slide: timedelta
 ) -> DataFrame:

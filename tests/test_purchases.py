@@ -157,14 +157,16 @@ def test_age_totals_add_up_over_batches(spark, topic, run, output):
 def test_daily_totals_replace_only_the_days_computed(spark):
     database = empty_database(spark, "purchases")
 
-    def store(*values):
+    def store(*values, first_day=None):
         rows = literal_rows(spark, records(values), RECORD_SCHEMA)
-        table = store_daily_user_totals(rows, database)
+        table = store_daily_user_totals(rows, database, first_day=first_day)
         return table.read().select("event_date", "transaction_count", "active_windows")
 
     store(purchase(at(1)), purchase(at(1, days=1)))
     stored = store(*(purchase(at(minutes, days=1)) for minutes in (1, 2, 1439)))
     assert_rows(stored, [(date(2025, 3, 7), 1, 1), (date(2025, 3, 8), 3, 2)])
+    stored = store(purchase(at(1, days=1)), purchase(at(1, days=2)), first_day=date(2025, 3, 9))
+    assert_rows(stored.select("transaction_count"), [(1,), (3,), (1,)])
 
 
 def test_daily_totals_refuse_windows_that_straddle_midnight(spark, topic):

@@ -116,13 +116,29 @@ def test_audit_names_what_the_stream_dropped_and_repair_restores_it(spark, topic
     late = lateness.late_purchases(bought, Windowing()).select("event_time", "watermark_time")
     assert_rows(late, [(at(3), at(20)), (at(19), at(20))])
 
-    for _ in range(2):
+    for expected in ([(at(0), 3, 4), (at(15), 0, 1)], []):
         corrections = repair_window_totals(topic.read(spark), table)
         counts = corrections.select("window_start", "streamed_count", "transaction_count")
-        assert_rows(counts, [(at(0), 3, 4), (at(15), 0, 1)])
+        assert_rows(counts, expected)
         assert_rows(table.read(), EVERYTHING)
 
 
+def test_repair_keeps_totals_whose_records_have_expired(spark, topic, table):
+    arrive(topic, 0)
+    backfill_window_totals(topic.read(spark), table)
+    assert repair_window_totals(topic.read(spark).where("record_offset > 0"), table).isEmpty()
+    assert_rows(table.read(), totals({0: 2}))
+
+
+def test_faster_pace_makes_more_purchases_late(spark, topic):
+    deliver(topic, purchase(at(30)), appended_at=at(30))
+    deliver(topic, purchase(at(1)), appended_at=at(60))
+    bought = timed_purchases(topic.read(spark))
+    assert lateness.late_purchases(bought, Windowing()).isEmpty()
+    hourly = lateness.late_purchases(bought, Windowing(), pace=timedelta(hours=1))
+    assert_rows(hourly.select("event_time", "watermark_time"), [(at(1), at(29))])
+
+
 def test_backfill_replaces_the_table_at_the_given_window_length(spark, topic, table):
     for day in range(len(BATCHES)):
         arrive(topic, day)
