@@ -1,0 +1,30 @@
+"""Totals of a topic's records by the time at which the broker took them."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.functions.time import interval, millis
+
+
+def per_arrival_window(
+    records: DataFrame, length: timedelta, lateness: timedelta, key: str, *aggregates: Column
+) -> DataFrame:
+    """Aggregates per ``window_start`` and key, over tumbling windows of ``appended_at``.
+
+    A stream forgets the windows that are ``lateness`` behind its newest record. Its watermark
+    starts at 1970 and would drop all that is older, such as Kafka's records without a timestamp.
+    These are therefore judged as of 1970, but keep their own windows.
+    """
+    arrival = F.unix_millis("appended_at")
+    timed = records.withColumns(
+        {
+            "window_start": F.timestamp_millis(arrival - F.pmod(arrival, F.lit(millis(length)))),
+            "judged_at": F.timestamp_millis(F.greatest(arrival, F.lit(0))),
+        }
+    ).withWatermark("judged_at", interval(lateness))
+    groups = timed.groupBy(F.window("judged_at", interval(length)), "window_start", key)
+    return groups.agg(*aggregates).drop("window")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import utf8_text, utf16_length
-from tallymill.functions.time import interval
+from tallymill.operators.arrivals import per_arrival_window
 from tallymill.sources.topics import RECORD_ID
 
 
@@ -32,12 +32,12 @@ def traffic(
     lateness: timedelta = timedelta(minutes=1),
 ) -> DataFrame:
     """The number and the length of messages per partition and tumbling window of arrival."""
-    measured = texts.select(
-        "partition_no", "appended_at", utf16_length(F.col("message")).alias("length")
-    ).withWatermark("appended_at", interval(lateness))
-    totals = measured.groupBy(F.window("appended_at", interval(length)), "partition_no").agg(
+    return per_arrival_window(
+        texts.select("partition_no", "appended_at", utf16_length(F.col("message")).alias("units")),
+        length,
+        lateness,
+        "partition_no",
         F.count("*").alias("message_count"),
-        F.sum("length").alias("total_length"),
-        F.max("length").alias("max_length"),
+        F.sum("units").alias("total_length"),
+        F.max("units").alias("max_length"),
     )
-    return totals.select(F.col("window.start").alias("window_start"), "*").drop("window")

@@ -14,7 +14,8 @@ from tallymill.functions.csv import field_text, written_fields
 from tallymill.functions.evaluation import computed_once
 from tallymill.functions.parsing import decimal_number, whole_part
 from tallymill.functions.text import filled_lines, utf8_text
-from tallymill.functions.time import interval, utc_date
+from tallymill.functions.time import utc_date
+from tallymill.operators.arrivals import per_arrival_window
 from tallymill.operators.quantiles import with_quantiles
 from tallymill.sources.topics import RECORD_ID
 
@@ -71,9 +72,9 @@ def hourly_counts(
     ``lateness`` is how far a stream lets one partition lag behind another. It can be generous, as
     an open hour costs one counter per category.
     """
-    passing = above(readings, threshold).withWatermark("appended_at", interval(lateness))
-    counts = category_counts(passing, F.window("appended_at", "1 hour"))
-    return counts.select(F.col("window.start").alias("hour_start"), "category", "count")
+    passing, count = above(readings, threshold), F.count("*").alias("count")
+    counts = per_arrival_window(passing, timedelta(hours=1), lateness, "category", count)
+    return counts.withColumnRenamed("window_start", "hour_start")
 
 
 def _run_date() -> Column:

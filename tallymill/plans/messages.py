@@ -55,7 +55,7 @@ def message_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MESSAGE_TRAFFIC_SQL = f"""
-SELECT {sql.instant('epoch_us(appended_at) // 300000000 * 300000')} AS window_start, partition_no,
+SELECT {sql.window_start('appended_at', 5)} AS window_start, partition_no,
        count(*) AS message_count, sum(units)::BIGINT AS total_length, max(units)::INT AS max_length
 FROM ({MESSAGE_TEXTS_SQL}) GROUP BY ALL
 """

@@ -80,8 +80,7 @@ def etl_hourly_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOURLY_CATEGORY_COUNTS_SQL = f"""
-SELECT {sql.instant('epoch_us(appended_at) // 3600000000 * 3600000')} AS hour_start, category,
-       count(*) AS count
+SELECT {sql.window_start('appended_at', 60)} AS hour_start, category, count(*) AS count
 FROM ({PARSED_READINGS_SQL}) WHERE number > 100 GROUP BY ALL
 """
 

@@ -48,9 +48,9 @@ def utc_date(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))::DATE"
 
 
-def epoch_millis(instant: str) -> str:
-    """An instant in epoch milliseconds, rounded down."""
-    return f"((epoch_us({instant}) - (epoch_us({instant}) % 1000 + 1000) % 1000) // 1000)"
+def window_start(instant: str, minutes: int) -> str:
+    """The UTC start of the tumbling window that holds an instant."""
+    return f"time_bucket(INTERVAL {minutes} MINUTE, make_timestamp(epoch_us({instant})))"
 
 
 def instant(millis: str) -> str:

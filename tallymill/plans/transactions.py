@@ -97,9 +97,9 @@ TRANSACTION_PUBLISH_CONSUME_SQL = f"""
 SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, user_id,
        {PURCHASE_MEASURES_SQL}
 FROM (
-    SELECT {sql.instant('epoch_us(created_at) // 300000000 * 300000')} AS window_start, user_id,
+    SELECT {sql.window_start('created_at', 5)} AS window_start, user_id,
            round(try_cast(amount::VARCHAR AS DECIMAL(38, 20)), 2)::DOUBLE AS amount
-    FROM transaction_outbox WHERE created_at IS NOT NULL
+    FROM transaction_outbox WHERE year(window_start) BETWEEN 1970 AND 2999
 ) GROUP BY ALL
 """
 

@@ -102,15 +102,20 @@ _READINGS = _days(
     [b"a,200\r", b"a,200\r\nb,.5e3\n\nb,300.", b"category,value", b"a,200" + b",x" * 30_000],
 )
 
+_MESSAGES = _days(
+    [b"before the first start"],
+    [text.encode() for text in TEXTS],
+    [None, b"two\nlines\r", b"cut \xf0\x9f\x98", b"\xff\xfe stray \x80 bytes", b"100%s"],
+    [b"ping", b"ping"],
+)
+
+# Kafka dates a record that has no timestamp one millisecond before 1970.
+_WITHOUT_TIMESTAMP = records([b"undated,200"], EPOCH - timedelta(milliseconds=1))
+
 ODD_TABLES = {
     "transaction_topic": _TRANSACTIONS,
-    "reading_topic": _READINGS,
-    "message_topic": _days(
-        [b"before the first start"],
-        [text.encode() for text in TEXTS],
-        [None, b"two\nlines\r", b"cut \xf0\x9f\x98", b"\xff\xfe stray \x80 bytes", b"100%s"],
-        [b"ping", b"ping"],
-    ),
+    "reading_topic": _WITHOUT_TIMESTAMP + _READINGS,
+    "message_topic": _WITHOUT_TIMESTAMP + _MESSAGES,
     "transaction_outbox": [
         (1, "user1", "tent", 1.005, at(5) - timedelta(microseconds=1)),
         (2, "user1", "tent", 1.005, at(5) - timedelta(microseconds=1)),
