@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallymill.errors import JobError
 from tallymill.operators import readings
 from tallymill.operators.readings import READING_SCHEMA, THRESHOLD
+from tallymill.session import cut_lineage
 from tallymill.sources import filesystem
 from tallymill.sources.csv_files import read_csv
 from tallymill.sources.partitioned import replacing_partitions
@@ -155,9 +156,9 @@ def process_files(
 def audit(records: DataFrame, quarantine: str, threshold: float = THRESHOLD) -> DataFrame:
     """Store the topic's bad lines in a quarantine and return the account of every day.
 
-    The quarantine is partitioned by day, and keeps the days that the topic no longer holds.
+    The topic is read once. The quarantine is partitioned by day, and keeps the days that the topic
+    no longer holds.
     """
-    lines = readings.topic_readings(records)
-    bad_lines = readings.bad_lines(lines).hint("rebalance", "run_date")
-    replacing_partitions(bad_lines, "run_date").parquet(quarantine)
-    return readings.run_audit(lines, threshold)
+    tallies = cut_lineage(readings.audit_tallies(readings.topic_readings(records), threshold))
+    replacing_partitions(readings.bad_lines(tallies), "run_date").parquet(quarantine)
+    return readings.run_audit(tallies)

@@ -6,11 +6,12 @@ weight per bucket is ever held in one place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -77,16 +78,22 @@ def _in_worthwhile_tasks(examples: DataFrame, rows: int) -> DataFrame:
     return examples.coalesce(1 + rows // _LEAST_ROWS_PER_TASK)
 
 
-def train(texts: DataFrame, recipe: Recipe = Recipe()) -> PipelineModel:
-    """Fit the regression on the usable rows, and return it as one model with text preparation.
+def _preparation(recipe: Recipe) -> list[Transformer]:
+    return [*token_stages(), hashing_stage(recipe.buckets)]
 
-    Fitting reads its input twice, so the features are cached and each text is tokenized once.
-    """
-    preparation = PipelineModel([*token_stages(), hashing_stage(recipe.buckets)])
-    features = preparation.transform(usable(texts).select("text", "label"))
+
+@contextmanager
+def _examples(texts: DataFrame, recipe: Recipe) -> Iterator[DataFrame]:
+    """The usable rows' features and labels, cached because fitting reads its input twice."""
+    features = PipelineModel(_preparation(recipe)).transform(usable(texts).select("text", "label"))
     with cached(features.select("features", "label")) as examples:
-        regression = _regression(recipe).fit(_in_worthwhile_tasks(examples, _counted(examples)))
-    return PipelineModel([*preparation.stages, regression])
+        yield _in_worthwhile_tasks(examples, _counted(examples))
+
+
+def train(texts: DataFrame, recipe: Recipe = Recipe()) -> PipelineModel:
+    """Fit the regression on the usable rows, and return it as one model with text preparation."""
+    with _examples(texts, recipe) as examples:
+        return PipelineModel([*_preparation(recipe), _regression(recipe).fit(examples)])
 
 
 def predict(model: PipelineModel, rows: DataFrame, text: str = "text") -> DataFrame:
@@ -137,14 +144,14 @@ def threshold_sweep(
     return sweep.withColumn("accuracy", F.try_divide(correct, rows))
 
 
-def weight_table(model: PipelineModel, texts: DataFrame) -> DataFrame:
-    """The model's weight for each bucket, beside that feature's spread in the usable ``texts``.
+def fitted_weights(texts: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """The weight that training gives each bucket, beside that feature's spread in the texts.
 
     The intercept is listed as bucket -1.
     """
-    *preparation, regression = model.stages
-    features = PipelineModel(preparation).transform(usable(texts).select("text"))
-    spreads = features.agg(Summarizer.std(F.col("features"))).first()[0].toArray().tolist()
+    with _examples(texts, recipe) as examples:
+        regression = _regression(recipe).fit(examples)
+        spreads = examples.agg(Summarizer.std(F.col("features"))).first()[0].toArray().tolist()
     weights = regression.coefficients.toArray().tolist()
     rows = [(INTERCEPT_BUCKET, None, regression.intercept)]
     rows += zip(range(len(weights)), spreads, weights)
@@ -152,14 +159,14 @@ def weight_table(model: PipelineModel, texts: DataFrame) -> DataFrame:
     return literal_rows(texts.sparkSession, rows, schema)
 
 
-def strongest_terms(model: PipelineModel, texts: DataFrame, count: int = 20) -> DataFrame:
+def strongest_terms(texts: DataFrame, recipe: Recipe = Recipe(), count: int = 20) -> DataFrame:
     """The buckets that pull hardest towards each label, and the token that dominates each.
 
     Hashing hides what a model has learnt. ``influence`` is how far one standard deviation of the
     bucket's count moves the log odds, and ``token_share`` how much of the bucket its token is.
     """
-    contents = bucket_collisions(usable(texts), model.stages[-1].numFeatures)
-    weighed = contents.join(weight_table(model, texts).where(F.col("weight") != 0), "bucket")
+    contents = bucket_collisions(usable(texts), recipe.buckets)
+    weighed = contents.join(fitted_weights(texts, recipe).where(F.col("weight") != 0), "bucket")
     terms = weighed.select(
         (F.col("weight") > 0).cast("int").alias("label"),
         "bucket",
@@ -220,6 +227,5 @@ def tune(texts: DataFrame, candidates: Sequence[Recipe] = CANDIDATES, folds: int
         "candidate_no int, bucket_count int, l2 double, train_rows bigint, "
         "mean_accuracy double, is_best boolean",
     )
-    hashing = hashing_stage(candidates[best].buckets)
-    regression = search.bestModel.setFeaturesCol(hashing.getOutputCol())
-    return Tuning(report, PipelineModel([*token_stages(), hashing, regression]))
+    regression = search.bestModel.setFeaturesCol("features")
+    return Tuning(report, PipelineModel([*_preparation(candidates[best]), regression]))

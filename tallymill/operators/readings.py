@@ -46,8 +46,8 @@ def category_counts(readings: DataFrame, *groups: str | Column) -> DataFrame:
 def topic_readings(records: DataFrame) -> DataFrame:
     """One row per line of each record, parsed into ``category`` and ``value``.
 
-    A record without a line keeps one row, with a null ``line``, so that it can be accounted for;
-    ``opens_record`` marks exactly one row of every record.
+    A record without a line keeps one row, with a null ``line``, so that it can be accounted for.
+    ``position`` numbers the rows of a record from 0.
     """
     each_line = F.posexplode_outer(filled_lines(utf8_text(F.col("record_value"))))
     lines = records.withColumn("has_value", F.col("record_value").isNotNull()).select(
@@ -57,7 +57,7 @@ def topic_readings(records: DataFrame) -> DataFrame:
         *RECORD_ID,
         "appended_at",
         "has_value",
-        (F.coalesce("position", F.lit(0)) == 0).alias("opens_record"),
+        F.coalesce("position", F.lit(0)).alias("position"),
         "line",
         field_text(F.col("fields"), 0).alias("category"),
         field_text(F.col("fields"), 1).alias("value"),
@@ -77,31 +77,39 @@ def hourly_counts(
     return counts.withColumnRenamed("window_start", "hour_start")
 
 
-def _run_date() -> Column:
-    return utc_date(F.col("appended_at")).alias("run_date")
+def audit_tallies(readings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """A topic's readings reduced to what :func:`run_audit` and :func:`bad_lines` need.
 
-
-def bad_lines(readings: DataFrame) -> DataFrame:
-    """The lines of a topic whose value is missing or not a number, and where they came from."""
-    bad = readings.where(F.col("line").isNotNull() & numeric_value().isNull())
-    return bad.select(_run_date(), *RECORD_ID, "line")
-
-
-def run_audit(readings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Per UTC day, what became of a topic's records: no value, or lines kept, too low or bad."""
-    number = F.col("number")
+    Sound lines shrink to one row per UTC day and category. A line whose value is missing or not a
+    number keeps a row of its own, with its text and origin in ``bad_line``.
+    """
+    number, is_line = F.col("number"), F.col("line").isNotNull()
     tallies = {
-        "record_count": F.col("opens_record"),
+        "record_count": F.col("position") == 0,
         "null_records": ~F.col("has_value"),
-        "line_count": F.col("line").isNotNull(),
+        "line_count": is_line,
         "kept_lines": number > threshold,
         "low_lines": number <= threshold,
-        "bad_lines": F.col("line").isNotNull() & number.isNull(),
+        "bad_lines": is_line & number.isNull(),
     }
-    categories = readings.withColumn("number", numeric_value()).groupBy(_run_date(), "category")
-    counted = categories.agg(*(F.count_if(holds).alias(name) for name, holds in tallies.items()))
-    return counted.groupBy("run_date").agg(
-        *(F.sum(name).alias(name) for name in tallies),
+    groups = readings.withColumn("number", numeric_value()).groupBy(
+        utc_date(F.col("appended_at")).alias("run_date"),
+        "category",
+        F.when(tallies["bad_lines"], F.struct(*RECORD_ID, "position", "line")).alias("bad_line"),
+    )
+    return groups.agg(*(F.count_if(holds).alias(name) for name, holds in tallies.items()))
+
+
+def bad_lines(tallies: DataFrame) -> DataFrame:
+    """The lines that have no numeric value, and where they came from."""
+    return tallies.where(F.col("bad_line").isNotNull()).select("bad_line.*", "run_date")
+
+
+def run_audit(tallies: DataFrame) -> DataFrame:
+    """Per UTC day, what became of a topic's records: no value, or lines kept, too low or bad."""
+    counts = tallies.drop("run_date", "category", "bad_line").columns
+    return tallies.groupBy("run_date").agg(
+        *(F.sum(name).alias(name) for name in counts),
         F.count_if(F.col("kept_lines") > 0).alias("category_count"),
     )
 

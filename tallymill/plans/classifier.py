@@ -99,13 +99,12 @@ def text_classifier_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_model_converged_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the classifier trained to convergence, the yardstick for ten iterations."""
     training = jobs.subset(_texts(spark, data_dir), "train")
-    return classifier.weight_table(classifier.train(training, classifier.CONVERGED), training)
+    return classifier.fitted_weights(training, classifier.CONVERGED)
 
 
 def text_model_strongest_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty features that pull the classifier hardest towards each class, named by token."""
-    training = jobs.subset(_texts(spark, data_dir), "train")
-    return classifier.strongest_terms(classifier.train(training), training)
+    return classifier.strongest_terms(jobs.subset(_texts(spark, data_dir), "train"))
 
 
 def text_model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

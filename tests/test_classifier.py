@@ -231,8 +231,8 @@ def test_strongest_terms_rank_buckets_by_weight_times_spread(spark, sample_dir):
     assert all(by_hand.bucket(term.token) == term.bucket for term in terms.collect())
 
 
-def test_strongest_terms_are_those_that_tell_the_classes_apart(labeled, tiny_model):
-    terms = classifier.strongest_terms(tiny_model, jobs.subset(labeled(TINY), "train"), count=2)
+def test_strongest_terms_are_those_that_tell_the_classes_apart(labeled):
+    terms = classifier.strongest_terms(jobs.subset(labeled(TINY), "train"), count=2)
     expected = [(1, "soup", 1.0), (1, "bread", 1.0), (0, "engine", 1.0), (0, "brakes", 1.0)]
     assert_rows(terms.select("label", "token", "token_share"), expected)
 

@@ -159,9 +159,9 @@ def test_hourly_counts_resume_without_recounting(spark, topic, run, output):
 
 
 def test_audit_quarantines_bad_lines_with_their_origin(spark, topic, output):
-    deliver(topic, None, b"a,200\na,n/a", b"a,5")
-    assert_rows(jobs.audit(topic.read(spark), output), [(DAY_1, 3, 1, 3, 1, 1, 1, 1)])
-    assert_rows(spark.read.parquet(output), [(0, 1, "a,n/a", DAY_1)])
+    deliver(topic, None, b"a,200\na,n/a\na,n/a", b"a,5")
+    assert_rows(jobs.audit(topic.read(spark), output), [(DAY_1, 3, 1, 4, 1, 1, 2, 1)])
+    assert_rows(spark.read.parquet(output), [(0, 1, 1, "a,n/a", DAY_1), (0, 1, 2, "a,n/a", DAY_1)])
 
 
 @pytest.mark.parametrize("data_dir", ["larger_dir", "odd_dir", "empty_dir"], indirect=True)
