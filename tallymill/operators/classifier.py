@@ -36,9 +36,6 @@ from tallymill.sources.literals import literal_rows
 
 INTERCEPT_BUCKET = -1
 
-# Every iteration is a job of its own, and a task with fewer rows takes longer to start than to run.
-_LEAST_ROWS_PER_TASK = 10_000
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -67,17 +64,14 @@ def _regression(recipe: Recipe) -> LogisticRegression:
     )
 
 
-def _counted(examples: DataFrame) -> int:
+def _require_rows(examples: DataFrame) -> int:
+    """The number of training rows, which must not be 0."""
     rows = examples.count()
     if rows == 0:
         raise JobError("There are no usable training rows: none has a text and a label of 0 or 1.")
     return rows
 
 
-def _in_worthwhile_tasks(examples: DataFrame, rows: int) -> DataFrame:
-    return examples.coalesce(1 + rows // _LEAST_ROWS_PER_TASK)
-
-
 def _preparation(recipe: Recipe) -> list[Transformer]:
     return [*token_stages(), hashing_stage(recipe.buckets)]
 
@@ -87,7 +81,8 @@ def _examples(texts: DataFrame, recipe: Recipe) -> Iterator[DataFrame]:
     """The usable rows' features and labels, cached because fitting reads its input twice."""
     features = PipelineModel(_preparation(recipe)).transform(usable(texts).select("text", "label"))
     with cached(features.select("features", "label")) as examples:
-        yield _in_worthwhile_tasks(examples, _counted(examples))
+        _require_rows(examples)
+        yield examples
 
 
 def train(texts: DataFrame, recipe: Recipe = Recipe()) -> PipelineModel:
@@ -214,8 +209,8 @@ def tune(texts: DataFrame, candidates: Sequence[Recipe] = CANDIDATES, folds: int
     """
     bucket_counts = {recipe.buckets for recipe in candidates}
     with cached(_folded_features(texts, bucket_counts, folds)) as examples:
-        train_rows = _counted(examples)
-        search = _search(candidates, folds).fit(_in_worthwhile_tasks(examples, train_rows))
+        train_rows = _require_rows(examples)
+        search = _search(candidates, folds).fit(examples)
     accuracies = [float(accuracy) for accuracy in search.avgMetrics]
     best = accuracies.index(max(accuracies))
     report = literal_rows(

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.jobs import classifier as jobs
 from tallymill.operators import classifier, text_features
 from tallymill.plans import sql_parts as sql
-from tallymill.scaling import use_all_cores
 from tallymill.session import new_work_folder
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_spread_table
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "labeled_texts"))
+    return read_spread_table(spark, data_dir, "labeled_texts")
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

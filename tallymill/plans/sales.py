@@ -8,11 +8,10 @@ from tallymill.jobs.sales import load_order_lines, store_orders
 from tallymill.operators import sales
 from tallymill.operators.csv_lines import infer_field_types
 from tallymill.plans import sql_parts as sql
-from tallymill.scaling import use_all_cores
 from tallymill.session import new_work_folder
 from tallymill.sources.catalog import empty_database
 from tallymill.sources.order_files import ORDER_FIELDS, export_orders, read_exported_orders
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_spread_table, read_table
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +23,7 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "retail_csv_lines"))
+    return read_spread_table(spark, data_dir, "retail_csv_lines")
 
 
 def profit_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +133,7 @@ FROM retail_orders GROUP BY ALL
 def retail_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all orders as CSV files, and return what the files restore."""
     folder = new_work_folder(spark, "order-export")
-    export_orders(use_all_cores(_orders(spark, data_dir)), folder)
+    export_orders(read_spread_table(spark, data_dir, "retail_orders"), folder)
     return read_exported_orders(spark, folder)
 
 

@@ -8,16 +8,15 @@ from tallymill.jobs.words import add_to_counts
 from tallymill.operators import words
 from tallymill.operators.text_features import english_stop_words
 from tallymill.plans import sql_parts as sql
-from tallymill.scaling import use_all_cores
 from tallymill.session import new_work_folder
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_spread_table
 from tallymill.sources.text_files import write_word_counts
 
 _OCCURRENCES_SQL = f"SELECT file_id, unnest({sql.words('line')}) AS word FROM text_lines"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "text_lines"))
+    return read_spread_table(spark, data_dir, "text_lines")
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def word_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the word counts of the text files, then merge in those of the documents."""
     work = new_work_folder(spark, "word-counts")
     write_word_counts(word_count(spark, data_dir), f"{work}/files")
-    documents = use_all_cores(read_table(spark, data_dir, "documents"))
+    documents = read_spread_table(spark, data_dir, "documents")
     return add_to_counts(documents, f"{work}/files", f"{work}/merged", text="text")
 
 

@@ -49,6 +49,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(location) and files.getFileStatus(location).isFile()
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The length of a file, or of all files under a folder."""
+    files, location = resolve(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents where they are missing."""
     files, location = resolve(spark, path)

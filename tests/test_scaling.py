@@ -156,6 +156,25 @@ def test_only_a_scan_that_leaves_cores_idle_is_dealt_out(spark):
         assert tasks == min(cores, TASKS_PER_SPLIT)
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (words.word_count_top, words.WORD_COUNT_TOP_SQL),
+        (sales.retail_csv_infer_types, sales.RETAIL_CSV_INFER_TYPES_SQL),
+        (classifier.text_tokens, classifier.TEXT_TOKENS_SQL),
+    ],
+    ids=["words", "csv", "tokens"],
+)
+def test_table_is_dealt_out_unless_it_is_tiny(
+    spark, sample_dir, final_plan, monkeypatch, query, statement
+):
+    assert "RoundRobin" not in final_plan(query(spark, sample_dir))
+    monkeypatch.setattr("tallymill.sources.tables.TINY_TABLE_BYTES", 0)
+    result = query(spark, sample_dir)
+    assert ("RoundRobin" in final_plan(result)) == (spark.sparkContext.defaultParallelism > 1)
+    assert_matches_sql(result, statement, sample_dir)
+
+
 def test_cache_is_released(spark):
     with cached(spark.range(3)) as rows:
         assert rows.storageLevel.useDisk
