@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.frames import stored
 from tallymill.scaling import broadcast_if_small
+from tallymill.session import new_work_folder
+from tallymill.sources.filesystem import literal_path
 
 
 def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     node into its first neighbour in a fresh pseudo-random order, so even a chain shrinks by a
     constant factor. The choice is an aggregate: a hub's links are reduced where they lie.
     """
-    links = stored(links.select("node", "other"))
+    links = _written(links.select("node", "other"))
     steps: list[DataFrame] = []
     while not steps or links.count():
         ends = links.select(F.array("node", "other").alias("ends"))
@@ -35,8 +36,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         first = neighbours.groupBy("node").agg(F.min_by("other", order).alias("label"))
         steps.append(broadcast_if_small(first))
         merged = relabel(relabel(links, "node", steps[-1]), "other", steps[-1])
-        links = stored(merged.where(F.col("node") != F.col("other")).distinct())
+        links = _written(merged.where(F.col("node") != F.col("other")).distinct())
     labels = steps[0]
     for step in steps[1:]:
         labels = relabel(labels, "label", step)
-    return stored(labels.select("node", "label"))
+    return _written(labels.select("node", "label"))
+
+
+def _written(frame: DataFrame) -> DataFrame:
+    """A step as a table in the shared folder.
+
+    A checkpoint would carry Spark's size estimate along. Each join multiplies these, and within a
+    few steps the planner would spend minutes on numbers of millions of digits.
+    """
+    path = new_work_folder(frame.sparkSession, "links")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
