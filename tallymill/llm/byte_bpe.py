@@ -7,6 +7,7 @@ A task splits its texts into pre-tokens, merges each distinct one once
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Mapping
 
 import numpy as np
@@ -23,6 +24,20 @@ from tallymill.sources.filesystem import read_note
 # The pre-token pattern of the GPT-2 family of byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode added after version 16. The regex package knows them, but
+# tiktoken does not yet, and splits them as symbols.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = re.compile(
+    "[" + re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CHARACTERS) + "]"
+)
+
 # The more text shares a queue, the more pre-tokens repeat and the fuller its buckets are.
 _BATCH_BYTES = 8 << 20
 _PACKED_ID = np.dtype("<u4")
@@ -34,7 +49,7 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-        self._pattern = pattern
+        self._pattern = regex.compile(pattern)
         self._size = max(ranks.values()) + 1
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(self._size)), pa.large_binary())
@@ -49,8 +64,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each binary text. Bytes that are no UTF-8 are read as U+FFFD."""
-        split = regex.compile(self._pattern).findall
-        found = [pa.array(split(text.as_py().decode(errors="replace")), pa.string()) for text in texts]
+        found = [pa.array(self._split(text.as_py()), pa.string()) for text in texts]
         pre_tokens = pa.concat_arrays(found).dictionary_encode()
         encoded = self._encode_distinct(pre_tokens.dictionary.cast(pa.large_binary()))
         ids, offsets = Ragged.from_lists(encoded.take(pre_tokens.indices))
@@ -65,6 +79,13 @@ class Vocabulary:
         content, offsets = Ragged.from_binary(tokens)
         return Ragged(content, offsets[ids.offsets])
 
+    def _split(self, content: bytes) -> list[str]:
+        text = content.decode(errors="replace")
+        if text.isascii() or not _NEWER.search(text):
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(_NEWER.sub("\N{REPLACEMENT CHARACTER}", text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def _encode_distinct(self, pre_tokens: pa.Array) -> pa.Array:
         """A list of ids for each pre-token. One that is a token itself is not taken apart."""
         whole = pc.index_in(pre_tokens, self._tokens).fill_null(NO_RANK).to_numpy()
