@@ -52,7 +52,8 @@ class Chunking:
         for start, stop in zip(bounds, bounds[1:]):
             chunks = []
             while start < stop:
-                end = min(ends[bisect_left(ends, start + self.smallest)], start + self.largest, stop)
+                natural_end = ends[bisect_left(ends, start + self.smallest)]
+                end = min(natural_end, start + self.largest, stop)
                 chunks.append(content[start:end])
                 start = end
             chunked.append(chunks)

@@ -37,10 +37,12 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def sketch(digests: Column, width: int = WIDTH) -> Column:
-    """The ``table`` of ``width`` cells a row, and the ``digests`` from which a retry rebuilds it."""
-    return let(
-        digests, lambda own: F.struct(_table(own, F.lit(width)).alias("table"), own.alias("digests"))
-    )
+    """The ``table`` of ``width`` cells a row, and the ``digests`` that a retry starts from."""
+
+    def both(own: Column) -> Column:
+        return F.struct(_table(own, F.lit(width)).alias("table"), own.alias("digests"))
+
+    return let(digests, both)
 
 
 def fingerprint(sketched: Column) -> Column:
@@ -62,7 +64,8 @@ def difference(left: Column, right: Column, width: int = WIDTH) -> Column:
     """
 
     def attempt(state: Column, retry: Column) -> Column:
-        cells = F.call_function("shiftleft", F.lit(width).cast("long"), retry * _DOUBLINGS_PER_RETRY)
+        doublings = retry * _DOUBLINGS_PER_RETRY
+        cells = F.call_function("shiftleft", F.lit(width).cast("long"), doublings)
 
         def table(side: Column) -> Column:
             return F.when(retry == 0, side["table"]).otherwise(_table(side["digests"], cells))
@@ -98,7 +101,9 @@ def fingerprint_documents(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return docs.select(doc_id(), let(sketched, fingerprint).alias("fingerprint"))
 
 
-def compare_versions(rows: DataFrame, original: str, *versions: str, width: int = WIDTH) -> DataFrame:
+def compare_versions(
+    rows: DataFrame, original: str, *versions: str, width: int = WIDTH
+) -> DataFrame:
     """Compare the text column ``original`` with other versions in the same row.
 
     Adds ``<name>_fingerprint`` for each of these columns and ``<name>_difference``, a
@@ -137,7 +142,8 @@ def _entries(digests: Column, width: Column) -> Column:
 
     def cells(signed: Column) -> Column:
         digest, count = F.abs(signed), F.when(signed > 0, 1).otherwise(-1)
-        places = (row * width + F.pmod(F.xxhash64(digest, F.lit(row)), width) for row in range(_ROWS))
+        columns = [F.pmod(F.xxhash64(digest, F.lit(row)), width) for row in range(_ROWS)]
+        places = (row * width + column for row, column in enumerate(columns))
         return F.array(*(_cell(place, count, digest, F.xxhash64(digest)) for place in places))
 
     return F.flatten(F.transform(digests, cells))
@@ -192,6 +198,9 @@ def _peel(table: Column, width: Column) -> Column:
         freed = F.array_distinct(F.transform(pure, lambda cell: cell["count"] * cell["xor"]))
         return F.when(before["is_done"], before).otherwise(let(freed, take_out))
 
+    def if_emptied(end: Column) -> Column:
+        return F.when(F.size(end["cells"]) == 0, end["found"])
+
     start = state(table, F.array().cast("array<long>"), F.lit(False))
     steps = F.sequence(F.lit(1), F.lit(_PEELING_STEPS))
-    return F.aggregate(steps, start, step, lambda end: F.when(F.size(end["cells"]) == 0, end["found"]))
+    return F.aggregate(steps, start, step, if_emptied)

@@ -58,7 +58,7 @@ class _Vectors(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Inverse document frequencies, and for each column of ``centroids`` a language and a radius."""
+    """Inverse document frequencies, and a language and a radius per column of ``centroids``."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -74,7 +74,8 @@ class LanguageModel:
             lettered = vectors.buckets.lengths > 0
             cosines = vectors.cosines(self.centroids)[lettered]
             best = cosines.argmax(axis=1)
-            nearest[lettered], score[lettered] = self.languages[best], cosines.max(axis=1).clip(0, 1)
+            nearest[lettered] = self.languages[best]
+            score[lettered] = cosines.max(axis=1).clip(0, 1)
             rejected[lettered] = 1 - score[lettered] > self.radii[best]
         language = np.where(rejected, UNDETERMINED, nearest)
         return {"nearest": nearest, "score": score, "rejected": rejected, "language": language}
@@ -158,7 +159,8 @@ def _centroids(
 
     def vectorise(batch: pa.RecordBatch) -> Columns:
         buckets, weights = _vectors(batch["text"], idf)
-        return {"buckets": buckets.to_lists(), "weights": Ragged(weights, buckets.offsets).to_lists()}
+        weight_lists = Ragged(weights, buckets.offsets).to_lists()
+        return {"buckets": buckets.to_lists(), "weights": weight_lists}
 
     def cluster(sample: pa.Table) -> pa.Table:
         rows = sample.sort_by("draw").combine_chunks().to_batches()[0]
@@ -182,7 +184,7 @@ def _centroids(
 
 
 def _spherical_kmeans(vectors: _Vectors, clusters: int) -> np.ndarray:
-    """Unit centroids as columns, from texts in random order. Clusters that run empty are dropped."""
+    """Unit centroids as columns, from texts in random order. Empty clusters are dropped."""
     owners = vectors.buckets.owners()
     assigned = np.arange(len(vectors.buckets.lengths)) % clusters
     for _ in range(_KMEANS_STEPS):

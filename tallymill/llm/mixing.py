@@ -53,7 +53,8 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> W
     def weigh(sources: DataFrame) -> DataFrame:
         pairs = [(name, float(weight)) for name, weight in weights.items()]
         listed = sources.sparkSession.createDataFrame(pairs, "name string, weight double")
-        joined = sources.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("name")), "left")
+        is_listed = F.col("source").eqNullSafe(F.col("name"))
+        joined = sources.join(F.broadcast(listed), is_listed, "left")
         return joined.drop("name").fillna({"weight": float(others)})
 
     return weigh
@@ -66,7 +67,8 @@ def repeating_weights(cycle: Sequence[float]) -> Weighting:
 
     def weigh(sources: DataFrame) -> DataFrame:
         order = F.col("source").asc_nulls_last()
-        ranged = stored(sources.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
+        part = F.spark_partition_id()
+        ranged = stored(sources.repartitionByRange(order).withColumn("part", part))
         # This window sees one row per partition, however many sources there are.
         earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
         firsts = ranged.groupBy("part").count().select("part", earlier.alias("first"))
@@ -182,7 +184,8 @@ def _tournament(field: Column, seed: int) -> Column:
             gainer, loser = pair[0], pair[1]
             crowned = F.array_append(winners, F.struct(*(gainer[c].alias(c) for c in IDENTITY)))
             filled = outcome(loser, total - gainer["words"], crowned)
-            return F.when(total >= gainer["words"], filled).otherwise(outcome(gainer, total, winners))
+            emptied = outcome(gainer, total, winners)
+            return F.when(total >= gainer["words"], filled).otherwise(emptied)
 
         ordered = F.when(holder_gains, F.array(holder, challenger))
         return let(ordered.otherwise(F.array(challenger, holder)), transfer)

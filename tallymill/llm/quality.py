@@ -125,14 +125,17 @@ def _examples(batch: pa.RecordBatch) -> Columns:
     rows = np.tile(sizes.owners(), len(features))
     buckets, counts = count_buckets(rows, np.concatenate(features), batch.num_rows, _BITS)
     shares = Ragged(counts / (sizes.lengths + BENEFIT_WORDS)[buckets.owners()], buckets.offsets)
-    return {"votes": words.votes().tolist(), "buckets": buckets.to_lists(), "shares": shares.to_lists()}
+    votes = words.votes().tolist()
+    return {"votes": votes, "buckets": buckets.to_lists(), "shares": shares.to_lists()}
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _fit_scorer(buckets: Ragged, shares: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_scorer(
+    buckets: Ragged, shares: np.ndarray, targets: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Weights and bias of a ridge logistic regression on soft labels, by full-batch Adam."""
     rows, columns = buckets.owners(), buckets.values.astype(np.int64)
     fitted, momentum, scale = np.zeros((3, (1 << _BITS) + 1))

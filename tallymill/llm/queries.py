@@ -72,7 +72,8 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every occurrence of each run of 35 words that occurs more than once."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir), min_words=35)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 REPEATED_PASSAGE_REMOVAL_SQL = r"""

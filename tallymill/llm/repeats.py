@@ -160,7 +160,8 @@ def _cut_pieces(task: Iterable[pa.RecordBatch], windows: Windows, copies: int) -
             yield cutter.rows(pieces, contents, pieces.seed)
         for crowded, _ in cutter.cut(cutter.listed("crowded"), hot):
             starts = ranges(crowded.start, crowded.stop - crowded.start)
-            split = crowded.take(starts.owners())._replace(start=starts.values, stop=starts.values + 1)
+            split = crowded.take(starts.owners())
+            split = split._replace(start=starts.values, stop=starts.values + 1)
             for pieces, contents in cutter.cut(split, single):
                 keys = [zlib.crc32(windows.units.canonical(content)) for content in contents]
                 yield cutter.rows(pieces, contents, np.array(keys, np.int64))
@@ -222,7 +223,8 @@ def _remove_uncleared(batch: pa.RecordBatch, windows: Windows) -> Columns:
     row, start, stop = row[opens], start[opens], stop[np.roll(opens, -1)]
     first_spans = _first_of_rows(row, batch)
     removed = Ragged(stop - start, first_spans).sums(np.int64)
-    spans = pa.StructArray.from_arrays([start - offsets[row], stop - offsets[row]], ["start", "stop"])
+    bounds = [start - offsets[row], stop - offsets[row]]
+    spans = pa.StructArray.from_arrays(bounds, ["start", "stop"])
     return {
         "n_units": units.codes.lengths,
         "n_removed": removed,

@@ -48,7 +48,7 @@ class SuffixLevels:
         self.levels: list[Level] = []
 
     def add(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """Index texts of ``depth`` bytes or more; gives text and place of each string that is new."""
+        """Index texts of ``depth`` bytes or more; gives text and place of each new string."""
         starts = len(self._text) + texts.offsets[:-1]
         self._text = np.concatenate([self._text, texts.values])
         places = ranges(starts, texts.lengths - self._depth + 1).values
@@ -75,11 +75,13 @@ class SuffixLevels:
         """Merge-scan: a suffix with a long match comes right after that match in merged order."""
         merged = self._merged(level, suffixes)
         ranks = np.flatnonzero(merged > level.max(initial=-1))
-        return suffixes[(ranks == 0) | (self._strings(merged[ranks - 1]) != self._strings(suffixes))]
+        differs = self._strings(merged[ranks - 1]) != self._strings(suffixes)
+        return suffixes[differs | (ranks == 0)]
 
     def _push(self, level: Level) -> None:
         while self.levels and self.levels[-1].batches == level.batches:
-            level = Level(2 * level.batches, self._merged(self.levels.pop().suffixes, level.suffixes))
+            merged = self._merged(self.levels.pop().suffixes, level.suffixes)
+            level = Level(2 * level.batches, merged)
         self.levels.append(level)
 
 

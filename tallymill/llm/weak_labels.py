@@ -78,7 +78,7 @@ class WordTraits:
         self.endings = kinds[words.ends - 1]
         # Salted by their text, so that words of different texts never count as repeats.
         own = hashes.values + hashes.owners().view(np.uint64) * GOLDEN
-        ends_twice = content.values[words.ends - 1] == content.values.take(words.ends - 2, mode="clip")
+        ends_twice = content.values[words.ends - 1] == content.values[words.ends - 2]
         flaws = {
             "symbols": self._has(_SYMBOL),
             "no_letter": ~self._has(_LOWER | _UPPER | _OTHER_LETTER),

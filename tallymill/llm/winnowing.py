@@ -97,7 +97,8 @@ class Windows:
     def pieces(self, codes: Ragged) -> Pieces:
         """All windows of all texts, as pieces in the order of the batch."""
         count = max(0, len(codes.values) - self.length + 1)
-        parts = [self._anchors(codes.values, base) for base in range(0, count or 1, _WINDOWS_AT_ONCE)]
+        bases = range(0, count or 1, _WINDOWS_AT_ONCE)
+        parts = [self._anchors(codes.values, base) for base in bases]
         start, anchor, seed = map(np.concatenate, zip(*parts))
         start, anchor, seed = (column[run_heads(anchor)] for column in (start, anchor, seed))
         # The batch was winnowed as one text. Windows that cross from one into the next go now.
@@ -107,7 +108,8 @@ class Windows:
         return Pieces(row, start, stop, anchor, seed.view(np.int64)).take(start < stop)
 
     def _anchors(self, codes: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        seeds = gram_hashes(codes[base : base + _WINDOWS_AT_ONCE + self.length - 1], self.seed_length)
+        stretch = codes[base : base + _WINDOWS_AT_ONCE + self.length - 1]
+        seeds = gram_hashes(stretch, self.seed_length)
         lowest = seeds & ~_PLACE_BITS | np.arange(len(seeds), dtype=np.uint64)
         choices, covered = self.length - self.seed_length + 1, 1
         while covered < choices:

@@ -42,7 +42,7 @@ def test_digests_are_those_of_the_library_and_of_the_texts(spark, corpus, ranks)
     encoding, expected = library(ranks), []
     for doc_id, text in stored_rows(corpus):
         ids = np.array(encoding.encode_ordinary(text or ""), "<u4")
-        digests = (sha256(content).hexdigest() for content in (ids.tobytes(), (text or "").encode()))
+        digests = (sha256(data).hexdigest() for data in (ids.tobytes(), (text or "").encode()))
         expected.append((doc_id, len(ids), *digests))
     assert_rows(token_round_trip(spark, corpus), expected)
 
@@ -62,7 +62,8 @@ def test_very_long_pre_tokens(ranks):
 def test_every_character_is_split_as_the_library_splits_it(ranks):
     points = [point for point in range(0x110000) if not 0xD800 <= point < 0xE000]
     planes = [point for point in points if point < 0x34000 or point % 997 == 0]
-    texts = ["".join(f"{chr(p)}'s" for p in planes[at : at + 16]) for at in range(0, len(planes), 16)]
+    probes = [f"{chr(point)}'s" for point in planes]
+    texts = ["".join(probes[at : at + 16]) for at in range(0, len(probes), 16)]
     assert_same_ids(ranks, [*texts, *(f"a {chr(point)} {chr(point)}b" for point in range(0x3100))])
 
 

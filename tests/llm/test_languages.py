@@ -34,8 +34,8 @@ def test_every_text_with_a_letter_gets_a_learnt_language(spark, corpus):
 
 def test_held_out_texts_are_recognised_and_their_labels_play_no_part(spark, larger_dir, tmp_path):
     docs, predicted = read_documents(spark, larger_dir), language_predictions(spark, larger_dir)
-    held_out = predicted.where("held_out").join(docs, "doc_id").select("doc_id", "lang", "lang_pred")
-    ids, truth, found = zip(*held_out.collect())
+    held_out = predicted.where("held_out").join(docs, "doc_id")
+    ids, truth, found = zip(*held_out.select("doc_id", "lang", "lang_pred").collect())
     assert sum(map(str.__eq__, truth, found)) >= 0.98 * len(ids)
     spoilt = docs.withColumn("lang", F.when(F.col("doc_id").isin(*ids), "zz").otherwise(docs.lang))
     spoilt.write.parquet(f"{tmp_path}/documents.parquet")

@@ -94,7 +94,7 @@ def test_a_passage_goes_from_all_documents_once_it_is_long_enough(spark):
 
 def test_byte_strings_are_those_seen_earlier(spark, corpus):
     table = spark.read.parquet(f"{corpus}/documents.parquet")
-    order = table.selectExpr("doc_id", "text", "xxhash64(doc_id IS NULL, coalesce(text, '')) AS tie")
+    order = table.selectExpr("doc_id", "text", "xxhash64(doc_id IS NULL, coalesce(text, ''))")
     ties = {(doc_id, text): tie for doc_id, text, tie in order.collect()}
     rows = sorted(stored_rows(corpus), key=lambda row: (row[0] is None, row[0] or 0, ties[row]))
     expected = [
