@@ -7,28 +7,46 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import classifier
 from tallymill.operators.classifier import Recipe
+from tallymill.operators.text_features import usability_report, usable
+from tallymill.session import cut_lineage
 from tallymill.sources.models import load_model, save_model
 
+PREVIEW_ROWS = 20
+
 
 def subset(texts: DataFrame, name: str) -> DataFrame:
     """The rows that the ``subset`` column assigns to ``train``, ``test`` or ``new``."""
     return texts.where(F.col("subset") == name)
 
 
+def preview_training_rows(texts: DataFrame) -> None:
+    """Print some of the rows that a model would learn from."""
+    print("Training rows:")
+    usable(subset(texts, "train")).select("id", "text", "label").show(PREVIEW_ROWS)
+
+
+def inspect_texts(texts: DataFrame) -> DataFrame:
+    """Preview the training rows, and account for every text by subset and usability."""
+    preview_training_rows(texts)
+    return usability_report(texts)
+
+
 def train_and_save(texts: DataFrame, model_path: str, recipe: Recipe = Recipe()) -> None:
     """Train on the training rows and save the model, in place of an earlier one."""
     save_model(texts.sparkSession, classifier.train(subset(texts, "train"), recipe), model_path)
 
 
 def train_and_test(texts: DataFrame, model_path: str, recipe: Recipe = Recipe()) -> DataFrame:
-    """Train and save the model, print its accuracy and return its test predictions.
+    """Preview the data, train and save the model, print its accuracy and return its predictions.
 
     The test texts are predicted by the copy loaded from ``model_path``, so the accuracy is that of
     the model which later jobs will get.
     """
+    preview_training_rows(texts)
     train_and_save(texts, model_path, recipe)
     test_texts = subset(texts, "test").where(F.col("text").isNotNull()).drop("subset")
-    predictions = classifier.predict(load_model(texts.sparkSession, model_path), test_texts)
+    model = load_model(texts.sparkSession, model_path)
+    predictions = cut_lineage(classifier.predict(model, test_texts))
     print(f"Test accuracy: {classifier.evaluate(predictions).first().accuracy}")
     return predictions
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import top_per_group
@@ -60,6 +60,28 @@ def with_tokens(texts: DataFrame) -> DataFrame:
     return apply_where_text(PipelineModel(token_stages()), texts, "text", results)
 
 
+def usability_report(texts: DataFrame) -> DataFrame:
+    """Per ``subset`` and ``status``: the rows, their share of the subset, and those without words.
+
+    The status tells a row's class, or why it can neither teach nor test a model. A text is
+    wordless if it is null or has no token but empty ones and stop words.
+    """
+    label = F.col("label")
+    status = (
+        F.when(F.col("text").isNull(), "no_text")
+        .when(label.isNull(), "no_label")
+        .when(label == 0, "class_0")
+        .when(label == 1, "class_1")
+        .otherwise("bad_label")
+    )
+    is_wordless = F.coalesce(F.array_max("filtered_words"), F.lit("")) == ""
+    groups = with_tokens(texts).groupBy("subset", status.alias("status"))
+    counts = groups.agg(F.count("*").alias("row_count"), F.count_if(is_wordless).alias("wordless"))
+    share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("subset"))
+    added = {"subset_share": share, "wordless_rows": F.col("wordless")}
+    return counts.withColumns(added).drop("wordless")
+
+
 def _tokenized(texts: DataFrame) -> DataFrame:
     return PipelineModel(token_stages()).transform(texts.where(F.col("text").isNotNull()))
 

@@ -24,18 +24,8 @@ def _each_word(text: str) -> Column:
 
 
 def word_counts(texts: DataFrame, text: str = "line") -> DataFrame:
-    """The number of occurrences of each word, for a table or a stream.
-
-    Cleaning text costs more than counting it. So the pieces between spaces are counted as they
-    are written, and each distinct piece is cleaned once. A stream can keep only one running
-    aggregate and cleans every message.
-    """
-    if texts.isStreaming:
-        pieces = texts.select(F.col(text).alias("piece"), F.lit(1).alias("count"))
-    else:
-        pieces = texts.select(F.explode(F.split(text, " ")).alias("piece")).groupBy("piece").count()
-    occurrences = pieces.select(_each_word("piece"), "count")
-    return occurrences.groupBy("word").agg(F.sum("count").alias("word_count"))
+    """The number of occurrences of each word, for a table or a stream, in one shuffle."""
+    return texts.select(_each_word(text)).groupBy("word").agg(F.count("*").alias("word_count"))
 
 
 def merge_word_counts(old: DataFrame, added: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from tallymill.jobs import classifier as jobs
 from tallymill.operators import classifier, text_features
 from tallymill.plans import sql_parts as sql
 from tallymill.session import new_work_folder
-from tallymill.sources.tables import read_spread_table
+from tallymill.sources.tables import read_table
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread_table(spark, data_dir, "labeled_texts")
+    return read_table(spark, data_dir, "labeled_texts")
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,25 @@ FROM (
 TEXT_TOKENS_SQL = f"SELECT id, words, filtered_words FROM ({_TOKENS_SQL})"
 
 
+def text_training_set_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the training rows, and account for every text by subset, class and usability."""
+    return jobs.inspect_texts(_texts(spark, data_dir))
+
+
+TEXT_USABILITY_SQL = f"""
+SELECT subset, status, count(*) AS row_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY subset) AS subset_share,
+       count(*) FILTER (text IS NULL OR list_filter(filtered_words, lambda w: w <> '') = [])
+           AS wordless_rows
+FROM (
+    SELECT subset, text, filtered_words, CASE WHEN text IS NULL THEN 'no_text'
+        WHEN texts.label IS NULL THEN 'no_label' WHEN texts.label = 0 THEN 'class_0'
+        WHEN texts.label = 1 THEN 'class_1' ELSE 'bad_label' END AS status
+    FROM labeled_texts texts JOIN ({_TOKENS_SQL}) USING (id)
+) GROUP BY subset, status
+"""
+
+
 def text_hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's non-zero term counts in the classifier's 1000 buckets."""
     return text_features.hashed_features(_texts(spark, data_dir))

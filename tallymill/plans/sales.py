@@ -11,7 +11,7 @@ from tallymill.plans import sql_parts as sql
 from tallymill.session import new_work_folder
 from tallymill.sources.catalog import empty_database
 from tallymill.sources.order_files import ORDER_FIELDS, export_orders, read_exported_orders
-from tallymill.sources.tables import read_spread_table, read_table
+from tallymill.sources.tables import read_table
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread_table(spark, data_dir, "retail_csv_lines")
+    return read_table(spark, data_dir, "retail_csv_lines")
 
 
 def profit_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ FROM retail_orders GROUP BY ALL
 def retail_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all orders as CSV files, and return what the files restore."""
     folder = new_work_folder(spark, "order-export")
-    export_orders(read_spread_table(spark, data_dir, "retail_orders"), folder)
+    export_orders(read_table(spark, data_dir, "retail_orders"), folder)
     return read_exported_orders(spark, folder)
 
 

@@ -1,4 +1,4 @@
-"""Choices of physical plan that are right at one size of data only, each behind a check of it."""
+"""Broadcasts behind a check of their size, and caches that end with their use."""
 
 from __future__ import annotations
 
@@ -12,23 +12,6 @@ from tallymill.session import cut_lineage
 
 BROADCAST_ROWS = 100_000
 
-# Keeps a large cluster from cutting a small table into crumbs.
-TASKS_PER_SPLIT = 8
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a scan that would leave half of the cores or more without work.
-
-    Parquet splits only between row groups, and a few of them can hold minutes of parsing. This is
-    for rows that cost far more to process than to shuffle. A large input is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    busy = scan.rdd.getNumPartitions()
-    if cores / 2 < busy <= cores:
-        # A split in which no row group is centred is empty. Finding out reads no column.
-        busy = scan.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(min(cores, busy * TASKS_PER_SPLIT)) if 0 < busy <= cores / 2 else scan
-
 
 def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """A join side of narrow rows, to be broadcast if it proves small and shuffled otherwise."""

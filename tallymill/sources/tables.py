@@ -8,16 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.scaling import use_all_cores
-from tallymill.sources import filesystem
 from tallymill.sources.order_files import ORDER_SCHEMA
 from tallymill.sources.topics import RECORD_SCHEMA, FolderTopic
 
 TOPIC_TABLES = ("transaction_topic", "message_topic", "reading_topic")
 
-# One task is through a table of this size before a shuffle has paid for itself.
-TINY_TABLE_BYTES = 2 * 1024 * 1024
-
 _LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
 
 SCHEMAS = {
@@ -52,13 +47,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to process, dealt out to idle cores where that pays."""
-    table = read_table(spark, data_dir, name)
-    is_tiny = filesystem.size_bytes(spark, table_path(data_dir, name)) < TINY_TABLE_BYTES
-    return table if is_tiny else use_all_cores(table)
-
-
 def archived_topic(data_dir: str, name: str) -> FolderTopic:
     """A topic table, opened so that it can also be followed as a stream."""
     return FolderTopic(table_path(data_dir, name))
