@@ -11,6 +11,8 @@ MILLIS_PER_UNIT = {"ms": 1, "s": 1000}
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 _YEAR_3000_MILLIS = int(datetime(3000, 1, 1, tzinfo=timezone.utc).timestamp()) * 1000
+# A timestamp is 64 bits of microseconds; this leaves room for a window around it.
+_FARTHEST_MILLIS = 92 * 10**14
 
 
 def utc_date(instant: Column) -> Column:
@@ -18,12 +20,17 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def epoch_instant(number: Column, unit: str = "ms") -> Column:
-    """Epoch milliseconds or seconds as an instant; null outside the years 1970 to 2999."""
+def epoch_instant(number: Column, unit: str = "ms", any_year: bool = False) -> Column:
+    """Epoch milliseconds or seconds as an instant.
+
+    A number outside the years 1970 to 2999 is taken for a mistake and gives null. With
+    ``any_year`` only one that no timestamp can hold does.
+    """
     if unit not in MILLIS_PER_UNIT:
         raise ValueError(f"The epoch unit must be one of {list(MILLIS_PER_UNIT)}, not {unit!r}.")
     scale = MILLIS_PER_UNIT[unit]
-    in_range = (number >= 0) & (number < _YEAR_3000_MILLIS // scale)
+    first, end = (-_FARTHEST_MILLIS, _FARTHEST_MILLIS) if any_year else (0, _YEAR_3000_MILLIS)
+    in_range = (number >= first // scale) & (number < end // scale)
     return F.when(in_range, F.timestamp_millis(F.try_multiply(number, F.lit(scale))))
 
 

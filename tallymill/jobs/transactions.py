@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,7 @@ def publish_purchases(outbox: DataFrame, topic: Topic) -> None:
 
 
 def _window_totals(records: DataFrame, windowing: Windowing) -> DataFrame:
-    bought = purchases.timed_purchases(records, windowing.epoch_unit)
-    return purchase_totals.user_window_totals(bought, windowing)
+    return purchase_totals.user_window_totals(windowing.purchases(records), windowing)
 
 
 def backfill_window_totals(
@@ -39,16 +38,26 @@ def backfill_window_totals(
 
 
 def repair_window_totals(
-    records: DataFrame, table: KeyedTable, windowing: Windowing = Windowing()
+    records: DataFrame,
+    table: KeyedTable,
+    windowing: Windowing = Windowing(),
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Upsert the full totals of the groups that lack purchases, and return these.
 
     The topic is compared with what the table holds, so it does not matter where the stream cut
     its batches, and a second repair finds nothing. A group whose records have meanwhile expired
-    from the topic is left as it is.
+    from the topic is left as it is. Only the windows that start from ``since`` on and before
+    ``until`` are compared, so the rest of the history is not shuffled.
     """
-    bought = purchases.timed_purchases(records, windowing.epoch_unit)
-    corrections = cut_lineage(purchase_totals.corrected_totals(bought, table.read(), windowing))
+    in_scope = F.lit(True)
+    if since:
+        in_scope &= F.col("window_start") >= since
+    if until:
+        in_scope &= F.col("window_start") < until
+    bought, stored = windowing.purchases(records), table.read()
+    corrections = cut_lineage(purchase_totals.corrected_totals(bought, stored, windowing, in_scope))
     table.upsert(corrections)
     return corrections
 

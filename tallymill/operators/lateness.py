@@ -14,6 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.errors import JobError
 from tallymill.functions.time import millis, utc_date
 from tallymill.operators.purchase_totals import (
     WINDOW_TOTALS_GROUP,
@@ -40,6 +41,11 @@ LATENESS_CHOICES = (
 
 
 def _with_batch(purchases: DataFrame, pace: timedelta) -> DataFrame:
+    if millis(pace) < 1:
+        raise JobError(
+            "The pace must be the time between the stream's batches, and a millisecond at least. "
+            "For a stream without a fixed pace, a repair of its totals finds what it dropped."
+        )
     return purchases.withColumn("batch", F.floor(F.unix_millis("appended_at") / millis(pace)))
 
 
@@ -68,13 +74,15 @@ def late_purchases(
     """The purchases that the stream drops, with their place in the topic for a replay.
 
     One that is older than the watermark but falls in a window still open is not late. The
-    purchases are read twice, which spares shuffling them.
+    purchases are decoded once into narrow stored rows, and are not shuffled.
     """
-    marked = _with_newest_before(_with_batch(purchases, pace))
+    reported = [*RECORD_ID, "user_id", "amount", "event_time"]
+    narrow = cut_lineage(_with_batch(purchases, pace).select(*reported, "batch"))
+    marked = _with_newest_before(narrow)
     windowed = with_window_bounds(marked.withColumn("window", windowing.window()))
     watermark = _watermark(windowing.lateness).alias("watermark_time")
     late = windowed.where(_is_late(windowing.lateness))
-    return late.select(*RECORD_ID, "user_id", "amount", "event_time", watermark)
+    return late.select(*reported, watermark)
 
 
 def _batch_shares(

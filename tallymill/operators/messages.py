@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import utf8_text, utf16_length
-from tallymill.operators.arrivals import per_arrival_window
+from tallymill.operators.time_windows import Watermark, per_tumbling_window, trailing_watermark
 from tallymill.sources.topics import RECORD_ID
 
 
@@ -30,14 +30,16 @@ def traffic(
     texts: DataFrame,
     length: timedelta = timedelta(minutes=5),
     lateness: timedelta = timedelta(minutes=1),
+    watermark: Watermark = trailing_watermark,
 ) -> DataFrame:
     """The number and the length of messages per partition and tumbling window of arrival."""
-    return per_arrival_window(
-        texts.select("partition_no", "appended_at", utf16_length(F.col("message")).alias("units")),
-        length,
-        lateness,
-        "partition_no",
+    units = utf16_length(F.col("message")).alias("units")
+    sized = texts.select("partition_no", "appended_at", units)
+    measures = [
         F.count("*").alias("message_count"),
         F.sum("units").alias("total_length"),
         F.max("units").alias("max_length"),
+    ]
+    return per_tumbling_window(
+        sized, "appended_at", length, "partition_no", measures, lateness, watermark
     )

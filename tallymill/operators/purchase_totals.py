@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.sketches import distinct_sketch
-from tallymill.functions.time import interval, utc_date
+from tallymill.functions.time import interval, millis, utc_date
+from tallymill.operators.purchases import timed_purchases
 from tallymill.operators.ranking import top, top_per_group
+from tallymill.operators.time_windows import Watermark, per_tumbling_window, trailing_watermark
 from tallymill.operators.users import AGE_LIMIT
+from tallymill.scaling import broadcast_if_small
 
 WINDOW_TOTALS_SCHEMA = (
     "window_start timestamp, window_end timestamp, user_id string, "
@@ -32,12 +35,18 @@ class Windowing:
     """Event-time settings that the stream, its backfill and its repair must share.
 
     Windows are aligned to the epoch and exclude their end. ``lateness`` is how far the watermark
-    trails the newest event time.
+    trails the newest event time. ``any_year`` also counts purchases dated outside 1970 to 2999.
     """
 
     length: timedelta = timedelta(minutes=5)
     lateness: timedelta = timedelta(minutes=1)
     epoch_unit: str = "ms"
+    any_year: bool = False
+    watermark: Watermark = trailing_watermark
+
+    def purchases(self, records: DataFrame) -> DataFrame:
+        """The decoded records that fall in a window."""
+        return timed_purchases(records, self.epoch_unit, self.any_year)
 
     def window(self, slide: timedelta | None = None) -> Column:
         """The window of each purchase, or with ``slide`` each of its overlapping windows."""
@@ -45,7 +54,7 @@ class Windowing:
 
     def watermarked(self, purchases: DataFrame) -> DataFrame:
         """Let a stream close and forget its old windows. A table is left as it is."""
-        return purchases.withWatermark("event_time", interval(self.lateness))
+        return self.watermark(purchases, "event_time", self.lateness)
 
 
 def purchase_measures() -> list[Column]:
@@ -75,19 +84,35 @@ def with_window_bounds(grouped: DataFrame) -> DataFrame:
 
 def user_window_totals(purchases: DataFrame, windowing: Windowing, *extra: Column) -> DataFrame:
     """Each user's count and amount per tumbling window, with any ``extra`` aggregates."""
-    groups = windowing.watermarked(purchases).groupBy(windowing.window(), "user_id")
-    return with_window_bounds(groups.agg(*purchase_measures(), *extra))
+    length, measures = windowing.length, [*purchase_measures(), *extra]
+    lateness, watermark = windowing.lateness, windowing.watermark
+    totals = per_tumbling_window(
+        purchases, "event_time", length, "user_id", measures, lateness, watermark
+    )
+    window_end = F.timestamp_millis(F.unix_millis("window_start") + millis(length))
+    return totals.select("window_start", window_end.alias("window_end"), *totals.columns[1:])
+
 
+def user_sessions(purchases: DataFrame, windowing: Windowing, gap: timedelta) -> DataFrame:
+    """Each user's count and amount per session, which ends ``gap`` after its last purchase."""
+    session = F.session_window("event_time", interval(gap))
+    totals = windowing.watermarked(purchases).groupBy("user_id", session).agg(*purchase_measures())
+    bounds = [F.col("session_window")[side].alias(f"session_{side}") for side in ("start", "end")]
+    return totals.select("user_id", *bounds, "transaction_count", "total_amount")
 
-def corrected_totals(purchases: DataFrame, stored: DataFrame, windowing: Windowing) -> DataFrame:
+
+def corrected_totals(
+    purchases: DataFrame, stored: DataFrame, windowing: Windowing, in_scope: Column
+) -> DataFrame:
     """The full totals of the groups with more purchases than ``stored`` has counted for them.
 
     That number is their ``streamed_count``. The two sides meet in one aggregate, so comparing
-    them takes no shuffle beyond that of the totals.
+    them takes no shuffle beyond that of the totals. ``in_scope`` picks windows by their bounds,
+    on both sides and before that shuffle.
     """
     windowed = with_window_bounds(purchases.select(windowing.window(), "user_id", "amount"))
     streamed = stored.select(*WINDOW_TOTALS_GROUP, F.col("transaction_count").alias("streamed"))
-    both = windowed.unionByName(streamed, allowMissingColumns=True)
+    both = windowed.unionByName(streamed, allowMissingColumns=True).where(in_scope)
     totals = both.groupBy(*WINDOW_TOTALS_GROUP).agg(
         F.coalesce(F.sum("streamed"), F.lit(0)).alias("streamed_count"),
         F.count_if(F.col("streamed").isNull()).alias("transaction_count"),
@@ -148,7 +173,8 @@ def age_class_totals(
     """Per-user window totals regrouped by whether the buyer is older than ``limit``.
 
     ``ages`` has one row of ``id`` and ``age`` per user. Joining totals, not purchases, leaves even
-    the busiest buyer with one row per window.
+    the busiest buyer with one row per window. The users are first reduced to the buyers, so a few
+    totals do not make all of them move. ``window_totals`` is read twice.
     """
     user_id = F.concat(F.lit(USER_KEY_PREFIX), F.col("id").cast("string")).alias("user_id")
     age_class = (
@@ -156,5 +182,7 @@ def age_class_totals(
         .when(F.col("age") <= limit, f"up_to_{limit}")
         .otherwise("unknown")
     )
-    with_age = window_totals.join(ages.select(user_id, "age"), "user_id", "left")
+    buyers = broadcast_if_small(window_totals.select("user_id").distinct())
+    their_ages = ages.select(user_id, "age").join(buyers, "user_id", "left_semi")
+    with_age = window_totals.join(their_ages, "user_id", "left")
     return add_up(with_age, "window_start", age_class.alias("age_class"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.evaluation import computed_once
 from tallymill.functions.json import ends_at_first_brace, is_one_json_object, json_fields
 from tallymill.functions.parsing import finite
-from tallymill.functions.time import epoch_instant, interval
+from tallymill.functions.time import epoch_instant
+from tallymill.operators.time_windows import Watermark, trailing_watermark
 
 MESSAGE_SCHEMA = "user_id string, product_id string, amount double, timestamp bigint"
 PURCHASE_SCHEMA = "user_id string, product_id string, amount double, event_time timestamp"
@@ -40,11 +41,12 @@ def encode(purchases: DataFrame) -> DataFrame:
     )
 
 
-def decode(records: DataFrame, epoch_unit: str = "ms") -> DataFrame:
+def decode(records: DataFrame, epoch_unit: str = "ms", any_year: bool = False) -> DataFrame:
     """Every record, with its purchase fields and whether its value was ``readable``.
 
     A missing or unfit field is null and leaves the others intact. A value that is not exactly one
-    JSON object gives null in all of them. The epoch unit is never guessed.
+    JSON object gives null in all of them. The epoch unit is never guessed. A time outside the years
+    1970 to 2999 is unfit, unless ``any_year`` is set.
 
     A record is parsed once. Only one that lacks a field or might hold more than the object, a few
     in a hundred, goes through the full check of its syntax.
@@ -56,6 +58,7 @@ def decode(records: DataFrame, epoch_unit: str = "ms") -> DataFrame:
     is_readable = F.when(complete & ends_at_first_brace(text), True).otherwise(
         is_one_json_object(text)
     )
+    event_time = epoch_instant(message["timestamp"], epoch_unit, any_year)
     parsed = records.withColumn("message", json_fields(text, MESSAGE_SCHEMA))
     checked = parsed.withColumn("is_readable", is_readable)
     return checked.withColumn("readable", computed_once(F.col("is_readable"))).select(
@@ -64,13 +67,15 @@ def decode(records: DataFrame, epoch_unit: str = "ms") -> DataFrame:
         F.when(readable, message["user_id"]).alias("user_id"),
         F.when(readable, message["product_id"]).alias("product_id"),
         F.when(readable, finite(message["amount"])).alias("amount"),
-        F.when(readable, epoch_instant(message["timestamp"], epoch_unit)).alias("event_time"),
+        F.when(readable, event_time).alias("event_time"),
     )
 
 
-def timed_purchases(records: DataFrame, epoch_unit: str = "ms") -> DataFrame:
+def timed_purchases(
+    records: DataFrame, epoch_unit: str = "ms", any_year: bool = False
+) -> DataFrame:
     """The decoded records that have an event time, which are the ones that totals count."""
-    return decode(records, epoch_unit).where(F.col("event_time").isNotNull())
+    return decode(records, epoch_unit, any_year).where(F.col("event_time").isNotNull())
 
 
 def with_rejection_reason(decoded: DataFrame) -> DataFrame:
@@ -90,19 +95,32 @@ def _shifted(time: str, millis: int) -> Column:
     return F.timestamp_millis(F.unix_millis(time) + millis).alias(time)
 
 
-def without_resends(purchases: DataFrame, horizon: timedelta) -> DataFrame:
-    """Each distinct purchase once, whatever the layout, key or offset of its records.
+def sightings(
+    purchases: DataFrame, horizon: timedelta, watermark: Watermark = trailing_watermark
+) -> DataFrame:
+    """Every purchase, and once more with ``is_resend`` those that an earlier batch held too.
 
     A stream must run in update mode. It remembers purchases until they are ``horizon`` older than
-    the newest one, and drops any that arrive older than that.
+    the newest one, where none counts as newer than its arrival: Spark follows the lower of two
+    watermarks, so a clock that runs ahead cannot empty the memory. The memory only raises
+    objections, and a purchase that is too old for it still passes.
 
     A streaming ``dropDuplicates`` would send every copy from a producer stuck in a retry loop to
     one task. An aggregate thins the copies out before the shuffle. It emits a purchase in each
-    batch that holds it, and the purchase is new if all its sightings bear the same batch time.
+    batch that holds it, and that is a resend if its sightings bear different batch times.
     """
     *content, time = PURCHASE_COLUMNS
+    trusted = purchases.select(*PURCHASE_COLUMNS, F.least(time, "appended_at").alias("trusted"))
+    offered = watermark(trusted, "trusted", horizon).drop("trusted")
     # The watermark starts at the epoch and rejects times equal to it, so it follows a later time.
     timed = purchases.select(*content, _shifted(time, 1), F.current_timestamp().alias("seen_at"))
-    copies = timed.withWatermark(time, interval(horizon)).groupBy(*PURCHASE_COLUMNS)
-    sightings = copies.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-    return sightings.where("is_new").select(*content, _shifted(time, -1))
+    copies = watermark(timed, time, horizon).groupBy(*PURCHASE_COLUMNS)
+    known = copies.agg((F.min("seen_at") < F.max("seen_at")).alias("is_resend")).where("is_resend")
+    objections = known.select(*content, _shifted(time, -1), "is_resend")
+    return offered.withColumn("is_resend", F.lit(False)).unionByName(objections)
+
+
+def without_resends(sighted: DataFrame) -> DataFrame:
+    """Each distinct purchase of one batch of :func:`sightings`, unless it is a known resend."""
+    judged = sighted.groupBy(*PURCHASE_COLUMNS).agg(F.bool_or("is_resend").alias("is_resend"))
+    return judged.where(~F.col("is_resend")).drop("is_resend")

@@ -6,6 +6,8 @@ they stored.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +77,9 @@ def _published_outbox(spark: SparkSession, data_dir: str) -> Topic:
     return topic
 
 
-def _streamed_window_totals(spark: SparkSession, topic: Topic) -> DataFrame:
-    return caught_up_table(spark, topic, streams.start_window_totals, streams.window_totals_table)
+def _streamed_window_totals(spark: SparkSession, topic: Topic, windowing: Windowing) -> DataFrame:
+    start_job = partial(streams.start_window_totals, windowing=windowing)
+    return caught_up_table(spark, topic, start_job, streams.window_totals_table)
 
 
 def transaction_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +92,12 @@ def transaction_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_publish_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the pending purchases, then stream their totals from the published records."""
-    return _streamed_window_totals(spark, _published_outbox(spark, data_dir))
+    """Publish the pending purchases, then stream their totals from the published records.
+
+    This producer's times are known to be milliseconds, so none is refused for its year.
+    """
+    topic = _published_outbox(spark, data_dir)
+    return _streamed_window_totals(spark, topic, Windowing(any_year=True))
 
 
 TRANSACTION_PUBLISH_CONSUME_SQL = f"""
@@ -99,7 +106,7 @@ SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, user_id,
 FROM (
     SELECT {sql.window_start('created_at', 5)} AS window_start, user_id,
            round(try_cast(amount::VARCHAR AS DECIMAL(38, 20)), 2)::DOUBLE AS amount
-    FROM transaction_outbox WHERE year(window_start) BETWEEN 1970 AND 2999
+    FROM transaction_outbox WHERE created_at IS NOT NULL
 ) GROUP BY ALL
 """
 
@@ -138,7 +145,7 @@ FROM ({_DECODED_SQL}) WHERE reason IS NOT NULL
 
 def transaction_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each user's purchase count and amount per 5-minute window into a table."""
-    return _streamed_window_totals(spark, _topic(data_dir))
+    return _streamed_window_totals(spark, _topic(data_dir), Windowing())
 
 
 def transaction_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,6 +267,29 @@ GROUP BY window_start, product_id
 """
 
 
+def transaction_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream each user's bursts of purchases as sessions, and return those that have closed."""
+    output, run = first_run(spark, "sessions")
+    sink = sinks.parquet_folder(output)
+    streams.start_sessions(spark, _topic(data_dir), sink, run).awaitTermination()
+    return spark.read.schema(streams.SESSION_SCHEMA).parquet(output)
+
+
+CLOSED_SESSIONS_SQL = f"""
+WITH bought AS ({TIMED_PURCHASES_SQL}), marked AS (
+    SELECT user_id, amount, event_time, event_ms - lag(event_ms) OVER in_time > 300000 AS opens
+    FROM bought WINDOW in_time AS (PARTITION BY user_id ORDER BY event_ms)
+), numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY event_time) AS session_no
+    FROM marked
+)
+SELECT user_id, min(event_time) AS session_start,
+       max(event_time) + INTERVAL 5 MINUTE AS session_end, {PURCHASE_MEASURES_SQL}
+FROM numbered GROUP BY user_id, session_no
+HAVING session_end <= (SELECT max(event_time) - INTERVAL 1 MINUTE FROM bought)
+"""
+
+
 def transaction_age_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream window totals split by whether the warehouse knows the buyer as older than 26."""
     output, run = first_run(spark, "age-totals")

@@ -49,12 +49,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(location) and files.getFileStatus(location).isFile()
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """The length of a file, or of all files under a folder."""
-    files, location = resolve(spark, path)
-    return files.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents where they are missing."""
     files, location = resolve(spark, path)
@@ -81,17 +75,28 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or a folder to a path at which nothing lies yet."""
+    (files, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    files.mkdirs(new.getParent())
+    if files.exists(new) or not files.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def rewrite_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in place. An interruption can leave it cut short."""
     files, location = resolve(spark, path)
-    draft = location.suffix(".draft")
-    stream = files.create(draft, True)
+    stream = files.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not files.rename(draft, location):
-        raise OSError(f"Could not create {path}.")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all."""
+    rewrite_note(spark, f"{path}.draft", text)
+    move(spark, f"{path}.draft", path)
 
 
 def read_note(spark: SparkSession, path: str) -> str:

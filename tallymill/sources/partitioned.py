@@ -44,15 +44,3 @@ class BatchLog:
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
-
-
-@dataclass(frozen=True)
-class SummedLog(BatchLog):
-    """Totals per key, kept as each batch's share of them. All other columns are measures."""
-
-    keys: tuple[str, ...]
-
-    def read(self) -> DataFrame:
-        """The sum of all shares so far."""
-        sums = [F.sum(name).alias(name) for name in self._columns() if name not in self.keys]
-        return super().read().groupBy(*self.keys).agg(*sums)

@@ -8,6 +8,8 @@ that a reader may be scanning is overwritten. A table has one writer at a time.
 
 from __future__ import annotations
 
+import time
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -16,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.errors import JobError
 from tallymill.settings import COMPARABLE_TIMESTAMPS, default_settings
 from tallymill.sources import filesystem
 from tallymill.sources.literals import literal_rows
 
-# Outdated subfolders that a writer leaves in place for queries that are still reading them.
-OUTDATED_KEPT = 16
+# How long a writer leaves outdated subfolders in place for queries that are still reading them.
+RETENTION_SETTING = "spark.tallymill.retentionSeconds"
+_DEFAULT_RETENTION_SECONDS = 6 * 60 * 60
 
 
 class _Span(NamedTuple):
@@ -43,7 +47,7 @@ class SnapshotTable:
         self.root = root.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self._written: list[_Span] = []
-        self._outdated: list[_Span] = []
+        self._outdated: list[tuple[float, _Span]] = []
 
     def read(self) -> DataFrame:
         """The table's rows as of now."""
@@ -86,20 +90,21 @@ class SnapshotTable:
 
     def _retire(self, newest: _Span) -> None:
         """Bound the disk use of a long run. Only subfolders that this object wrote are removed."""
-        self._outdated += [span for span in self._written if span.first >= newest.first]
+        now = time.monotonic()
+        retention = float(self.spark.conf.get(RETENTION_SETTING, str(_DEFAULT_RETENTION_SECONDS)))
+        self._outdated += [(now, span) for span in self._written if span.first >= newest.first]
         self._written = [span for span in self._written if span.first < newest.first] + [newest]
-        while len(self._outdated) > OUTDATED_KEPT:
-            files, location = filesystem.resolve(self.spark, self._folder(self._outdated.pop(0)))
+        while self._outdated and now - self._outdated[0][0] >= retention:
+            files, location = filesystem.resolve(self.spark, self._folder(self._outdated.pop(0)[1]))
             files.delete(location, True)
 
 
-class KeyedTable(SnapshotTable):
-    """One row per key, kept current by upserts. Null is a key value like any other.
+class _LayeredTable(SnapshotTable, ABC):
+    """One row per key, of which a change writes only its own part. Null is a key like any other.
 
-    An upsert writes only the changed rows, and readers take the newest row of each key. To keep
-    that cheap, every 8th upsert is written together with the 7 before it, every 64th with the 63
-    before it, and so on. Both the number of subfolders to read and the number of times a row is
-    rewritten thus grow with the logarithm of the number of upserts.
+    To keep reading cheap, every 8th change is written together with the 7 before it, every 64th
+    with the 63 before it, and so on. Both the number of subfolders to read and the number of times
+    a row is rewritten thus grow with the logarithm of the number of changes.
     """
 
     MERGE_FACTOR = 8
@@ -108,25 +113,42 @@ class KeyedTable(SnapshotTable):
         super().__init__(spark, root, schema)
         self.keys = tuple(keys)
 
-    def read(self) -> DataFrame:
-        """The newest row of every key. Filters on key columns reach the Parquet scans."""
-        newest_first = [self._scan(span) for span in reversed(self._current())]
-        return self._newest(*newest_first) if newest_first else self._scan()
+    @abstractmethod
+    def _combined(self, *newest_first: DataFrame) -> DataFrame:
+        """One row per key from layers that have one each at most."""
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace rows, at most one per key. Doing so twice changes nothing more."""
-        current = self._current()
-        number = _next_change(current)
+    def _add_layer(self, rows: DataFrame, current: Sequence[_Span], number: int) -> None:
         width = 1
         while (number + 1) % (width * self.MERGE_FACTOR) == 0:
             width *= self.MERGE_FACTOR
         absorbed = [span for span in reversed(current) if span.first > number - width]
-        merged = self._newest(changes, *map(self._scan, absorbed))
+        merged = self._combined(rows, *map(self._scan, absorbed)) if absorbed else rows
         self._commit(_Span(absorbed[-1].first if absorbed else number, number), merged)
 
-    def _newest(self, *newest_first: DataFrame) -> DataFrame:
-        if len(newest_first) == 1:
-            return newest_first[0]
+
+class KeyedTable(_LayeredTable):
+    """A table that is kept current by upserts; readers take the newest row of each key."""
+
+    def read(self) -> DataFrame:
+        """The newest row of every key. Filters on key columns reach the Parquet scans.
+
+        The oldest subfolder holds most rows. Those whose first key, usually a time, lies before
+        all that later upserts touched are final, and are not shuffled.
+        """
+        layers = [self._scan(span) for span in reversed(self._current())] or [self._scan()]
+        *newer, oldest = layers
+        if not newer:
+            return oldest
+        first_touched = reduce(DataFrame.union, newer).agg(F.min(self.keys[0])).scalar()
+        is_final = F.coalesce(F.col(self.keys[0]) < first_touched, F.lit(False))
+        return self._combined(*newer, oldest.where(~is_final)).union(oldest.where(is_final))
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert or replace rows, at most one per key. Doing so twice changes nothing more."""
+        current = self._current()
+        self._add_layer(changes, current, _next_change(current))
+
+    def _combined(self, *newest_first: DataFrame) -> DataFrame:
         aged = [
             rows.select(*self.schema.names, F.lit(age).alias("_age"))
             for age, rows in enumerate(newest_first)
@@ -135,3 +157,27 @@ class KeyedTable(SnapshotTable):
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
         ranked = reduce(DataFrame.union, aged).withColumn("_place", place)
         return ranked.where(F.col("_place") == 1).select(*self.schema.names)
+
+
+class SummedTable(_LayeredTable):
+    """Totals per key, to which each batch of a stream adds its share. Other columns are measures.
+
+    Batches are numbered by the stream's checkpoint, so a new checkpoint needs a new table.
+    """
+
+    def read(self) -> DataFrame:
+        """The sum of all shares so far."""
+        return self._combined(super().read())
+
+    def add(self, share: DataFrame, batch_no: int) -> None:
+        """Add a batch's share, unless an earlier attempt at the batch has done so."""
+        current = self._current()
+        if batch_no < _next_change(current) - 1:
+            raise JobError(f"{self.root} belongs to another checkpoint, which is further on.")
+        if batch_no >= _next_change(current):
+            self._add_layer(share, current, batch_no)
+
+    def _combined(self, *newest_first: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        layers = [rows.select(*self.schema.names) for rows in newest_first]
+        return reduce(DataFrame.union, layers).groupBy(*self.keys).agg(*sums)

@@ -6,8 +6,6 @@ archive of its log.
 
 from __future__ import annotations
 
-import json
-import re
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -29,9 +27,6 @@ KAFKA_FORMAT = "kafka"
 # A row group is read by one task, and records cost much more to decode than to read.
 SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "20000"}
 
-# Spark spells one file as file:/a and as file:///a, so names are compared without this part.
-_SCHEME = "^[^:/]+:/+"
-
 
 class Topic(Protocol):
     """What a job needs from a topic."""
@@ -39,10 +34,14 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
 
-    def stream(
-        self, spark: SparkSession, checkpoint: str, start: str, batch_limit: int | None
-    ) -> DataFrame:
-        """The records as a stream. ``start`` applies only while ``checkpoint`` is still unused."""
+    def stream(self, spark: SparkSession, start: str, batch_limit: int | None) -> DataFrame:
+        """The records as a stream. ``start`` applies only to a consumer without a position."""
+
+    def history_to_skip(self, spark: SparkSession, checkpoint: str, start: str) -> DataFrame | None:
+        """A stream without rows, of which one batch moves a new consumer to its ``start``.
+
+        None if the consumer is there already, or if :meth:`stream` can begin there by itself.
+        """
 
     def publish(self, records: DataFrame) -> None:
         """Append rows of ``record_key`` and ``record_value``."""
@@ -77,12 +76,13 @@ class KafkaTopic:
         options = self.source_options(spark.sparkContext.defaultParallelism)
         return _as_records(spark.read.format(KAFKA_FORMAT).options(**options).load())
 
-    def stream(
-        self, spark: SparkSession, checkpoint: str, start: str, batch_limit: int | None
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, start: str, batch_limit: int | None) -> DataFrame:
         options = self.source_options(spark.sparkContext.defaultParallelism, start, batch_limit)
         return _as_records(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
+    def history_to_skip(self, spark: SparkSession, checkpoint: str, start: str) -> None:
+        return None
+
     def publish(self, records: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.broker, "topic": self.name}
         messages = records.select("record_key", "record_value").toDF("key", "value")
@@ -114,37 +114,58 @@ class FolderTopic:
             return literal_rows(spark, [], RECORD_SCHEMA)
         return spark.read.schema(RECORD_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
-    def stream(
-        self, spark: SparkSession, checkpoint: str, start: str, batch_limit: int | None
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, start: str, batch_limit: int | None) -> DataFrame:
         reader = arriving_files(spark, RECORD_SCHEMA, batch_limit)
-        records = reader.parquet(self._watched_path(spark), recursiveFileLookup=True)
-        skipped = self._skipped_files(spark, checkpoint, start)
-        if not skipped:
-            return records
-        return records.where(~F.regexp_replace("_metadata.file_path", _SCHEME, "").isin(skipped))
+        return reader.parquet(self._watched_path(spark), recursiveFileLookup=True)
+
+    def history_to_skip(self, spark: SparkSession, checkpoint: str, start: str) -> DataFrame | None:
+        """Spark logs the files of that batch as read, though its filter lets none be opened.
+
+        The choice is kept with the checkpoint, so a restart cannot skip what came in between.
+        """
+        note = f"{checkpoint}/first-start"
+        if not filesystem.exists(spark, note):
+            has_history = start == "latest" and not self.read(spark).isEmpty()
+            filesystem.write_note(spark, note, "latest" if has_history else "earliest")
+        if filesystem.read_note(spark, note) == "earliest":
+            return None
+        if filesystem.matching_paths(spark, checkpoint, "commits/[0-9]*"):
+            return None
+        return self.stream(spark, start, None).where(F.col("_metadata.file_size") < 0)
 
     def publish(self, records: DataFrame) -> None:
-        """Append without a shuffle; offsets rise but leave gaps. One publisher at a time."""
-        first_offset = self._end_offset(records.sparkSession)
-        self.append_log(
-            records.select(
-                F.pmod(F.xxhash64("record_key"), F.lit(self.partitions)).alias("partition_no"),
-                (F.monotonically_increasing_id() + first_offset).alias("record_offset"),
-                F.current_timestamp().alias("appended_at"),
-                "record_key",
-                F.col("record_value").cast("binary"),
-            )
+        """Append without a shuffle; offsets rise but leave gaps. One publisher at a time.
+
+        The end offset is noted with the topic. Only a topic without that note is scanned for it,
+        as after a publish that was interrupted.
+        """
+        spark = records.sparkSession
+        first_offset = self._end_offset(spark)
+        log = records.select(
+            F.pmod(F.xxhash64("record_key"), F.lit(self.partitions)).alias("partition_no"),
+            (F.monotonically_increasing_id() + first_offset).alias("record_offset"),
+            F.current_timestamp().alias("appended_at"),
+            "record_key",
+            F.col("record_value").cast("binary"),
         )
+        segment = f"{self.path}/from-{first_offset}"
+        filesystem.rewrite_note(spark, self._end_note, "")
+        log.write.options(**SMALL_ROW_GROUPS).mode("append").parquet(segment)
+        end = _offset_after(spark.read.schema(RECORD_SCHEMA).parquet(segment)) or first_offset
+        filesystem.rewrite_note(spark, self._end_note, f"{end}\n")
 
-    def append_log(self, records: DataFrame) -> None:
-        """Append records that already have their partition, offset and time."""
-        records.write.options(**SMALL_ROW_GROUPS).mode("append").parquet(self.path)
+    @property
+    def _end_note(self) -> str:
+        return f"{self.path}/_end_offset"
 
     def _end_offset(self, spark: SparkSession) -> int:
         if not filesystem.exists(spark, self.path):
             return 0
-        return self.read(spark).agg(F.max("record_offset") + 1).first()[0] or 0
+        if filesystem.exists(spark, self._end_note):
+            noted = filesystem.read_note(spark, self._end_note)
+            if noted.endswith("\n"):
+                return int(noted)
+        return _offset_after(self.read(spark))
 
     def _watched_path(self, spark: SparkSession) -> str:
         """Spark follows folders and patterns only, so a single file is named by a pattern."""
@@ -154,18 +175,9 @@ class FolderTopic:
         filesystem.make_folder(spark, self.path)
         return self.path
 
-    def _skipped_files(self, spark: SparkSession, checkpoint: str, start: str) -> list[str]:
-        """The files that lay before a consumer's first start, which it never opens.
 
-        The choice is kept with the checkpoint, so a restart cannot skip what came in between.
-        """
-        note = f"{checkpoint}/skipped-files.json"
-        if filesystem.exists(spark, note):
-            return json.loads(filesystem.read_note(spark, note))
-        present = self.read(spark).inputFiles() if start == "latest" else []
-        skipped = [re.sub(_SCHEME, "", path) for path in present]
-        filesystem.write_note(spark, note, json.dumps(skipped))
-        return skipped
+def _offset_after(records: DataFrame) -> int:
+    return records.agg(F.max("record_offset") + 1).first()[0] or 0
 
 
 def open_topic(name: str, broker: str | None = None, group: str | None = None) -> Topic:

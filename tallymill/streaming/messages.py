@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators import classifier, messages, words
+from tallymill.operators.time_windows import Watermark
 from tallymill.sources.models import load_model
 from tallymill.sources.result_tables import KeyedTable
 from tallymill.sources.topics import Topic
@@ -19,15 +20,11 @@ CLASSIFIED_SCHEMA = (
 )
 
 
-def _messages(spark: SparkSession, topic: Topic, run: StreamRun) -> DataFrame:
-    return messages.messages(run.records(spark, topic))
-
-
 def start_enrichment(
     spark: SparkSession, topic: Topic, sink: Sink, run: StreamRun
 ) -> StreamingQuery:
     """Turn each message into a line that tells its text and length. No state, no shuffle."""
-    return run.launch(messages.enrich(_messages(spark, topic, run)), sink)
+    return run.consume(spark, topic, lambda log: messages.enrich(messages.messages(log)), sink)
 
 
 def traffic_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -41,7 +38,11 @@ def traffic_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_traffic(spark: SparkSession, topic: Topic, sink: Sink, run: StreamRun) -> StreamingQuery:
     """Watch the number and length of messages per partition, emitting the changed windows."""
-    return run.launch(messages.traffic(_messages(spark, topic, run)), sink, "update")
+
+    def traffic(records: DataFrame, watermark: Watermark) -> DataFrame:
+        return messages.traffic(messages.messages(records), watermark=watermark)
+
+    return run.consume_in_time(spark, topic, traffic, sink)
 
 
 def word_count_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -53,7 +54,11 @@ def start_word_counts(
     spark: SparkSession, topic: Topic, sink: Sink, run: StreamRun
 ) -> StreamingQuery:
     """Keep running word counts, emitting those that a batch changed."""
-    return run.launch(words.word_counts(_messages(spark, topic, run), "message"), sink, "update")
+
+    def counts(records: DataFrame) -> DataFrame:
+        return words.word_counts(messages.messages(records), "message")
+
+    return run.consume(spark, topic, counts, sink, "update")
 
 
 def start_classification(
@@ -61,5 +66,8 @@ def start_classification(
 ) -> StreamingQuery:
     """Score each message with a saved classifier, which is loaded once, as the stream starts."""
     model = load_model(spark, model_path)
-    texts = _messages(spark, topic, run).drop("appended_at")
-    return run.launch(classifier.predict(model, texts, "message"), sink)
+
+    def classified(records: DataFrame) -> DataFrame:
+        return classifier.predict(model, messages.messages(records).drop("appended_at"), "message")
+
+    return run.consume(spark, topic, classified, sink)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.time import interval
+from tallymill.operators.time_windows import Watermark
 from tallymill.session import is_single_machine
 from tallymill.settings import (
     COMPARABLE_TIMESTAMPS,
@@ -18,6 +22,7 @@ from tallymill.settings import (
 )
 from tallymill.sources import filesystem
 from tallymill.sources.topics import START_POLICIES, Topic
+from tallymill.streaming.clock import Clock
 from tallymill.streaming.sinks import Sink
 
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
@@ -41,7 +46,13 @@ _STATE_ON_DISK = {
 
 # Judge lateness by all earlier batches. Spark's default lags one more batch behind, for the sake
 # of chained stateful operators, which no job here has.
-_PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+_PROMPT_WATERMARK = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+}
+
+# Lets each task merge its purchases into sessions first, so a busy user's do not all move.
+_LOCAL_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -69,17 +80,51 @@ class StreamRun:
         if self.start not in START_POLICIES:
             raise ValueError(f"The start must be one of {START_POLICIES}, not {self.start!r}.")
 
-    def records(self, spark: SparkSession, topic: Topic) -> DataFrame:
-        """The topic's records from this run's position on."""
-        return topic.stream(spark, self.checkpoint, self.start, self.batch_limit)
+    def consume(
+        self,
+        spark: SparkSession,
+        topic: Topic,
+        plan: Callable[[DataFrame], DataFrame],
+        sink: Sink,
+        mode: str = "append",
+    ) -> StreamingQuery:
+        """Start sending ``plan`` of the topic's records to a sink, from this run's position on."""
+        history = topic.history_to_skip(spark, self.checkpoint, self.start)
+        if history is not None:
+            self._start(plan(history), sink, mode, once=True).awaitTermination()
+        return self.launch(plan(topic.stream(spark, self.start, self.batch_limit)), sink, mode)
+
+    def consume_in_time(
+        self,
+        spark: SparkSession,
+        topic: Topic,
+        plan: Callable[[DataFrame, Watermark], DataFrame],
+        sink: Sink,
+        mode: str = "update",
+    ) -> StreamingQuery:
+        """Like :meth:`consume`, for a plan with a watermark, of which no backlog falls behind.
+
+        With a ``batch_limit`` this returns only after the backlog. That is taken in bounded
+        batches, each committed, while the watermark stands still, so the limit changes no result.
+        """
+        clock = Clock(spark, self.checkpoint)
+
+        def start(run: StreamRun, watermark: Watermark) -> StreamingQuery:
+            return run.consume(spark, topic, lambda records: plan(records, watermark), sink, mode)
+
+        if self.batch_limit or clock.is_held():
+            clock.hold_during(partial(start, replace(self, follow=False)))
+        return start(replace(self, batch_limit=None), clock.watermark)
 
     def launch(self, result: DataFrame, sink: Sink, mode: str = "append") -> StreamingQuery:
         """Start sending a streaming result to a sink, and return without waiting."""
-        writer = result.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         if self.follow:
-            writer = writer.trigger(processingTime=interval(self.pace))
-        else:
-            writer = writer.trigger(availableNow=True)
+            return self._start(result, sink, mode, processingTime=interval(self.pace))
+        return self._start(result, sink, mode, availableNow=True)
+
+    def _start(self, result: DataFrame, sink: Sink, mode: str, **trigger: Any) -> StreamingQuery:
+        writer = result.writeStream.outputMode(mode).trigger(**trigger)
+        writer = writer.option("checkpointLocation", self.checkpoint)
         spark = result.sparkSession
         required = {**_PROMPT_WATERMARK, _SHUFFLE_PARTITIONS: str(self._partitions(spark))}
         # A stream copies the session's settings as it starts, so they can be restored at once.
@@ -95,7 +140,7 @@ class StreamRun:
         return self.state_partitions or max(2 * cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
     def _defaults(self, spark: SparkSession, mode: str) -> dict[str, str]:
-        settings = {**COMPARABLE_TIMESTAMPS, **UNSORTED_WRITES}
+        settings = {**COMPARABLE_TIMESTAMPS, **UNSORTED_WRITES, **_LOCAL_SESSIONS}
         if not is_single_machine(spark):
             settings |= _STATE_ON_DISK
         elif filesystem.qualified(spark, self.checkpoint).startswith("file:"):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +13,34 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.functions.time import utc_date
 from tallymill.operators import purchase_totals, purchases
 from tallymill.operators.purchase_totals import WINDOW_TOTALS_KEY, WINDOW_TOTALS_SCHEMA, Windowing
+from tallymill.operators.time_windows import Watermark
 from tallymill.operators.users import current_users
+from tallymill.scaling import cached
 from tallymill.session import cut_lineage
-from tallymill.sources.partitioned import BatchLog, SummedLog
-from tallymill.sources.result_tables import KeyedTable, SnapshotTable
+from tallymill.sources.partitioned import BatchLog
+from tallymill.sources.result_tables import KeyedTable, SnapshotTable, SummedTable
 from tallymill.sources.topics import RECORD_ID, RECORD_SCHEMA, Topic
 from tallymill.streaming import sinks
 from tallymill.streaming.runner import StreamRun
 from tallymill.streaming.sinks import Sink
 
 SLIDE = timedelta(minutes=1)
+SESSION_GAP = timedelta(minutes=5)
 
 # Long enough for a purchase that arrives 40 hours late and is sent again a day after that.
 RESEND_HORIZON = timedelta(days=3)
 
 _MEASURES = "transaction_count bigint, total_amount double"
+SESSION_SCHEMA = f"user_id string, session_start timestamp, session_end timestamp, {_MEASURES}"
 
 
-def _purchases(spark: SparkSession, topic: Topic, run: StreamRun, epoch_unit: str) -> DataFrame:
-    return purchases.timed_purchases(run.records(spark, topic), epoch_unit)
+def _windowed(
+    totals: Callable[..., DataFrame], windowing: Windowing, *arguments: object
+) -> Callable[[DataFrame, Watermark], DataFrame]:
+    """The plan that applies ``totals`` to the purchases of a topic, under the run's watermark."""
+    return lambda records, watermark: totals(
+        windowing.purchases(records), replace(windowing, watermark=watermark), *arguments
+    )
 
 
 def window_totals_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -50,8 +61,21 @@ def start_window_totals(
     Mode ``update`` emits the groups that a batch changed. ``append`` emits a window once, when it
     closes. ``complete`` emits all groups every time, and so can neither drop nor forget any.
     """
-    bought = _purchases(spark, topic, run, windowing.epoch_unit)
-    return run.launch(purchase_totals.user_window_totals(bought, windowing), sink, mode)
+    totals = _windowed(purchase_totals.user_window_totals, windowing)
+    return run.consume_in_time(spark, topic, totals, sink, mode)
+
+
+def start_sessions(
+    spark: SparkSession,
+    topic: Topic,
+    sink: Sink,
+    run: StreamRun,
+    windowing: Windowing = Windowing(),
+    gap: timedelta = SESSION_GAP,
+) -> StreamingQuery:
+    """Emit each user's shopping sessions once, when the watermark has passed their end."""
+    sessions = _windowed(purchase_totals.user_sessions, windowing, gap)
+    return run.consume_in_time(spark, topic, sessions, sink, "append")
 
 
 def window_change_log(spark: SparkSession, path: str) -> BatchLog:
@@ -63,10 +87,10 @@ def start_window_change_log(
     spark: SparkSession, topic: Topic, path: str, run: StreamRun, windowing: Windowing = Windowing()
 ) -> StreamingQuery:
     """Log each batch's new window totals, dated by the arrival of the last record behind them."""
-    bought = _purchases(spark, topic, run, windowing.epoch_unit)
     batch_date = utc_date(F.max("appended_at")).alias("batch_date")
-    changes = purchase_totals.user_window_totals(bought, windowing, batch_date)
-    return run.launch(changes, sinks.append_to(window_change_log(spark, path)), "update")
+    changes = _windowed(purchase_totals.user_window_totals, windowing, batch_date)
+    sink = sinks.append_to(window_change_log(spark, path))
+    return run.consume_in_time(spark, topic, changes, sink)
 
 
 def sliding_totals_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -84,9 +108,8 @@ def start_sliding_totals(
     slide: timedelta = SLIDE,
 ) -> StreamingQuery:
     """Total each product's purchases over overlapping windows, emitting the changed ones."""
-    bought = _purchases(spark, topic, run, windowing.epoch_unit)
-    totals = purchase_totals.product_sliding_totals(bought, windowing, slide)
-    return run.launch(totals, sink, "update")
+    totals = _windowed(purchase_totals.product_sliding_totals, windowing, slide)
+    return run.consume_in_time(spark, topic, totals, sink)
 
 
 def active_users_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -103,8 +126,8 @@ def start_active_users(
     windowing: Windowing = Windowing(),
 ) -> StreamingQuery:
     """Estimate the distinct buyers of each hour, emitting the hours that changed."""
-    bought = _purchases(spark, topic, run, windowing.epoch_unit)
-    return run.launch(purchase_totals.hourly_active_users(bought, windowing), sink, "update")
+    hours = _windowed(purchase_totals.hourly_active_users, windowing)
+    return run.consume_in_time(spark, topic, hours, sink)
 
 
 def leaderboard_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -117,33 +140,47 @@ def start_leaderboard(
 ) -> StreamingQuery:
     """Publish the most often bought products of all time after every batch."""
     table = leaderboard_table(spark, path)
-    totals = purchase_totals.product_totals(_purchases(spark, topic, run, epoch_unit))
+
+    def totals(records: DataFrame) -> DataFrame:
+        return purchase_totals.product_totals(purchases.timed_purchases(records, epoch_unit))
+
     publish = sinks.each_batch(lambda batch, _: table.replace(purchase_totals.leaderboard(batch)))
-    return run.launch(totals, publish, "complete")
+    return run.consume(spark, topic, totals, publish, "complete")
 
 
 def distinct_purchases_log(spark: SparkSession, path: str) -> BatchLog:
-    """A log for the output of :func:`start_resend_filter`."""
+    """The output of :func:`start_resend_filter`."""
     return BatchLog(spark, path, purchases.PURCHASE_SCHEMA)
 
 
 def start_resend_filter(
     spark: SparkSession,
     topic: Topic,
-    sink: Sink,
+    path: str,
     run: StreamRun,
     horizon: timedelta = RESEND_HORIZON,
     epoch_unit: str = "ms",
 ) -> StreamingQuery:
-    """Pass each purchase on once, remembering those within ``horizon`` of the newest."""
-    bought = _purchases(spark, topic, run, epoch_unit)
-    return run.launch(purchases.without_resends(bought, horizon), sink, "update")
+    """Log each purchase once, remembering those within ``horizon`` of the newest.
+
+    No purchase is ever discarded, so the resend of a forgotten one is logged again.
+    """
+    log = distinct_purchases_log(spark, path)
+
+    def sightings(records: DataFrame, watermark: Watermark) -> DataFrame:
+        bought = purchases.timed_purchases(records, epoch_unit)
+        return purchases.sightings(bought, horizon, watermark)
+
+    def log_new(batch: DataFrame, batch_no: int) -> None:
+        log.append(purchases.without_resends(batch), batch_no)
 
+    return run.consume_in_time(spark, topic, sightings, sinks.each_batch(log_new))
 
-def age_totals_table(spark: SparkSession, path: str) -> SummedLog:
+
+def age_totals_table(spark: SparkSession, path: str) -> SummedTable:
     """The output of :func:`start_age_totals`."""
     schema = f"window_start timestamp, age_class string, {_MEASURES}"
-    return SummedLog(spark, path, schema, ("window_start", "age_class"))
+    return SummedTable(spark, path, schema, ("window_start", "age_class"))
 
 
 def start_age_totals(
@@ -154,22 +191,24 @@ def start_age_totals(
     run: StreamRun,
     windowing: Windowing = Windowing(),
 ) -> StreamingQuery:
-    """Total purchases per window by the buyer's age class, logging each batch's share.
+    """Total purchases per window by the buyer's age class, storing each batch's share.
 
     A join inside the stream would send all purchases of the busiest buyer to one task. So each
     batch is first reduced to one row per window and user, and only then meets the users. The
     shares simply add up, which leaves the stream without state and no purchase too late. The
     ages are worked out once, as the stream starts.
     """
-    log = age_totals_table(spark, path)
+    table = age_totals_table(spark, path)
     ages = cut_lineage(current_users(user_loads).select("id", "age"))
 
-    def add_share(batch: DataFrame, batch_id: int) -> None:
-        per_user = purchase_totals.user_window_totals(batch, windowing)
-        log.append(purchase_totals.age_class_totals(per_user, ages), batch_id)
+    def bought(records: DataFrame) -> DataFrame:
+        return windowing.purchases(records).select("user_id", "amount", "event_time")
+
+    def add_share(batch: DataFrame, batch_no: int) -> None:
+        with cached(purchase_totals.user_window_totals(batch, windowing)) as per_user:
+            table.add(purchase_totals.age_class_totals(per_user, ages), batch_no)
 
-    bought = _purchases(spark, topic, run, windowing.epoch_unit)
-    return run.launch(bought.select("user_id", "amount", "event_time"), sinks.each_batch(add_share))
+    return run.consume(spark, topic, bought, sinks.each_batch(add_share))
 
 
 def start_validation(
@@ -181,15 +220,17 @@ def start_validation(
     record is decoded once and both are committed in the same step. Raw bytes are kept only for
     rejected records.
     """
-    decoded = purchases.decode(run.records(spark, topic), epoch_unit)
     rejected = F.col("reason").isNotNull()
-    routed = purchases.with_rejection_reason(decoded).withColumns(
-        {
-            "record_value": F.when(rejected, F.col("record_value")),
-            "outcome": F.when(rejected, "rejected").otherwise("accepted"),
-        }
-    )
-    return run.launch(routed.drop("readable"), sinks.parquet_folder(path, "outcome"))
+    routing = {
+        "record_value": F.when(rejected, F.col("record_value")),
+        "outcome": F.when(rejected, "rejected").otherwise("accepted"),
+    }
+
+    def routed(records: DataFrame) -> DataFrame:
+        judged = purchases.with_rejection_reason(purchases.decode(records, epoch_unit))
+        return judged.withColumns(routing).drop("readable")
+
+    return run.consume(spark, topic, routed, sinks.parquet_folder(path, "outcome"))
 
 
 def _validated(spark: SparkSession, path: str, outcome: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -58,3 +59,15 @@ def test_traffic_of_a_window_spans_batches(spark, topic, run, output):
         deliver(topic, message, appended_at=at(minute))
         streams.start_traffic(spark, topic, sinks.upsert_into(table), run).awaitTermination()
     assert_rows(table.read(), [(at(0), 0, 2, 6, 4), (at(5), 0, 1, 0, 0)])
+
+
+def test_files_before_the_first_start_are_neither_opened_nor_named(spark, topic, run, output):
+    deliver(topic, b"before the first start")
+    enriched(spark, topic, replace(run, start="latest"), output)
+    deliver(topic, b"later")
+    (old, _) = sorted(Path(topic.path).glob("*.parquet"))
+    old.write_bytes(b"made up to be no Parquet")
+    query = streams.start_enrichment(spark, topic, sinks.parquet_folder(output), run)
+    query.awaitTermination()
+    assert old.name not in query._jsq.explainInternal(True)
+    assert_rows(spark.read.parquet(output).select("record_offset"), [(1,)])

@@ -98,24 +98,46 @@ def test_every_record_is_accepted_or_quarantined_once(spark, topic, run, output)
     )
 
 
-def test_resends_are_held_back_across_restarts_and_forgotten_past_the_horizon(
-    spark, topic, run, output
-):
-    log = streams.distinct_purchases_log(spark, output)
+@pytest.fixture
+def filter_resends(spark, topic, run, output):
+    """Deliver records at a minute and catch up; gives the number of purchases remembered."""
 
-    def catch_up(*values):
-        deliver(topic, *values)
-        sink, horizon = sinks.append_to(log), timedelta(hours=1)
-        query = streams.start_resend_filter(spark, topic, sink, run, horizon)
+    def catch_up(minute, *values):
+        deliver(topic, *values, appended_at=at(minute))
+        query = streams.start_resend_filter(spark, topic, output, run, timedelta(hours=1))
         query.awaitTermination()
         return query.lastProgress.stateOperators[0].numRowsTotal
 
-    first, anonymous = purchase(at(1)), purchase(at(2), user=None)
-    assert catch_up(first, first.replace(b"\n", b""), anonymous) == 2
-    assert catch_up(anonymous, first, purchase(at(600))) == 3
-    assert catch_up(first, purchase(at(600))) == 1
-    passed = log.read().select("user_id", "event_time")
-    assert_rows(passed, [("user1", at(1)), (None, at(2)), ("user1", at(600))])
+    return catch_up
+
+
+def test_resends_are_held_back_across_restarts_and_old_purchases_still_pass(
+    spark, output, filter_resends
+):
+    first, anonymous, unseen = purchase(at(1)), purchase(at(2), user=None), purchase(at(3))
+    assert filter_resends(2, first, first.replace(b"\n", b""), anonymous) == 2
+    assert filter_resends(600, anonymous, first, purchase(at(600))) == 3
+    assert filter_resends(601, unseen, unseen, purchase(at(600))) == 1
+    passed = streams.distinct_purchases_log(spark, output).read().select("user_id", "event_time")
+    assert_rows(passed, [("user1", at(1)), (None, at(2)), ("user1", at(3)), ("user1", at(600))])
+
+
+def test_clock_that_runs_ahead_neither_blocks_purchases_nor_lets_resends_through(
+    spark, output, filter_resends
+):
+    filter_resends(1, purchase(at(1)), purchase(at(days=30)))
+    filter_resends(2, purchase(at(1)), purchase(at(2)), purchase(at(days=30)))
+    passed = streams.distinct_purchases_log(spark, output).read().select("event_time")
+    assert_rows(passed, zip([at(1), at(2), at(days=30)]))
+
+
+def test_open_sessions_survive_a_restart_and_close_once(spark, topic, run, output):
+    sink = sinks.parquet_folder(output)
+    for minutes in ([0, 5], [10, 15.5], [21.5]):
+        deliver(topic, *(purchase(at(minute), user=None) for minute in minutes))
+        streams.start_sessions(spark, topic, sink, run).awaitTermination()
+    expected = [(None, at(0), at(15), 3, 3.0), (None, at(15.5), at(20.5), 1, 1.0)]
+    assert_rows(spark.read.parquet(output), expected)
 
 
 def test_leaderboard_keeps_its_totals_across_a_restart(spark, topic, run, output):

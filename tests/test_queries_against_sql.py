@@ -51,6 +51,7 @@ STATEMENTS = {
     transactions.transaction_leaderboard_stream: transactions.TRANSACTION_LEADERBOARD_SQL,
     transactions.transaction_resend_filter_stream: transactions.DISTINCT_PURCHASES_SQL,
     transactions.transaction_sliding_stream: transactions.PRODUCT_SLIDING_TOTALS_SQL,
+    transactions.transaction_session_stream: transactions.CLOSED_SESSIONS_SQL,
     transactions.transaction_age_totals_stream: transactions.AGE_CLASS_TOTALS_SQL,
     topics.topic_offset_ranges: topics.TOPIC_OFFSET_RANGES_SQL,
     messages.message_enrich_backfill: messages.ENRICHED_MESSAGES_SQL,
@@ -68,6 +69,7 @@ STATEMENTS = {
     storage.storage_directory_usage: storage.STORAGE_DIRECTORY_USAGE_SQL,
     storage.storage_unreachable_entries: storage.STORAGE_UNREACHABLE_ENTRIES_SQL,
     classifier.text_tokens: classifier.TEXT_TOKENS_SQL,
+    classifier.text_training_set_report: classifier.TEXT_USABILITY_SQL,
     classifier.text_top_terms_by_label: classifier.TEXT_TOP_TERMS_BY_LABEL_SQL,
 }
 

@@ -8,10 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.sources import result_tables
+from tallymill.errors import JobError
+from tallymill.settings import scoped_settings
 from tallymill.sources.literals import literal_rows
-from tallymill.sources.partitioned import BatchLog, SummedLog
-from tallymill.sources.result_tables import KeyedTable, SnapshotTable
+from tallymill.sources.partitioned import BatchLog
+from tallymill.sources.result_tables import (
+    RETENTION_SETTING,
+    KeyedTable,
+    SnapshotTable,
+    SummedTable,
+)
 from tests.comparing import assert_rows
 
 SCHEMA = "name string, total bigint"
@@ -61,12 +67,25 @@ def test_reader_keeps_its_version_while_the_table_changes(spark, rows, output):
     assert_rows(table.read(), [("a", 2)])
 
 
-def test_writer_clears_away_only_its_own_outdated_versions(spark, rows, output, monkeypatch):
-    monkeypatch.setattr(result_tables, "OUTDATED_KEPT", 1)
+def test_writer_clears_away_only_its_own_versions_and_only_by_age(spark, rows, output):
     of_earlier_run = SnapshotTable(spark, output, SCHEMA).replace(rows(("a", 0)))
     table = SnapshotTable(spark, output, SCHEMA)
-    own = [table.replace(rows(("a", number))) for number in range(3)]
-    assert [Path(folder).exists() for folder in (of_earlier_run, *own)] == [True, False, True, True]
+    folders = [of_earlier_run, *(table.replace(rows(("a", number))) for number in range(2))]
+    assert all(Path(folder).exists() for folder in folders)
+    with scoped_settings(spark, {RETENTION_SETTING: "0"}):
+        folders.append(table.replace(rows(("a", 2))))
+    assert [Path(folder).exists() for folder in folders] == [True, False, False, True]
+
+
+def test_shares_are_summed_once_and_merged_as_they_pile_up(spark, rows, output, monkeypatch):
+    monkeypatch.setattr(SummedTable, "MERGE_FACTOR", 2)
+    table = SummedTable(spark, output, SCHEMA, ["name"])
+    for batch_no in (0, 1, 1, 2, 3, 3):
+        table.add(rows(("a", 1), (None, batch_no)), batch_no)
+    assert_rows(table.read(), [("a", 4), (None, 6)])
+    assert len(table.current_folders()) == 1
+    with pytest.raises(JobError, match="another checkpoint"):
+        table.add(rows(("a", 1)), 0)
 
 
 def test_replayed_batch_is_logged_once(spark, rows, output):
@@ -75,7 +94,6 @@ def test_replayed_batch_is_logged_once(spark, rows, output):
         BatchLog(spark, output, SCHEMA).append(rows(("a", 1)), batch_id)
     assert_rows(BatchLog(spark, output, SCHEMA).read(), [("a", 1), ("a", 1)])
     assert_rows(spark.read.parquet(output), [("a", 1, 0), ("a", 1, 1)])
-    assert_rows(SummedLog(spark, output, SCHEMA, ("name",)).read(), [("a", 2)])
 
 
 def test_table_may_lie_in_a_folder_whose_name_looks_like_a_pattern(spark, rows, output):
