@@ -9,17 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    # By default NUL has this role, and so vanishes from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    # Beyond this number of fields a line fails the job. A broker's record of 1 MiB stays below it.
-    "maxColumns": "1100000",
-}
-
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_CONTENT})?+[^,]*+)'

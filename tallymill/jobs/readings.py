@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.errors import JobError
+from tallymill.functions.csv import unquoted, written_fields
 from tallymill.operators import readings
-from tallymill.operators.readings import READING_SCHEMA, THRESHOLD
+from tallymill.operators.readings import READING_FIELDS, THRESHOLD
 from tallymill.session import cut_lineage
 from tallymill.sources import filesystem
-from tallymill.sources.csv_files import read_csv
+from tallymill.sources.csv_files import csv_lines, totals_below_header
+from tallymill.sources.landing import read_landed_lines
 from tallymill.sources.partitioned import replacing_partitions
 from tallymill.sources.topics import Topic, open_topic
 from tallymill.streaming.readings import start_landing
@@ -66,7 +68,7 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _passing_lines(spark: SparkSession, config: DailyConfig) -> DataFrame:
-    landed = read_csv(spark, config.landing, READING_SCHEMA, header=False)
+    landed = readings.with_reading(read_landed_lines(spark, config.landing))
     return readings.above(landed, config.threshold)
 
 
@@ -129,10 +131,13 @@ def run_daily(spark: SparkSession, config: DailyConfig) -> DataFrame:
     return read_counts(spark, config.output)
 
 
-def _read_with_header(spark: SparkSession, path: str) -> DataFrame:
-    """Files that lack even a header are taken as a day without readings."""
-    lines = read_csv(spark, path)
-    return lines if lines.columns else read_csv(spark, path, READING_SCHEMA)
+def _headings(lines: DataFrame) -> list[str]:
+    """The names in a file's first line. Files that lack even that are a day without readings."""
+    header = lines.select(F.transform(written_fields(F.lower("line")), unquoted)).first()
+    headings = header[0] if header else list(READING_FIELDS)
+    if not set(READING_FIELDS) <= set(headings):
+        raise JobError(f"The header {','.join(headings)} does not name both category and value.")
+    return headings
 
 
 def process_files(
@@ -148,8 +153,13 @@ def process_files(
     ``mode`` is Spark's write mode; the default refuses an existing output. Returns the stored
     counts.
     """
-    passing = readings.above(_read_with_header(spark, input_path), threshold, truncating)
-    readings.category_counts(passing).write.mode(mode).parquet(output_path)
+    files = spark.read.text(input_path)
+    headings = _headings(csv_lines(files.where(F.col("_metadata.file_block_start") == 0)))
+    passes = (readings.numeric_value(truncating) > threshold).alias("passes")
+    lines = readings.with_reading(csv_lines(files), headings)
+    passing = totals_below_header(lines, headings, ["category", passes]).where("passes")
+    counts = passing.groupBy("category").agg(F.sum("line_count").alias("count"))
+    counts.write.mode(mode).parquet(output_path)
     return read_counts(spark, output_path)
 
 

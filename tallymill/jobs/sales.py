@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators import sales
-from tallymill.operators.csv_lines import ACCEPTED, validate_order_lines
+from tallymill.operators.csv_lines import ACCEPTED, exported_totals, validate_order_lines
 from tallymill.session import cut_lineage
 from tallymill.settings import COMPILABLE_STAGES, UNSORTED_WRITES, default_settings
 from tallymill.sources.catalog import Database, Table
 from tallymill.sources.csv_files import read_written_csv, write_csv
 from tallymill.sources.filesystem import literal_path
 from tallymill.sources.listings import list_files
-from tallymill.sources.order_files import ORDER_SCHEMA, read_inferred_orders, read_order_files
+from tallymill.sources.literals import literal_rows
+from tallymill.sources.order_files import ORDER_SCHEMA, read_inferred_orders, read_order_lines
 from tallymill.sources.result_tables import SnapshotTable
 
 PREVIEW_ROWS = 20
+FILES_PER_STEP = 10_000
 
 
 def write_reports(
@@ -29,9 +31,12 @@ def write_reports(
     The exports are read once, into totals per category, country and product, from which all three
     reports follow. Returns each report as read back from its folder, under the folder's name.
     """
-    read = read_inferred_orders if infer_types else read_order_files
-    orders = sales.line_totals(read(spark, input_path))
-    totals = cut_lineage(sales.roll_up(orders, "category", "country", "product"))
+    grain = ("category", "country", "product")
+    if infer_types:
+        totals = sales.roll_up(sales.line_totals(read_inferred_orders(spark, input_path)), *grain)
+    else:
+        totals = exported_totals(read_order_lines(spark, input_path), *grain)
+    totals = cut_lineage(totals)
     by_country = sales.avg_profit_by_country(totals)
     best_selling = sales.top_products(totals).drop("place")
     reports = {
@@ -70,22 +75,31 @@ class RunningProfit:
         totals = sales.roll_up(sales.line_totals(history), *self.GROUPS)
         self._table.replace(totals.withColumn("merged_file", F.lit(None).cast("string")))
 
-    def merge(self, exports: str) -> int:
-        """Add the files under ``exports`` that are not merged yet, and return their number."""
-        stored = self._table.read()
-        merged_file = F.col("merged_file")
-        known = stored.where(merged_file.isNotNull()).select(merged_file)
-        offered = list_files(self._spark, exports).select(F.col("path").alias("merged_file"))
-        new = offered.join(known, "merged_file", "left_anti")
-        # Only file names are collected, which Spark needs in one place to plan any scan.
-        new_paths = [literal_path(row.merged_file) for row in new.collect()]
-        if new_paths:
-            columns = [*self.GROUPS, *sales.MEASURES]
-            added = sales.line_totals(read_order_files(self._spark, new_paths)).select(columns)
-            earlier = stored.where(merged_file.isNull()).select(columns)
-            totals = sales.roll_up(earlier.union(added), *self.GROUPS)
-            self._table.replace(totals.unionByName(known.union(new), allowMissingColumns=True))
-        return len(new_paths)
+    def merge(self, exports: str, files_per_step: int = FILES_PER_STEP) -> int:
+        """Add the files under ``exports`` that are not merged yet, and return their number.
+
+        Spark needs the names of a scan's files in one place, so they are merged in steps of a
+        bounded number until none is left. Each step is a snapshot of its own.
+        """
+        filled = list_files(self._spark, exports).where(F.col("size_bytes") > 0)
+        offered, merged = filled.select(F.col("path").alias("merged_file")), 0
+        while True:
+            stored = self._table.read()
+            new = offered.join(stored, "merged_file", "left_anti").limit(files_per_step).collect()
+            if new:
+                self._table.replace(self._with_files(stored, [path for (path,) in new]))
+            merged += len(new)
+            if len(new) < files_per_step:
+                return merged
+
+    def _with_files(self, stored: DataFrame, paths: list[str]) -> DataFrame:
+        is_total = F.col("merged_file").isNull()
+        lines = read_order_lines(self._spark, [literal_path(path) for path in paths])
+        added = exported_totals(lines, *self.GROUPS)
+        totals = sales.roll_up(stored.where(is_total)[added.columns].union(added), *self.GROUPS)
+        names = literal_rows(self._spark, zip(paths), "merged_file string")
+        ledger = stored.where(~is_total).select("merged_file").union(names)
+        return totals.unionByName(ledger, allowMissingColumns=True)
 
     def read(self) -> DataFrame:
         """Order count, total profit and mean profit of every category and country."""

@@ -1,4 +1,4 @@
-"""Validation and type inference for CSV files held as rows of file_id, line_no and line."""
+"""Totals, validation and type inference for order exports held as one row per line."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.csv import field_text, unquoted, written_fields
 from tallymill.functions.parsing import is_decimal
 from tallymill.functions.text import is_blank
-from tallymill.sources.order_files import ORDER_COLUMNS, ORDER_FIELDS
+from tallymill.operators.sales import MEASURES, line_totals, roll_up
+from tallymill.sources.csv_files import totals_below_header
+from tallymill.sources.order_files import ORDER_COLUMNS, ORDER_FIELDS, ORDER_HEADINGS
 
 HEADER_LINE = 1
 ACCEPTED = "ok"
@@ -35,6 +37,25 @@ def _has_unreadable(data_type: str) -> Column:
     return reduce(or_, failures)
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Lines with their ``fields``, and the text and the typed value of each order column."""
+    texts = {_text(name): field_text(F.col("fields"), at) for at, name in enumerate(ORDER_COLUMNS)}
+    typed = {field.column: field.parse(F.col(_text(field.column))) for field in ORDER_FIELDS}
+    split = lines.withColumn("fields", written_fields(F.col("line")))
+    return split.withColumns(texts).withColumns(typed)
+
+
+def exported_totals(lines: DataFrame, *groups: str) -> DataFrame:
+    """Sales totals per group, from the ``file`` and ``line`` of whole export files.
+
+    No line is rejected: a missing or unreadable field is null and surplus fields are ignored.
+    Only the fields that the totals use are converted.
+    """
+    sums = [F.sum(name).alias(name) for name in MEASURES if name != "order_count"]
+    per_file = totals_below_header(line_totals(_parsed(lines)), ORDER_HEADINGS, groups, *sums)
+    return roll_up(per_file.withColumnRenamed("line_count", "order_count"), *groups)
+
+
 def validate_order_lines(lines: DataFrame) -> DataFrame:
     """Every order line with a ``status`` and, where that is ``ok``, its typed fields.
 
@@ -42,10 +63,6 @@ def validate_order_lines(lines: DataFrame) -> DataFrame:
     Empty fields are valid and null. Headers and blank lines are left out.
     """
     orders = lines.where((F.col("line_no") != HEADER_LINE) & ~is_blank(F.col("line")))
-    texts = {_text(name): field_text(F.col("fields"), at) for at, name in enumerate(ORDER_COLUMNS)}
-    typed = {field.column: field.parse(F.col(_text(field.column))) for field in ORDER_FIELDS}
-    split = orders.withColumn("fields", written_fields(F.col("line")))
-    parsed = split.withColumns(texts).withColumns(typed)
     status = (
         F.when(F.size("fields") != len(ORDER_FIELDS), "bad_shape")
         .when(_has_unreadable("date"), "bad_date")
@@ -54,7 +71,7 @@ def validate_order_lines(lines: DataFrame) -> DataFrame:
     )
     accepted = F.col("status") == ACCEPTED
     values = [F.when(accepted, F.col(name)).alias(name) for name in ORDER_COLUMNS]
-    return parsed.withColumn("status", status).select(*lines.columns, "status", *values)
+    return _parsed(orders).withColumn("status", status).select(*lines.columns, "status", *values)
 
 
 def _narrowest_type(text: Column) -> Column:

@@ -5,6 +5,7 @@ Both fields stay text until they are compared, so that no value can fail a run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +16,21 @@ from tallymill.functions.evaluation import computed_once
 from tallymill.functions.parsing import decimal_number, whole_part
 from tallymill.functions.text import filled_lines, utf8_text
 from tallymill.functions.time import utc_date
-from tallymill.operators.arrivals import per_arrival_window
 from tallymill.operators.quantiles import with_quantiles
+from tallymill.operators.time_windows import Watermark, per_tumbling_window, trailing_watermark
 from tallymill.sources.topics import RECORD_ID
 
-READING_SCHEMA = "category string, value string"
+READING_FIELDS = ("category", "value")
 THRESHOLD = 100
 
 
+def with_reading(lines: DataFrame, headings: Sequence[str] = READING_FIELDS) -> DataFrame:
+    """Rows with the ``category`` and ``value`` of their ``line``, where the headings place them."""
+    fields = {name: field_text(F.col("fields"), headings.index(name)) for name in READING_FIELDS}
+    split = lines.withColumn("fields", computed_once(written_fields(F.col("line"))))
+    return split.withColumns(fields).drop("fields")
+
+
 def numeric_value(truncating: bool = False) -> Column:
     """The ``value`` column as a number, spaces trimmed; null if it is not one.
 
@@ -53,19 +61,14 @@ def topic_readings(records: DataFrame) -> DataFrame:
     lines = records.withColumn("has_value", F.col("record_value").isNotNull()).select(
         *RECORD_ID, "appended_at", "has_value", each_line.alias("position", "line")
     )
-    return lines.withColumn("fields", computed_once(written_fields(F.col("line")))).select(
-        *RECORD_ID,
-        "appended_at",
-        "has_value",
-        F.coalesce("position", F.lit(0)).alias("position"),
-        "line",
-        field_text(F.col("fields"), 0).alias("category"),
-        field_text(F.col("fields"), 1).alias("value"),
-    )
+    return with_reading(lines.fillna({"position": 0}))
 
 
 def hourly_counts(
-    readings: DataFrame, threshold: float = THRESHOLD, lateness: timedelta = timedelta(days=1)
+    readings: DataFrame,
+    threshold: float = THRESHOLD,
+    lateness: timedelta = timedelta(days=1),
+    watermark: Watermark = trailing_watermark,
 ) -> DataFrame:
     """Topic readings above the threshold per category and UTC hour of arrival.
 
@@ -73,7 +76,9 @@ def hourly_counts(
     an open hour costs one counter per category.
     """
     passing, count = above(readings, threshold), F.count("*").alias("count")
-    counts = per_arrival_window(passing, timedelta(hours=1), lateness, "category", count)
+    counts = per_tumbling_window(
+        passing, "appended_at", timedelta(hours=1), "category", [count], lateness, watermark
+    )
     return counts.withColumnRenamed("window_start", "hour_start")
 
 

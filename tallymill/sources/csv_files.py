@@ -1,43 +1,73 @@
-"""CSV files in the library's dialect."""
+"""CSV files in the library's dialect.
+
+Files that come from outside are read as text and split by :mod:`tallymill.functions.csv`, so every
+job sees the same fields in a line. Spark's own CSV source reads back what it wrote, and infers.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import re
+from collections.abc import Sequence
 
-from tallymill.functions.csv import DIALECT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-HEADER_CHECK = {"enforceSchema": "false"}
+from tallymill.functions.text import is_blank, utf8_text
 
-_WITH_HEADER = {**DIALECT, "header": "true", "dateFormat": "yyyy-MM-dd", "lineSep": "\n"}
+_DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    # By default NUL has this role, and so vanishes from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "header": "true",
+}
+_AS_WRITTEN = {**_DIALECT, "dateFormat": "yyyy-MM-dd", "lineSep": "\n"}
 
 # A file whose fields may hold line breaks cannot be split, so one task reads all of it.
 ROWS_PER_FILE = 1_000_000
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: StructType | str | None = None,
-    *,
-    header: bool = True,
-    infer_types: bool = False,
+def csv_lines(text_files: DataFrame) -> DataFrame:
+    """``file`` and ``line`` of the lines that are not blank, from a scan or stream of text."""
+    line = utf8_text(F.col("value")).alias("line")
+    filled = text_files.where(~is_blank(F.col("value")))
+    return filled.select(F.col("_metadata.file_path").alias("file"), line)
+
+
+def totals_below_header(
+    lines: DataFrame, headings: Sequence[str], groups: Sequence[str | Column], *sums: Column
 ) -> DataFrame:
-    """Files with one record per line, which Spark can split among tasks.
+    """The ``line_count`` and the ``sums`` of each group in each file of :func:`csv_lines`.
 
-    Without a schema the names come from the header and every column is text, unless
-    ``infer_types`` spends an extra pass over the files on their types. A file whose header has
-    other names, or has them in another order, fails the job rather than being misread.
+    A task cannot tell which of its lines opens a file, so headers are counted like any line and
+    one is then taken off for each file; a repeated header stays a line. The ``sums`` must be of
+    numbers, which a header does not hold. A file without these headings, in any case and in this
+    order, fails the job rather than being misread.
     """
-    reader = spark.read.options(**DIALECT, **HEADER_CHECK)
-    return reader.csv(path, schema=schema, header=header, inferSchema=infer_types)
+    header = ",".join(f'"?{re.escape(heading)}"?' for heading in headings)
+    is_header = F.col("line").rlike(rf"(?i)\A{header}\z").alias("is_header")
+    counted = lines.groupBy("file", is_header, *groups).agg(F.count("*").alias("line_count"), *sums)
+    complaint = F.concat(F.lit(f"CSV header does not conform to {','.join(headings)}: "), "file")
+    line_count = F.when(
+        F.bool_or("is_header").over(Window.partitionBy("file")),
+        F.col("line_count") - F.col("is_header").cast("int"),
+    ).otherwise(F.raise_error(complaint))
+    return counted.withColumn("line_count", line_count).where("line_count > 0").drop("is_header")
+
+
+def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Files of any one layout, named by their header and typed by an extra pass over them."""
+    return spark.read.options(**_DIALECT).csv(path, inferSchema=True, enforceSchema=False)
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write UTF-8 files with a header, quoting fields with commas, quotes or line breaks."""
-    frame.write.options(**_WITH_HEADER, maxRecordsPerFile=ROWS_PER_FILE).mode(mode).csv(path)
+    frame.write.options(**_AS_WRITTEN, maxRecordsPerFile=ROWS_PER_FILE).mode(mode).csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Restore the rows that :func:`write_csv` stored. An empty text comes back as null."""
-    return spark.read.options(**_WITH_HEADER, multiLine=True).schema(schema).csv(path)
+    return spark.read.options(**_AS_WRITTEN, multiLine=True).schema(schema).csv(path)

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
+from fnmatch import fnmatchcase
+from functools import reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.errors import JobError
-from tallymill.settings import scoped_settings
+from tallymill.session import cut_lineage
 from tallymill.sources import filesystem
 from tallymill.sources.literals import literal_rows
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_ENTRY_SCHEMA = "path string, is_dir boolean, size_bytes bigint, modified_ms bigint"
+_MOUNT_AND_PATH = r"([^:]+:(?://[^/]*)?)(.*)"
 
 
 def list_directory(spark: SparkSession, address: str) -> DataFrame:
@@ -20,19 +28,50 @@ def list_directory(spark: SparkSession, address: str) -> DataFrame:
     """
     if not filesystem.exists(spark, address):
         raise JobError(f"There is nothing at {address}.")
-    schema = "path string, is_dir boolean, size_bytes bigint, modified_at bigint"
-    entries = literal_rows(spark, filesystem.list_folder(spark, address), schema)
-    return entries.withColumn("modified_at", F.timestamp_millis("modified_at"))
+    return _with_time(literal_rows(spark, filesystem.list_folder(spark, address), _ENTRY_SCHEMA))
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The data files at any depth under ``root`` whose names fit a glob pattern.
+    """The data files at any depth under ``root`` whose names fit a glob pattern, empty ones too.
 
-    Spark lists a wide tree in parallel tasks. It takes neither empty files nor names that start
-    with ``_`` or a dot for data.
+    Tasks list the tree level by level, so no name passes through the coordinating process. They
+    use Arrow's file systems. Names that start with ``_`` or a dot are no data, nor is what lies
+    below them.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    # By default every folder gets a task of its own, which costs more than listing it.
-    with scoped_settings(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}):
-        files = reader.format("binaryFile").load(root).select("path", "length", "modificationTime")
-    return files.toDF("path", "size_bytes", "modified_at")
+    if not filesystem.exists(spark, root):
+        raise JobError(f"There is nothing at {root}.")
+    mount, top = re.fullmatch(_MOUNT_AND_PATH, filesystem.qualified(spark, root)).groups()
+    address = re.sub("^s3a:", "s3:", f"{mount}/")
+
+    def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, bucket = FileSystem.from_uri(address)
+        bucket = bucket.rstrip("/")
+        for path in (bucket + path for batch in batches for path in batch["path"].to_pylist()):
+            own = files.get_file_info(path)
+            entries = [own] if own.is_file else files.get_file_info(FileSelector(path))
+            rows = [
+                {
+                    "path": entry.path.removeprefix(bucket),
+                    "is_dir": not entry.is_file,
+                    "size_bytes": entry.size or 0,
+                    "modified_ms": (entry.mtime_ns or 0) // 1_000_000,
+                }
+                for entry in entries
+                if not entry.base_name.startswith(("_", "."))
+                and (fnmatchcase(entry.base_name, pattern) or not entry.is_file)
+                and entry.type in (FileType.File, FileType.Directory)
+            ]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    folders, levels = literal_rows(spark, [(top,)], "path string"), []
+    while count := folders.count():
+        spread = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
+        levels.append(cut_lineage(spread.mapInArrow(list_folders, _ENTRY_SCHEMA)))
+        folders = levels[-1].where("is_dir").select("path")
+    found = reduce(DataFrame.union, levels).where("NOT is_dir").drop("is_dir")
+    return _with_time(found.withColumn("path", F.concat(F.lit(mount), "path")))
+
+
+def _with_time(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("modified_at", F.timestamp_millis("modified_ms")).drop("modified_ms")

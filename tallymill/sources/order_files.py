@@ -5,12 +5,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymill.functions.csv import DIALECT
 from tallymill.functions.parsing import iso_date, plain_integer
 from tallymill.sources.arriving_files import arriving_files
-from tallymill.sources.csv_files import HEADER_CHECK, read_csv, read_written_csv, write_csv
+from tallymill.sources.csv_files import csv_lines, read_inferred_csv, read_written_csv, write_csv
 
 
 class OrderField(NamedTuple):
@@ -55,22 +53,18 @@ ORDER_COLUMNS = tuple(field.column for field in ORDER_FIELDS)
 ORDER_HEADINGS = tuple(field.heading for field in ORDER_FIELDS)
 ORDER_SCHEMA = ", ".join(f"{field.column} {field.data_type}" for field in ORDER_FIELDS)
 
-_TEXT_SCHEMA = ", ".join(f"{heading} string" for heading in ORDER_HEADINGS)
 
+def read_order_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``file`` and ``line`` of the export files at any depth under a path."""
+    return csv_lines(spark.read.text(path, recursiveFileLookup=True))
 
-def _typed(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        *(field.parse(F.col(field.heading)).alias(field.column) for field in ORDER_FIELDS)
-    )
 
-
-def read_order_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Typed orders from export files with a header and one order per line.
-
-    No line is rejected: a missing or unreadable field is null and surplus fields are ignored.
-    Only the fields that a query uses are converted.
-    """
-    return _typed(read_csv(spark, path, _TEXT_SCHEMA))
+def stream_order_lines(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Like :func:`read_order_lines`, for the files that arrive in a folder."""
+    reader = arriving_files(spark, "value string", files_per_batch)
+    return csv_lines(reader.text(folder, recursiveFileLookup=True))
 
 
 def read_inferred_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -79,18 +73,10 @@ def read_inferred_orders(spark: SparkSession, path: str) -> DataFrame:
     Fields are known by their headings, in any case. Finding the types costs an extra pass.
     """
     columns = {field.heading.lower(): field.column for field in ORDER_FIELDS}
-    orders = read_csv(spark, path, infer_types=True)
+    orders = read_inferred_csv(spark, path)
     return orders.toDF(*(columns.get(heading.lower(), heading) for heading in orders.columns))
 
 
-def stream_order_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Like :func:`read_order_files`, for the files that arrive in a folder."""
-    reader = arriving_files(spark, _TEXT_SCHEMA, files_per_batch)
-    return _typed(reader.options(**DIALECT, **HEADER_CHECK).csv(folder, header=True))
-
-
 def export_orders(orders: DataFrame, folder: str) -> None:
     """Write orders as CSV files under the export header, replacing the folder's content."""
     write_csv(orders.select(*ORDER_COLUMNS).toDF(*ORDER_HEADINGS), folder)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.csv import DIALECT
 from tallymill.functions.time import utc_date
 from tallymill.operators import readings
-from tallymill.operators.readings import READING_SCHEMA, THRESHOLD
+from tallymill.operators.readings import THRESHOLD
+from tallymill.operators.time_windows import Watermark
 from tallymill.sources import filesystem
+from tallymill.sources.landing import (
+    BOUNDED_FILES,
+    MARK_PARTITION,
+    landing_values,
+    read_landed_lines,
+)
 from tallymill.sources.partitioned import replacing_partitions
 from tallymill.sources.result_tables import KeyedTable
 from tallymill.sources.topics import Topic
@@ -19,17 +25,11 @@ from tallymill.streaming.runner import StreamRun
 from tallymill.streaming.sinks import Sink
 
 
-def _raw_values(records: DataFrame, *beside: Column) -> DataFrame:
-    """Non-null values as a text column. The cast keeps every byte, valid UTF-8 or not."""
-    filled = records.where(F.col("record_value").isNotNull())
-    return filled.select(F.col("record_value").cast("string").alias("value"), *beside)
-
-
 def start_landing(
     spark: SparkSession, topic: Topic, landing: str, run: StreamRun
 ) -> StreamingQuery:
     """Copy each value, unchanged and exactly once, to a line of the text files in ``landing``."""
-    return run.launch(_raw_values(run.records(spark, topic)), sinks.text_folder(landing))
+    return run.consume(spark, topic, landing_values, sinks.landing_folder(landing))
 
 
 def hourly_counts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -42,8 +42,12 @@ def start_hourly_counts(
     spark: SparkSession, topic: Topic, sink: Sink, run: StreamRun, threshold: float = THRESHOLD
 ) -> StreamingQuery:
     """Count readings above the threshold per category and hour, emitting the changed counts."""
-    counts = readings.hourly_counts(readings.topic_readings(run.records(spark, topic)), threshold)
-    return run.launch(counts, sink, "update")
+
+    def counts(records: DataFrame, watermark: Watermark) -> DataFrame:
+        lines = readings.topic_readings(records)
+        return readings.hourly_counts(lines, threshold, watermark=watermark)
+
+    return run.consume_in_time(spark, topic, counts, sink)
 
 
 def start_daily_increments(
@@ -64,19 +68,19 @@ def start_daily_increments(
 
     def land_and_count(lines: DataFrame, run_no: int) -> None:
         numbered = lines.withColumn("run_no", F.lit(run_no))
-        replacing_partitions(numbered, "run_date", "run_no").text(landing)
+        writer = replacing_partitions(numbered, "run_date", "run_no", MARK_PARTITION)
+        writer.options(**BOUNDED_FILES).text(landing)
         new_folders = filesystem.matching_paths(spark, landing, f"run_date=*/run_no={run_no}")
         days = [filesystem.literal_path(folder.rpartition("/")[0]) for folder in new_folders]
         if days:
-            reader = spark.read.options(**DIALECT, basePath=landing)
-            landed = reader.schema(f"{READING_SCHEMA}, run_date date, run_no bigint").csv(days)
+            landed = readings.with_reading(read_landed_lines(spark, landing, days))
             counts = readings.category_counts(readings.above(landed, threshold), "run_date")
             replacing_partitions(counts, "run_date").parquet(output)
 
     filesystem.make_folder(spark, output)
     run_date = utc_date(F.col("appended_at")).alias("run_date")
-    lines = _raw_values(run.records(spark, topic), run_date)
-    return run.launch(lines, sinks.each_batch(land_and_count))
+    sink = sinks.each_batch(land_and_count)
+    return run.consume(spark, topic, lambda records: landing_values(records, run_date), sink)
 
 
 def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.operators import sales
-from tallymill.sources.order_files import stream_order_files
-from tallymill.sources.result_tables import SnapshotTable
+from tallymill.operators.csv_lines import exported_totals
+from tallymill.sources.order_files import stream_order_lines
+from tallymill.sources.result_tables import SnapshotTable, SummedTable
 from tallymill.streaming.runner import StreamRun
-from tallymill.streaming.sinks import Sink
+from tallymill.streaming.sinks import each_batch
+
+_REPORT_SCHEMA = "category string, order_count bigint, total_profit bigint"
 
 
 def category_profit_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """A table for the output of :func:`start_category_profit`."""
-    return SnapshotTable(spark, path, "category string, order_count bigint, total_profit bigint")
+    """The output of :func:`start_category_profit`."""
+    return SnapshotTable(spark, path, _REPORT_SCHEMA)
 
 
 def start_category_profit(
-    spark: SparkSession, folder: str, sink: Sink, run: StreamRun
+    spark: SparkSession, folder: str, path: str, run: StreamRun
 ) -> StreamingQuery:
-    """Read each export in a folder once, emitting the whole category report after every batch."""
-    orders = stream_order_files(spark, folder, run.batch_limit)
-    totals = sales.roll_up(sales.line_totals(orders), "category")
-    return run.launch(totals.select("category", "order_count", "total_profit"), sink, "complete")
+    """Read each export in a folder once, and publish the whole category report after every batch.
+
+    Checking the header of each file takes an aggregate of its own, and a stream can keep only one
+    running. So each batch is totalled alone, and the shares are summed beside the checkpoint.
+    """
+    shares = SummedTable(spark, f"{run.checkpoint}/totals", _REPORT_SCHEMA, ("category",))
+    report = category_profit_table(spark, path)
+
+    def publish(lines: DataFrame, batch_no: int) -> None:
+        shares.add(exported_totals(lines, "category"), batch_no)
+        report.replace(shares.read())
+
+    return run.launch(stream_order_lines(spark, folder, run.batch_limit), each_batch(publish))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.scaling import cached
+from tallymill.sources.landing import BOUNDED_FILES, MARK_PARTITION
 from tallymill.sources.partitioned import BatchLog
 from tallymill.sources.result_tables import KeyedTable, SnapshotTable
 
@@ -49,9 +50,10 @@ def parquet_folder(path: str, *partitioned_by: str) -> Sink:
     return lambda writer: writer.format("parquet").option("path", path)
 
 
-def text_folder(path: str) -> Sink:
-    """Append one text column as lines, with the same guarantee as :func:`parquet_folder`."""
-    return lambda writer: writer.format("text").option("path", path)
+def landing_folder(path: str) -> Sink:
+    """Append values to a landing folder, with the same guarantee as :func:`parquet_folder`."""
+    options = {**BOUNDED_FILES, "path": path}
+    return lambda writer: writer.format("text").options(**options).partitionBy(MARK_PARTITION)
 
 
 def each_batch(handle: Callable[[DataFrame, int], object]) -> Sink:

@@ -86,4 +86,4 @@ def write_text(path: Path, *lines: str) -> str:
 
 def written_bytes(folder: str) -> bytes:
     """The content of a Spark output's files, in name order."""
-    return b"".join(path.read_bytes() for path in sorted(Path(folder).glob("part-*")))
+    return b"".join(path.read_bytes() for path in sorted(Path(folder).rglob("part-*")))

@@ -12,10 +12,11 @@ from pyspark.errors import AnalysisException
 from tallymill.errors import JobError
 from tallymill.jobs import readings as jobs
 from tallymill.plans import readings as plans
-from tallymill.sources.text_files import read_lines
+from tallymill.sources.landing import read_landed_lines
 from tallymill.sources.topics import KafkaTopic
 from tallymill.streaming import readings as streams
 from tallymill.streaming import sinks
+from tallymill.streaming.runner import StreamRun
 from tests.building import at, deliver, write_text, written_bytes
 from tests.comparing import assert_quantile, assert_rows, grouped, rows_of, sql_rows
 
@@ -47,7 +48,7 @@ def test_readers_ignore_the_files_of_an_unfinished_landing(spark, topic, config)
     deliver(topic, b"a,200")
     jobs.land(spark, config)
     write_text(Path(config.landing) / "part-left-by-a-lost-task.txt", "a,200")
-    assert_rows(read_lines(spark, config.landing), [("a,200",)])
+    assert_rows(read_landed_lines(spark, config.landing), [("a,200",)])
     assert_rows(jobs.run_daily(spark, config), [("a", 1)])
 
 
@@ -150,6 +151,22 @@ def test_increment_interrupted_after_landing_is_made_up_for(topic, increment, mo
     assert_rows(increment(), [(DAY_1, "a", 1)])
 
 
+def test_all_jobs_see_the_same_fields_in_odd_lines(spark, tmp_path, topic, config):
+    marked = "\ufeffm,200".encode()
+    deliver(topic, marked, marked + b"\r\nm,200\r", b'g,"200" ', b'"b" ,200', b'q,"200', b"\t")
+    expected = [("\ufeffm", 2), ("m", 1), ('"b" ', 1), ("q", 1)]
+    assert_rows(jobs.run_daily(spark, config), expected)
+    assert jobs.audit(topic.read(spark), f"{tmp_path}/bad").first().kept_lines == 5
+
+    days, counts, hours = (f"{tmp_path}/{name}" for name in ("days", "counts", "hours"))
+    daily = StreamRun(f"{days}-position")
+    streams.start_daily_increments(spark, topic, days, counts, daily).awaitTermination()
+    assert_rows(streams.read_daily_counts(spark, counts).drop("run_date"), expected)
+    table, hourly = streams.hourly_counts_table(spark, hours), StreamRun(f"{hours}-position")
+    streams.start_hourly_counts(spark, topic, sinks.upsert_into(table), hourly).awaitTermination()
+    assert_rows(table.read().drop("hour_start"), expected)
+
+
 def test_hourly_counts_resume_without_recounting(spark, topic, run, output):
     table = streams.hourly_counts_table(spark, output)
     for minute in (1, 60, 59):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -13,13 +14,14 @@ from pyspark.sql.datasource import (
 )
 
 from tallymill.settings import scoped_settings
-from tallymill.sources.csv_files import read_csv
+from tallymill.sources.csv_files import read_inferred_csv
 from tallymill.sources.literals import literal_rows
 from tallymill.sources.text_files import read_numbered_lines
 from tallymill.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.building import EPOCH, write_text
 from tests.comparing import assert_rows, grouped, rows_of
 
+KEYS = ("record_key", "record_value")
 KEYED = "record_key string, record_value string"
 
 
@@ -73,7 +75,7 @@ def test_kafka_stream_options():
 def test_kafka_records_have_the_columns_of_a_folder_topic(with_connector, topic):
     records = KafkaTopic("broker:9092", "orders").read(with_connector)
     assert records.dtypes == topic.read(with_connector).dtypes
-    stream = KafkaTopic("broker:9092", "orders").stream(with_connector, "unused", "latest", None)
+    stream = KafkaTopic("broker:9092", "orders").stream(with_connector, "latest", None)
     assert stream.isStreaming and stream.dtypes == records.dtypes
     ((partition, offset, _, key, options),) = rows_of(records)
     assert (partition, offset, key) == (3, 2**40, "user1")
@@ -97,11 +99,24 @@ def test_folder_topic_keeps_a_key_in_one_partition_at_rising_offsets(spark, topi
     assert all(first == second for first, second in partitions.values())
 
 
-def test_csv_columns_are_text_unless_their_types_are_inferred(spark, tmp_path):
+def test_publishing_scans_the_topic_only_after_an_interruption(spark, topic, monkeypatch):
+    record = literal_rows(spark, [("a", "sent")], KEYED)
+    topic.publish(record)
+    with monkeypatch.context() as patch:
+        patch.delattr(FolderTopic, "read")
+        topic.publish(record.limit(0))
+        topic.publish(record)
+    with pytest.raises(Exception, match="broken pipe"):
+        topic.publish(spark.range(1).select(F.lit("a"), F.raise_error("broken pipe")).toDF(*KEYS))
+    topic.publish(record)
+    assert_rows(topic.read(spark).select("record_offset"), zip(range(3)))
+
+
+def test_csv_types_can_be_inferred(spark, tmp_path):
     folder = write_text(tmp_path / "a.csv", "Product,Profit", '"Pole 14"", red",590')
-    assert_rows(read_csv(spark, folder), [('Pole 14", red', "590")])
-    inferred = read_csv(spark, folder, infer_types=True)
+    inferred = read_inferred_csv(spark, folder)
     assert inferred.dtypes == [("Product", "string"), ("Profit", "int")]
+    assert_rows(inferred, [('Pole 14", red', 590)])
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):

@@ -44,6 +44,13 @@ def test_inventory_sums_the_data_files_of_each_folder(spark, root):
     assert_rows(folder_inventory(list_files(spark, root)), expected)
 
 
+def test_inventory_counts_empty_files_and_takes_odd_names(spark, tmp_path):
+    for name in ("100% [odd] näme/empty.txt", "_hidden/a.txt"):
+        write_text(tmp_path / name)
+    inventory = folder_inventory(list_files(spark, str(tmp_path))).drop("last_modified")
+    assert_rows(inventory, [(f"file:{tmp_path}/100% [odd] näme", 0, 1)])
+
+
 def test_inventory_takes_a_name_pattern(spark, root):
     assert_rows(list_files(spark, root, "*.csv").select("path"), [(f"{root}/deep/er/c.csv",)])
 
