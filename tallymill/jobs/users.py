@@ -1,18 +1,29 @@
-"""Three ways of loading delivered users into the warehouse: append, reload and merge."""
+"""Loading delivered users into the warehouse: append, reload, rebuild and merge."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallymill.operators.users import AGE_LIMIT, current_users, older_than
-from tallymill.sources.catalog import Database, Table
+from tallymill.operators.users import AGE_LIMIT, current_users, merged_users, older_than
+from tallymill.session import cut_lineage
+from tallymill.sources import filesystem
+from tallymill.sources.catalog import Database, ManagedTable, Table
 from tallymill.sources.partitioned import replacing_partitions
-from tallymill.sources.result_tables import SnapshotTable
 
 USER_COLUMNS = "id bigint, name string, age int"
 LOAD_COLUMNS = f"{USER_COLUMNS}, load_no int"
 PREVIEW_ROWS = 20
+BUCKETS = 16
+
+_WHOLE_VERSION = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 def deliveries(loads: DataFrame) -> list[DataFrame]:
@@ -35,7 +46,7 @@ def append_and_report(rows: DataFrame, database: Database, age: int = AGE_LIMIT)
     database.use()
     table.append(rows)
     older = older_than(table.read(), age)
-    print("All users:")
+    print(f"All users in {database.name}.users:")
     table.select_all().show(PREVIEW_ROWS)
     print(f"Users older than {age}:")
     older.show(PREVIEW_ROWS)
@@ -49,27 +60,65 @@ def reload_deliveries(loads: DataFrame, database: Database) -> Table:
     return table
 
 
+def rebuild_users(
+    loads: DataFrame, database: Database, literals: Sequence[Sequence[Any]] = ()
+) -> ManagedTable:
+    """Start the users table afresh, with each distinct delivered row once and the literal rows."""
+    table = database.new_managed_table("users", USER_COLUMNS)
+    table.append(loads.select(*table.read().columns).distinct())
+    table.insert_values(literals)
+    return table
+
+
 class CurrentUsers:
     """A catalog table with one current row per user, into which deliveries are merged.
 
-    A merge writes the next version beside the present one and then points the catalog at it, so
-    an interrupted merge leaves the table as it was. Versions and quarantine lie under ``path``.
+    The table is partitioned into ``buckets`` by a hash of the id; the first merge fixes their
+    number. A merge writes the buckets that it touches beside the present ones and then points the
+    catalog at them, so an interrupted merge leaves every bucket whole. Versions and quarantine lie
+    under ``path``.
     """
 
-    def __init__(self, database: Database, path: str) -> None:
-        self.table = database.table("current_users", LOAD_COLUMNS)
+    def __init__(self, database: Database, path: str, buckets: int = BUCKETS) -> None:
+        columns = f"{LOAD_COLUMNS}, bucket int"
+        self.table = database.table("current_users", columns, partitioned_by="bucket")
         self.quarantine = f"{path}/quarantine"
-        self._versions = SnapshotTable(database.spark, f"{path}/versions", LOAD_COLUMNS)
-        # The catalog is behind if it is new, or if a merge stopped just short of its last step.
-        for latest in self._versions.current_folders():
-            self.table.point_at(latest)
+        self._spark, self._versions = database.spark, f"{path}/versions"
+        if not filesystem.exists(self._spark, f"{path}/buckets"):
+            filesystem.write_note(self._spark, f"{path}/buckets", str(buckets))
+        fixed = int(filesystem.read_note(self._spark, f"{path}/buckets"))
+        self._bucket = F.pmod(F.xxhash64("id"), F.lit(fixed)).cast("int").alias("bucket")
+        # The catalog is behind if it is new, or if a merge stopped during its last step.
+        self._point_at(*self._finished_versions())
+
+    def read(self) -> DataFrame:
+        """The current row of every user."""
+        return self.table.read().drop("bucket")
 
     def merge(self, delivery: DataFrame) -> None:
         """Update known ids, insert new ones, and quarantine the rows without one.
 
         Merging a delivery again, even an old one, changes nothing.
         """
+        delivery = delivery.to(StructType.fromDDL(LOAD_COLUMNS))
         unidentified = delivery.where(F.col("id").isNull())
         replacing_partitions(unidentified, "load_no").parquet(self.quarantine)
-        merged = current_users(self.table.read().unionByName(delivery))
-        self.table.point_at(self._versions.replace(merged))
+        winners = cut_lineage(current_users(delivery))
+        touched = [bucket for (bucket,) in winners.select(self._bucket).distinct().collect()]
+        stored = self.table.read().where(F.col("bucket").isin(touched)).drop("bucket")
+        version = max(self._finished_versions(), default=0) + 1
+        writer = merged_users(stored, winners).select("*", self._bucket).write.partitionBy("bucket")
+        writer.options(**_WHOLE_VERSION).mode("overwrite").parquet(f"{self._versions}/{version}")
+        self._point_at(version)
+
+    def _finished_versions(self) -> list[int]:
+        markers = filesystem.matching_paths(self._spark, self._versions, "[0-9]*/_SUCCESS")
+        return sorted(int(marker.split("/")[-2]) for marker in markers)
+
+    def _point_at(self, *versions: int) -> None:
+        latest = {
+            int(folder.rpartition("=")[2]): folder
+            for version in versions
+            for folder in filesystem.matching_paths(self._spark, self._versions, f"{version}/*=*")
+        }
+        self.table.point_partitions_at("bucket", latest)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.scaling import broadcast_if_small
+
 AGE_LIMIT = 26
 
 
@@ -28,6 +30,16 @@ def current_users(loads: DataFrame) -> DataFrame:
     return winners.select("id", "winner.name", "winner.age", "winner.load_no")
 
 
+def merged_users(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """:func:`current_users` of two tables that have one row per id each.
+
+    If the ``winners`` are few, only the stored rows with their ids are shuffled.
+    """
+    ids = broadcast_if_small(winners.select("id"))
+    contested = stored.join(ids, "id", "left_semi").unionByName(winners)
+    return stored.join(ids, "id", "left_anti").unionByName(current_users(contested))
+
+
 def repeated_users(loads: DataFrame) -> DataFrame:
     """The ids stored more than once. A ``version_count`` of 1 means that the rows are copies."""
     versions = _identified(loads).groupBy("id", "name", "age")

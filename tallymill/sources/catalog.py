@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -56,9 +56,9 @@ class Database:
         folder and adopts the files that an earlier run left there.
         """
         self.create_if_absent()
-        full_name = f"{_identifier(self.name)}.{_identifier(name)}"
+        full_name = self._full_name(name)
         if not self.spark.catalog.tableExists(full_name):
-            folder = f"{unquote(self.spark.catalog.getDatabase(self.name).locationUri)}/{name}"
+            folder = self._folder(name)
             has_history = filesystem.exists(self.spark, folder)
             filesystem.make_folder(self.spark, folder)
             layout = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
@@ -70,6 +70,32 @@ class Database:
                 self.spark.catalog.recoverPartitions(full_name)
         return Table(self.spark, full_name)
 
+    def new_managed_table(self, name: str, columns: str) -> ManagedTable:
+        """Create an empty Parquet table whose files belong to the catalog.
+
+        What an earlier run left under that name is set aside as ``<name>_retired_<suffix>``, so
+        its rows neither come back nor get lost.
+        """
+        self.create_if_absent()
+        retired = f"{name}_retired_{uuid.uuid4().hex[:12]}"
+        full_name = self._full_name(name)
+        if self.spark.catalog.tableExists(full_name):
+            self.spark.sql(f"ALTER TABLE {full_name} RENAME TO {self._full_name(retired)}")
+            print(f"The earlier table is now {self.name}.{retired}.")
+        if filesystem.exists(self.spark, self._folder(name)):
+            filesystem.move(self.spark, self._folder(name), self._folder(retired))
+            print(f"The earlier table's files are now in {self._folder(retired)}.")
+            if self.spark.catalog.tableExists(self._full_name(retired)):
+                Table(self.spark, self._full_name(retired)).point_at(self._folder(retired))
+        self.spark.sql(f"CREATE TABLE {full_name} ({columns}) USING PARQUET")
+        return ManagedTable(self.spark, full_name)
+
+    def _full_name(self, table: str) -> str:
+        return f"{_identifier(self.name)}.{_identifier(table)}"
+
+    def _folder(self, table: str) -> str:
+        return f"{unquote(self.spark.catalog.getDatabase(self.name).locationUri)}/{table}"
+
 
 def empty_database(spark: SparkSession, name: str) -> Database:
     """A database in a new work folder. If the name is taken it gets a suffix; none is dropped."""
@@ -113,8 +139,25 @@ class Table:
         """Switch an unpartitioned table to a folder of finished files, in one catalog step."""
         self.spark.sql(f"ALTER TABLE {self.name} SET {_location(self.spark, folder)}")
 
+    def point_partitions_at(self, column: str, folders: Mapping[int, str]) -> None:
+        """Switch partitions of an integer column to folders of finished files, one by one."""
+        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        for value, folder in folders.items():
+            partition = f"PARTITION ({column} = {value:d})"
+            change = f"{partition} SET" if f"{column}={value}" in known else f"ADD {partition}"
+            self.spark.sql(f"ALTER TABLE {self.name} {change} {_location(self.spark, folder)}")
+        self.spark.catalog.refreshTable(self.name)
+
     def _insert(self, rows: DataFrame, overwrite: bool, partitions: str = "static") -> None:
         in_table_order = rows.select(*self.read().columns)
         spark, required = rows.sparkSession, {**LEGACY_PARQUET, _OVERWRITE_MODE: partitions}
         with default_settings(spark, UNSORTED_WRITES), scoped_settings(spark, required):
             in_table_order.write.insertInto(self.name, overwrite=overwrite)
+
+
+class ManagedTable(Table):
+    """A table that this run has created, and so may drop."""
+
+    def drop(self) -> None:
+        """Remove the catalog entry and the data files."""
+        self.spark.sql(f"DROP TABLE {self.name}")

@@ -68,7 +68,7 @@ def test_merging_an_old_delivery_again_changes_nothing(spark, database, loads, o
         users = jobs.CurrentUsers(database, output)
         users.merge(delivery)
         forget_table(users.table)
-    assert_rows(jobs.CurrentUsers(database, output).table.read(), [ANN_LATER, BO])
+    assert_rows(jobs.CurrentUsers(database, output).read(), [ANN_LATER, BO])
     assert_rows(spark.read.parquet(users.quarantine), [NOBODY])
 
 
@@ -80,12 +80,40 @@ def test_interrupted_merge_leaves_the_table_readable(spark, database, loads, out
     )
     with pytest.raises(Exception, match="disk failure"):
         users.merge(unreadable)
-    assert_rows(users.table.read(), [ANN])
+    assert_rows(users.read(), [ANN])
     users.merge(loads(BO))
-    assert_rows(users.table.read(), [ANN, BO])
+    assert_rows(users.read(), [ANN, BO])
 
 
 def test_empty_database_never_takes_over_an_existing_one(spark, database, loads):
     jobs.users_table(database).append(loads(ANN))
     assert jobs.users_table(empty_database(spark, database.name)).read().isEmpty()
     assert jobs.users_table(database).read().count() == 1
+
+
+def test_merge_rewrites_only_the_buckets_that_it_touches(database, loads, output):
+    users, others = jobs.CurrentUsers(database, output, 4), [(n, "Cy", 1, 1) for n in range(2, 40)]
+    users.merge(loads(ANN, *others))
+    users.merge(loads(ANN_LATER))
+    assert [len(list(Path(output, "versions", n).glob("bucket=*"))) for n in "12"] == [4, 1]
+    assert_rows(users.read(), [ANN_LATER, *others])
+
+
+def test_dropping_a_managed_table_removes_its_files(spark, database, loads):
+    table = jobs.rebuild_users(loads(ANN), database)
+    assert spark.catalog.getTable(table.name).tableType == "MANAGED"
+    table.drop()
+    assert not spark.catalog.tableExists(table.name) and not any(Path(database.location).iterdir())
+
+
+@pytest.mark.parametrize("is_in_catalog", [True, False])
+def test_rebuild_sets_the_earlier_rows_aside(spark, database, loads, is_in_catalog):
+    earlier = jobs.users_table(database)
+    earlier.append(loads(BO))
+    if not is_in_catalog:
+        forget_table(earlier)
+    delivered = loads(ANN, (*ANN[:3], 2), NOBODY, NOBODY)
+    rebuilt = jobs.rebuild_users(delivered, database, [(-2, "d'Arc, jr.", None)])
+    assert_rows(rebuilt.read(), [ANN[:3], NOBODY[:3], (-2, "d'Arc, jr.", None)])
+    (retired,) = Path(database.location).glob("users_retired_*")
+    assert_rows(spark.read.parquet(str(retired)), [BO[:3]])
