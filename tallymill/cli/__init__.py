@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Sequence
+from types import ModuleType
 
 from pyspark.errors import PySparkException
 
@@ -42,19 +43,19 @@ _AREAS = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all sub-commands."""
+def build_parser(areas: Sequence[ModuleType] = _AREAS) -> argparse.ArgumentParser:
+    """The parser of the sub-commands that these modules declare as ``commands``."""
     parser = argparse.ArgumentParser(prog="tallymill", description="Run a job on Spark.")
     parser.set_defaults(catalog_uri=None, warehouse_dir=None)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for area in _AREAS:
+    for area in areas:
         area.commands.add_to(subparsers)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, areas: Sequence[ModuleType] = _AREAS) -> int:
     """Run one job and return the exit status. Wrong arguments end it before Spark starts."""
-    args = build_parser().parse_args(argv)
+    args = build_parser(areas).parse_args(argv)
     settings = catalog_settings(args.catalog_uri, args.warehouse_dir)
     try:
         with build_session(f"tallymill {args.command}", settings) as spark:

@@ -7,9 +7,9 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tallymill.cli.options import (
-    OUTPUT_OR_CONSOLE,
+    OUTPUT,
+    OUTPUT_OR_PREVIEW,
     Commands,
-    folder_or_console,
     option,
     run_of,
     stream_options,
@@ -22,32 +22,32 @@ from tallymill.streaming import sinks
 commands = Commands()
 
 
-@commands.taking(*stream_options(start="latest"), OUTPUT_OR_CONSOLE)
+@commands.taking(
+    *stream_options(start="latest"), option("--output", "folder for the lines, instead of printing")
+)
 def enrich_messages(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and tell each message's text and length."""
     sink = sinks.parquet_folder(args.output) if args.output else sinks.console_lines("processed")
     streams.start_enrichment(spark, topic_of(args), sink, run_of(args)).awaitTermination()
 
 
-@commands.taking(*stream_options(), OUTPUT_OR_CONSOLE)
+@commands.taking(*stream_options(), *OUTPUT_OR_PREVIEW)
 def message_traffic(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and measure its messages per partition and 5-minute window."""
     sink = table_or_console(spark, args, streams.traffic_table)
     streams.start_traffic(spark, topic_of(args), sink, run_of(args)).awaitTermination()
 
 
-@commands.taking(*stream_options(), OUTPUT_OR_CONSOLE)
+@commands.taking(*stream_options(), *OUTPUT_OR_PREVIEW)
 def message_word_counts(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and keep running word counts."""
     sink = table_or_console(spark, args, streams.word_count_table)
     streams.start_word_counts(spark, topic_of(args), sink, run_of(args)).awaitTermination()
 
 
-@commands.taking(
-    option("model", "folder of a saved classifier"), *stream_options(), OUTPUT_OR_CONSOLE
-)
+@commands.taking(option("model", "folder of a saved classifier"), *stream_options(), OUTPUT)
 def classify_messages(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and classify each message."""
     streams.start_classification(
-        spark, topic_of(args), args.model, folder_or_console(args), run_of(args)
+        spark, topic_of(args), args.model, sinks.parquet_folder(args.output), run_of(args)
     ).awaitTermination()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +68,12 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def instant(text: str) -> datetime:
+    """An ISO date or time, which is UTC unless it names an offset."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def duration(name: str, description: str, default: timedelta) -> Option:
     """A flag that takes a number of seconds."""
     written = f"{default.total_seconds():g}"
@@ -81,14 +87,18 @@ TOPIC = (
 )
 POSITION = (
     option("--checkpoint", "shared folder that keeps position and state", required=True),
-    option("--batch-limit", "most offsets, or files of a folder, in one batch", type=int),
+    option("--batch-limit", "most offsets, or files, in one batch of a backlog", type=int),
 )
 FOLLOWING = (
     option("--until-caught-up", "end when the backlog is done", action="store_true"),
     duration("--pace", "least time from one batch to the next", timedelta(0)),
     option("--state-partitions", "tasks that share the state; fixed by the first run", type=int),
 )
-OUTPUT_OR_CONSOLE = option("--output", "folder for the result; without one it is printed")
+OUTPUT = option("--output", "folder for the result", required=True)
+OUTPUT_OR_PREVIEW = (
+    option("--output", "folder for the result; without one a preview is printed"),
+    option("--rows", "most rows in a preview of the result, or of a batch", type=int, default=20),
+)
 CATALOG = (
     option("--database", "catalog database", default=DEFAULT_DATABASE),
     option("--catalog-uri", "Hive metastore, as thrift://host:port; without one, Spark's catalog"),
@@ -131,14 +141,16 @@ def database_of(spark: SparkSession, args: Namespace) -> Database:
 
 def folder_or_console(args: Namespace) -> Sink:
     """Append to the Parquet folder ``--output``, or print."""
-    return sinks.parquet_folder(args.output) if args.output else sinks.console()
+    return sinks.parquet_folder(args.output) if args.output else sinks.console(args.rows)
 
 
 def table_or_console(
     spark: SparkSession, args: Namespace, table_at: Callable[[SparkSession, str], KeyedTable]
 ) -> Sink:
     """Upsert into the table at ``--output``, or print."""
-    return sinks.upsert_into(table_at(spark, args.output)) if args.output else sinks.console()
+    if args.output:
+        return sinks.upsert_into(table_at(spark, args.output))
+    return sinks.console(args.rows)
 
 
 def store_or_show(result: DataFrame, args: Namespace) -> None:
@@ -146,4 +158,4 @@ def store_or_show(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
+        result.show(args.rows, truncate=False)

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import plans
-from tallymill.cli.options import OUTPUT_OR_CONSOLE, Commands, option, store_or_show
+from tallymill.cli.options import OUTPUT_OR_PREVIEW, Commands, option, store_or_show
 
 commands = Commands()
 
@@ -36,7 +36,7 @@ _QUERIES = ready_made_queries()
 @commands.taking(
     option("name", "one of the queries below", choices=_QUERIES, metavar="name"),
     option("data_dir", "folder of the Parquet tables"),
-    OUTPUT_OR_CONSOLE,
+    *OUTPUT_OR_PREVIEW,
     details="\n".join(
         f"{name}\n    {inspect.getdoc(query).splitlines()[0]}" for name, query in _QUERIES.items()
     ),

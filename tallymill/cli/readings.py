@@ -7,7 +7,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tallymill.cli.options import (
-    OUTPUT_OR_CONSOLE,
+    OUTPUT_OR_PREVIEW,
     POSITION,
     TOPIC,
     Commands,
@@ -18,6 +18,7 @@ from tallymill.cli.options import (
     table_or_console,
     topic_of,
 )
+from tallymill.jobs import compaction
 from tallymill.jobs import readings as jobs
 from tallymill.operators.readings import THRESHOLD
 from tallymill.streaming import readings as streams
@@ -54,6 +55,22 @@ def land_readings(spark: SparkSession, args: Namespace) -> None:
     streams.start_landing(spark, topic_of(args), args.landing, run).awaitTermination()
 
 
+@commands.taking(_LANDING, *TOPIC)
+def archive_readings(spark: SparkSession, args: Namespace) -> None:
+    """Append all the topic's values to text files, in a folder for each day and hour."""
+    compaction.archive_by_hour(records_of(spark, args), args.landing)
+
+
+@commands.taking(
+    option("landing", "folder with a subfolder landing_date=yyyy-mm-dd for each day"),
+    option("--target-bytes", "size of a merged file", type=int, default=compaction.TARGET_BYTES),
+)
+def compact_landing(spark: SparkSession, args: Namespace) -> None:
+    """Merge each day's small files into large ones, after checking that no line changes."""
+    days = compaction.compact(spark, args.landing, args.target_bytes)
+    days.orderBy("landing_date", ascending=False).show()
+
+
 @commands.taking(
     option("input", "CSV files whose header names category and value"),
     _COUNTS,
@@ -79,7 +96,7 @@ def daily_increments(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
-@commands.taking(*stream_options(), _THRESHOLD, OUTPUT_OR_CONSOLE)
+@commands.taking(*stream_options(), _THRESHOLD, *OUTPUT_OR_PREVIEW)
 def hourly_counts(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and count the high values per category and hour."""
     sink = table_or_console(spark, args, streams.hourly_counts_table)

@@ -6,7 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tallymill.cli.options import OUTPUT_OR_CONSOLE, Commands, option, store_or_show
+from tallymill.cli.options import OUTPUT_OR_PREVIEW, Commands, option, store_or_show
 from tallymill.streaming import messages, readings, sales, transactions
 
 commands = Commands()
@@ -30,7 +30,7 @@ _TABLES = {
 @commands.taking(
     option("written_by", "the command that keeps the table", choices=_TABLES),
     option("table", "its output folder"),
-    OUTPUT_OR_CONSOLE,
+    *OUTPUT_OR_PREVIEW,
 )
 def read_result(spark: SparkSession, args: Namespace) -> None:
     """Print the current rows of a stream's result table, or export them as plain Parquet."""

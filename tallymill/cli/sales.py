@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tallymill.cli.options import (
     CATALOG,
     FOLLOWING,
-    OUTPUT_OR_CONSOLE,
+    OUTPUT_OR_PREVIEW,
     POSITION,
     Commands,
     database_of,
@@ -22,7 +22,6 @@ from tallymill.operators.csv_lines import infer_field_types
 from tallymill.sources.order_files import export_orders
 from tallymill.sources.text_files import read_numbered_lines
 from tallymill.streaming import sales as streams
-from tallymill.streaming import sinks
 
 commands = Commands()
 
@@ -61,7 +60,7 @@ def sales_load(spark: SparkSession, args: Namespace) -> None:
     loaded.rejected.groupBy("status").count().show()
 
 
-@commands.taking(_EXPORTS, OUTPUT_OR_CONSOLE)
+@commands.taking(_EXPORTS, *OUTPUT_OR_PREVIEW)
 def sales_infer_types(spark: SparkSession, args: Namespace) -> None:
     """Infer the column types of each export, to find the files that drift from the schema."""
     types = infer_field_types(read_numbered_lines(spark, args.exports))
@@ -85,5 +84,4 @@ def sales_store(spark: SparkSession, args: Namespace) -> None:
 )
 def sales_watch(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder for new exports and keep the profit per category current."""
-    sink = sinks.replace_in(streams.category_profit_table(spark, args.report))
-    streams.start_category_profit(spark, args.exports, sink, run_of(args)).awaitTermination()
+    streams.start_category_profit(spark, args.exports, args.report, run_of(args)).awaitTermination()

@@ -6,7 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tallymill.cli.options import OUTPUT_OR_CONSOLE, Commands, option, store_or_show
+from tallymill.cli.options import OUTPUT_OR_PREVIEW, Commands, option, store_or_show
 from tallymill.operators.storage import folder_inventory, root_listing
 from tallymill.sources.listings import list_directory, list_files
 
@@ -30,7 +30,7 @@ def list_root(spark: SparkSession, args: Namespace) -> None:
 @commands.taking(
     option("root", "folder to list, at all depths"),
     option("--pattern", "glob that file names must fit", default="*"),
-    OUTPUT_OR_CONSOLE,
+    *OUTPUT_OR_PREVIEW,
 )
 def inventory(spark: SparkSession, args: Namespace) -> None:
     """Count and size the data files in each folder of a tree."""

@@ -6,13 +6,13 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tallymill.cli.options import OUTPUT_OR_CONSOLE, TOPIC, Commands, records_of, store_or_show
+from tallymill.cli.options import OUTPUT_OR_PREVIEW, TOPIC, Commands, records_of, store_or_show
 from tallymill.operators.offsets import offset_ranges
 
 commands = Commands()
 
 
-@commands.taking(*TOPIC, OUTPUT_OR_CONSOLE)
+@commands.taking(*TOPIC, *OUTPUT_OR_PREVIEW)
 def topic_offsets(spark: SparkSession, args: Namespace) -> None:
     """Tell the earliest and latest offset and the backlog of each partition."""
     ranges = offset_ranges({args.topic: records_of(spark, args)})

@@ -9,15 +9,18 @@ from pyspark.sql import SparkSession
 
 from tallymill.cli.options import (
     CATALOG,
-    OUTPUT_OR_CONSOLE,
+    OUTPUT,
+    OUTPUT_OR_PREVIEW,
     TOPIC,
     Commands,
     database_of,
     duration,
     folder_or_console,
+    instant,
     option,
     records_of,
     run_of,
+    seconds,
     store_or_show,
     stream_options,
     table_or_console,
@@ -37,7 +40,6 @@ _EPOCH_UNIT = option("--epoch-unit", "unit of timestamps", choices=MILLIS_PER_UN
 _LATENESS = duration("--lateness", "how late a purchase may arrive", Windowing.lateness)
 _WINDOWING = (_EPOCH_UNIT, _LATENESS, duration("--window", "length of a window", Windowing.length))
 _STREAM = stream_options()
-_OUTPUT = option("--output", "folder for the result", required=True)
 
 
 def _windowing_of(args: Namespace) -> Windowing:
@@ -53,7 +55,7 @@ def publish_purchases(spark: SparkSession, args: Namespace) -> None:
 @commands.taking(
     *_STREAM,
     *_WINDOWING,
-    OUTPUT_OR_CONSOLE,
+    *OUTPUT_OR_PREVIEW,
     option(
         "--mode",
         "emit the changed groups, all groups, or closed windows",
@@ -74,7 +76,7 @@ def window_totals(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
-@commands.taking(*_STREAM, *_WINDOWING, _OUTPUT)
+@commands.taking(*_STREAM, *_WINDOWING, OUTPUT)
 def window_changes(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and log the window totals that each batch changed."""
     streams.start_window_change_log(
@@ -82,26 +84,33 @@ def window_changes(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
-@commands.taking(*TOPIC, *_WINDOWING, _OUTPUT)
+@commands.taking(*TOPIC, *_WINDOWING, OUTPUT)
 def window_backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the stored window totals from the whole topic."""
     table = streams.window_totals_table(spark, args.output)
     jobs.backfill_window_totals(records_of(spark, args), table, _windowing_of(args))
 
 
-@commands.taking(*TOPIC, *_WINDOWING, _OUTPUT)
+@commands.taking(
+    *TOPIC,
+    *_WINDOWING,
+    OUTPUT,
+    option("--since", "repair only the windows that start from this time on", type=instant),
+    option("--until", "repair only the windows that start before this time", type=instant),
+)
 def window_repair(spark: SparkSession, args: Namespace) -> None:
     """Correct the stored window totals for the late purchases that the stream dropped."""
     table = streams.window_totals_table(spark, args.output)
-    corrections = jobs.repair_window_totals(records_of(spark, args), table, _windowing_of(args))
+    records, windowing = records_of(spark, args), _windowing_of(args)
+    corrections = jobs.repair_window_totals(records, table, windowing, args.since, args.until)
     print(f"Corrected {corrections.count()} groups.")
 
 
 @commands.taking(
     *TOPIC,
     *_WINDOWING,
-    OUTPUT_OR_CONSOLE,
-    duration("--pace", "time from one batch of the stream to the next", lateness.DAILY),
+    *OUTPUT_OR_PREVIEW,
+    option("--pace", "seconds between the batches of the stream", type=seconds, required=True),
 )
 def late_purchases(spark: SparkSession, args: Namespace) -> None:
     """List the purchases that the windowed stream drops for being late."""
@@ -124,7 +133,7 @@ def daily_user_totals(spark: SparkSession, args: Namespace) -> None:
 @commands.taking(
     *_STREAM,
     *_WINDOWING,
-    OUTPUT_OR_CONSOLE,
+    *OUTPUT_OR_PREVIEW,
     duration("--slide", "time between the starts of two windows", streams.SLIDE),
 )
 def sliding_totals(spark: SparkSession, args: Namespace) -> None:
@@ -136,7 +145,7 @@ def sliding_totals(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.taking(
-    option("users", "Parquet table of delivered users"), *_STREAM, *_WINDOWING, _OUTPUT
+    option("users", "Parquet table of delivered users"), *_STREAM, *_WINDOWING, OUTPUT
 )
 def age_totals(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and total the purchases per window and age class of the buyer."""
@@ -146,7 +155,7 @@ def age_totals(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
-@commands.taking(*_STREAM, _EPOCH_UNIT, _LATENESS, OUTPUT_OR_CONSOLE)
+@commands.taking(*_STREAM, _EPOCH_UNIT, _LATENESS, *OUTPUT_OR_PREVIEW)
 def active_users(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and estimate the number of different buyers in each hour."""
     sink = table_or_console(spark, args, streams.active_users_table)
@@ -155,7 +164,22 @@ def active_users(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
-@commands.taking(*_STREAM, _EPOCH_UNIT, _OUTPUT)
+@commands.taking(
+    *_STREAM,
+    _EPOCH_UNIT,
+    _LATENESS,
+    OUTPUT,
+    duration("--gap", "longest pause within a session", streams.SESSION_GAP),
+)
+def shopping_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Follow the topic and store each user's burst of purchases once it has ended."""
+    sink = sinks.parquet_folder(args.output)
+    windowing = Windowing(lateness=args.lateness, epoch_unit=args.epoch_unit)
+    query = streams.start_sessions(spark, topic_of(args), sink, run_of(args), windowing, args.gap)
+    query.awaitTermination()
+
+
+@commands.taking(*_STREAM, _EPOCH_UNIT, OUTPUT)
 def leaderboard(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and publish the five most often bought products after every batch."""
     streams.start_leaderboard(
@@ -166,21 +190,17 @@ def leaderboard(spark: SparkSession, args: Namespace) -> None:
 @commands.taking(
     *_STREAM,
     _EPOCH_UNIT,
-    OUTPUT_OR_CONSOLE,
+    OUTPUT,
     duration("--horizon", "how long a purchase is remembered", streams.RESEND_HORIZON),
 )
 def resend_filter(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic and pass each purchase on once."""
-    if args.output:
-        sink = sinks.append_to(streams.distinct_purchases_log(spark, args.output))
-    else:
-        sink = sinks.console()
     streams.start_resend_filter(
-        spark, topic_of(args), sink, run_of(args), args.horizon, args.epoch_unit
+        spark, topic_of(args), args.output, run_of(args), args.horizon, args.epoch_unit
     ).awaitTermination()
 
 
-@commands.taking(*_STREAM, _EPOCH_UNIT, _OUTPUT)
+@commands.taking(*_STREAM, _EPOCH_UNIT, OUTPUT)
 def validate_purchases(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic, store the complete purchases and quarantine the other records."""
     streams.start_validation(

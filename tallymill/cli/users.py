@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
@@ -9,16 +10,39 @@ from pyspark.sql import SparkSession
 from tallymill.cli.options import CATALOG, Commands, database_of, option
 from tallymill.jobs import users as jobs
 from tallymill.operators.users import delivery_summary
+from tallymill.sources.literals import literal_rows
 
 commands = Commands()
 
 _LOADS = option("loads", "Parquet table of id, name, age and load_no")
 
 
-@commands.taking(_LOADS, *CATALOG)
+def user_row(text: str) -> list:
+    """A JSON list of id, name and age, of which any may be null."""
+    row = json.loads(text)
+    for value, kind in zip(row, (int, str, int), strict=True):
+        if value is not None and type(value) is not kind:
+            raise ValueError(text)
+    return row
+
+
+_ROWS = option("--row", 'a literal user, such as [7, "Ann", null]', type=user_row, action="append")
+
+
+@commands.taking(option("loads", "Parquet table of id, name and age", nargs="?"), _ROWS, *CATALOG)
 def users_append(spark: SparkSession, args: Namespace) -> None:
     """Append users to the users table, and print it and its users older than 26."""
-    jobs.append_and_report(spark.read.parquet(args.loads), database_of(spark, args))
+    rows = literal_rows(spark, args.row or [], jobs.USER_COLUMNS)
+    if args.loads:
+        rows = spark.read.parquet(args.loads).select(rows.columns).union(rows)
+    jobs.append_and_report(rows, database_of(spark, args))
+
+
+@commands.taking(_LOADS, _ROWS, *CATALOG)
+def users_rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Set the users table aside, and build a managed one without repeated rows in its place."""
+    loads = spark.read.parquet(args.loads)
+    jobs.rebuild_users(loads, database_of(spark, args), args.row or []).select_all().show()
 
 
 @commands.taking(_LOADS, *CATALOG)
@@ -28,7 +52,13 @@ def users_reload(spark: SparkSession, args: Namespace) -> None:
     delivery_summary(table.read()).orderBy("load_no", ascending=False).show()
 
 
-@commands.taking(_LOADS, option("folder", "folder for table versions and quarantine"), *CATALOG)
+@commands.taking(
+    _LOADS,
+    option("folder", "folder for table versions and quarantine"),
+    option("--buckets", "partitions by id; fixed by the first run", type=int, default=jobs.BUCKETS),
+    *CATALOG,
+)
 def users_merge(spark: SparkSession, args: Namespace) -> None:
     """Merge deliveries into a table with one current row per user."""
-    jobs.CurrentUsers(database_of(spark, args), args.folder).merge(spark.read.parquet(args.loads))
+    users = jobs.CurrentUsers(database_of(spark, args), args.folder, args.buckets)
+    users.merge(spark.read.parquet(args.loads))
