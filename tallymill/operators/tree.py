@@ -21,7 +21,7 @@ from tallymill.session import cut_lineage
 USAGE_MEASURES = ("dir_count", "file_count", "total_bytes", "stored_bytes")
 
 
-def _double(pointers: DataFrame, finished: DataFrame) -> DataFrame:
+def double_pointers(pointers: DataFrame, finished: DataFrame) -> DataFrame:
     """Let the directories that are still climbing take over the pointers of their ancestors."""
     climbing = pointers.where(F.col("ancestor_id").isNotNull())
     lower, upper = climbing.alias("lower"), climbing.unionByName(finished).alias("upper")
@@ -59,7 +59,7 @@ def _climb(entries: DataFrame, *carried: str) -> list[DataFrame]:
         rows, climbing = steps[-1].agg(F.count("*"), F.count("ancestor_id")).first()
         if climbing in (0, rows):
             return steps
-        pointers = _double(steps[-1], _at_root(steps))
+        pointers = double_pointers(steps[-1], _at_root(steps))
 
 
 def recursive_listing(entries: DataFrame) -> DataFrame:

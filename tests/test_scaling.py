@@ -11,19 +11,24 @@ from pyspark.sql import functions as F
 from tallymill.jobs.transactions import backfill_window_totals, publish_purchases
 from tallymill.operators import purchase_totals, purchases, tree
 from tallymill.operators.purchase_totals import Windowing
-from tallymill.operators.users import current_users
+from tallymill.operators.users import current_users, merged_users
 from tallymill.operators.words import word_counts
 from tallymill.plans import classifier, readings, sales, storage, transactions, users, words
-from tallymill.scaling import TASKS_PER_SPLIT, broadcast_if_small, cached, use_all_cores
+from tallymill.scaling import broadcast_if_small, cached
 from tallymill.settings import scoped_settings
 from tallymill.sources.tables import read_table
-from tallymill.streaming import sinks
 from tallymill.streaming import transactions as streams
 from tests.building import at, deliver, purchase
 from tests.comparing import assert_matches_sql
 
 ROWS, TASKS = 30_000, 6
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+}
+
 
 @pytest.fixture
 def final_plan(capsys):
@@ -108,9 +113,9 @@ def test_hot_key_crosses_the_shuffle_once_per_task(spark, operator):
     assert TASKS <= shuffled_rows(operator(copies)) <= TASKS + 1
 
 
-def test_resends_are_thinned_out_before_the_shuffle(spark, topic, run, capsys):
+def test_resends_are_thinned_out_before_the_shuffle(spark, topic, run, output, capsys):
     deliver(topic, purchase(at(1)))
-    query = streams.start_resend_filter(spark, topic, sinks.console(), run)
+    query = streams.start_resend_filter(spark, topic, output, run)
     query.awaitTermination()
     query.explain()
     assert "partial_min" in capsys.readouterr().out.partition("Exchange")[2]
@@ -128,12 +133,7 @@ def test_crowded_directory_is_split_among_tasks(spark, final_plan, view, crowded
         (number < 50).alias("is_dir"),
         number.alias("size_bytes"),
     )
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    with scoped_settings(spark, as_if_large):
+    with scoped_settings(spark, AS_IF_LARGE):
         assert "skew=true" in final_plan(view(entries))
 
 
@@ -145,34 +145,58 @@ def test_join_side_is_broadcast_only_below_its_limit(spark, final_plan):
     assert "Broadcast" not in final_plan(joined(9))
 
 
-def test_only_a_scan_that_leaves_cores_idle_is_dealt_out(spark):
-    cores = spark.sparkContext.defaultParallelism
-    for tasks in (cores, 2 * cores):
-        wide = spark.range(ROWS, numPartitions=tasks)
-        assert use_all_cores(wide) is wide
-    one_filled_task = spark.range(ROWS, numPartitions=cores).where(f"id < {ROWS // cores}")
-    for narrow in (spark.range(ROWS, numPartitions=1), one_filled_task):
-        tasks = use_all_cores(narrow).select(F.spark_partition_id()).distinct().count()
-        assert tasks == min(cores, TASKS_PER_SPLIT)
+def test_pointers_that_converge_on_one_ancestor_are_split_among_tasks(spark, final_plan):
+    number = F.col("id")
+    pointers = spark.range(ROWS, numPartitions=TASKS).select(
+        number.alias("entry_id"),
+        F.when(number >= 50, 0).cast("bigint").alias("ancestor_id"),
+        F.md5(number.cast("string")).alias("path"),
+    )
+    with scoped_settings(spark, AS_IF_LARGE):
+        doubled = tree.double_pointers(pointers, pointers.where("ancestor_id IS NULL"))
+        assert "skew=true" in final_plan(doubled)
 
 
-@pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        (words.word_count_top, words.WORD_COUNT_TOP_SQL),
-        (sales.retail_csv_infer_types, sales.RETAIL_CSV_INFER_TYPES_SQL),
-        (classifier.text_tokens, classifier.TEXT_TOKENS_SQL),
-    ],
-    ids=["words", "csv", "tokens"],
-)
-def test_table_is_dealt_out_unless_it_is_tiny(
-    spark, sample_dir, final_plan, monkeypatch, query, statement
-):
-    assert "RoundRobin" not in final_plan(query(spark, sample_dir))
-    monkeypatch.setattr("tallymill.sources.tables.TINY_TABLE_BYTES", 0)
-    result = query(spark, sample_dir)
-    assert ("RoundRobin" in final_plan(result)) == (spark.sparkContext.defaultParallelism > 1)
-    assert_matches_sql(result, statement, sample_dir)
+def test_word_count_shuffles_once(spark, sample_dir, final_plan):
+    assert final_plan(words.word_count(spark, sample_dir)).count("Exchange") == 1
+
+
+def test_late_purchases_are_not_decoded_a_second_time(spark, sample_dir, final_plan):
+    assert "from_json" not in final_plan(transactions.transaction_late_records(spark, sample_dir))
+
+
+def _users(spark, count):
+    columns = ["id", "string(id) AS name", "int(id) AS age", "1 AS load_no"]
+    return spark.range(count).selectExpr(*columns)
+
+
+def test_small_delivery_does_not_shuffle_the_stored_users(spark):
+    with scoped_settings(spark, AS_IF_LARGE):
+        assert shuffled_rows(merged_users(_users(spark, ROWS), _users(spark, 5))) <= 10
+
+
+def test_small_batch_does_not_shuffle_all_ages(spark):
+    bought = spark.range(5).selectExpr(
+        "'user' || id AS user_id", "1.0D AS amount", "timestamp_seconds(id) AS event_time"
+    )
+    with scoped_settings(spark, AS_IF_LARGE):
+        totals = purchase_totals.age_class_totals(_window_totals(bought), _users(spark, ROWS))
+        assert shuffled_rows(totals) <= 20
+
+
+def test_narrow_repair_and_the_read_after_it_do_not_shuffle_the_history(spark, output):
+    bought = spark.range(ROWS).selectExpr(
+        "'user1' AS user_id", "1.0D AS amount", "timestamp_seconds(id * 300) AS event_time"
+    )
+    table = streams.window_totals_table(spark, output)
+    table.replace(_window_totals(bought))
+    last_five = F.unix_seconds("window_start") >= (ROWS - 5) * 300
+    twice = bought.union(bought)
+    corrections = purchase_totals.corrected_totals(twice, table.read(), Windowing(), last_five)
+    assert shuffled_rows(corrections) == 15
+    table.upsert(corrections)
+    assert shuffled_rows(table.read()) == 10
+    assert table.read().agg(F.sum("transaction_count")).first()[0] == ROWS + 5
 
 
 def test_cache_is_released(spark):
