@@ -9,6 +9,7 @@ undecided document each goes up a reduction tree, so no task ever holds a whole
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -49,15 +50,10 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> W
     """Weights by the source's name; the key ``None`` stands for documents without a source."""
     if min([others, *weights.values()]) < 0:
         raise ValueError("No weight may be negative.")
-
-    def weigh(sources: DataFrame) -> DataFrame:
-        pairs = [(name, float(weight)) for name, weight in weights.items()]
-        listed = sources.sparkSession.createDataFrame(pairs, "name string, weight double")
-        is_listed = F.col("source").eqNullSafe(F.col("name"))
-        joined = sources.join(F.broadcast(listed), is_listed, "left")
-        return joined.drop("name").fillna({"weight": float(others)})
-
-    return weigh
+    named = {name: float(weight) for name, weight in weights.items() if name is not None}
+    listed = F.from_json(F.lit(json.dumps(named)), "map<string, double>")[F.col("source")]
+    unlisted = F.when(F.col("source").isNull(), weights.get(None, others)).otherwise(others)
+    return lambda sources: sources.withColumn("weight", F.coalesce(listed, unlisted))
 
 
 def repeating_weights(cycle: Sequence[float]) -> Weighting:

@@ -29,7 +29,7 @@ ROWS = [(1, prose(60, 1), "xx", "a"), (2, prose(60, 1), "xx", "a"), (3, "$$$ " *
         ("fingerprint", [], "fingerprint LIKE '2 %'", [1, 2]),
         ("mix", ["b=1", "--max-epochs", "2"], "true", [3, 3]),
         ("shard", ["1", "1", "1"], "shard = 0", [1, 2, 3]),
-        ("tokenize", [f"$TOKENIZER_DIR/{VOCABULARY_FILE}"], "size(token_ids) > 60", [1, 2]),
+        ("tokenize", [f"$TOKENIZER_DIR/{VOCABULARY_FILE}"], "size(token_ids) > 60", [1, 2, 3]),
     ],
 )
 def test_command(spark, monkeypatch, tmp_path, output, name, options, condition, expected):
