@@ -242,10 +242,8 @@ FROM ({TIMED_PURCHASES_SQL}) WHERE product_id IS NOT NULL GROUP BY product_id QU
 def transaction_resend_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the purchases without their resends."""
     output, run = first_run(spark, "distinct-purchases")
-    log = streams.distinct_purchases_log(spark, output)
-    sink = sinks.append_to(log)
-    streams.start_resend_filter(spark, _topic(data_dir), sink, run).awaitTermination()
-    return log.read()
+    streams.start_resend_filter(spark, _topic(data_dir), output, run).awaitTermination()
+    return streams.distinct_purchases_log(spark, output).read()
 
 
 DISTINCT_PURCHASES_SQL = f"""

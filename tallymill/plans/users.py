@@ -33,7 +33,7 @@ def warehouse_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     users = jobs.CurrentUsers(empty_database(spark, "people"), new_work_folder(spark, "users"))
     for delivery in jobs.deliveries(_loads(spark, data_dir)):
         users.merge(delivery)
-    return users.table.read()
+    return users.read()
 
 
 CURRENT_USERS_SQL = """
