@@ -103,15 +103,15 @@ def exact_duplicate_groups(docs: DataFrame, chunking: Chunking = Chunking()) ->
     the largest ``doc_id`` of a group is kept, and only one if several have it. A null ``doc_id``
     loses against any other. ``text_sha256`` is the digest of the lower-cased text.
     """
-    return _verdicts(docs, chunking).drop(*IDENTITY)
+    return _decisions(docs, chunking).drop(*IDENTITY)
 
 
 def drop_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The rows that :func:`exact_duplicate_groups` keeps, with all their columns."""
-    return kept_documents(docs, _verdicts(docs, chunking))
+    return kept_documents(docs, _decisions(docs, chunking))
 
 
-def _verdicts(docs: DataFrame, chunking: Chunking) -> DataFrame:
+def _decisions(docs: DataFrame, chunking: Chunking) -> DataFrame:
     described = recipes(docs, verified(docs, chunking))
     rows = stored(described.withColumn("row_no", F.monotonically_increasing_id()))
     own = F.struct("doc_id", "tag", "row_no")

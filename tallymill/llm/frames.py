@@ -69,13 +69,13 @@ def stored(frame: DataFrame) -> DataFrame:
         return cut_lineage(frame.select("*"))
 
 
-def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, given the identity and ``kept`` of each of them.
 
     Of several rows with one identity at most one stays, chosen by a hash of all its values.
     """
     affected = stored(
-        verdicts.groupBy(*IDENTITY)
+        decisions.groupBy(*IDENTITY)
         .agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
         .where(~F.col("all_stay"))
     )

@@ -47,15 +47,15 @@ def near_duplicate_groups(
     one row of a component is kept, even if that row is repeated. A null or blank text has no
     shingles and is linked with nothing. A task compares about ``block_size`` texts with as many.
     """
-    return _verdicts(docs, similarity, block_size).drop(*IDENTITY)
+    return _decisions(docs, similarity, block_size).drop(*IDENTITY)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, with all their columns."""
-    return kept_documents(docs, _verdicts(docs, similarity, BLOCK_SIZE))
+    return kept_documents(docs, _decisions(docs, similarity, BLOCK_SIZE))
 
 
-def _verdicts(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+def _decisions(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     texts = identified_texts(docs)
     sketched = map_texts(
         texts.withColumn("places", 1 + F.floor(F.length("text") / _BYTES_PER_PLACE)),

@@ -31,11 +31,11 @@ def remove_repeated_passages(
     """
     windows = Windows(WordUnits, min_words, seed_words)
 
-    def judge(pieces: DataFrame) -> DataFrame:
+    def matcher(pieces: DataFrame) -> DataFrame:
         shards = pieces.groupBy("shard")
         return shards.applyInArrow(lambda shard: _unmatched_windows(shard, windows), CLEARED_SCHEMA)
 
-    return remove_repeats(docs, windows, judge, copies=2, spread=spread).select(
+    return remove_repeats(docs, windows, matcher, copies=2, spread=spread).select(
         "doc_id",
         F.col("n_units").alias("n_words"),
         "n_removed",

@@ -1,10 +1,10 @@
-"""The Spark job around a search for repeated windows: route them, have them judged, cut them out.
+"""The Spark job around a search for repeated windows: route them, have them matched, cut them out.
 
 1. Documents are joined on their winnowed seeds. A piece whose seed occurs nowhere else cannot hold
    a repeated window, so its text is not sent anywhere.
 2. The other pieces, the *suspects*, go to shards of bounded size by their seed. The pieces of a
    crowded seed are split into single windows, which spread by their content.
-3. A judge looks at each shard and *clears* the windows that may stay. Surplus copies of a piece
+3. A matcher looks at each shard and *clears* the windows that may stay. Surplus copies of a piece
    could not be cleared, so tasks drop them before the shuffle and hot passages weigh little.
 4. Suspect windows that were not cleared are cut out of their texts.
 
@@ -74,7 +74,7 @@ class FirstCopies:
 
 
 def cleared_ranges(pieces: pa.RecordBatch, piece: np.ndarray, window: np.ndarray) -> Columns:
-    """A judge's answer, from the ascending numbers of pieces and of cleared windows within them."""
+    """A matcher's answer, from the ascending numbers of pieces and of cleared windows within them."""
     heads = np.flatnonzero(run_heads(piece) | run_heads(window - np.arange(len(window))))
     owners = pieces.select([*IDENTITY, "start"]).take(piece[heads])
     start = owners["start"].to_numpy() + window[heads]
@@ -85,13 +85,13 @@ def cleared_ranges(pieces: pa.RecordBatch, piece: np.ndarray, window: np.ndarray
 def remove_repeats(
     docs: DataFrame,
     windows: Windows,
-    judge: Callable[[DataFrame], DataFrame],
+    matcher: Callable[[DataFrame], DataFrame],
     copies: int,
     spread: Spread,
 ) -> DataFrame:
     """``doc_id``, ``n_units``, ``n_removed``, the removed ``spans`` and the ``kept`` bytes per row.
 
-    ``judge`` maps pieces with their ``shard`` to cleared ranges. All occurrences of a window are
+    ``matcher`` maps pieces with their ``shard`` to cleared ranges. All occurrences of a window are
     in one shard, save that beyond the earliest ``copies`` of them some may be missing.
     """
     texts = identified_texts(docs)
@@ -101,7 +101,7 @@ def remove_repeats(
     pieces = map_task(involved, lambda task: _cut_pieces(task, windows, copies), PIECE_SCHEMA)
     shard = F.pmod(F.xxhash64("key"), F.lit(piece_count // spread.shard_pieces + 1))
     cleared = (
-        judge(pieces.withColumn("shard", shard).drop("key"))
+        matcher(pieces.withColumn("shard", shard).drop("key"))
         .groupBy(*IDENTITY)
         .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     )

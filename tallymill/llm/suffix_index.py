@@ -107,12 +107,12 @@ def remove_repeated_bytes(
                 if pieces.num_rows:
                     yield cleared_ranges(pieces, *index.add(Ragged.from_binary(pieces["content"])))
 
-    def judge(pieces: DataFrame) -> DataFrame:
+    def matcher(pieces: DataFrame) -> DataFrame:
         ordered = pieces.repartition("shard").sortWithinPartitions("shard", *IDENTITY, "start")
         return map_task(ordered.drop("lead"), first_occurrences, CLEARED_SCHEMA)
 
     windows = Windows(ByteUnits, min_bytes, seed_bytes)
-    result = remove_repeats(docs, windows, judge, copies=1, spread=spread)
+    result = remove_repeats(docs, windows, matcher, copies=1, spread=spread)
     return result.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "spans", "kept")
 
 
