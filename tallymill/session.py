@@ -36,6 +36,11 @@ def catalog_settings(catalog_uri: str | None, warehouse_dir: str | None) -> dict
     return settings
 
 
+def has_metastore(spark: SparkSession) -> bool:
+    """Whether the catalog outlives the session."""
+    return spark.conf.get("spark.sql.catalogImplementation") == "hive"
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether every task runs on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.session import new_work_folder
+from tallymill.session import has_metastore, new_work_folder
 from tallymill.settings import UNSORTED_WRITES, default_settings, scoped_settings
 from tallymill.sources import filesystem
 from tallymill.sources.literals import literal_rows
@@ -52,19 +52,20 @@ class Database:
     def table(self, name: str, columns: str, partitioned_by: str | None = None) -> Table:
         """Open a Parquet table, first creating the database and the table where absent.
 
-        Without a metastore the catalog ends with its session. A new table therefore names its
-        folder and adopts the files that an earlier run left there.
+        A metastore gets a managed table. Without one the catalog ends with its session, so a new
+        table names its folder and adopts the files that an earlier run left there.
         """
         self.create_if_absent()
         full_name = self._full_name(name)
         if not self.spark.catalog.tableExists(full_name):
             folder = self._folder(name)
             has_history = filesystem.exists(self.spark, folder)
-            filesystem.make_folder(self.spark, folder)
             layout = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+            if has_history or not has_metastore(self.spark):
+                filesystem.make_folder(self.spark, folder)
+                layout += f" {_location(self.spark, folder)}"
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {full_name} ({columns}) "
-                f"USING PARQUET {layout} {_location(self.spark, folder)}"
+                f"CREATE TABLE IF NOT EXISTS {full_name} ({columns}) USING PARQUET {layout}"
             )
             if partitioned_by and has_history:
                 self.spark.catalog.recoverPartitions(full_name)

@@ -117,3 +117,11 @@ def test_rebuild_sets_the_earlier_rows_aside(spark, database, loads, is_in_catal
     assert_rows(rebuilt.read(), [ANN[:3], NOBODY[:3], (-2, "d'Arc, jr.", None)])
     (retired,) = Path(database.location).glob("users_retired_*")
     assert_rows(spark.read.parquet(str(retired)), [BO[:3]])
+
+
+def test_with_a_metastore_the_rows_of_a_dropped_table_stay_gone(database, loads, monkeypatch):
+    monkeypatch.setattr("tallymill.sources.catalog.has_metastore", lambda _: True)
+    table = jobs.users_table(database)
+    table.append(loads(ANN))
+    table.spark.sql(f"DROP TABLE {table.name}")
+    assert jobs.users_table(database).read().isEmpty()
