@@ -74,7 +74,7 @@ class FirstCopies:
 
 
 def cleared_ranges(pieces: pa.RecordBatch, piece: np.ndarray, window: np.ndarray) -> Columns:
-    """A matcher's answer, from the ascending numbers of pieces and of cleared windows within them."""
+    """A matcher's answer, from the ascending numbers of pieces and of cleared windows in them."""
     heads = np.flatnonzero(run_heads(piece) | run_heads(window - np.arange(len(window))))
     owners = pieces.select([*IDENTITY, "start"]).take(piece[heads])
     start = owners["start"].to_numpy() + window[heads]
