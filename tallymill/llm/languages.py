@@ -114,21 +114,35 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _letters(texts: pa.Array) -> Ragged:
     """The lower-cased code points of each text, with 0 around it and for all but letters."""
     padded = [f" {text.decode(errors='replace')}  " for text in texts.to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.int64)
-    folded = np.bincount(points)
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+    folded = np.bincount(points).astype(np.int32)
     present = np.flatnonzero(folded)
     folded[present] = [ord(char.lower()[0]) * char.isalpha() for char in map(chr, present)]
     return Ragged(folded[points], offsets_of([len(text) for text in padded]))
 
 
+def _grams(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place and bucket of the pair and the triple around each letter, edges of words included."""
+    at = np.flatnonzero(letters[1:-1]) + 1
+    pairs = letters[at - 1].astype(np.int64) << _CODE_POINT_BITS | letters[at]
+    triples = pairs << _CODE_POINT_BITS | letters[at + 1]
+    buckets = np.concatenate([bucket_of(pairs, 0, _BITS), bucket_of(triples, 1, _BITS)])
+    return np.tile(at, 2), buckets
+
+
 def _gram_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """The hashed pairs and triples around each letter, which may include the edge of its word."""
+    """The buckets of each text in a slice, and how often each occurs in it."""
     letters = _letters(texts)
-    at = np.flatnonzero(letters.values)
-    pairs = letters.values[at - 1] << _CODE_POINT_BITS | letters.values[at]
-    triples = pairs << _CODE_POINT_BITS | letters.values[at + 1]
-    buckets = np.concatenate([bucket_of(pairs, 0, _BITS), bucket_of(triples, 1, _BITS)])
-    return count_buckets(np.tile(letters.owners()[at], 2), buckets, len(texts), _BITS)
+    if len(texts) > 1:
+        at, buckets = _grams(letters.values)
+        return count_buckets(letters.owners()[at], buckets, len(texts), _BITS)
+    # A text that has a slice to itself may be of any length, so it is counted stretch by stretch.
+    counts = np.zeros(1 << _BITS, np.int64)
+    for start in range(0, len(letters.values), _SLICE_BYTES):
+        _, buckets = _grams(letters.values[start : start + _SLICE_BYTES + 2])
+        counts += np.bincount(buckets, minlength=len(counts))
+    filled = np.flatnonzero(counts)
+    return Ragged(filled, offsets_of([len(filled)])), counts[filled]
 
 
 def _vectors(texts: pa.Array, idf: np.ndarray) -> _Vectors:

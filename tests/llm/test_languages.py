@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,9 @@ def test_a_language_may_have_two_scripts_and_a_far_text_is_rejected(spark):
     assert rows_of(found) == [("both", False), ("both", False), ("und", True)]
     assert list(model.languages).count("both") > 1
 
+    batch = pa.record_batch({"text": [prose(100_000, 1, CYRILLIC).encode(), b"another"]})
+    assert model.predict(batch[:1])["score"][0] == model.predict(batch)["score"][0]
+
 
 def test_without_labels_nothing_is_identified(spark):
     docs = documents(spark, ["Some text"]).withColumn("lang", F.lit(None))
