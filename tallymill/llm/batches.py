@@ -8,13 +8,17 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays take many times the size of their text, and are fastest while they fit the cache.
 SLICE_BYTES = 1 << 20
 
+# Spark's default of 64 MiB is held several times over, outside the heap and in the worker.
+ARROW_BATCH_BYTES = 4 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, Any]
 
 
@@ -108,10 +112,20 @@ def text_slices(
             yield batch[rows]
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send small batches to Python, unless it has a limit of its own.
+
+    Spark reads the limit when a query runs, which is up to the caller, so it stays set.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def map_task(
     frame: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name; they are cast to ``schema``."""
+    bound_arrow_batches(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     large = frame.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = to_arrow_schema(struct, prefers_large_types=large)
@@ -119,6 +133,8 @@ def map_task(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch({name: columns[name] for name in fields.names}).cast(fields)
+        # Workers are reused, and would keep the memory of their hungriest task.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, struct)
 

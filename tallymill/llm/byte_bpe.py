@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.llm.batches import Columns, Ragged, map_texts, offsets_of
+from tallymill.llm.batches import ARROW_BATCH_BYTES, Columns, Ragged, map_texts, offsets_of
 from tallymill.llm.frames import doc_id, text_bytes
 from tallymill.llm.rank_queue import NO_RANK, merge_symbols
 from tallymill.sources.filesystem import read_note
@@ -38,8 +38,9 @@ _NEWER = re.compile(
     "[" + re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CHARACTERS) + "]"
 )
 
-# The more text shares a queue, the more pre-tokens repeat and the fuller its buckets are.
-_BATCH_BYTES = 8 << 20
+# The more text shares a queue, the more pre-tokens repeat and the fuller its buckets are. So a
+# batch is taken whole, although its last row takes it beyond the limit.
+_BATCH_BYTES = ARROW_BATCH_BYTES * 5 // 4
 _PACKED_ID = np.dtype("<u4")
 
 

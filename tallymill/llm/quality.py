@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import Columns, Ragged, bounded_slices, map_texts
+from tallymill.llm.batches import Columns, Ragged, bound_arrow_batches, bounded_slices, map_texts
 from tallymill.llm.frames import doc_id, text_bytes, uniform
 from tallymill.llm.hashing import bucket_of, count_buckets
 from tallymill.llm.weak_labels import BENEFIT_WORDS, LABELLERS, LabelModel, WordTraits
@@ -85,7 +85,7 @@ def score_quality(
 
     A null or blank text scores 0. Under one model the score depends on the text alone.
     """
-    scored = docs.select(doc_id(), (model or fit_quality_model(docs)).score().alias("score"))
+    scored = docs.select(doc_id(), _score(docs, model).alias("score"))
     return scored.withColumn("kept", F.col("score") >= threshold)
 
 
@@ -93,7 +93,12 @@ def drop_low_quality(
     docs: DataFrame, model: QualityModel | None = None, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that :func:`score_quality` keeps, with all their columns and without a shuffle."""
-    return docs.where((model or fit_quality_model(docs)).score() >= threshold)
+    return docs.where(_score(docs, model) >= threshold)
+
+
+def _score(docs: DataFrame, model: QualityModel | None) -> Column:
+    bound_arrow_batches(docs.sparkSession)
+    return (model or fit_quality_model(docs)).score()
 
 
 def _vote_rows(votes: np.ndarray | list) -> np.ndarray:
