@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.batches import Columns, map_task
+from tallymill.llm.hashing import mix
 from tallymill.scaling import broadcast_if_small
 from tallymill.session import new_work_folder
 from tallymill.sources.filesystem import literal_path
 
+# About a million links.
+_BATCHES_AT_ONCE = 100
+
 
 def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` that ``labels`` lists by their ``label``."""
@@ -20,20 +31,17 @@ def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``label`` for both ends of all links between a ``node`` and an ``other``.
 
-    Nodes share a label, which is one of them, exactly if a path joins them. Each step merges every
-    node into its first neighbour in a fresh pseudo-random order, so even a chain shrinks by a
-    constant factor. The choice is an aggregate: a hub's links are reduced where they lie.
+    Nodes share a label, which is one of them, exactly if a path joins them. In each step, tasks
+    connect what they can from the links that they hold, and every node merges into the first node
+    that it reaches that way, in a fresh pseudo-random order. So even a chain shrinks by a constant
+    factor, and a hub's links are reduced where they lie.
     """
     links = _written(links.select("node", "other"))
     steps: list[DataFrame] = []
-    while not steps or links.count():
-        ends = links.select(F.array("node", "other").alias("ends"))
-        neighbours = ends.select(F.explode("ends").alias("node"), "ends").select(
-            "node", F.explode("ends").alias("other")
-        )
-        # Links often come as stars around the smallest node, which the plain order ends at once.
-        order = F.xxhash64("other", F.lit(len(steps))) if steps else F.col("other")
-        first = neighbours.groupBy("node").agg(F.min_by("other", order).alias("label"))
+    while not steps or not links.isEmpty():
+        connect = partial(_local_roots, step=len(steps))
+        reached = map_task(links, connect, "node long, root long, rank long")
+        first = reached.groupBy("node").agg(F.min_by("root", "rank").alias("label"))
         steps.append(broadcast_if_small(first))
         merged = relabel(relabel(links, "node", steps[-1]), "other", steps[-1])
         links = _written(merged.where(F.col("node") != F.col("other")).distinct())
@@ -43,6 +51,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     return _written(labels.select("node", "label"))
 
 
+def _local_roots(task: Iterable[pa.RecordBatch], step: int) -> Iterator[Columns]:
+    """For each node in a bounded run of links, the ``root`` of lowest ``rank`` that it reaches."""
+    batches = iter(task)
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        links = pa.Table.from_batches(held)
+        nodes, ends = np.unique(np.concatenate(links.columns), return_inverse=True)
+        ranks = mix(mix(nodes.view(np.uint64)) + np.uint64(step)).view(np.int64)
+        by_rank = np.argsort(ranks)
+        roots = by_rank[_smallest_reached(np.argsort(by_rank)[ends].reshape(2, -1), len(nodes))]
+        yield {"node": nodes[by_rank], "root": nodes[roots], "rank": ranks[roots]}
+
+
+def _smallest_reached(ends: np.ndarray, count: int) -> np.ndarray:
+    """Hook roots onto smaller ones and shorten all paths, until each link has a single root."""
+    root = np.arange(count)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
 def _written(frame: DataFrame) -> DataFrame:
     """A step as a table in the shared folder.
 

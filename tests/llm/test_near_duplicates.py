@@ -14,6 +14,7 @@ from tallymill.llm.near_duplicates import near_duplicate_groups
 from tallymill.llm.near_links import Similarity
 from tallymill.llm.queries import near_duplicate_components
 from tallymill.llm.set_sketch import Comparison, merge, sketch_sets
+from tallymill.settings import scoped_settings
 from tests.comparing import assert_rows, grouped, rows_of
 from tests.llm.corpus import documents, edited, prose, stored_rows, words
 
@@ -55,11 +56,13 @@ def test_no_link_is_lost_between_the_blocks_of_crowded_buckets(spark):
     assert [kept for *_, kept in found[-4:]] == [True, False, True, True]
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+def test_components_of_a_chain_and_a_hub_that_no_task_sees_whole(spark, monkeypatch):
+    monkeypatch.setattr("tallymill.llm.components._BATCHES_AT_ONCE", 2)
     chain = [(node, node + 1) for node in range(200)]
     hub = [(5000, node) for node in range(1000, 3000)]
     links = spark.createDataFrame([*chain, *hub, (-1, -1)], "node long, other long")
-    found = grouped((label, node) for node, label in rows_of(connected_components(links)))
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = grouped((label, node) for node, label in rows_of(connected_components(links)))
     assert sorted(map(sorted, found.values())) == [[-1], [*range(201)], [*range(1000, 3000), 5000]]
 
 
