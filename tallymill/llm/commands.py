@@ -10,7 +10,7 @@ from tallymill.cli.options import Commands, option
 from tallymill.llm import quality
 from tallymill.llm.byte_bpe import encode, load_vocabulary
 from tallymill.llm.exact_duplicates import drop_exact_duplicates
-from tallymill.llm.fingerprints import WIDTH, fingerprint_documents
+from tallymill.llm.fingerprints import WIDTH, compare_snapshots, fingerprint_documents
 from tallymill.llm.languages import fit_language_model, identify_languages
 from tallymill.llm.mixing import Mix, mix_documents, named_weights
 from tallymill.llm.near_duplicates import drop_near_duplicates
@@ -25,6 +25,7 @@ _PATHS = (
     option("documents", "Parquet table with doc_id and text"),
     option("output", "new folder for the result"),
 )
+_TABLE_WIDTH = option("--width", "cells in a row of a table", type=int, default=WIDTH)
 
 
 def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -87,12 +88,19 @@ def name_languages(spark: SparkSession, args: Namespace) -> None:
     identify_languages(_documents(spark, args), model).write.parquet(args.output)
 
 
-@commands.taking(*_PATHS, option("--width", "cells in a row of a table", type=int, default=WIDTH))
+@commands.taking(*_PATHS, _TABLE_WIDTH)
 def fingerprint(spark: SparkSession, args: Namespace) -> None:
     """Give each document a fingerprint of its paragraphs."""
     fingerprint_documents(_documents(spark, args), args.width).write.parquet(args.output)
 
 
+@commands.taking(*_PATHS, option("earlier", "earlier version of the table"), _TABLE_WIDTH)
+def list_changes(spark: SparkSession, args: Namespace) -> None:
+    """Tell which paragraphs each document has lost and gained since an earlier version."""
+    earlier = spark.read.parquet(args.earlier)
+    compare_snapshots(earlier, _documents(spark, args), args.width).write.parquet(args.output)
+
+
 @commands.taking(
     *_PATHS,
     option("weights", "as source=weight; others are left out", type=source_weight, nargs="+"),

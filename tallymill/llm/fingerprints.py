@@ -6,6 +6,9 @@ count, and the XOR of its digests and of their check hashes. Subtracting two tab
 the versions share. A cell left with a single digest gives it away, and taking that digest out of
 its other cells frees more. If this peeling gets stuck, it is tried again with wider tables.
 
+A paragraph is a line that is not blank. Where line breaks are missing, one edit would hide all that
+two versions share, so each sentence of a line longer than ``LONG_LINE`` counts as a paragraph.
+
 All of it is column expressions. Tables list only their filled cells and are summed by sorting, so
 a step costs n log n for n paragraphs at any width.
 """
@@ -19,6 +22,8 @@ from tallymill.functions.evaluation import computed_once
 from tallymill.llm.frames import doc_id, let
 
 WIDTH = 8
+# In bytes of UTF-8.
+LONG_LINE = 512
 
 _ROWS = 3
 _DOUBLINGS_PER_RETRY = 2
@@ -26,13 +31,15 @@ _DOUBLINGS_PER_RETRY = 2
 _RETRIES = 20
 _PEELING_STEPS = 32
 _BLANKS = " \t\x0b\x0c\r"
+# Latin marks with the space after them, and the ideographic ones, which take none.
+_SENTENCE_ENDS = (". ", "! ", "? ", "。", "！", "？")
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The distinct positive digests of a text's non-blank lines, without surrounding blanks."""
-    lines = F.split(F.coalesce(text.cast("string"), F.lit("")), "\n")
-    trimmed = F.array_remove(F.transform(lines, lambda line: F.btrim(line, F.lit(_BLANKS))), "")
-    digests = F.transform(trimmed, lambda line: F.shiftrightunsigned(F.xxhash64(line), 2) + 1)
+    """The distinct positive digests of a text's paragraphs, without surrounding blanks."""
+    lines = _filled_lines(F.coalesce(text.cast("string"), F.lit("")))
+    paragraphs = F.flatten(F.transform(lines, _paragraphs_of_line))
+    digests = F.transform(paragraphs, lambda own: F.shiftrightunsigned(F.xxhash64(own), 2) + 1)
     return F.array_distinct(digests)
 
 
@@ -128,6 +135,38 @@ def compare_versions(
     return described.withColumns(added)
 
 
+def compare_snapshots(old: DataFrame, new: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``doc_id`` and the fields of :func:`difference`, for each id in two versions of a corpus.
+
+    No text is shuffled. A document that one version lacks counts as empty there, like a null text.
+    Null ids count as one id. Of the rows that share an id in a version, that with the greatest
+    list of digests is compared, and tasks drop the others before the shuffle.
+    """
+
+    def digests(docs: DataFrame, name: str) -> DataFrame:
+        return docs.select(doc_id(), paragraph_digests(F.col("text")).alias(name))
+
+    def sketched(own: Column) -> Column:
+        return sketch(F.coalesce(own, F.array().cast("array<long>")), width)
+
+    both = digests(old, "old").unionByName(digests(new, "new"), allowMissingColumns=True)
+    paired = both.groupBy("doc_id").agg(F.array(F.max("old"), F.max("new")).alias("versions"))
+    gap = let(F.transform("versions", sketched), lambda pair: difference(pair[0], pair[1], width))
+    return paired.select("doc_id", computed_once(gap).alias("gap")).select("doc_id", "gap.*")
+
+
+def _filled_lines(text: Column) -> Column:
+    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
+    return F.array_remove(trimmed, "")
+
+
+def _paragraphs_of_line(line: Column) -> Column:
+    broken = line
+    for end in _SENTENCE_ENDS:
+        broken = F.replace(broken, F.lit(end), F.lit(f"{end}\n"))
+    return F.when(F.octet_length(line) > LONG_LINE, _filled_lines(broken)).otherwise(F.array(line))
+
+
 def _cell(place: Column, count: Column, xor: Column, check: Column) -> Column:
     parts = {"place": place, "count": count, "xor": xor, "check": check}
     return F.struct(*(value.alias(name) for name, value in parts.items()))

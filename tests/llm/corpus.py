@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -40,6 +41,15 @@ def edited(text: str, changes: int, seed: int) -> str:
     return " ".join(parts)
 
 
+def paragraphs(text: str | None) -> frozenset[bytes]:
+    """The lines of a text that are not blank, with those of over 512 bytes cut into sentences."""
+    found = set()
+    for line in map(bytes.strip, (text or "").encode().split(b"\n")):
+        sentences = re.split(r"(?<=[.!?] )|(?<=[。！？])", line.decode())
+        found |= {part.encode().strip() for part in sentences} if len(line) > 512 else {line}
+    return frozenset(found - {b""})
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """A table of the texts, numbered from 0."""
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -39,3 +39,13 @@ def test_command(spark, monkeypatch, tmp_path, output, name, options, condition,
     assert cli.main(arguments, areas=[commands]) == 0
     written = spark.read.parquet(output).where(condition).collect()
     assert sorted(row.doc_id for row in written) == expected
+
+
+def test_changes_since_an_earlier_table_are_listed(spark, monkeypatch, tmp_path, output):
+    monkeypatch.setattr(cli, "build_session", lambda *_: nullcontext(spark))
+    write_rows(tmp_path / "now.parquet", SCHEMA, ROWS)
+    write_rows(tmp_path / "before.parquet", SCHEMA, ROWS[:2])
+    arguments = ["list-changes", f"{tmp_path}/now.parquet", output, f"{tmp_path}/before.parquet"]
+    assert cli.main(arguments, areas=[commands]) == 0
+    added = {row.doc_id: len(row.added) for row in spark.read.parquet(output).collect()}
+    assert added == {1: 0, 2: 0, 3: 1}

@@ -5,17 +5,23 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm.fingerprints import compare_versions, fingerprint_documents, paragraph_digests
+from tallymill.llm.fingerprints import (
+    compare_snapshots,
+    compare_versions,
+    fingerprint_documents,
+    paragraph_digests,
+)
 from tallymill.llm.queries import read_documents
-from tests.llm.corpus import stored_rows
+from tests.comparing import assert_rows
+from tests.llm.corpus import documents, paragraphs, stored_rows
 
 
 def lines(numbers: range) -> str:
     return "\n".join(f"Paragraph {number}." for number in numbers)
 
 
-def paragraphs(text: str | None) -> frozenset[bytes]:
-    return frozenset(line.strip() for line in (text or "").encode().split(b"\n")) - {b""}
+def one_line(numbers: range) -> str:
+    return lines(numbers).replace("\n", " ")
 
 
 PAIRS = [
@@ -26,6 +32,10 @@ PAIRS = [
     (lines(range(3000)), lines(range(2, 3003))),
     (lines(range(20_000)), lines(range(19_000, 21_000))),
     *((lines(range(size)), lines(range(size // 2, 2 * size))) for size in range(1, 60)),
+    (one_line(range(200)), one_line(range(50, 250))),
+    ("雨。風！雪？" * 40, "雨。風！霧？" * 40),
+    ("x" * 506 + ". Same", "Same"),
+    ("x" * 507 + ". Same", "Same"),
 ]
 
 
@@ -48,6 +58,29 @@ def test_only_a_large_difference_needs_wider_tables(spark):
     assert len(large.old_fingerprint) < 1100
 
 
+def test_an_edit_in_a_text_without_line_breaks_leaves_the_rest_alike(spark):
+    pair = one_line(range(100)), one_line(range(75)) + " Another end."
+    rows = spark.createDataFrame([pair], "old string, new string")
+    assert compare_versions(rows, "old", "new").first().new_difference.likeness == 75 / 101
+
+
+def test_snapshots_are_compared_by_id(spark):
+    old = documents(spark, ["a\nb", "a\nb\nc", None, lines(range(500)), "gone"])
+    new = documents(spark, ["b\na", "a\nd", "new", lines(range(250))])
+    found = compare_snapshots(old, new)
+    assert_rows(
+        found.selectExpr("doc_id", "size(removed)", "size(added)", "likeness"),
+        [(0, 0, 0, 1.0), (1, 2, 1, 0.25), (2, 0, 1, 0.0), (3, 250, 0, 0.5), (4, 1, 0, 0.0)],
+    )
+
+
+def test_a_snapshot_does_not_differ_from_itself_in_another_order(spark, corpus):
+    docs = read_documents(spark, corpus)
+    ids = {doc_id for doc_id, _ in stored_rows(corpus)}
+    found = compare_snapshots(docs, docs.repartition(3)).select("doc_id", "likeness", "retries")
+    assert_rows(found, [(doc_id, 1.0, 0) for doc_id in ids])
+
+
 def test_clashing_columns_are_replaced_and_others_stay(spark):
     schema = "old string, new string, old_fingerprint int, new_difference int, table int"
     compared = compare_versions(spark.createDataFrame([("a", "a", 1, 2, 3)], schema), "old", "new")
