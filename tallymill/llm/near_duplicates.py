@@ -8,6 +8,9 @@ pair in a bucket must end up connected or refuted. No pairs are listed for that:
    family of near copies becomes one group at a cost in proportion to its size.
 2. Where a bucket still spans several groups, its nodes outside the largest group call as guests on
    every other block that the bucket touches. That settles all remaining pairs, without a cap.
+
+Texts that fill in one template crowd a bucket without being near copies. An exact bound, from the
+shingles that each has to itself, spares them the calls of the second step.
 """
 
 from __future__ import annotations
@@ -118,7 +121,8 @@ def _connect(
     )
     labels = connected_components(links(everyone))
     grouped = relabel(residents.withColumn("group", F.col("node")), "group", labels.hint("merge"))
-    remaining = links(_guest_seats(_open_buckets(members, grouped), block_size))
+    contenders = _within_reach(_open_buckets(members, grouped), candidates, similarity, block_size)
+    remaining = links(_guest_seats(contenders, block_size))
     return connected_components(remaining.unionByName(labels.withColumnRenamed("label", "other")))
 
 
@@ -178,14 +182,58 @@ def _open_buckets(members: DataFrame, grouped: DataFrame) -> DataFrame:
     return stored(placed.join(broadcast_if_small(leaders), "bucket"))
 
 
+def _within_reach(
+    members: DataFrame, candidates: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """The members that may have a link in their bucket. Of two linked ones, one ``is_close``.
+
+    A shingle that a member has to itself is in the union of each of its pairs and in none of their
+    intersections. The threshold leaves room for only so many of these: a member that needs more
+    has no link, and two that each need over half of that room have none with each other.
+    Shingles are counted only in buckets larger than a block, where that is cheaper than calling.
+    """
+    is_large = F.col("size") > block_size
+    large, small = members.where(is_large), members.where(~is_large)
+    small = small.withColumn("is_close", F.lit(True))
+    if large.isEmpty():
+        return small
+    crowd = broadcast_if_small(large.select("node").distinct(), BROADCAST_DOCUMENTS)
+    counted = _own_shingles(candidates.join(crowd, "node", "left_semi"), similarity)
+    needed = similarity.percent * F.col("own")
+    room = (100 - similarity.percent) * (F.col("n_shingles") - F.col("own"))
+    distant = counted.where(2 * needed > room).select("node", (needed > room).alias("is_alone"))
+    judged = large.join(broadcast_if_small(distant), "node", "left").where("is_alone IS NOT TRUE")
+    is_close = F.isnull("is_alone").alias("is_close")
+    return stored(small.unionByName(judged.select(*members.columns, is_close)))
+
+
+def _own_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node``, ``n_shingles`` and how many are its ``own``, for nodes that have any such."""
+    schema = "node long, n_shingles long, hashes array<long>"
+    hashed = map_texts(nodes["node", "n_shingles", "text"], similarity.shingle_hashes, schema)
+    holder = [F.min(name).alias(name) for name in ("node", "n_shingles")]
+    return (
+        hashed.withColumn("shingle", F.explode("hashes"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *holder)
+        .where(F.col("holders") == 1)
+        .groupBy("node", "n_shingles")
+        .agg(F.count("*").alias("own"))
+    )
+
+
 def _guest_seats(members: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which a block of hosts meets a bounded part of the guests that call on it."""
-    touched = stored(members.select("bucket", "block").distinct())
+    """Tiles in which a block of hosts meets a bounded part of the guests that call on it.
+
+    Close guests call everywhere, so the others only need to find the leader's close members.
+    """
+    awaits = F.bool_or(F.col("is_close") & (F.col("group") == F.col("leader"))).alias("awaits_all")
+    touched = stored(members.groupBy("bucket", "block").agg(awaits))
     guests = stored(
         members.where(F.col("group") != F.col("leader"))
         .withColumnRenamed("block", "home")
         .join(touched.hint("merge"), "bucket")
-        .where(F.col("block") != F.col("home"))
+        .where((F.col("block") != F.col("home")) & (F.col("is_close") | F.col("awaits_all")))
         .select("block", "node", "group", "places")
         .distinct()
     )

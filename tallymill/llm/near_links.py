@@ -56,6 +56,12 @@ class Similarity:
             "registers": [row.tobytes() for row in registers],
         }
 
+    def shingle_hashes(self, batch: pa.RecordBatch) -> Columns:
+        """The distinct 64-bit ``hashes`` of the shingles of each row's ``text``."""
+        lowered = pa.array([text.lower() for text in batch["text"].to_pylist()], pa.large_binary())
+        hashes, offsets = self._hashed_sets(Ragged.from_binary(lowered))
+        return {"hashes": Ragged(hashes.view(np.int64), offsets).to_lists()}
+
     def _hashed_sets(self, texts: Ragged) -> Ragged:
         words = word_hashes(texts, split_words(texts))
         counts = np.maximum(words.lengths - self.shingle_words + 1, words.lengths > 0)

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallymill.llm import near_duplicates
 from tallymill.llm.batches import Ragged, offsets_of
 from tallymill.llm.components import connected_components
 from tallymill.llm.hashing import mix
@@ -56,6 +57,29 @@ def test_no_link_is_lost_between_the_blocks_of_crowded_buckets(spark):
     assert [kept for *_, kept in found[-4:]] == [True, False, True, True]
 
 
+def test_texts_that_only_share_a_template_do_not_call_on_each_other(spark, monkeypatch):
+    seat, seats = near_duplicates._guest_seats, []
+
+    def recorded(*arguments):
+        seats.append(seat(*arguments))
+        return seats[-1]
+
+    monkeypatch.setattr(near_duplicates, "_guest_seats", recorded)
+    texts = [f"{prose(100, 1)} {prose(15 + seed % 20, 100 + seed)}" for seed in range(3000)]
+    found = near_duplicate_groups(documents(spark, texts), Similarity(2), 16)
+    assert found.where("kept").count() == len(texts)
+    # If all called on all blocks, each text would take over 180 seats.
+    assert seats[0].count() < 20 * len(texts)
+
+
+def test_a_bare_template_links_the_texts_that_are_too_far_from_each_other(spark):
+    filled = [" ".join(words(101, 1) + words(14 + seed % 16, 100 + seed)) for seed in range(200)]
+    texts = [*filled, " ".join(words(101, 1))]
+    found = sorted(rows_of(near_duplicate_groups(documents(spark, texts), Similarity(2), 8)))
+    assert found == [(*row, row[0] == row[2]) for row in by_all_pairs(list(enumerate(texts)), 2)]
+    assert {size for _, size, component, _ in found if component == 0} == {100, *range(114, 126)}
+
+
 def test_components_of_a_chain_and_a_hub_that_no_task_sees_whole(spark, monkeypatch):
     monkeypatch.setattr("tallymill.llm.components._BATCHES_AT_ONCE", 2)
     chain = [(node, node + 1) for node in range(200)]
