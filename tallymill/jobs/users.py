@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.operators.users import AGE_LIMIT, current_users, merged_users, older_than
-from tallymill.session import cut_lineage
+from tallymill.session import cut_lineage, new_work_folder
+from tallymill.settings import UNSORTED_WRITES, default_settings
 from tallymill.sources import filesystem
 from tallymill.sources.catalog import Database, ManagedTable, Table
 from tallymill.sources.partitioned import replacing_partitions
@@ -27,9 +28,18 @@ _WHOLE_VERSION = {
 
 
 def deliveries(loads: DataFrame) -> list[DataFrame]:
-    """The rows of each delivery, oldest first. Only the delivery numbers are collected."""
-    numbers = sorted(row.load_no for row in loads.select("load_no").distinct().collect())
-    return [loads.where(F.col("load_no") == number) for number in numbers]
+    """The rows of each delivery, oldest first; rows without a number come before all others.
+
+    The input is read once, into a folder for each delivery, so a delivery costs only its own rows
+    however many there are. Only the delivery numbers are collected.
+    """
+    spark = loads.sparkSession
+    folder = new_work_folder(spark, "deliveries")
+    with default_settings(spark, UNSORTED_WRITES):
+        loads.write.partitionBy("load_no").parquet(folder)
+    stored = spark.read.schema(loads.schema).parquet(filesystem.literal_path(folder))[loads.columns]
+    numbers = stored.select("load_no").distinct().orderBy("load_no").collect()
+    return [stored.where(F.col("load_no").eqNullSafe(number)) for (number,) in numbers]
 
 
 def users_table(database: Database) -> Table:

@@ -34,6 +34,23 @@ def forget_table(table):
     table.spark.sql(f"DROP TABLE {table.name}")
 
 
+def test_deliveries_come_oldest_first_from_one_pass_over_the_input(spark, loads):
+    unnumbered, passes = (3, "Cy", 7, None), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(batch.num_rows)
+            yield batch
+
+    rows = loads((4, "Di", 8, 10), ANN_LATER, ANN, unnumbered, BO)
+    found = jobs.deliveries(rows.mapInArrow(counted, jobs.LOAD_COLUMNS))
+    expected = [[unnumbered], [ANN, BO], [ANN_LATER], [(4, "Di", 8, 10)]]
+    for delivery, own in zip(found, expected, strict=True):
+        assert_rows(delivery, own)
+    assert passes.value == 5
+    assert jobs.deliveries(loads()) == []
+
+
 def test_append_keeps_earlier_rows_and_reports_the_older_users(spark, database, loads, capsys):
     jobs.users_table(database).insert_values([(-1, "O'Guest", 26)])
     older = jobs.append_and_report(loads(ANN, BO, BO), database)
