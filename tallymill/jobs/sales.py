@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import sales
 from tallymill.operators.csv_lines import ACCEPTED, exported_totals, validate_order_lines
+from tallymill.scaling import side_by_side
 from tallymill.session import cut_lineage
 from tallymill.settings import COMPILABLE_STAGES, UNSORTED_WRITES, default_settings
 from tallymill.sources.catalog import Database, Table
@@ -44,9 +46,10 @@ def write_reports(
         "avg_profit_by_country": by_country.withColumnRenamed("country", "Country"),
         "top_5_products": best_selling.withColumnRenamed("product", "Product"),
     }
+    writes = [partial(write_csv, report, f"{results}/{name}") for name, report in reports.items()]
+    side_by_side(spark, writes)
     written = {}
     for name, report in reports.items():
-        write_csv(report, f"{results}/{name}")
         written[name] = read_written_csv(spark, f"{results}/{name}", report.schema)
         group, measure = report.columns
         print(f"{name}:")

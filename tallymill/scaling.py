@@ -1,17 +1,22 @@
-"""Broadcasts behind a check of their size, and caches that end with their use."""
+"""Broadcasts behind a check of their size, caches that end with their use, and parallel jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.session import cut_lineage
 
 BROADCAST_ROWS = 100_000
 
+Result = TypeVar("Result")
+
 
 def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """A join side of narrow rows, to be broadcast if it proves small and shuffled otherwise."""
@@ -29,3 +34,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame.persist()
     finally:
         frame.unpersist()
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
+    """The results of a few independent steps, whose Spark jobs share the executors.
+
+    The jobs stay in the caller's job group. A failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

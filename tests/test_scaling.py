@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from threading import Barrier
 
 import pytest
 from pyspark import TaskContext
@@ -14,7 +15,7 @@ from tallymill.operators.purchase_totals import Windowing
 from tallymill.operators.users import current_users, merged_users
 from tallymill.operators.words import word_counts
 from tallymill.plans import classifier, readings, sales, storage, transactions, users, words
-from tallymill.scaling import broadcast_if_small, cached
+from tallymill.scaling import broadcast_if_small, cached, side_by_side
 from tallymill.settings import scoped_settings
 from tallymill.sources.tables import read_table
 from tallymill.streaming import transactions as streams
@@ -221,3 +222,22 @@ def test_recomputed_tasks_neither_lose_nor_double_purchases(spark, sample_dir, t
     table = streams.window_totals_table(spark, output)
     backfill_window_totals(_failing_once(topic.read(spark)), table)
     assert_matches_sql(table.read(), transactions.TRANSACTION_PUBLISH_CONSUME_SQL, sample_dir)
+
+
+def test_steps_side_by_side_overlap_and_keep_the_callers_properties(spark):
+    context, both_running = spark.sparkContext, Barrier(2, timeout=30)
+
+    def step():
+        both_running.wait()
+        return context.getLocalProperty("team")
+
+    context.setLocalProperty("team", "sales")
+    try:
+        assert side_by_side(spark, [step, step]) == ["sales", "sales"]
+    finally:
+        context.setLocalProperty("team", None)
+
+
+def test_a_failure_of_one_step_side_by_side_is_raised(spark):
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, [spark.range(3).count, lambda: 1 / 0])
