@@ -3,35 +3,52 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from collections.abc import Callable
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.cli.options import Commands, option
 from tallymill.llm import quality
-from tallymill.llm.byte_bpe import encode, load_vocabulary
+from tallymill.llm.byte_bpe import decode, encode, load_vocabulary
 from tallymill.llm.exact_duplicates import drop_exact_duplicates
 from tallymill.llm.fingerprints import WIDTH, compare_snapshots, fingerprint_documents
-from tallymill.llm.languages import fit_language_model, identify_languages
+from tallymill.llm.languages import LanguageModel, fit_language_model, identify_languages
 from tallymill.llm.mixing import Mix, mix_documents, named_weights
 from tallymill.llm.near_duplicates import drop_near_duplicates
 from tallymill.llm.near_links import Similarity
 from tallymill.llm.repeated_passages import remove_repeated_passages
 from tallymill.llm.sharding import ShardTree, write_shards
 from tallymill.llm.suffix_index import remove_repeated_bytes
+from tallymill.sources import filesystem
+
+Model = TypeVar("Model", quality.QualityModel, LanguageModel)
 
 commands = Commands()
 
-_PATHS = (
-    option("documents", "Parquet table with doc_id and text"),
-    option("output", "new folder for the result"),
-)
+_OUTPUT = option("output", "new folder for the result")
+_PATHS = option("documents", "Parquet table with doc_id and text"), _OUTPUT
 _TABLE_WIDTH = option("--width", "cells in a row of a table", type=int, default=WIDTH)
+_MODEL = option("--model", "folder of a saved model; if it is absent, the new one is saved there")
+_VOCABULARY = option("vocabulary", "file of tokens and their ranks, in the .tiktoken format")
 
 
 def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(args.documents)
 
 
+def _saved_or_fitted(
+    spark: SparkSession, path: str | None, kind: type[Model], fit: Callable[[], Model]
+) -> Model:
+    if path and filesystem.exists(spark, path):
+        return kind.load(spark, path)
+    model = fit()
+    if path:
+        model.save(spark, path)
+    return model
+
+
 def source_weight(text: str) -> tuple[str, float]:
     """A source and its weight, written ``name=weight``."""
     name, weight = text.rsplit("=", 1)
@@ -42,11 +59,13 @@ def source_weight(text: str) -> tuple[str, float]:
     *_PATHS,
     option("--threshold", "least score that stays", type=float, default=quality.THRESHOLD),
     option("--sample-size", "most texts to fit on", type=int, default=quality.SAMPLE_SIZE),
+    _MODEL,
 )
 def filter_quality(spark: SparkSession, args: Namespace) -> None:
     """Keep the documents that a classifier taught by heuristics takes for clean prose."""
     docs = _documents(spark, args)
-    model = quality.fit_quality_model(docs, args.sample_size)
+    fit = partial(quality.fit_quality_model, docs, args.sample_size)
+    model = _saved_or_fitted(spark, args.model, quality.QualityModel, fit)
     quality.drop_low_quality(docs, model, args.threshold).write.parquet(args.output)
 
 
@@ -81,10 +100,11 @@ def cut_strings(spark: SparkSession, args: Namespace) -> None:
     remove_repeated_bytes(_documents(spark, args), args.bytes).write.parquet(args.output)
 
 
-@commands.taking(*_PATHS, option("--labelled", "table to learn from, if not the documents"))
+@commands.taking(*_PATHS, option("--labelled", "table to learn from, if not the documents"), _MODEL)
 def name_languages(spark: SparkSession, args: Namespace) -> None:
     """Learn the languages in a column lang, and name that of each document."""
-    model = fit_language_model(spark.read.parquet(args.labelled or args.documents))
+    fit = partial(fit_language_model, spark.read.parquet(args.labelled or args.documents))
+    model = _saved_or_fitted(spark, args.model, LanguageModel, fit)
     identify_languages(_documents(spark, args), model).write.parquet(args.output)
 
 
@@ -122,10 +142,17 @@ def shard(spark: SparkSession, args: Namespace) -> None:
 
 @commands.taking(
     *_PATHS,
-    option("vocabulary", "file of tokens and their ranks, in the .tiktoken format"),
+    _VOCABULARY,
     option("--packed", "store ids as 32-bit binary instead of arrays", action="store_true"),
 )
 def tokenize(spark: SparkSession, args: Namespace) -> None:
     """Encode each text as byte-level BPE ids."""
     vocabulary = load_vocabulary(spark, args.vocabulary)
     encode(_documents(spark, args), vocabulary, args.packed).write.parquet(args.output)
+
+
+@commands.taking(option("tokens", "table that tokenize wrote"), _OUTPUT, _VOCABULARY)
+def detokenize(spark: SparkSession, args: Namespace) -> None:
+    """Turn byte-level BPE ids, packed or not, back into texts."""
+    decoded = decode(spark.read.parquet(args.tokens), load_vocabulary(spark, args.vocabulary))
+    decoded.selectExpr("doc_id", "CAST(decoded AS STRING) AS text").write.parquet(args.output)

@@ -14,13 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.errors import JobError
 from tallymill.llm.batches import Columns, Ragged, map_task, map_texts, offsets_of, text_slices
 from tallymill.llm.frames import doc_id, text_bytes, text_or_empty, uniform
 from tallymill.llm.hashing import bucket_of, count_buckets
+from tallymill.llm.model_files import load_arrays, save_arrays
 
 UNDETERMINED = "und"
 
@@ -65,6 +66,16 @@ class LanguageModel:
     languages: np.ndarray
     radii: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that :meth:`save` stored."""
+        model = cls(*load_arrays(spark, path, "idf", "centroids", "languages", "radii"))
+        return replace(model, languages=model.languages.astype(object))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        save_arrays(spark, path, **vars(replace(self, languages=self.languages.astype(str))))
+
     def predict(self, batch: pa.RecordBatch) -> Columns:
         """``nearest``, ``score``, ``rejected`` and ``language`` for the ``text`` of each row."""
         vectors = _vectors(batch["text"], self.idf)

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import Columns, Ragged, bound_arrow_batches, bounded_slices, map_texts
 from tallymill.llm.frames import doc_id, text_bytes, uniform
 from tallymill.llm.hashing import bucket_of, count_buckets
+from tallymill.llm.model_files import load_arrays, save_arrays
 from tallymill.llm.weak_labels import BENEFIT_WORDS, LABELLERS, LabelModel, WordTraits
 
 SAMPLE_SIZE = 10_000
@@ -40,6 +41,17 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that :meth:`save` stored."""
+        *labels, weights, bias = load_arrays(spark, path, "classes", "votes", "weights", "bias")
+        return cls(LabelModel(*labels), weights, float(bias))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        labels = {"classes": self.labels.class_shares, "votes": self.labels.vote_rates}
+        save_arrays(spark, path, **labels, weights=self.weights, bias=np.array(self.bias))
+
     def score(self) -> Column:
         """The probability that the ``text`` column is clean prose; 0 if it has no words."""
 

@@ -11,12 +11,34 @@ from tallymill import cli
 from tallymill.llm import commands
 from tallymill.llm.queries import VOCABULARY_FILE
 from tests.building import write_rows
+from tests.comparing import assert_rows
 from tests.llm.corpus import SCHEMA, prose
 
+VOCABULARY = f"$TOKENIZER_DIR/{VOCABULARY_FILE}"
+
 # The last text is deliberately corrupted, and made up for this test.
 ROWS = [(1, prose(60, 1), "xx", "a"), (2, prose(60, 1), "xx", "a"), (3, "$$$ " * 20, "yy", "b")]
 
 
+@pytest.fixture
+def command(spark, monkeypatch):
+    """Runs a command in the shared session and gives its exit code."""
+    monkeypatch.setattr(cli, "build_session", lambda *_: nullcontext(spark))
+    return lambda *words: cli.main(list(map(os.path.expandvars, words)), areas=[commands])
+
+
+@pytest.fixture
+def table(tmp_path_factory):
+    """Writes documents and gives their path."""
+
+    def written(rows: list[tuple]) -> str:
+        path = tmp_path_factory.mktemp("table") / "documents.parquet"
+        write_rows(path, SCHEMA, rows)
+        return str(path)
+
+    return written
+
+
 @pytest.mark.parametrize(
     ("name", "options", "condition", "expected"),
     [
@@ -29,23 +51,31 @@ ROWS = [(1, prose(60, 1), "xx", "a"), (2, prose(60, 1), "xx", "a"), (3, "$$$ " *
         ("fingerprint", [], "fingerprint LIKE '2 %'", [1, 2]),
         ("mix", ["b=1", "--max-epochs", "2"], "true", [3, 3]),
         ("shard", ["1", "1", "1"], "shard = 0", [1, 2, 3]),
-        ("tokenize", [f"$TOKENIZER_DIR/{VOCABULARY_FILE}"], "size(token_ids) > 60", [1, 2, 3]),
+        ("tokenize", [VOCABULARY], "size(token_ids) > 60", [1, 2, 3]),
     ],
 )
-def test_command(spark, monkeypatch, tmp_path, output, name, options, condition, expected):
-    monkeypatch.setattr(cli, "build_session", lambda *_: nullcontext(spark))
-    write_rows(tmp_path / "documents.parquet", SCHEMA, ROWS)
-    arguments = [name, f"{tmp_path}/documents.parquet", output, *map(os.path.expandvars, options)]
-    assert cli.main(arguments, areas=[commands]) == 0
+def test_command(spark, command, table, output, name, options, condition, expected):
+    assert command(name, table(ROWS), output, *options) == 0
     written = spark.read.parquet(output).where(condition).collect()
     assert sorted(row.doc_id for row in written) == expected
 
 
-def test_changes_since_an_earlier_table_are_listed(spark, monkeypatch, tmp_path, output):
-    monkeypatch.setattr(cli, "build_session", lambda *_: nullcontext(spark))
-    write_rows(tmp_path / "now.parquet", SCHEMA, ROWS)
-    write_rows(tmp_path / "before.parquet", SCHEMA, ROWS[:2])
-    arguments = ["list-changes", f"{tmp_path}/now.parquet", output, f"{tmp_path}/before.parquet"]
-    assert cli.main(arguments, areas=[commands]) == 0
-    added = {row.doc_id: len(row.added) for row in spark.read.parquet(output).collect()}
-    assert added == {1: 0, 2: 0, 3: 1}
+def test_changes_since_an_earlier_table_are_listed(spark, command, table, output):
+    assert command("list-changes", table(ROWS), output, table(ROWS[:2])) == 0
+    added = spark.read.parquet(output).selectExpr("doc_id", "size(added)")
+    assert_rows(added, [(1, 0), (2, 0), (3, 1)])
+
+
+@pytest.mark.parametrize("form", [[], ["--packed"]])
+def test_stored_tokens_give_back_their_texts(spark, command, table, tmp_path, output, form):
+    assert command("tokenize", table(ROWS), f"{tmp_path}/tokens", VOCABULARY, *form) == 0
+    assert command("detokenize", f"{tmp_path}/tokens", output, VOCABULARY) == 0
+    assert_rows(spark.read.parquet(output), [row[:2] for row in ROWS])
+
+
+def test_a_later_batch_is_judged_by_the_saved_model(spark, command, table, tmp_path, output):
+    model = "--model", f"{tmp_path}/model"
+    unlabelled = table([(7, prose(60, 2), None, "a")])
+    assert command("name-languages", table(ROWS), f"{tmp_path}/first", *model) == 0
+    assert command("name-languages", unlabelled, output, *model) == 0
+    assert_rows(spark.read.parquet(output).select("doc_id", "nearest"), [(7, "xx")])
