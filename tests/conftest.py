@@ -26,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.getbasetemp() / "shared"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
